@@ -9,6 +9,7 @@ from fleetlens.functions.decode import (
     JOB_STATUS_TEXT,
     backup_type_text,
     code_text,
+    int_div,
     packed_duration_seconds,
     packed_run_start,
     unsigned_32,

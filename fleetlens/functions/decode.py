@@ -57,3 +57,9 @@ def unsigned_32(col: Column | str) -> Column:
     """Read a signed 32-bit counter that wrapped past 2^31 as the unsigned value it stands for."""
     c = _c(col).cast("long")
     return F.when(c < 0, c + F.lit(4294967296)).otherwise(c)
+
+
+def int_div(num: Column | str, den: Column | str, zero=0) -> Column:
+    """Integer division of non-negative counters; ``zero`` when the divisor is 0."""
+    n, d = _c(num), _c(den)
+    return F.when(d == 0, F.lit(zero)).otherwise(F.floor(n / d)).cast("long")

@@ -59,3 +59,9 @@ def test_matches_sql(spark, sf01, name):
     df = getattr(jobs, f"run_{name}")(spark, sf01)
     sql = getattr(jobs, f"{name.upper()}_SQL")
     assert assert_same_rows(df, sf01, sql) > 0
+
+
+@pytest.mark.parametrize("name", ["top_waits", "wait_deltas", "latch_deltas", "latch_share", "wait_class_trend"])
+def test_odd_rows_match_sql(spark, odd, name):
+    df = getattr(jobs, f"run_{name}")(spark, odd)
+    assert_same_rows(df, odd, getattr(jobs, f"{name.upper()}_SQL"))
