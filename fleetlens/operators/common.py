@@ -90,3 +90,30 @@ def top_with_ties(df: DataFrame, metric: str | Column, k: int, partition: Sequen
     m = F.col(metric) if isinstance(metric, str) else metric
     kept = df.filter(m.isNotNull())
     return rank_top(kept, partition, [m.desc()], k, name=name, method="rank")
+
+
+def next_marker(df: DataFrame, partition: Sequence[str], order: str, is_marker: Column, payload: Column,
+                name: str = "next_marker", bucket_width: int = 1 << 20) -> DataFrame:
+    """Attach to every row the ``payload`` of the first marker row at or after it, per partition.
+
+    A forward as-of lookup: markers are rows where ``is_marker`` holds, rows are
+    ordered by the integer column ``order``, and ``payload`` must be a struct
+    whose first field is ``order`` (so ``min`` picks the earliest marker).
+    NULL when no marker follows.
+
+    One partition may hold a large share of all rows, so the scan runs in two
+    levels: a running minimum inside buckets of ``bucket_width`` consecutive
+    ``order`` values (bounded windows), then a carry of each bucket's first
+    marker backwards across the much smaller table of buckets.
+    """
+    bucket = F.floor(F.col(order) / bucket_width).cast("long")
+    marked = df.withColumn("_bucket", bucket).withColumn("_marker", F.when(is_marker, payload))
+    inside = Window.partitionBy(*partition, "_bucket").orderBy(F.col(order).desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    local = marked.withColumn("_local", F.min("_marker").over(inside))
+    firsts = marked.groupBy(*partition, "_bucket").agg(F.min("_marker").alias("_first"))
+    later = Window.partitionBy(*partition).orderBy(F.col("_bucket").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    carry = firsts.withColumn("_carry", F.min("_first").over(later)).drop("_first")
+    out = local.join(carry, [*partition, "_bucket"], "left")
+    return out.withColumn(name, F.coalesce("_local", "_carry")).drop("_bucket", "_marker", "_local", "_carry")
