@@ -35,11 +35,11 @@ def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame | None
 
 def upsert(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
            partition_by: Sequence[str], newest: Sequence[Column] = (),
-           combine=None) -> DataFrame:
+           combine=None, prefer_stored: bool = False) -> DataFrame:
     """Merge ``batch`` into the table at ``path`` on ``keys`` and return the stored table.
 
     Per key the row that sorts first by ``newest`` wins; on a tie the batch row
-    replaces the stored one.  ``combine`` may instead fold all rows of a key
+    replaces the stored one (or the stored row stays, with ``prefer_stored``).  ``combine`` may instead fold all rows of a key
     (it receives the combined DataFrame and returns one row per key).
     """
     checkpoint_dir(spark)
@@ -52,7 +52,8 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str]
     if combine is not None:
         merged = combine(rows.drop("_from_batch"))
     else:
-        w = Window.partitionBy(*keys).orderBy(*newest, F.col("_from_batch").desc())
+        source = F.col("_from_batch").asc() if prefer_stored else F.col("_from_batch").desc()
+        w = Window.partitionBy(*keys).orderBy(*newest, source)
         merged = (rows.withColumn("_rn", F.row_number().over(w))
                   .filter(F.col("_rn") == 1).drop("_rn", "_from_batch"))
     merged = merged.select(*batch.columns).checkpoint(eager=True)
