@@ -23,3 +23,26 @@ def run_stream_wait_deltas(spark: SparkSession, tables_dir: str, out_dir: str |
                               f"{root}/checkpoint")
     query.awaitTermination()
     return spark.read.schema(OUTPUT_SCHEMA).parquet(f"{root}/sink")
+
+
+# The stream's final result stated as a batch query: per key in arrival order, a sample is kept when it is
+# later than every sample that arrived before it, and each kept sample is compared with the kept one before it.
+STREAM_WAIT_DELTAS_SQL = r"""
+WITH w AS (SELECT * REPLACE (regexp_replace(wait_type, '\s+$', '') AS wait_type) FROM wait_samples
+           WHERE regexp_replace(wait_type, '\s+$', '') NOT IN
+                 (SELECT regexp_replace(wait_type, '\s+$', '') FROM wait_kinds WHERE is_idle)),
+o AS (SELECT *, max(snapshot_ts) OVER (PARTITION BY server_id, wait_type ORDER BY received_ts, snapshot_ts
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM w),
+k AS (SELECT *, lag(snapshot_ts) OVER p AS prev_ts, lag(waiting_tasks_count) OVER p AS p_tasks,
+             lag(wait_time_ms) OVER p AS p_wait, lag(signal_wait_time_ms) OVER p AS p_signal,
+             row_number() OVER p AS n
+      FROM o WHERE seen IS NULL OR snapshot_ts > seen
+      WINDOW p AS (PARTITION BY server_id, wait_type ORDER BY received_ts, snapshot_ts)),
+r AS (SELECT *, waiting_tasks_count < p_tasks OR wait_time_ms < p_wait AS was_reset FROM k WHERE n > 1)
+SELECT server_id, wait_type, snapshot_ts, prev_ts AS prev_snapshot_ts,
+       CASE WHEN was_reset THEN waiting_tasks_count ELSE waiting_tasks_count - p_tasks END AS delta_tasks,
+       CASE WHEN was_reset THEN wait_time_ms ELSE wait_time_ms - p_wait END AS delta_wait_ms,
+       CASE WHEN was_reset THEN signal_wait_time_ms ELSE signal_wait_time_ms - p_signal END AS delta_signal_ms,
+       was_reset
+FROM r
+"""

@@ -11,6 +11,7 @@ import pandas as pd
 from fleetlens.plans import streams
 from fleetlens.sources.readers import read_table
 from fleetlens.streaming.wait_deltas import OUTPUT_SCHEMA, start_wait_deltas
+from tests.oracle import assert_same_rows
 
 
 def brute_force(samples: pd.DataFrame, idle: set[str]) -> set[tuple]:
@@ -97,3 +98,8 @@ def test_changes_sum_to_last_minus_first_without_resets(spark, sf01, scratch_dir
         assert g.delta_wait_ms.sum() == value[(server, wt, last)] - value[(server, wt, first)]
         checked += 1
     assert checked > 0
+
+
+def test_stream_matches_sql(spark, sf01, scratch_dir):
+    df = streams.run_stream_wait_deltas(spark, sf01, out_dir=scratch_dir)
+    assert assert_same_rows(df, sf01, streams.STREAM_WAIT_DELTAS_SQL) > 0
