@@ -198,7 +198,9 @@ FROM ok
 LOAD_FILE_IO_SAMPLES_SQL = """
 SELECT DISTINCT ON (server_id, snapshot_ts, database_id, file_id) server_id, snapshot_ts,
        CAST(snapshot_ts AS DATE) AS snapshot_date, database_id, file_id, type_desc, size_pages / 128 AS size_mb,
-       used_pages / 128 AS used_mb, num_of_reads, num_of_writes, io_stall_read_ms, io_stall_write_ms
+       used_pages / 128 AS used_mb, num_of_reads, num_of_writes, io_stall_read_ms, io_stall_write_ms,
+       logical_name, physical_name, volume_mount_point, size_pages, used_pages, max_size_pages, growth,
+       is_percent_growth, num_of_bytes_read, num_of_bytes_written, volume_total_bytes, volume_available_bytes
 FROM file_io_samples
 WHERE NOT (num_of_reads < 0 OR num_of_bytes_read < 0 OR io_stall_read_ms < 0 OR num_of_writes < 0
            OR num_of_bytes_written < 0 OR io_stall_write_ms < 0 OR size_pages < 0 OR coalesce(used_pages, 0) < 0
