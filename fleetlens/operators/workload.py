@@ -213,3 +213,22 @@ def search_queries(stats: DataFrame, texts: DataFrame, pattern: str | None = Non
         "execution_count", "total_elapsed_time")
 
 
+
+
+def reassemble_lines(chunks: DataFrame, object_cols: list[str], order_cols: list[str], text: str = "text",
+                     encrypted: str | None = None) -> DataFrame:
+    """Join each object's definition chunks in order, split at line feeds and number the lines.
+
+    Encrypted chunks (when an ``encrypted`` flag column is given) are skipped.
+    Lines may span chunks, carriage returns are removed, and the last line is
+    kept even when empty.  An object's chunks are gathered into one array,
+    which is bounded by the size of one definition.
+    """
+    rows = chunks if encrypted is None else chunks.filter(~F.coalesce(F.col(encrypted), F.lit(False)))
+    gathered = rows.groupBy(*object_cols).agg(
+        F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in order_cols], F.col(text).alias("_t"))))
+        .alias("_parts"))
+    whole = F.array_join(F.transform("_parts", lambda p: p["_t"]), "")
+    lines = gathered.select(*object_cols, F.posexplode(F.split(whole, "\n", -1)).alias("_i", "line"))
+    return lines.select(*object_cols, (F.col("_i") + 1).cast("int").alias("line_no"),
+                        F.regexp_replace("line", "\r", "").alias("line"))

@@ -239,3 +239,17 @@ SELECT server_id, plan_handle, statement_start_offset, statement_end_offset, sna
        execution_count, total_worker_time, total_elapsed_time, total_logical_reads
 FROM r WHERE rn = 1
 """
+
+
+def run_reassemble_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number the lines of every stored batch text (each batch is one chunk of its definition)."""
+    texts = workload.batch_texts(_texts(spark, tables_dir)).withColumn("chunk", F.lit(1))
+    return workload.reassemble_lines(texts, ["server_id", "sql_handle"], ["chunk"])
+
+
+REASSEMBLE_LINES_SQL = """
+WITH t AS (SELECT DISTINCT ON (server_id, sql_handle) server_id, sql_handle, text FROM sql_texts),
+s AS (SELECT server_id, sql_handle, string_split(text, chr(10)) AS parts FROM t),
+u AS (SELECT server_id, sql_handle, generate_subscripts(parts, 1) AS line_no, unnest(parts) AS line FROM s)
+SELECT server_id, sql_handle, line_no::INT AS line_no, replace(line, chr(13), '') AS line FROM u
+"""
