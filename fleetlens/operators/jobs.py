@@ -103,3 +103,105 @@ def split_job_messages(history: DataFrame) -> DataFrame:
     rows = history.dropDuplicates(["instance_id"]).filter(F.col("message").isNotNull())
     exploded = rows.select("instance_id", F.posexplode(kept).alias("_i", "part"))
     return exploded.select("instance_id", (F.col("_i") + 1).cast("int").alias("part_no"), "part")
+
+
+# Schedule frequency types and their descriptions.
+FREQUENCY_TEXT = {1: "One time only", 4: "Daily", 8: "Weekly", 16: "Monthly", 32: "Monthly relative",
+                  64: "When the agent service starts", 128: "When the computer is idle"}
+# Weekday bits of a weekly schedule mask, from Sunday = 1.
+WEEKDAY_BITS = [(1, "Sunday"), (2, "Monday"), (4, "Tuesday"), (8, "Wednesday"), (16, "Thursday"), (32, "Friday"),
+                (64, "Saturday")]
+# Week of the month of a relative monthly schedule.
+RELATIVE_WEEK_TEXT = {1: "First", 2: "Second", 4: "Third", 8: "Fourth", 16: "Last"}
+# Day of a relative monthly schedule.
+RELATIVE_DAY_TEXT = {1: "Sunday", 2: "Monday", 3: "Tuesday", 4: "Wednesday", 5: "Thursday", 6: "Friday",
+                     7: "Saturday", 8: "Day", 9: "Weekday", 10: "Weekend day"}
+# Units of a sub-day interval.
+SUBDAY_UNIT_TEXT = {2: "second(s)", 4: "minute(s)", 8: "hour(s)"}
+# Send status of a mail item; any other code is a failure.
+MAIL_STATUS_TEXT = {0: "Unsent", 1: "Sent", 3: "Retrying"}
+
+
+def _lookup(col: Column, mapping: dict) -> Column:
+    out = F.lit(None).cast("string")
+    for code, text in mapping.items():
+        out = F.when(col == code, F.lit(text)).otherwise(out)
+    return out
+
+
+def _clock(t: Column) -> Column:
+    return F.format_string("%02d:%02d:%02d", (t / 10000).cast("int"), ((t / 100).cast("int") % 100), t % 100)
+
+
+def schedule_report(jobs: DataFrame, schedules: DataFrame, scope: tuple = ("server_id",)) -> DataFrame:
+    """Describe each job's stored schedules; jobs without a schedule keep one row with NULLs.
+
+    Gives the frequency, the days it covers (weekday names for weekly
+    schedules, the day of the month, or the relative week and day), the
+    sub-day interval, the recurrence, the next run and the active range.  It
+    describes schedules only; nothing is scheduled.
+    """
+    s = schedules
+    for c in ("active_start_time", "active_end_time"):
+        if c not in s.columns:
+            s = s.withColumn(c, F.lit(0))
+    ft, fi = F.col("freq_type"), F.col("freq_interval")
+    weekdays = F.array_join(F.transform(
+        F.filter(F.array(*[F.struct(F.lit(bit).alias("b"), F.lit(name).alias("n")) for bit, name in WEEKDAY_BITS]),
+                 lambda d: (fi.bitwiseAND(d["b"])) != 0), lambda d: d["n"]), ", ")
+    days = (F.when(ft == 4, F.when(fi == 1, F.lit("every day")).otherwise(
+        F.concat(F.lit("every "), fi.cast("string"), F.lit(" days"))))
+        .when(ft == 8, weekdays)
+        .when(ft == 16, F.concat(F.lit("day "), fi.cast("string"), F.lit(" of the month")))
+        .when(ft == 32, F.concat_ws(" ", _lookup(F.col("freq_relative_interval"), RELATIVE_WEEK_TEXT),
+                                     _lookup(fi, RELATIVE_DAY_TEXT))))
+    sub = F.col("freq_subday_type")
+    subday = (F.when(sub == 1, F.concat(F.lit("at "), _clock(F.col("active_start_time"))))
+              .when(sub.isin(2, 4, 8), F.concat(F.lit("every "), F.col("freq_subday_interval").cast("string"),
+                                                F.lit(" "), _lookup(sub, SUBDAY_UNIT_TEXT))))
+    rf = F.col("freq_recurrence_factor")
+    recurrence = (F.when(ft == 8, F.when(rf == 1, F.lit("every week")).otherwise(
+        F.concat(F.lit("every "), rf.cast("string"), F.lit(" weeks"))))
+        .when(ft.isin(16, 32), F.when(rf == 1, F.lit("every month")).otherwise(
+            F.concat(F.lit("every "), rf.cast("string"), F.lit(" months")))))
+    described = s.select(
+        *scope, "job_id", F.col("name").alias("schedule_name"), "freq_type",
+        code_text(ft, FREQUENCY_TEXT).alias("frequency"), days.alias("days"), subday.alias("subday"),
+        recurrence.alias("recurrence"),
+        F.when(F.col("next_run_date") != 0, packed_run_start("next_run_date", "next_run_time")).alias("next_run"),
+        packed_run_start("active_start_date", "active_start_time").alias("active_from"),
+        packed_run_start("active_end_date", "active_end_time").alias("active_to"))
+    return jobs.select(*scope, "job_id", F.col("name").alias("job_name"), "enabled").join(
+        described, [*scope, "job_id"], "left")
+
+
+def alert_report(alerts: DataFrame, messages: DataFrame, jobs: DataFrame, language_id: int = 1033,
+                 scope: tuple = ("server_id",)) -> DataFrame:
+    """Alerts with occurrence count, last occurrence (NULL for date 0), message text and response job."""
+    text = messages.filter(F.col("language_id") == language_id).select("message_id", F.col("text").alias("message"))
+    named = jobs.select(*scope, "job_id", F.col("name").alias("job_name"))
+    a = alerts.join(text, "message_id", "left").join(named, [*scope, "job_id"], "left")
+    return a.select(*scope, F.col("name").alias("alert_name"), "enabled", "occurrence_count",
+                    F.when(F.col("last_occurrence_date") != 0,
+                           packed_run_start("last_occurrence_date", "last_occurrence_time")).alias("last_occurrence"),
+                    "severity", "message_id", "message", "job_name")
+
+
+def mail_log(items: DataFrame, profiles: DataFrame, accounts: DataFrame, events: DataFrame,
+             scope: tuple = ("server_id",)) -> DataFrame:
+    """Every mail item with its profile, account, decoded send status and non-informational events.
+
+    Events are matched inside the join condition, so items without such an
+    event stay (with ``N/A``); an item with several events gives one row each.
+    """
+    prof = profiles.select(*scope, F.col("id").alias("profile_id"), F.col("name").alias("profile_name"))
+    acct = accounts.select(*scope, F.col("id").alias("sent_account_id"), F.col("name").alias("account_name"))
+    ev = events.filter(F.col("event_type").isNull() | (F.col("event_type") != "information")).select(
+        *scope, "mailitem_id", F.col("description").alias("error_description"))
+    m = (items.join(prof, [*scope, "profile_id"], "left").join(acct, [*scope, "sent_account_id"], "left")
+         .join(ev, [*scope, "mailitem_id"], "left"))
+    status = F.coalesce(_lookup(F.col("sent_status"), MAIL_STATUS_TEXT), F.lit("Failed"))
+    return m.select(*scope, "mailitem_id", "send_request_date", status.alias("sent_status"),
+                    F.coalesce("error_description", F.lit("N/A")).alias("error_description"), "subject",
+                    "recipients", F.coalesce("copy_recipients", F.lit("None")).alias("copy_recipients"),
+                    "profile_name", "account_name")

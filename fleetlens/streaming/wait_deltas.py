@@ -97,8 +97,13 @@ def wait_delta_stream(samples: DataFrame, kinds: DataFrame) -> DataFrame:
 
 
 def start_wait_deltas(spark: SparkSession, source: str, kinds: DataFrame, sink: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start the stream from a folder (or glob) of wait sample files into a Parquet sink."""
+                      max_files_per_trigger: int | None = 64, available_now: bool = True) -> StreamingQuery:
+    """Start the stream from a folder (or glob) of wait sample files into a Parquet sink.
+
+    ``max_files_per_trigger`` bounds each micro-batch, and with it the rows
+    one key's group holds in a Python worker, even when a backlog of files is
+    processed at once.
+    """
     reader = spark.readStream.schema(schema_of("wait_samples"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -1,0 +1,130 @@
+"""Catalog reports on small hand-built catalogs (two servers sharing ids)."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from fleetlens.operators import catalog
+
+OBJECTS = ("server_id long, object_id long, schema_name string, name string, type string, parent_object_id long, "
+           "is_startup boolean, temporal_type int, history_table_id long")
+COLUMNS = ("server_id long, object_id long, column_id int, name string, type_name string, is_nullable boolean, "
+           "is_identity boolean, is_generated boolean")
+
+
+def _objects(spark):
+    rows = [(1, 10, "dbo", "orders", "U", 0, False, 2, 11), (1, 11, "dbo", "orders_history", "U", 0, False, 1, None),
+            (1, 20, "dbo", "usp_boot", "P", 0, True, 0, None), (1, 21, "dbo", "usp_x", "P", 0, False, 0, None),
+            (1, 30, "dbo", "trg_orders", "TR", 10, False, 0, None), (1, 31, "sys", "queue", "SQ", 0, False, 0, None),
+            (1, 40, "dbo", "PK_orders", "PK", 10, False, 0, None), (2, 10, "app", "v_orders", "V", 0, None, 0, None)]
+    return spark.createDataFrame(rows, OBJECTS)
+
+
+def _columns(spark):
+    rows = [(1, 10, 1, "id", "int", False, True, False), (1, 10, 2, "valid_from", "datetime2", False, False, True),
+            (1, 10, 3, "valid_to", "datetime2", False, False, True), (1, 50, 1, "order_id", "int", False, False, False),
+            (1, 50, 2, "note", "varchar", True, False, False)]
+    return spark.createDataFrame(rows, COLUMNS)
+
+
+def test_list_objects(spark):
+    got = {(r.server_id, r.object_name): (r.exec_on_startup, r.parent_name)
+           for r in catalog.list_objects(_objects(spark)).collect()}
+    assert got == {(1, "[dbo].[usp_boot]"): ("Yes", None), (1, "[dbo].[usp_x]"): ("No", None),
+                   (1, "[dbo].[trg_orders]"): ("N/A", "[dbo].[orders]"), (1, "[dbo].[PK_orders]"): ("N/A", "[dbo].[orders]"),
+                   (2, "[app].[v_orders]"): ("N/A", None)}
+    assert [r.object_id for r in catalog.list_objects(_objects(spark), name="dbo.orders").collect()] == [10]
+    assert catalog.list_objects(_objects(spark), object_id=31).count() == 1
+
+
+def test_stale_statistics_oldest_first(spark):
+    rows = [(1, 10, 1, "s1", 1, "id", dt.datetime(2026, 1, 2), 100, 50, 7),
+            (1, 10, 1, "s1", 2, "x", dt.datetime(2026, 1, 2), 100, 50, 7),
+            (1, 10, 2, "s2", 1, "y", None, 100, 50, 7), (1, 11, 1, "s3", 1, "z", dt.datetime(2025, 1, 1), 9, 9, 0)]
+    df = spark.createDataFrame(rows, "server_id long, object_id long, stats_id int, name string, "
+                                     "stats_column_id int, column_name string, last_updated timestamp_ntz, "
+                                     "row_count long, rows_sampled long, modification_counter long")
+    assert [r.stats_name for r in catalog.stale_statistics(df).collect()] == ["s3", "s1"]
+
+
+def test_partition_ranges(spark):
+    parts = spark.createDataFrame(
+        [(1, "dbo", "t", 10, 1, p, 100 + p, 200 + p, 5, 10 * p) for p in (1, 2, 3)],
+        "server_id long, schema_name string, table_name string, object_id long, index_id int, "
+        "partition_number int, partition_id long, hobt_id long, function_id int, row_count long")
+    bounds = spark.createDataFrame([(1, 5, 1, "100", True), (1, 5, 2, "200", True)],
+                                   "server_id long, function_id int, boundary_id int, value string, on_right boolean")
+    units = spark.createDataFrame([(1, 201, 1, "PRIMARY", 8, 6, 5), (1, 201, 3, "PRIMARY", 2, 1, 0),
+                                   (1, 101, 2, "LOB", 4, 4, 0), (1, 203, 1, "PRIMARY", 1, 1, 1)],
+                                  "server_id long, container_id long, type int, filegroup string, total_pages long, "
+                                  "used_pages long, data_pages long")
+    got = {r.partition_number: (r.lower_bound, r.upper_bound, r.total_pages, r.function_type)
+           for r in catalog.partition_ranges(parts, bounds, units).collect()}
+    assert got == {1: (None, "100", 14, "RIGHT"), 2: ("100", "200", None, "RIGHT"), 3: ("200", None, 1, "RIGHT")}
+
+
+def test_key_relationships(spark):
+    keys = spark.createDataFrame(
+        [(1, 40, "PK_orders", "PK", 10, None, False, False), (1, 41, "FK_lines_orders", "F", 50, 10, False, True)],
+        "server_id long, key_id long, name string, type string, parent_object_id long, referenced_object_id long, "
+        "is_disabled boolean, is_not_trusted boolean")
+    kc = spark.createDataFrame([(1, 41, 1, 1, 1)], "server_id long, key_id long, ordinal int, parent_column_id int, "
+                                                   "referenced_column_id int")
+    rows = catalog.key_relationships(keys, kc, _columns(spark)).collect()
+    by = {(r.key_type, r.key_name): r for r in rows}
+    pk = by[("PRIMARY KEY", "PK_orders")]
+    assert pk.related_key == "FK_lines_orders" and pk.related_table_id == 50
+    fk = by[("FOREIGN KEY", "FK_lines_orders")]
+    assert (fk.column_name, fk.referenced_column, fk.related_key, fk.is_not_trusted) == ("order_id", "id",
+                                                                                          "PK_orders", True)
+    assert catalog.key_relationships(keys, kc, _columns(spark), name="PK_orders").count() == 1
+
+
+def test_table_annotations(spark):
+    triggers = spark.createDataFrame([(1, 10, "trg_orders", "INSERT"), (1, 10, "trg_orders", "UPDATE")],
+                                     "server_id long, parent_id long, name string, event_type string")
+    props = spark.createDataFrame([(1, 10, 0, "Owner", "sales"), (1, 10, 2, "Note", "start of validity")],
+                                  "server_id long, major_id long, minor_id int, name string, value string")
+    got = sorted((r.object_id, r.annotation, r.subject, r.value) for r in
+                 catalog.table_annotations(_objects(spark), _columns(spark), triggers, props).collect())
+    assert got == [(10, "history_table", "orders_history", "valid_from,valid_to"),
+                   (10, "property", "orders.Owner", "sales"), (10, "property", "valid_from.Note", "start of validity"),
+                   (10, "trigger", "trg_orders", "INSERT"), (10, "trigger", "trg_orders", "UPDATE"),
+                   (11, "temporal_table", "orders", "valid_from,valid_to")]
+
+
+def _row_groups(spark):
+    rows = [(1, 10, 7, 0, 1, "OPEN", 100, 0, 1048576), (1, 10, 7, 1, 3, "COMPRESSED", 1000, 0, 2097152),
+            (1, 10, 7, 2, 3, "COMPRESSED", 1000, 10, 2097152), (1, 10, 7, 3, 3, "COMPRESSED", 1000, 1000, 1048576),
+            (1, 10, 7, 4, 3, "COMPRESSED", 501, None, 1048576)]
+    return spark.createDataFrame(rows, "server_id long, object_id long, partition_id long, row_group_id int, "
+                                       "state int, description string, total_rows long, deleted_rows long, "
+                                       "size_in_bytes long")
+
+
+def test_rowgroup_health(spark):
+    got = {r["class"]: (r.groups, r.live_rows, r.avg_live_rows, r.total_mb)
+           for r in catalog.rowgroup_health(_row_groups(spark)).collect()}
+    assert got == {"DELTA": (1, 100, 100, 1.0), "CURRENT": (2, 1501, 750, 3.0), "CURRENT OLD": (1, 990, 990, 2.0),
+                   "DELETED": (1, 0, 0, 1.0)}
+
+
+def test_segment_encodings_skip_deleted(spark):
+    segs = spark.createDataFrame([(1, 7, s, 1, e, 1048576) for s, e in [(0, 1), (1, 1), (2, 3), (3, 1)]],
+                                 "server_id long, partition_id long, segment_id int, column_id int, "
+                                 "encoding_type int, on_disk_size long")
+    cols = spark.createDataFrame([(1, 10, 1, "id", "int", False, False, False)], COLUMNS)
+    got = sorted((r.description, r.encoding, r.segments) for r in
+                 catalog.segment_encodings(segs, _row_groups(spark), cols).collect())
+    assert got == [("COMPRESSED", "STRING_HASH_BASED", 1), ("COMPRESSED", "VALUE_BASED", 1), ("OPEN", "VALUE_BASED", 1)]
+
+
+def test_missing_indexes_truncates_and_builds_statement(spark):
+    rows = [(1, 1, "orders", "[a], [b]", "[c]", "[d]", 7, 2, 90.0, 1.7), (1, 2, "lines", None, "[x]", None, 1, 0, 1.0, 1.0)]
+    df = spark.createDataFrame(rows, "server_id long, candidate_id long, table_name string, equality_columns string, "
+                                     "inequality_columns string, included_columns string, user_seeks long, "
+                                     "user_scans long, avg_user_impact double, avg_total_user_cost double")
+    got = {r.candidate_id: r for r in catalog.missing_indexes(df).collect()}
+    assert got[1].impact == 13 and got[1].rank == 1
+    assert got[1].statement == "CREATE NONCLUSTERED INDEX NCIX_orders_a_b ON orders ([a], [b],[c]) Include ([d]);"
+    assert got[2].statement == "CREATE NONCLUSTERED INDEX NCIX_lines_x ON lines ([x]);" and got[2].impact == 0

@@ -1,0 +1,153 @@
+"""Replica, principal, scheduler, buffer and CPU reports, and job schedule/alert/mail reports."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from fleetlens.operators import jobs, platform
+
+T = dt.datetime(2026, 1, 1, 12)
+
+
+def _status(spark):
+    replicas = spark.createDataFrame(
+        [(1, "ag1", 1, "srvA", "srvA", None, "HEALTHY", 2), (1, "ag1", 2, "srvB", "srvA", None, "HEALTHY", 1),
+         (1, "ag1", 3, "srvC", "srvA", "SECONDARY", "HEALTHY", 0)],
+        "server_id long, group_name string, replica_id int, replica_server_name string, primary_replica string, "
+        "role string, group_health string, synchronization_health int")
+    states = spark.createDataFrame(
+        [(1, 1, 5, True, 2, 0, 0, 10, 100), (1, 2, 5, False, 0, 50, 7, 3, 90), (1, 3, 5, False, 4, 0, 0, 0, 80)],
+        "server_id long, replica_id int, database_id int, is_local boolean, synchronization_state int, "
+        "log_send_queue_size long, redo_queue_size long, redo_rate long, last_commit_lsn long")
+    listeners = spark.createDataFrame([(1, "ag1", "ag1-listener", 1433, "10.0.0.2", 1, False),
+                                       (1, "ag1", "ag1-listener", 1433, "10.0.0.1", 1, True)],
+                                      "server_id long, group_name string, dns_name string, port int, "
+                                      "ip_address string, state int, is_dhcp boolean")
+    return platform.replica_status(replicas, states, listeners)
+
+
+def test_replica_roles_and_listener(spark):
+    rows = {r.replica_server_name: r for r in _status(spark).collect()}
+    assert [rows[n].role for n in ("srvA", "srvB", "srvC")] == ["PRIMARY", "SECONDARY", "SECONDARY"]
+    assert rows["srvA"].listener_addresses == "10.0.0.1;DHCP, 10.0.0.2"
+
+
+def test_worst_health_on_local_row(spark):
+    r = platform.worst_replica_health(_status(spark)).collect()
+    assert len(r) == 1 and (r[0].replica_server_name, r[0].worst_state_desc, r[0].health_desc) == (
+        "srvA", "INITIALIZING", "NOT HEALTHY")
+
+
+def test_group_summary(spark):
+    r = platform.replica_group_summary(_status(spark)).collect()
+    assert [(x.replicas, x.databases) for x in r] == [(3, 1)]
+
+
+def test_principal_roles_defaults(spark):
+    principals = spark.createDataFrame(
+        [(1, 10, None, "alice", "S", False, False), (1, 11, None, "bob", "U", True, False),
+         (1, 12, None, "sysadmin", "R", False, True), (1, 5, 7, "app_user", "S", False, False),
+         (1, 3, 7, "guest", "S", False, False), (1, 6, 7, "db_owner", "R", False, True)],
+        "server_id long, principal_id int, database_id int, name string, type string, is_disabled boolean, "
+        "is_fixed_role boolean")
+    logins = spark.createDataFrame([(1, 10, True, False)], "server_id long, principal_id int, "
+                                                           "is_policy_checked boolean, is_expiration_checked boolean")
+    members = spark.createDataFrame([(1, 10, None, "sysadmin"), (1, 10, None, "dbcreator"), (1, 5, 7, "db_datareader")],
+                                    "server_id long, member_principal_id int, database_id int, role_name string")
+    perms = spark.createDataFrame([(1, 10, 12, "VIEW SERVER STATE")], "server_id long, grantee_principal_id int, "
+                                                                     "grantor_principal_id int, permission_name string")
+    got = {(r.kind, r.name): r for r in platform.principal_roles(principals, logins, members, perms).collect()}
+    assert got[("login", "alice")].roles == "dbcreator, sysadmin"
+    assert got[("login", "alice")].permissions == "VIEW SERVER STATE(sysadmin)"
+    assert (got[("login", "bob")].roles, got[("login", "bob")].permissions,
+            got[("login", "bob")].is_policy_checked) == ("NO ROLE ASSIGNED", "N/A", "N/A")
+    assert got[("user", "app_user")].roles == "db_datareader" and ("user", "guest") not in got
+    assert ("user", "db_owner") not in got
+
+
+def _workers(spark):
+    return spark.createDataFrame(
+        [(1, T, 100, 0, "SUSPENDED", 900, 0, 1000), (1, T, 101, 0, "RUNNABLE", 0, 995, 1000),
+         (1, T, 102, 1, "RUNNING", 0, 0, 1000), (1, T, 103, 1, "SUSPENDED", 996, 0, 1000)],
+        "server_id long, snapshot_ts timestamp_ntz, task_address long, cpu_id int, state string, "
+        "wait_started_ms_ticks long, wait_resumed_ms_ticks long, ms_ticks long")
+
+
+def test_cpu_pressure(spark):
+    got = {r.cpu_id: (r.suspended_ms, r.runnable_ms) for r in platform.cpu_pressure(_workers(spark)).collect()}
+    assert got == {0: (100, 5)}
+
+
+def test_worker_waits(spark):
+    requests = spark.createDataFrame([(1, T, 51, "suspended", "SELECT", 100, 0), (1, T, 52, "runnable", "INSERT", 101, 0),
+                                      (1, T, 53, "background", "LAZY WRITER", 999, None)],
+                                     "server_id long, snapshot_ts timestamp_ntz, session_id int, status string, "
+                                     "command string, task_address long, scheduler_id int")
+    waiting = spark.createDataFrame([(1, T, 51, "LCK_M_S", 100), (1, T, 77, "CXPACKET", 5)],
+                                    "server_id long, snapshot_ts timestamp_ntz, session_id int, wait_type string, "
+                                    "wait_duration_ms long")
+    got = {r.session_id: (r.suspended_ms, r.runnable_ms, r.wait_type, r.cpu_id)
+           for r in platform.worker_waits(requests, waiting, _workers(spark)).collect()}
+    assert got == {51: (100, 0, "LCK_M_S", 0), 52: (0, 5, None, 0)}
+
+
+def test_buffer_usage(spark):
+    rows = [(1, T, 5, i) for i in range(3)] + [(1, T, 32767, 1), (1, T, 6, 1)]
+    df = spark.createDataFrame(rows, "server_id long, snapshot_ts timestamp_ntz, database_id int, page_id long")
+    got = [(r.database_id, r.pages) for r in platform.buffer_usage(df).collect()]
+    assert got == [(5, 3), (6, 1)]
+
+
+def test_cpu_timeline(spark):
+    # made-up health records for the test
+    rec = ('<Record id="{i}"><SchedulerMonitorEvent><SystemHealth><ProcessUtilization>{p}</ProcessUtilization>'
+           '<SystemIdle>{d}</SystemIdle></SystemHealth></SchedulerMonitorEvent></Record>')
+    rows = [(1, T, 10000, 9000, rec.format(i=1, p=10, d=80)), (1, T, 10000, 10000, rec.format(i=2, p=5, d=90)),
+            (1, T, 10000, 9999, "<Record id=\"3\"><Other/></Record>")]
+    df = spark.createDataFrame(rows, "server_id long, snapshot_ts timestamp_ntz, ms_ticks long, record_ticks long, "
+                                     "record string")
+    got = sorted((r.record_id, r.other_pct, r.position, r.event_time) for r in platform.cpu_timeline(df).collect())
+    assert got == [(1, 10, -1, T - dt.timedelta(seconds=1)), (2, 5, 0, T)]
+
+
+def test_schedule_report(spark):
+    js = spark.createDataFrame([(1, 1, "backup", True), (1, 2, "never", False)],
+                               "server_id long, job_id long, name string, enabled boolean")
+    sch = spark.createDataFrame(
+        [(1, 1, "weekly", 8, 42, 0, 1, 0, 2, 20260105, 233000, 20250101, 99991231),
+         (1, 1, "relative", 32, 9, 16, 4, 15, 1, 0, 0, 20250101, 99991231)],
+        "server_id long, job_id long, name string, freq_type int, freq_interval int, freq_relative_interval int, "
+        "freq_subday_type int, freq_subday_interval int, freq_recurrence_factor int, next_run_date int, "
+        "next_run_time int, active_start_date int, active_end_date int")
+    got = {(r.job_name, r.schedule_name): r for r in jobs.schedule_report(js, sch).collect()}
+    w = got[("backup", "weekly")]
+    assert (w.frequency, w.days, w.subday, w.recurrence) == ("Weekly", "Monday, Wednesday, Friday", "at 00:00:00",
+                                                             "every 2 weeks")
+    assert w.next_run == dt.datetime(2026, 1, 5, 23, 30)
+    r = got[("backup", "relative")]
+    assert (r.days, r.subday, r.recurrence, r.next_run) == ("Last Weekday", "every 15 minute(s)", "every month", None)
+    assert got[("never", None)].frequency is None
+
+
+def test_alert_and_mail_reports(spark):
+    alerts = spark.createDataFrame([(1, "sev17", True, 3, 20260102, 30405, 17, 50000, 1),
+                                    (1, "sev18", True, 0, 0, 0, 18, 50001, None)],
+                                   "server_id long, name string, enabled boolean, occurrence_count int, "
+                                   "last_occurrence_date int, last_occurrence_time int, severity int, message_id int, "
+                                   "job_id long")
+    msgs = spark.createDataFrame([(50000, 1033, "disk full"), (50000, 1036, "disque plein")],
+                                 "message_id int, language_id int, text string")
+    js = spark.createDataFrame([(1, 1, "notify", True)], "server_id long, job_id long, name string, enabled boolean")
+    got = {r.alert_name: r for r in jobs.alert_report(alerts, msgs, js).collect()}
+    assert got["sev17"].last_occurrence == dt.datetime(2026, 1, 2, 3, 4, 5) and got["sev17"].message == "disk full"
+    assert got["sev17"].job_name == "notify" and got["sev18"].last_occurrence is None
+    items = spark.createDataFrame([(1, 1, 1, 1, 1, T, "s", "a@x", None), (1, 2, 1, 9, 2, T, "t", "b@x", "c@x")],
+                                  "server_id long, mailitem_id long, profile_id int, sent_account_id int, "
+                                  "sent_status int, send_request_date timestamp_ntz, subject string, "
+                                  "recipients string, copy_recipients string")
+    named = spark.createDataFrame([(1, 1, "ops")], "server_id long, id int, name string")
+    events = spark.createDataFrame([(1, 1, "information", "sent ok"), (1, 2, "error", "smtp down")],
+                                   "server_id long, mailitem_id long, event_type string, description string")
+    got = {r.mailitem_id: r for r in jobs.mail_log(items, named, named, events).collect()}
+    assert (got[1].sent_status, got[1].error_description, got[1].copy_recipients) == ("Sent", "N/A", "None")
+    assert (got[2].sent_status, got[2].error_description, got[2].account_name) == ("Failed", "smtp down", None)
