@@ -17,9 +17,14 @@ from fleetlens.operators.common import SAMPLE_SCOPE, consecutive_changes, rank_t
 COUNTERS = ["waiting_tasks_count", "wait_time_ms", "signal_wait_time_ms"]
 
 
-def clean_wait_samples(samples: DataFrame) -> DataFrame:
-    """Trim type names and keep one row per ``(server_id, snapshot_ts, wait_type)``."""
-    return (samples.withColumn("wait_type", rstrip_ws("wait_type"))
+def clean_wait_samples(samples: DataFrame, kind: str | None = None) -> DataFrame:
+    """Trim type names and keep one row per ``(server_id, snapshot_ts, wait_type)``.
+
+    A ``kind`` filter is applied before de-duplication (copies are exact, so
+    this changes nothing) so that it reaches the Parquet scan.
+    """
+    rows = samples if kind is None else samples.filter(F.col("kind") == kind)
+    return (rows.withColumn("wait_type", rstrip_ws("wait_type"))
             .dropDuplicates(["server_id", "snapshot_ts", "wait_type"]))
 
 
@@ -42,8 +47,7 @@ def top_waits(samples: DataFrame, kinds: DataFrame, threshold: int = 95) -> Data
     crosses it stays.  The test is done on integers
     (``before * 100 < threshold * total``) so no rounding can move the cut.
     """
-    waits = drop_idle(clean_wait_samples(samples).filter(
-        (F.col("kind") == "WAIT") & (F.col("waiting_tasks_count") > 0)), kinds)
+    waits = drop_idle(clean_wait_samples(samples.filter(F.col("waiting_tasks_count") > 0), "WAIT"), kinds)
     group = Window.partitionBy(*SAMPLE_SCOPE)
     ordered = group.orderBy(F.col("wait_time_ms").desc(), F.col("wait_type"))
     ranked = (waits
@@ -64,9 +68,9 @@ def top_waits(samples: DataFrame, kinds: DataFrame, threshold: int = 95) -> Data
 
 
 def _changes(samples: DataFrame, kind: str | None) -> DataFrame:
-    clean = clean_wait_samples(samples)
-    pairs = snapshot_pairs(clean)
-    rows = clean if kind is None else clean.filter(F.col("kind") == kind)
+    # pairs come from every sample of a server, whatever kinds it holds
+    pairs = snapshot_pairs(samples.select("server_id", "snapshot_ts"))
+    rows = clean_wait_samples(samples, kind)
     return consecutive_changes(rows, pairs, ["wait_type"], COUNTERS,
                                reset_on=["waiting_tasks_count", "wait_time_ms"],
                                keep=["kind", "max_wait_time_ms"])
@@ -100,7 +104,7 @@ def latch_deltas(samples: DataFrame) -> DataFrame:
 
 def latch_share(samples: DataFrame, k: int = 5) -> DataFrame:
     """Per server sample, the ``k`` latch classes other than BUFFER with the largest share of latch wait."""
-    latches = clean_wait_samples(samples).filter((F.col("kind") == "LATCH") & (F.col("wait_type") != "BUFFER"))
+    latches = clean_wait_samples(samples, "LATCH").filter(F.col("wait_type") != "BUFFER")
     with_total = latches.withColumn("_total", F.sum("wait_time_ms").over(Window.partitionBy(*SAMPLE_SCOPE)))
     ranked = rank_top(with_total.filter(F.col("wait_time_ms") > 0), SAMPLE_SCOPE,
                       [F.col("wait_time_ms").desc(), F.col("wait_type")], k)
