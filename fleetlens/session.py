@@ -42,8 +42,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Reads the context's checkpoint folder, else the ``spark.checkpoint.dir``
-    setting (and registers it with the context).  Raises when neither is set:
-    a machine-local fallback would silently break on a cluster.
+    setting, and registers it with the context.  Only when neither is set does
+    it fall back to a folder under the session's warehouse
+    (``spark.sql.warehouse.dir``), which a cluster configures as shared
+    storage like the tables themselves.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,7 +53,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that store tables")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/fleetlens-checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
