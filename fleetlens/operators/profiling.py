@@ -5,11 +5,12 @@ database keeps for its optimizer.
 
 Scale notes
 -----------
-* Histograms start from per-value counts (a partial aggregate), so a value
-  that holds a third of all rows is one row from then on.  The running count
-  over the ordered values is a distributed prefix sum: values are range
-  partitioned, each range sums locally, and a small table of per-range totals
-  (one row per range, broadcast) gives every range its offset.  No task ever
+* Histograms of all requested columns come from one scan.  They start from
+  per-value counts (a partial aggregate), so a value that holds a third of
+  all rows is one row from then on.  The running count over the ordered
+  values is a distributed prefix sum: values are range partitioned, each
+  range sums locally, and a small table of per-range totals (one row per
+  range and column, broadcast) gives every range its offset.  No task ever
   sees more than one range.
 * Density vectors group the table once by all listed columns; every shorter
   prefix is grouped from that (much smaller) result.
@@ -36,67 +37,82 @@ def _text(c: Column) -> Column:
     return c.cast("string")
 
 
-def running_counts(values: DataFrame, value: str, count: str, ranges: int) -> DataFrame:
-    """Add ``running`` = sum of ``count`` over all rows with a value ``<=`` this one, and ``total``.
+def running_counts(values: DataFrame, group: str, value: str, count: str, ranges: int) -> DataFrame:
+    """Add ``running`` = sum of ``count`` over rows of the same ``group`` with a value ``<=`` this one,
+    and ``total`` = the group's sum.
 
-    ``values`` holds one row per distinct value.  The ranges are frozen with a
-    checkpoint so that the per-range totals and the local sums agree even if
-    a task is recomputed.
+    ``values`` holds one row per distinct ``(group, value)``.  Rows are range
+    partitioned on ``(group, value)``; each range sums locally, and a small
+    table with one row per range and group gives every range its offset.  The
+    ranges are frozen with a checkpoint so that the per-range totals and the
+    local sums agree even if a task is recomputed.
     """
-    ranged = values.repartitionByRange(ranges, value).withColumn("_range", F.spark_partition_id())
+    ranged = values.repartitionByRange(ranges, group, value).withColumn("_range", F.spark_partition_id())
     local = ranged.withColumn("_local", F.sum(count).over(
-        Window.partitionBy("_range").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        Window.partitionBy("_range", group).orderBy(value).rowsBetween(Window.unboundedPreceding,
+                                                                       Window.currentRow)))
     local = local.checkpoint(eager=True)
-    totals = local.groupBy("_range").agg(F.sum(count).alias("_t"))
-    # one row per range: a bounded table, ordered in a single small window
+    totals = local.groupBy("_range", group).agg(F.sum(count).alias("_t"))
+    # one row per range and group: a bounded table
     offsets = (totals.withColumn("_offset", F.coalesce(F.sum("_t").over(
-        Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .withColumn("total", F.sum("_t").over(Window.partitionBy(F.lit(0)))).drop("_t"))
-    return (local.join(F.broadcast(offsets), "_range")
+        Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        .withColumn("total", F.sum("_t").over(Window.partitionBy(group))).drop("_t"))
+    return (local.join(F.broadcast(offsets), ["_range", group])
             .withColumn("running", F.col("_offset") + F.col("_local")).drop("_range", "_local", "_offset"))
 
 
-def column_histogram(df: DataFrame, column: str, steps: int = 200, ranges: int | None = None) -> DataFrame:
-    """Equi-depth histogram of one column.
+def _typed_key(df: DataFrame, columns: Sequence[str]) -> tuple[list[str], dict[str, Column]]:
+    """One struct key per column with a field per distinct column type; only the column's own field is set.
+
+    Structs compare field by field, so keys of one column order exactly like
+    its native values, and columns of different types share one key column.
+    """
+    types = dict(df.dtypes)
+    fields = sorted({types[c] for c in columns})
+    keys = {c: F.struct(*[(F.col(c) if types[c] == t else F.lit(None).cast(t)).alias(f"k{i}")
+                          for i, t in enumerate(fields)]) for c in columns}
+    return fields, keys
+
+
+def build_histogram(df: DataFrame, columns: Sequence[str], steps: int = 200, ranges: int | None = None
+                    ) -> DataFrame:
+    """Equi-depth histograms of several columns in one pass, one row per ``(column_name, step_id)``.
 
     A value ``v`` falls in step ``ceil(R(v) * steps / N)``, where ``R(v)`` counts
-    rows with a value ``<= v`` in the column's own type order and ``N`` the
-    non-NULL rows.  Per step: highest key (as text), rows equal to it, other
-    rows, other distinct values and their ratio.  NULLs form step 0.
+    the column's rows with a value ``<= v`` in its own type's order and ``N``
+    its non-NULL rows.  Per step: highest key (as text), rows equal to it,
+    other rows, other distinct values and their ratio.  NULLs form step 0.
+    ``total_rows`` is the table's row count.
+
+    The table is scanned once: each row becomes one ``(column, key)`` row per
+    column, counted per distinct key with partial aggregation, then running
+    counts restart per column (see :func:`running_counts`).
     """
     spark = df.sparkSession
     ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    c = F.col(column)
-    counts = df.groupBy(c.alias("v")).agg(F.count(F.lit(1)).alias("n"))
-    values = counts.filter(F.col("v").isNotNull())
-    nulls = counts.filter(F.col("v").isNull())
-    running = running_counts(values, "v", "n", ranges)
+    fields, keys = _typed_key(df, columns)
+    long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).isNull().alias("is_null"),
+                                                  keys[c].alias("v")) for c in columns])).alias("e")).select("e.*")
+    counts = long.groupBy("column_name", "is_null", "v").agg(F.count(F.lit(1)).alias("n"))
+    values = counts.filter(~F.col("is_null")).drop("is_null")
+    nulls = counts.filter(F.col("is_null"))
+    running = running_counts(values, "column_name", "v", "n", ranges)
     # ceil(running * steps / total) in exact integer arithmetic
     stepped = running.withColumn("step_id", F.expr(f"(running * {int(steps)} + total - 1) div total").cast("int"))
     hi = F.max_by(F.struct(F.col("v").alias("key"), F.col("n").alias("eq")), "v")
-    per_step = stepped.groupBy("step_id").agg(hi.alias("_hi"), F.sum("n").alias("_rows"),
-                                              F.count(F.lit(1)).alias("_values"))
+    per_step = stepped.groupBy("column_name", "step_id").agg(hi.alias("_hi"), F.sum("n").alias("_rows"),
+                                                             F.count(F.lit(1)).alias("_values"))
+    key_text = F.coalesce(*[F.col(f"_hi.key.k{i}").cast("string") for i in range(len(fields))])
     steps_df = per_step.select(
-        "step_id", _text(F.col("_hi.key")).alias("range_hi_key"), F.col("_hi.eq").cast("long").alias("eq_rows"),
+        "column_name", "step_id", key_text.alias("range_hi_key"), F.col("_hi.eq").cast("long").alias("eq_rows"),
         (F.col("_rows") - F.col("_hi.eq")).cast("long").alias("range_rows"),
         (F.col("_values") - 1).cast("long").alias("distinct_range_rows"))
     steps_df = steps_df.withColumn("avg_range_rows", F.when(F.col("distinct_range_rows") == 0, F.lit(0.0)).otherwise(
         F.col("range_rows") / F.col("distinct_range_rows")))
-    null_step = nulls.select(F.lit(0).alias("step_id"), F.lit(None).cast("string").alias("range_hi_key"),
+    null_step = nulls.select("column_name", F.lit(0).alias("step_id"), F.lit(None).cast("string").alias("range_hi_key"),
                              F.col("n").cast("long").alias("eq_rows"), F.lit(0).cast("long").alias("range_rows"),
                              F.lit(0).cast("long").alias("distinct_range_rows"), F.lit(0.0).alias("avg_range_rows"))
-    return steps_df.unionByName(null_step).withColumn("column_name", F.lit(column))
-
-
-def build_histogram(df: DataFrame, columns: Sequence[str], steps: int = 200) -> DataFrame:
-    """Equi-depth histograms of several columns, one row per ``(column_name, step_id)``.
-
-    ``total_rows`` is the table's row count; each column scans only itself.
-    """
-    parts = [column_histogram(df, c, steps) for c in columns]
-    hist = parts[0]
-    for p in parts[1:]:
-        hist = hist.unionByName(p)
+    hist = steps_df.unionByName(null_step)
     # every row of the table is in exactly one step of each column (NULLs in step 0)
     total = F.sum(F.col("eq_rows") + F.col("range_rows")).over(Window.partitionBy("column_name"))
     return hist.withColumn("total_rows", total).select(
@@ -104,6 +120,11 @@ def build_histogram(df: DataFrame, columns: Sequence[str], steps: int = 200) ->
         "distinct_range_rows", "avg_range_rows", F.col("total_rows").cast("long"))
 
 
+def column_histogram(df: DataFrame, column: str, steps: int = 200, ranges: int | None = None) -> DataFrame:
+    """Equi-depth histogram of one column (see :func:`build_histogram`)."""
+    return build_histogram(df, [column], steps, ranges)
+
+
 def _lengths(columns: Sequence[str]) -> list[Column]:
     return [F.coalesce(F.length(_text(F.col(c))), F.lit(0)) for c in columns]
 

@@ -84,3 +84,13 @@ def test_file_layout_overlaps(spark, scratch_dir):
     assert sum(r.rows for r in stats) == 7
     flags = [r.overlaps for r in sorted(stats, key=lambda r: (r.min_key, r.file_path))]
     assert flags[0] is False and True in flags
+
+
+def test_columns_sharing_ranges_restart_their_counts(spark):
+    rows = [(i % 37, (i * 7) % 11, f"s{i % 5}", None if i % 9 == 0 else float(i % 13)) for i in range(500)]
+    df = spark.createDataFrame(rows, "a long, b long, c string, d double")
+    together = ops.build_histogram(df, ["a", "b", "c", "d"], steps=6, ranges=3).collect()
+    apart = [r for col in "abcd" for r in ops.build_histogram(df, [col], steps=6, ranges=50).collect()]
+    assert sorted(map(tuple, together)) == sorted(map(tuple, apart))
+    for col in "abcd":
+        assert sum(r.eq_rows + r.range_rows for r in together if r.column_name == col) == 500
