@@ -1,4 +1,8 @@
-"""Streaming wait deltas: changes of cumulative wait counters per server and wait type.
+"""Streaming counter deltas, and the wait-delta job built on them.
+
+:func:`counter_delta_stream` turns a stream of cumulative counter samples
+into per-key changes for any key and counter columns; :func:`wait_delta_stream`
+applies it to wait samples per server and wait type.
 
 Samples arrive as files (in ``received_ts`` order across files).  State per
 ``(server_id, wait_type)`` holds the last kept sample.  A sample whose
@@ -17,7 +21,7 @@ size times the catalogue of wait types, so it needs no eviction.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -31,59 +35,79 @@ from fleetlens.sources.schemas import schema_of
 
 OUTPUT_SCHEMA = ("server_id long, wait_type string, snapshot_ts timestamp_ntz, prev_snapshot_ts timestamp_ntz, "
                  "delta_tasks long, delta_wait_ms long, delta_signal_ms long, was_reset boolean")
-STATE_SCHEMA = "snapshot_ts timestamp_ntz, tasks long, wait long, signal long"
-_COLUMNS = ["server_id", "wait_type", "snapshot_ts", "prev_snapshot_ts", "delta_tasks", "delta_wait_ms",
-            "delta_signal_ms", "was_reset"]
 
 
 _NONE = np.iinfo("int64").min
 
 
-def key_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one micro-batch of one key's samples to its state and emit the changes.
+def make_delta_function(keys: Sequence[str], counters: Sequence[str], reset_on: Sequence[str],
+                        ts: str = "snapshot_ts", arrival: str = "received_ts"):
+    """Build the per-key state function of a counter-delta stream.
 
-    Vectorized over the batch: a sample is kept when its time is later than
-    the running maximum of the times before it (and of the stored sample);
-    each kept sample is then paired with the kept sample before it.
+    State holds the last kept sample (its time and counters).  Within a
+    micro-batch a key's samples are ordered by arrival; a sample is kept when
+    its time is later than the running maximum of the times before it (and
+    of the stored sample), and each kept sample is paired with the kept one
+    before it.  Vectorized over the batch; no per-row Python.
+    """
+    keys, counters, reset_on = list(keys), list(counters), list(reset_on)
+
+    def deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True).sort_values([arrival, ts], kind="stable")
+        times = rows[ts].to_numpy(dtype="datetime64[us]").astype("int64")
+        values = {c: pd.array(rows[c], dtype="Int64") for c in counters}
+        prior = state.get if state.exists else None
+        floor = int(np.datetime64(prior[0], "us").astype("int64")) if prior is not None else _NONE
+        before = np.maximum(np.concatenate([[floor], np.maximum.accumulate(times)[:-1]]), floor)
+        keep = times > before
+        times = times[keep]
+        values = {c: v[keep] for c, v in values.items()}
+        if len(times) == 0:
+            yield pd.DataFrame({c: [] for c in [*keys, ts, "prev_" + ts, *[f"delta_{c}" for c in counters],
+                                                "was_reset"]})
+            return
+        if prior is not None:
+            prev_t = np.concatenate([[floor], times[:-1]])
+            prev = {c: pd.array([prior[i + 1], *values[c][:-1]], dtype="Int64") for i, c in enumerate(counters)}
+            cur_t, cur = times, values
+        else:
+            # a key's first kept sample only seeds the state
+            prev_t, prev = times[:-1], {c: v[:-1] for c, v in values.items()}
+            cur_t, cur = times[1:], {c: v[1:] for c, v in values.items()}
+        reset = np.zeros(len(cur_t), dtype=bool)
+        for c in reset_on:
+            fell = pd.Series(cur[c], dtype="Int64") < pd.Series(prev[c], dtype="Int64")
+            reset |= fell.fillna(False).to_numpy(dtype=bool)
+        out = {k: [v] * len(cur_t) for k, v in zip(keys, key)}
+        out[ts] = cur_t.astype("datetime64[us]")
+        out["prev_" + ts] = prev_t.astype("datetime64[us]")
+        for c in counters:
+            now = pd.Series(cur[c], dtype="Int64")
+            out[f"delta_{c}"] = now.where(reset, now - pd.Series(prev[c], dtype="Int64")).to_numpy(dtype=object)
+        out["was_reset"] = reset
+        last = [None if pd.isna(values[c][-1]) else int(values[c][-1]) for c in counters]
+        state.update((pd.Timestamp(int(times[-1]), unit="us").to_pydatetime(), *last))
+        yield pd.DataFrame(out)
+
+    return deltas
+
+
+def counter_delta_stream(samples: DataFrame, keys: Sequence[str], counters: Sequence[str],
+                         reset_on: Sequence[str] | None = None, ts: str = "snapshot_ts",
+                         arrival: str = "received_ts") -> DataFrame:
+    """Streaming changes of cumulative ``counters`` per ``keys`` since each key's previous kept sample.
+
+    When any counter in ``reset_on`` (all counters by default) fell, the
+    source restarted: the changes are the new values and ``was_reset`` is set.
+    Output: keys, ``ts``, ``prev_<ts>``, ``delta_<counter>`` per counter, ``was_reset``.
     """
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["received_ts", "snapshot_ts"], kind="stable")
-    ts = rows["snapshot_ts"].to_numpy(dtype="datetime64[us]").astype("int64")
-    tasks = rows["waiting_tasks_count"].to_numpy(dtype="int64")
-    wait = rows["wait_time_ms"].to_numpy(dtype="int64")
-    signal = pd.array(rows["signal_wait_time_ms"], dtype="Int64")
-    prior = state.get if state.exists else None
-    floor = int(np.datetime64(prior[0], "us").astype("int64")) if prior is not None else _NONE
-    before = np.maximum(np.concatenate([[floor], np.maximum.accumulate(ts)[:-1]]), floor)
-    keep = ts > before
-    ts, tasks, wait, signal = ts[keep], tasks[keep], wait[keep], signal[keep]
-    if len(ts) == 0:
-        yield pd.DataFrame({c: [] for c in _COLUMNS})
-        return
-    if prior is not None:
-        p_ts = np.concatenate([[floor], ts[:-1]])
-        p_tasks = np.concatenate([[prior[1]], tasks[:-1]])
-        p_wait = np.concatenate([[prior[2]], wait[:-1]])
-        p_signal = pd.array([prior[3], *signal[:-1]], dtype="Int64")
-        c_ts, c_tasks, c_wait, c_signal = ts, tasks, wait, signal
-    else:
-        # a key's first kept sample only seeds the state
-        p_ts, p_tasks, p_wait, p_signal = ts[:-1], tasks[:-1], wait[:-1], signal[:-1]
-        c_ts, c_tasks, c_wait, c_signal = ts[1:], tasks[1:], wait[1:], signal[1:]
-    reset = (c_tasks < p_tasks) | (c_wait < p_wait)
-    cur_signal = pd.Series(c_signal, dtype="Int64")
-    out = pd.DataFrame({
-        "server_id": np.full(len(c_ts), key[0], dtype="int64"),
-        "wait_type": [key[1]] * len(c_ts),
-        "snapshot_ts": c_ts.astype("datetime64[us]"),
-        "prev_snapshot_ts": p_ts.astype("datetime64[us]"),
-        "delta_tasks": np.where(reset, c_tasks, c_tasks - p_tasks),
-        "delta_wait_ms": np.where(reset, c_wait, c_wait - p_wait),
-        "delta_signal_ms": cur_signal.where(reset, cur_signal - pd.Series(p_signal, dtype="Int64")),
-        "was_reset": reset})
-    last_signal = signal[-1]
-    state.update((pd.Timestamp(int(ts[-1]), unit="us").to_pydatetime(), int(tasks[-1]), int(wait[-1]),
-                  None if pd.isna(last_signal) else int(last_signal)))
-    yield out
+    types = dict(samples.dtypes)
+    out_schema = ", ".join([*[f"{k} {types[k]}" for k in keys], f"{ts} timestamp_ntz", f"prev_{ts} timestamp_ntz",
+                            *[f"delta_{c} long" for c in counters], "was_reset boolean"])
+    state_schema = ", ".join([f"{ts} timestamp_ntz", *[f"{c} long" for c in counters]])
+    fn = make_delta_function(keys, counters, reset_on or counters, ts, arrival)
+    return samples.groupBy(*keys).applyInPandasWithState(fn, out_schema, state_schema, "append",
+                                                         GroupStateTimeout.NoTimeout)
 
 
 def wait_delta_stream(samples: DataFrame, kinds: DataFrame) -> DataFrame:
@@ -92,8 +116,13 @@ def wait_delta_stream(samples: DataFrame, kinds: DataFrame) -> DataFrame:
                        .distinct().withColumn("_idle", F.lit(True)))
     clean = samples.withColumn("wait_type", rstrip_ws("wait_type"))
     active = clean.join(idle, "wait_type", "left").filter(F.col("_idle").isNull()).drop("_idle")
-    return active.groupBy("server_id", "wait_type").applyInPandasWithState(
-        key_deltas, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    deltas = counter_delta_stream(active, ["server_id", "wait_type"],
+                                  ["waiting_tasks_count", "wait_time_ms", "signal_wait_time_ms"],
+                                  reset_on=["waiting_tasks_count", "wait_time_ms"])
+    return deltas.select("server_id", "wait_type", "snapshot_ts", "prev_snapshot_ts",
+                         F.col("delta_waiting_tasks_count").alias("delta_tasks"),
+                         F.col("delta_wait_time_ms").alias("delta_wait_ms"),
+                         F.col("delta_signal_wait_time_ms").alias("delta_signal_ms"), "was_reset")
 
 
 def start_wait_deltas(spark: SparkSession, source: str, kinds: DataFrame, sink: str, checkpoint: str,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import shutil
@@ -103,3 +104,24 @@ def test_changes_sum_to_last_minus_first_without_resets(spark, sf01, scratch_dir
 def test_stream_matches_sql(spark, sf01, scratch_dir):
     df = streams.run_stream_wait_deltas(spark, sf01, out_dir=scratch_dir)
     assert assert_same_rows(df, sf01, streams.STREAM_WAIT_DELTAS_SQL) > 0
+
+
+def test_generic_counter_stream_on_file_counters(spark, scratch_dir):
+    from fleetlens.streaming.wait_deltas import counter_delta_stream
+    schema = "server_id long, database_id int, file_id int, snapshot_ts timestamp_ntz, reads long, writes long"
+    t = [dt.datetime(2026, 1, 1) + dt.timedelta(minutes=5 * i) for i in range(4)]
+    batches = [[(1, 5, 1, t[0], 10, 1), (1, 5, 2, t[0], 3, 3)],
+               [(1, 5, 1, t[1], 15, 1), (1, 5, 1, t[0], 10, 1)],      # a repeat of an older sample is dropped
+               [(1, 5, 1, t[2], 4, 2), (1, 5, 2, t[2], 9, 3)]]         # restart of file 1
+    source = f"{scratch_dir}/src"
+    for i, rows in enumerate(batches):
+        spark.createDataFrame([r for r in rows], schema).coalesce(1).write.mode("append").parquet(source)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+    out = counter_delta_stream(stream, ["server_id", "database_id", "file_id"], ["reads", "writes"],
+                               arrival="snapshot_ts")
+    query = (out.writeStream.format("parquet").option("path", f"{scratch_dir}/sink")
+             .option("checkpointLocation", f"{scratch_dir}/ckpt").trigger(availableNow=True).start())
+    query.awaitTermination()
+    got = sorted((r.file_id, r.snapshot_ts, r.delta_reads, r.delta_writes, r.was_reset)
+                 for r in spark.read.parquet(f"{scratch_dir}/sink").collect())
+    assert got == [(1, t[1], 5, 0, False), (1, t[2], 4, 2, True), (2, t[2], 6, 0, False)]
