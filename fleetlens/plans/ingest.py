@@ -141,24 +141,31 @@ def run_merge_backup_sets(spark: SparkSession, tables_dir: str, path: str | None
                          "duration_s")
 
 
-def capture_wait_baseline(spark: SparkSession, samples: DataFrame, as_of, path: str) -> DataFrame:
-    """Append each server's latest wait sample at or before ``as_of`` to the baseline table.
-
-    The table is partitioned by the baseline's date and keyed by server, type
-    and ``captured_for``, so capturing the same ``as_of`` twice adds nothing.
-    Returns the baseline rows of this capture.
+def capture_snapshot(spark: SparkSession, samples: DataFrame, as_of, path: str, items: list[str],
+                     values: list[str], scope: tuple[str, ...] = ("server_id",), ts: str = "snapshot_ts") -> DataFrame:
+    """Store each scope's latest sample at or before ``as_of`` as a baseline for later deltas.
+
+    One row per scope and item of that sample, with ``baseline_ts`` (the
+    sample time) and ``captured_for`` (``as_of``).  The table is partitioned
+    by the baseline's date and keyed by scope, item and ``captured_for``, so
+    capturing the same ``as_of`` twice adds nothing.  Returns this capture's rows.
     """
     when = F.lit(as_of).cast("timestamp_ntz")
-    clean = clean_wait_samples(samples.filter(F.col("snapshot_ts") <= when))
-    latest = clean.groupBy("server_id").agg(F.max("snapshot_ts").alias("snapshot_ts"))
-    rows = clean.join(latest, ["server_id", "snapshot_ts"], "left_semi").select(
-        "server_id", "wait_type", F.col("snapshot_ts").alias("baseline_ts"), when.alias("captured_for"),
-        "waiting_tasks_count", "wait_time_ms", "signal_wait_time_ms",
-        F.to_date("snapshot_ts").alias("baseline_date"))
-    stored = upsert(spark, rows, path, ["server_id", "wait_type", "captured_for"], ["baseline_date"])
+    upto = samples.filter(F.col(ts) <= when)
+    latest = upto.groupBy(*scope).agg(F.max(ts).alias(ts))
+    rows = upto.join(latest, [*scope, ts], "left_semi").select(
+        *scope, *items, F.col(ts).alias("baseline_ts"), when.alias("captured_for"), *values,
+        F.to_date(ts).alias("baseline_date"))
+    stored = upsert(spark, rows, path, [*scope, *items, "captured_for"], ["baseline_date"])
     return stored.filter(F.col("captured_for") == when)
 
 
+def capture_wait_baseline(spark: SparkSession, samples: DataFrame, as_of, path: str) -> DataFrame:
+    """Baseline of clean wait samples (trimmed types, copies once) per server and wait type."""
+    return capture_snapshot(spark, clean_wait_samples(samples), as_of, path, ["wait_type"],
+                            ["waiting_tasks_count", "wait_time_ms", "signal_wait_time_ms"])
+
+
 def latest_snapshot_time(samples: DataFrame):
     """The greatest sample time in a table (one scalar aggregate)."""
     return samples.agg(F.max("snapshot_ts")).first()[0]
