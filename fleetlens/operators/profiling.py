@@ -29,9 +29,6 @@ from pyspark.sql import functions as F
 NUMERIC_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 DATE_PATTERN = r"^\s*\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?\s*$"
 
-HISTOGRAM_SCHEMA = ("column_name string, step_id int, range_hi_key string, eq_rows long, range_rows long, "
-                    "distinct_range_rows long, avg_range_rows double, total_rows long")
-
 
 def _text(c: Column) -> Column:
     return c.cast("string")
