@@ -27,3 +27,9 @@ def test_recommendation_rules(spark):
     assert got["t1"].winner == "zstd" and got["t1"].best_gain == 50.0 and got["t1"].action is not None
     assert got["t2"].winner == "UNDETERMINED" and got["t2"].action is None
     assert got["t3"].winner == "UNDETERMINED" and got["t3"].gain_zstd == 0.0
+
+
+def test_sample_shrinks_for_large_tables():
+    assert compression.sample_fraction(10 << 30, 0.1, 1 << 30) == 0.1
+    assert compression.sample_fraction(100 << 40, 0.1, 1 << 30) == (1 << 30) / (100 << 40)
+    assert compression.sample_fraction(0, 0.1, 1 << 30) == 0.1
