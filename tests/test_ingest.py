@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from fleetlens.plans import ingest
-from fleetlens.sources.readers import read_table
+from fleetlens.sources.readers import read_snapshots, read_table
 from fleetlens.sources.schemas import schema_of
 from tests.oracle import assert_same_rows
 
@@ -73,3 +73,19 @@ def test_baseline_capture_is_idempotent(spark, sf01, scratch_dir):
     a = ingest.capture_wait_baseline(spark, samples, as_of, scratch_dir).count()
     b = ingest.capture_wait_baseline(spark, samples, as_of, scratch_dir).count()
     assert a == b > 0 and spark.read.parquet(scratch_dir).count() == a
+
+
+def test_read_snapshots_missing_columns_read_as_null(spark, scratch_dir):
+    t = dt.datetime(2026, 1, 1, 10)
+    # an older server's export: no signal time and no arrival time
+    old = spark.createDataFrame([(7, t, "LCK_M_S", "WAIT", 3, 30, 20)],
+                                "server_id long, snapshot_ts timestamp_ntz, wait_type string, kind string, "
+                                "waiting_tasks_count long, wait_time_ms long, max_wait_time_ms long")
+    old.write.parquet(f"{scratch_dir}/pq")
+    old.write.json(f"{scratch_dir}/js")
+    for fmt, path in (("parquet", f"{scratch_dir}/pq"), ("json", f"{scratch_dir}/js")):
+        rows = read_snapshots(spark, path, "wait_samples", dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2),
+                                     fmt=fmt).collect()
+        assert len(rows) == 1 and rows[0].signal_wait_time_ms is None and rows[0].received_ts is None
+        assert rows[0].wait_time_ms == 30
+        assert not read_snapshots(spark, path, "wait_samples", t, t, fmt=fmt).collect()
