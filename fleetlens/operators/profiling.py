@@ -25,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.session import checkpoint_dir
+
 # A key reads as a number / as a date or timestamp when it matches these patterns.
 NUMERIC_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 DATE_PATTERN = r"^\s*\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?\s*$"
@@ -44,6 +46,7 @@ def running_counts(values: DataFrame, group: str, value: str, count: str, ranges
     ranges are frozen with a checkpoint so that the per-range totals and the
     local sums agree even if a task is recomputed.
     """
+    checkpoint_dir(values.sparkSession)
     ranged = values.repartitionByRange(ranges, group, value).withColumn("_range", F.spark_partition_id())
     local = ranged.withColumn("_local", F.sum(count).over(
         Window.partitionBy("_range", group).orderBy(value).rowsBetween(Window.unboundedPreceding,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions import cut_statement, rstrip_spaces, rstrip_ws, unsigned_32
 from fleetlens.operators.common import SAMPLE_SCOPE
 from fleetlens.operators.workload import batch_texts
+from fleetlens.session import checkpoint_dir
 
 SESSION_KEY = ["server_id", "snapshot_ts", "session_id"]
 LOCK_FIELDS = ["resource_type", "resource_description", "request_mode", "request_status", "object_id", "index_id"]
@@ -71,7 +72,7 @@ def blocking_chains(sessions: DataFrame, max_depth: int = 100) -> DataFrame:
     the first session reached that is not blocked, or a blocker id with no row
     in the sample; chains longer than ``max_depth`` get NULL root and depth.
     """
-    spark = sessions.sparkSession
+    checkpoint_dir(sessions.sparkSession)
     s = clean_sessions(sessions).select(*SESSION_KEY, "blocking_session_id")
     links = s.filter(F.col("blocking_session_id") > 0).select(
         *SESSION_KEY, F.col("blocking_session_id").alias("anc"), F.lit(1).cast("long").alias("dist"))
@@ -85,7 +86,7 @@ def blocking_chains(sessions: DataFrame, max_depth: int = 100) -> DataFrame:
                  .select(*SESSION_KEY,
                          F.coalesce("_anc2", "anc").alias("anc"),
                          (F.col("dist") + F.coalesce("_dist2", F.lit(0))).alias("dist")))
-        edges = edges.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else edges
+        edges = edges.checkpoint(eager=True)
     # an ancestor that is itself blocked means no root was reached
     still_blocked = links.select(*SAMPLE_SCOPE, F.col("session_id").alias("anc"), F.lit(True).alias("_blocked"))
     resolved = edges.join(still_blocked, [*SAMPLE_SCOPE, "anc"], "left")
