@@ -42,21 +42,24 @@ def consecutive_changes(samples: DataFrame, pairs: DataFrame, item: Sequence[str
                         counters: Sequence[str], reset_on: Sequence[str] | None = None,
                         missing_prev: str = "zero", keep: Sequence[str] = (),
                         scope: Sequence[str] = ("server_id",), ts: str = "snapshot_ts",
-                        prev: str = "prev_snapshot_ts") -> DataFrame:
+                        prev: str = "prev_snapshot_ts", identity: Sequence[str] = ()) -> DataFrame:
     """Changes of cumulative counters between consecutive snapshots, per item.
 
     ``samples`` holds one row per ``(scope, ts, item)``.  Every row of a paired
     snapshot is matched with the same item in the previous snapshot.  An item
     missing there starts from 0 (``missing_prev="zero"``) or gives no row
     (``"drop"``).  When any counter in ``reset_on`` fell, the server restarted:
-    every change is the new value and ``was_reset`` is true.  A change is NULL
+    every change is the new value and ``was_reset`` is true.  The same holds
+    when a column in ``identity`` differs between the two samples (the item
+    was re-created, for example a plan compiled again).  A change is NULL
     when either side is NULL.  Output: scope, ts, prev, item, ``keep`` columns,
     ``delta_<counter>`` for each counter, ``was_reset``.
     """
     reset_on = list(reset_on or counters)
     cur = samples.join(pairs, [*scope, ts], "inner")
     before = samples.select(*scope, F.col(ts).alias(prev), *item, F.lit(True).alias("_seen"),
-                            *[F.col(c).alias(f"_p_{c}") for c in counters])
+                            *[F.col(c).alias(f"_p_{c}") for c in counters],
+                            *[F.col(c).alias(f"_i_{c}") for c in identity])
     how = "left" if missing_prev == "zero" else "inner"
     joined = cur.join(before, [*scope, prev, *item], how)
 
@@ -67,6 +70,8 @@ def consecutive_changes(samples: DataFrame, pairs: DataFrame, item: Sequence[str
     reset = F.lit(False)
     for c in reset_on:
         reset = reset | F.coalesce(F.col(c) < prev_val(c), F.lit(False))
+    for c in identity:
+        reset = reset | F.coalesce(F.col("_seen").isNotNull() & ~F.col(c).eqNullSafe(F.col(f"_i_{c}")), F.lit(False))
     deltas = [F.when(F.col("was_reset"), F.col(c)).otherwise(F.col(c) - prev_val(c)).alias(f"delta_{c}")
               for c in counters]
     return (joined.withColumn("was_reset", reset)

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import cut_statement, int_div
-from fleetlens.operators.common import SAMPLE_SCOPE, latest_per, rank_top, top_with_ties
+from fleetlens.operators.common import (SAMPLE_SCOPE, consecutive_changes, latest_per, rank_top, snapshot_pairs,
+                                        top_with_ties)
 
 STATEMENT = ["plan_handle", "statement_start_offset", "statement_end_offset"]
 TIE_BREAK_COLUMNS = ("plan_handle", "statement_start_offset")
@@ -232,3 +233,34 @@ def reassemble_lines(chunks: DataFrame, object_cols: list[str], order_cols: list
     lines = gathered.select(*object_cols, F.posexplode(F.split(whole, "\n", -1)).alias("_i", "line"))
     return lines.select(*object_cols, (F.col("_i") + 1).cast("int").alias("line_no"),
                         F.regexp_replace("line", "\r", "").alias("line"))
+
+
+STATEMENT_COUNTERS = ["execution_count", "total_worker_time", "total_elapsed_time", "total_logical_reads",
+                      "total_logical_writes", "total_physical_reads"]
+
+
+def statement_deltas(stats: DataFrame) -> DataFrame:
+    """What each cached statement did between consecutive samples of its server.
+
+    Changes of executions, CPU, elapsed time and I/O per statement, with
+    per-execution means for the interval.  A statement new in the later
+    sample starts from 0; when its plan was compiled again (another creation
+    time) or a counter fell, its counters started over, so the change is the
+    new value and ``was_reset`` is set.  Rows with no new execution are left
+    out.  Joined on ``(server, sample, statement)``, so a busy server or a
+    shared batch handle does not concentrate in one task.
+    """
+    clean = clean_stats(stats)
+    pairs = snapshot_pairs(stats.select("server_id", "snapshot_ts"))
+    ch = consecutive_changes(clean, pairs, STATEMENT, STATEMENT_COUNTERS, keep=["query_hash", "database_id"],
+                             identity=["creation_time"])
+    d = {c: F.col(f"delta_{c}") for c in STATEMENT_COUNTERS}
+    active = ch.filter(d["execution_count"] > 0)
+    return active.select(
+        *SAMPLE_SCOPE, "prev_snapshot_ts", *STATEMENT, "query_hash", "database_id",
+        d["execution_count"].alias("executions"), (d["total_worker_time"] / 1e6).alias("cpu_s"),
+        (d["total_elapsed_time"] / 1e6).alias("elapsed_s"),
+        d["total_logical_reads"].alias("logical_reads"), d["total_logical_writes"].alias("logical_writes"),
+        d["total_physical_reads"].alias("physical_reads"),
+        (d["total_worker_time"] / 1e3 / d["execution_count"]).alias("avg_cpu_ms"),
+        (d["total_elapsed_time"] / 1e3 / d["execution_count"]).alias("avg_elapsed_ms"), "was_reset")

@@ -60,6 +60,10 @@ def run_search_queries(spark: SparkSession, tables_dir: str, pattern: str | None
                                    handle=handle, limit=limit)
 
 
+def run_statement_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workload.statement_deltas(_stats(spark, tables_dir))
+
+
 def run_extract_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workload.extract_statements(_stats(spark, tables_dir), _texts(spark, tables_dir))
 
@@ -253,3 +257,33 @@ s AS (SELECT server_id, sql_handle, string_split(text, chr(10)) AS parts FROM t)
 u AS (SELECT server_id, sql_handle, generate_subscripts(parts, 1) AS line_no, unnest(parts) AS line FROM s)
 SELECT server_id, sql_handle, line_no::INT AS line_no, replace(line, chr(13), '') AS line FROM u
 """
+
+STATEMENT_DELTAS_SQL = _STATS + """,
+pairs AS (SELECT server_id, snapshot_ts,
+                 lag(snapshot_ts) OVER (PARTITION BY server_id ORDER BY snapshot_ts) AS prev_snapshot_ts
+          FROM (SELECT DISTINCT server_id, snapshot_ts FROM query_stats)),
+j AS (SELECT c.*, p.prev_snapshot_ts, b.plan_handle IS NOT NULL AS seen,
+             b.creation_time AS p_created,
+             coalesce(b.execution_count, 0) AS p_exec, coalesce(b.total_worker_time, 0) AS p_cpu,
+             coalesce(b.total_elapsed_time, 0) AS p_el, coalesce(b.total_logical_reads, 0) AS p_lr,
+             coalesce(b.total_logical_writes, 0) AS p_lw, coalesce(b.total_physical_reads, 0) AS p_pr
+      FROM q c JOIN pairs p USING (server_id, snapshot_ts)
+      LEFT JOIN q b ON b.server_id = c.server_id AND b.snapshot_ts = p.prev_snapshot_ts AND b.plan_handle = c.plan_handle
+                    AND b.statement_start_offset = c.statement_start_offset
+                    AND b.statement_end_offset = c.statement_end_offset
+      WHERE p.prev_snapshot_ts IS NOT NULL),
+r AS (SELECT *, (execution_count < p_exec OR total_worker_time < p_cpu OR total_elapsed_time < p_el
+                 OR total_logical_reads < p_lr OR total_logical_writes < p_lw OR total_physical_reads < p_pr
+                 OR (seen AND creation_time IS DISTINCT FROM p_created)) AS was_reset FROM j),
+d AS (SELECT *, CASE WHEN was_reset THEN execution_count ELSE execution_count - p_exec END AS executions,
+             CASE WHEN was_reset THEN total_worker_time ELSE total_worker_time - p_cpu END AS dcpu,
+             CASE WHEN was_reset THEN total_elapsed_time ELSE total_elapsed_time - p_el END AS del,
+             CASE WHEN was_reset THEN total_logical_reads ELSE total_logical_reads - p_lr END AS logical_reads,
+             CASE WHEN was_reset THEN total_logical_writes ELSE total_logical_writes - p_lw END AS logical_writes,
+             CASE WHEN was_reset THEN total_physical_reads ELSE total_physical_reads - p_pr END AS physical_reads
+      FROM r)
+SELECT server_id, snapshot_ts, prev_snapshot_ts, plan_handle, statement_start_offset, statement_end_offset, query_hash,
+       database_id, executions, dcpu / 1e6 AS cpu_s, del / 1e6 AS elapsed_s, logical_reads, logical_writes,
+       physical_reads, dcpu / 1e3 / executions AS avg_cpu_ms, del / 1e3 / executions AS avg_elapsed_ms, was_reset
+FROM d WHERE executions > 0
+"""

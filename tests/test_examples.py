@@ -170,3 +170,21 @@ def test_adhoc_and_parallelism_edges(spark):
     assert (share[2].plans, share[2].pct_count, share[2].pct_bytes, share[2].total_gb) == (0, None, None, 0.0)
     par = sorted((r.is_parallel, r.reason, r.dop, r.plans) for r in workload.plan_parallelism(df).collect())
     assert par == [(False, "MaxDOPSetToOne", 0, 1), (False, "other", 0, 1), (True, "other", 4, 1)]
+
+
+def test_statement_deltas_reset_on_recompile(spark):
+    cols = [f.split(" ")[0] for f in schema_of("query_stats").split(", ")]
+    t2 = dt.datetime(2026, 1, 1, 0, 10)
+
+    def row(ts, created, execs, cpu, handle="p1"):
+        v = {c: 0 for c in cols}
+        v.update(server_id=1, snapshot_ts=ts, query_hash="q", sql_handle="s", plan_handle=handle, database_id=5,
+                 statement_end_offset=-1, creation_time=created, last_execution_time=ts, cacheobjtype="Compiled Plan",
+                 objtype="Adhoc", usecounts=1, size_in_bytes=1, query_plan=None, execution_count=execs,
+                 total_worker_time=cpu)
+        return tuple(v[c] for c in cols)
+
+    rows = [row(T0, T0, 10, 1000), row(T1, T0, 15, 3000), row(t2, t2, 4, 800), row(t2, T0, 1, 10, "p2")]
+    got = {(r.plan_handle, r.snapshot_ts): (r.executions, r.avg_cpu_ms, r.was_reset) for r in
+           workload.statement_deltas(spark.createDataFrame(rows, schema_of("query_stats"))).collect()}
+    assert got == {("p1", T1): (5, 0.4, False), ("p1", t2): (4, 0.2, True), ("p2", t2): (1, 0.01, False)}
