@@ -54,7 +54,7 @@ def estimate_compression(spark: SparkSession, tables: Mapping[str, DataFrame], o
         sample = tables[name].sample(fraction=share, seed=seed).checkpoint(eager=True)
         for codec in codecs:
             path = f"{out_dir}/{name}/{codec}"
-            sample.write.mode("overwrite").option("compression", codec).parquet(path)
+            sample.write.mode("errorifexists").option("compression", codec).parquet(path)
             measured = stored_size(spark.read.parquet(path)).select(
                 F.lit(name).alias("table_name"), F.lit(codec).alias("codec"), F.col("rows").alias("sample_rows"),
                 F.col("stored_bytes").alias("sample_bytes"), F.lit(share).alias("sample_fraction"))

@@ -47,16 +47,17 @@ def statistics_report(spark: SparkSession, df: DataFrame, out_dir: str, columns:
     """Whole statistics job for one table.
 
     Writes the histogram (keyed by column and step), the header and the
-    summary as Parquet tables under ``out_dir``; returns one row per column
+    summary as Parquet tables under ``out_dir`` (which must not hold them
+    yet; nothing is overwritten); returns one row per column
     joining header and summary, read back from storage.  A column holding
     only NULLs has 0 steps and 0 distinct values.
     """
     columns = columns or df.columns
     hist = ops.build_histogram(df, columns, steps)
-    hist.write.mode("overwrite").partitionBy("column_name").parquet(f"{out_dir}/histogram")
+    hist.write.mode("errorifexists").partitionBy("column_name").parquet(f"{out_dir}/histogram")
     stored_hist = spark.read.parquet(f"{out_dir}/histogram")
-    ops.statistics_header(df, columns).write.mode("overwrite").parquet(f"{out_dir}/header")
-    ops.histogram_summary(stored_hist).write.mode("overwrite").parquet(f"{out_dir}/summary")
+    ops.statistics_header(df, columns).write.mode("errorifexists").parquet(f"{out_dir}/header")
+    ops.histogram_summary(stored_hist).write.mode("errorifexists").parquet(f"{out_dir}/summary")
     header = spark.read.parquet(f"{out_dir}/header")
     summary = spark.read.parquet(f"{out_dir}/summary")
     joined = header.join(summary.select("column_name", "steps", "distinct", "median_range_rows"), "column_name",

@@ -101,13 +101,14 @@ def workload_report(spark: SparkSession, stats: DataFrame, texts: DataFrame, out
     """Whole workload job on each server's latest sample.
 
     Writes the ad hoc share, the top statements by elapsed time and the heavy
-    statements as Parquet tables under ``out_dir`` and returns the heavy
-    statements read back from storage.
+    statements as Parquet tables under ``out_dir`` (which must not hold them
+    yet; nothing is overwritten) and returns the heavy statements read back
+    from storage.
     """
     latest = latest_per(workload.clean_stats(stats))
-    workload.adhoc_share(latest).write.mode("overwrite").parquet(f"{out_dir}/adhoc_share")
-    workload.top_queries(latest, texts, k=k_top).write.mode("overwrite").parquet(f"{out_dir}/top_queries")
-    workload.heavy_queries(latest, k=k_heavy).write.mode("overwrite").parquet(f"{out_dir}/heavy_queries")
+    workload.adhoc_share(latest).write.mode("errorifexists").parquet(f"{out_dir}/adhoc_share")
+    workload.top_queries(latest, texts, k=k_top).write.mode("errorifexists").parquet(f"{out_dir}/top_queries")
+    workload.heavy_queries(latest, k=k_heavy).write.mode("errorifexists").parquet(f"{out_dir}/heavy_queries")
     return spark.read.parquet(f"{out_dir}/heavy_queries")
 
 

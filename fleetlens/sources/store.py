@@ -1,29 +1,35 @@
-"""Idempotent stores for cleaned tables (Parquet folders partitioned by a date).
+"""Idempotent, append-only stores for cleaned tables (Parquet folders partitioned by a date).
 
-A load or merge writes only the partitions its batch touches: the stored rows
-of those partitions (found with a semi join, which prunes the others) are
-combined with the batch, one row is kept per key, and the result replaces just
-those partitions (dynamic partition overwrite).  Running the same batch twice,
-or an overlapping batch, therefore leaves exactly one row per key.
+A load or merge never deletes: it appends, as a new version, only the batch
+rows that differ from the key's current stored row, and readers resolve the
+current row per key (the newest version, or a fold of all versions).  So
+running the same batch twice, or an overlapping batch, appends nothing and
+the resolved table holds exactly one row per key.
 
-The combined rows are checkpointed to the shared checkpoint folder before the
-overwrite; that cuts their lineage from the files being replaced and lets a
-lost executor recompute from the checkpoint instead of from deleted files.
+Only the stored partitions a batch touches are read (a semi join on the
+partition column, which Spark turns into partition pruning).  The rows to
+append are checkpointed to the shared checkpoint folder first, which cuts
+their lineage from the files being appended to, so a retried task
+recomputes from the checkpoint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import time
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlens.session import checkpoint_dir
 
+VERSION = "_version"
+
 
 def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """A stored table, or None when nothing was stored at ``path`` yet."""
+    """A stored folder of Parquet files, or None when nothing was stored at ``path`` yet."""
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         df = reader.parquet(path)
@@ -33,30 +39,59 @@ def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame | None
         return None
 
 
+def resolve(stored: DataFrame, keys: Sequence[str], newest: Sequence[Column] = (),
+            combine: Callable[[DataFrame], DataFrame] | None = None, prefer_stored: bool = False) -> DataFrame:
+    """The current row per key of an append-only table.
+
+    By default the row that sorts first by ``newest`` wins and, on a tie, the
+    latest version (or the earliest, with ``prefer_stored``).  ``combine`` may
+    instead fold all versions of a key into one row.
+    """
+    if combine is not None:
+        return combine(stored.drop(VERSION))
+    order = F.col(VERSION).asc() if prefer_stored else F.col(VERSION).desc()
+    w = Window.partitionBy(*keys).orderBy(*newest, order)
+    return stored.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn", VERSION)
+
+
 def upsert(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
            partition_by: Sequence[str], newest: Sequence[Column] = (),
-           combine=None, prefer_stored: bool = False) -> DataFrame:
-    """Merge ``batch`` into the table at ``path`` on ``keys`` and return the stored table.
+           combine: Callable[[DataFrame], DataFrame] | None = None, prefer_stored: bool = False) -> DataFrame:
+    """Merge ``batch`` into the table at ``path`` on ``keys`` and return the resolved table.
 
-    Per key the row that sorts first by ``newest`` wins; on a tie the batch row
-    replaces the stored one (or the stored row stays, with ``prefer_stored``).  ``combine`` may instead fold all rows of a key
-    (it receives the combined DataFrame and returns one row per key).
+    Rows equal to the key's current row are skipped; the rest are appended
+    with a new version number (with ``prefer_stored``, only keys not yet
+    stored are appended).  See :func:`resolve` for how a key's row is chosen.
     """
     checkpoint_dir(spark)
-    stored = read_stored(spark, path, batch.schema)
-    rows = batch.withColumn("_from_batch", F.lit(1))
-    if stored is not None:
-        touched = batch.select(*partition_by).distinct()
-        old = stored.join(touched, list(partition_by), "left_semi").withColumn("_from_batch", F.lit(0))
-        rows = old.unionByName(rows)
-    if combine is not None:
-        merged = combine(rows.drop("_from_batch"))
+    schema = T.StructType([*batch.schema.fields, T.StructField(VERSION, T.LongType())])
+    stored = read_stored(spark, path, schema)
+    cols = batch.columns
+    # versions order loads in time without scanning the stored table
+    version = time.time_ns() // 1000
+    if stored is None:
+        fresh = batch
     else:
-        source = F.col("_from_batch").asc() if prefer_stored else F.col("_from_batch").desc()
-        w = Window.partitionBy(*keys).orderBy(*newest, source)
-        merged = (rows.withColumn("_rn", F.row_number().over(w))
-                  .filter(F.col("_rn") == 1).drop("_rn", "_from_batch"))
-    merged = merged.select(*batch.columns).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
-    return spark.read.schema(batch.schema).parquet(path)
+        touched = batch.select(*partition_by).distinct()
+        old = stored.join(touched, list(partition_by), "left_semi")
+        if prefer_stored:
+            fresh = batch.join(old.select(*keys), list(keys), "left_anti")
+        elif combine is not None:
+            # every stored version takes part in the fold, so a row stored before adds nothing
+            fresh = _not_current(batch, old, cols)
+        else:
+            fresh = _not_current(batch, resolve(old, keys, newest), cols)
+    appended = fresh.select(*cols).withColumn(VERSION, F.lit(version).cast("long")).checkpoint(eager=True)
+    appended.write.mode("append").partitionBy(*partition_by).parquet(path)
+    stored = spark.read.schema(schema).parquet(path)
+    return resolve(stored, keys, newest, combine, prefer_stored).select(*cols)
+
+
+def _not_current(batch: DataFrame, current: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Batch rows that differ (NULL-safe, in any column) from every row of ``current``."""
+    b, c = batch.alias("b"), current.select(*cols).alias("c")
+    same = None
+    for col in cols:
+        cond = F.col(f"b.`{col}`").eqNullSafe(F.col(f"c.`{col}`"))
+        same = cond if same is None else same & cond
+    return b.join(c, same, "left_anti")

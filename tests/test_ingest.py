@@ -89,3 +89,22 @@ def test_read_snapshots_missing_columns_read_as_null(spark, scratch_dir):
         assert len(rows) == 1 and rows[0].signal_wait_time_ms is None and rows[0].received_ts is None
         assert rows[0].wait_time_ms == 30
         assert not read_snapshots(spark, path, "wait_samples", t, t, fmt=fmt).collect()
+
+
+def test_merge_replaces_and_reruns_append_nothing(spark, scratch_dir):
+    import glob
+
+    from fleetlens.sources.store import upsert
+    schema = "k long, day date, v string"
+    d = dt.date(2026, 1, 1)
+    path = f"{scratch_dir}/t"
+
+    def load(rows):
+        return sorted(map(tuple, upsert(spark, spark.createDataFrame(rows, schema), path, ["k"], ["day"]).collect()))
+
+    assert load([(1, d, "a"), (2, d, None)]) == [(1, d, "a"), (2, d, None)]
+    files = len(glob.glob(f"{path}/**/*.parquet", recursive=True))
+    assert load([(1, d, "a"), (2, d, None)]) == [(1, d, "a"), (2, d, None)]
+    assert len(glob.glob(f"{path}/**/*.parquet", recursive=True)) == files
+    assert load([(1, d, "b")]) == [(1, d, "b"), (2, d, None)]
+    assert load([(1, d, "a")]) == [(1, d, "a"), (2, d, None)]
