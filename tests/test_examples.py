@@ -62,6 +62,7 @@ def test_property_sheet_nulls(spark):
 
 
 def test_stitch_error_log_example(spark):
+    # made-up log lines for the test
     rows = [(1, T0, "spid5", "Error: 5, Severity: 16, State: 1.  "), (1, T0, "spid5", "disk full\t"),
             (1, T0, "spid5", "disk full"), (1, T1, "spid7", "started"), (1, T1, "spid9", "Error: 9 alone"),
             (1, T0, "spid5", "Error: 6, Severity: 10, State: 1.")]

@@ -44,6 +44,7 @@ def test_group_summary(spark):
 
 
 def test_principal_roles_defaults(spark):
+    # made-up logins and users for the test
     principals = spark.createDataFrame(
         [(1, 10, None, "alice", "S", False, False), (1, 11, None, "bob", "U", True, False),
          (1, 12, None, "sysadmin", "R", False, True), (1, 5, 7, "app_user", "S", False, False),
@@ -141,6 +142,7 @@ def test_alert_and_mail_reports(spark):
     got = {r.alert_name: r for r in jobs.alert_report(alerts, msgs, js).collect()}
     assert got["sev17"].last_occurrence == dt.datetime(2026, 1, 2, 3, 4, 5) and got["sev17"].message == "disk full"
     assert got["sev17"].job_name == "notify" and got["sev18"].last_occurrence is None
+    # made-up mail items and addresses for the test
     items = spark.createDataFrame([(1, 1, 1, 1, 1, T, "s", "a@x", None), (1, 2, 1, 9, 2, T, "t", "b@x", "c@x")],
                                   "server_id long, mailitem_id long, profile_id int, sent_account_id int, "
                                   "sent_status int, send_request_date timestamp_ntz, subject string, "
