@@ -278,3 +278,25 @@ def statement_deltas(stats: DataFrame) -> DataFrame:
         d["total_physical_reads"].alias("physical_reads"),
         (d["total_worker_time"] / 1e3 / d["execution_count"]).alias("avg_cpu_ms"),
         (d["total_elapsed_time"] / 1e3 / d["execution_count"]).alias("avg_elapsed_ms"), "was_reset")
+
+
+def query_regressions(stats: DataFrame, factor: float = 2.0, min_executions: int = 10) -> DataFrame:
+    """Intervals in which a statement's CPU per execution reached ``factor`` times its own earlier average.
+
+    Built on :func:`statement_deltas`: the baseline is the statement's CPU per
+    execution over all its earlier intervals (total CPU over total
+    executions); an interval is reported when it had at least
+    ``min_executions`` executions and a baseline exists.  Windows run per
+    statement, so their size is the number of samples of one statement.
+    """
+    deltas = statement_deltas(stats)
+    statement = Window.partitionBy("server_id", *STATEMENT).orderBy("snapshot_ts").rowsBetween(
+        Window.unboundedPreceding, -1)
+    with_base = (deltas.withColumn("_cpu_before", F.sum("cpu_s").over(statement))
+                 .withColumn("_execs_before", F.sum("executions").over(statement)))
+    baseline = F.try_divide(F.col("_cpu_before") * 1e3, F.col("_execs_before"))
+    flagged = with_base.withColumn("baseline_cpu_ms", baseline).withColumn(
+        "ratio", F.try_divide(F.col("avg_cpu_ms"), F.col("baseline_cpu_ms")))
+    return flagged.filter((F.col("executions") >= min_executions) & (F.col("ratio") >= factor)).select(
+        "server_id", "snapshot_ts", "prev_snapshot_ts", *STATEMENT, "query_hash", "executions", "avg_cpu_ms",
+        "baseline_cpu_ms", "ratio", "was_reset")

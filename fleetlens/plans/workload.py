@@ -64,6 +64,11 @@ def run_statement_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workload.statement_deltas(_stats(spark, tables_dir))
 
 
+def run_query_regressions(spark: SparkSession, tables_dir: str, factor: float = 2.0,
+                          min_executions: int = 10) -> DataFrame:
+    return workload.query_regressions(_stats(spark, tables_dir), factor=factor, min_executions=min_executions)
+
+
 def run_extract_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workload.extract_statements(_stats(spark, tables_dir), _texts(spark, tables_dir))
 
@@ -288,3 +293,13 @@ SELECT server_id, snapshot_ts, prev_snapshot_ts, plan_handle, statement_start_of
        physical_reads, dcpu / 1e3 / executions AS avg_cpu_ms, del / 1e3 / executions AS avg_elapsed_ms, was_reset
 FROM d WHERE executions > 0
 """
+
+QUERY_REGRESSIONS_SQL = "WITH sd AS (" + STATEMENT_DELTAS_SQL + """),
+b AS (SELECT *, sum(cpu_s) OVER w AS cpu_before, sum(executions) OVER w AS execs_before FROM sd
+      WINDOW w AS (PARTITION BY server_id, plan_handle, statement_start_offset, statement_end_offset
+                   ORDER BY snapshot_ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+r AS (SELECT *, cpu_before * 1e3 / nullif(execs_before, 0) AS baseline_cpu_ms FROM b)
+SELECT server_id, snapshot_ts, prev_snapshot_ts, plan_handle, statement_start_offset, statement_end_offset, query_hash,
+       executions, avg_cpu_ms, baseline_cpu_ms, avg_cpu_ms / nullif(baseline_cpu_ms, 0) AS ratio, was_reset
+FROM r WHERE executions >= 10 AND avg_cpu_ms / nullif(baseline_cpu_ms, 0) >= 2.0
+"""

@@ -189,3 +189,21 @@ def test_statement_deltas_reset_on_recompile(spark):
     got = {(r.plan_handle, r.snapshot_ts): (r.executions, r.avg_cpu_ms, r.was_reset) for r in
            workload.statement_deltas(spark.createDataFrame(rows, schema_of("query_stats"))).collect()}
     assert got == {("p1", T1): (5, 0.4, False), ("p1", t2): (4, 0.2, True), ("p2", t2): (1, 0.01, False)}
+
+
+def test_query_regression_against_earlier_average(spark):
+    cols = [f.split(" ")[0] for f in schema_of("query_stats").split(", ")]
+
+    def row(minute, execs, cpu):
+        v = {c: 0 for c in cols}
+        v.update(server_id=1, snapshot_ts=T0 + dt.timedelta(minutes=minute), query_hash="q", sql_handle="s",
+                 plan_handle="p", database_id=5, statement_end_offset=-1, creation_time=T0,
+                 last_execution_time=T0, cacheobjtype="Compiled Plan", objtype="Adhoc", usecounts=1, size_in_bytes=1,
+                 query_plan=None, execution_count=execs, total_worker_time=cpu)
+        return tuple(v[c] for c in cols)
+
+    # per interval: 10 runs at 1 ms, 10 at 1 ms, 20 at 3 ms, 5 at 10 ms (too few runs to report)
+    rows = [row(0, 0, 0), row(5, 10, 10000), row(10, 20, 20000), row(15, 40, 80000), row(20, 45, 130000)]
+    got = [(r.executions, r.avg_cpu_ms, r.baseline_cpu_ms, r.ratio) for r in
+           workload.query_regressions(spark.createDataFrame(rows, schema_of("query_stats"))).collect()]
+    assert got == [(20, 3.0, 1.0, 3.0)]

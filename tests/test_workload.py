@@ -12,7 +12,7 @@ from fleetlens.plans import workload as jobs
 from tests.oracle import assert_same_rows
 
 CASES = ["cpu_share", "adhoc_share", "plan_parallelism", "top_queries", "top_with_ties", "union_of_leaders",
-         "heavy_queries", "extract_statements", "statement_deltas", "search_queries", "merge_query_stats"]
+         "heavy_queries", "extract_statements", "statement_deltas", "query_regressions", "search_queries", "merge_query_stats"]
 
 
 @pytest.mark.parametrize("name", CASES)
