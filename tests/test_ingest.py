@@ -29,9 +29,12 @@ def test_matches_sql(spark, sf01, name, scratch_dir):
     assert assert_same_rows(df, sf01, sql, cols) > 0
 
 
-@pytest.mark.parametrize("name", ["load_wait_samples", "load_perf_counters", "load_error_log"])
+@pytest.mark.parametrize("name", CASES)
 def test_odd_rows_match_sql(spark, odd, name, scratch_dir):
-    df = getattr(ingest, f"run_{name}")(spark, odd, out_dir=scratch_dir)
+    kwargs = {} if name == "read_snapshots" else (
+        {"path": f"{scratch_dir}/t"} if name in ("merge_backup_sets", "capture_wait_baseline")
+        else {"out_dir": scratch_dir})
+    df = getattr(ingest, f"run_{name}")(spark, odd, **kwargs)
     assert_same_rows(df, odd, getattr(ingest, f"{name.upper()}_SQL"))
 
 

@@ -125,3 +125,8 @@ def test_generic_counter_stream_on_file_counters(spark, scratch_dir):
     got = sorted((r.file_id, r.snapshot_ts, r.delta_reads, r.delta_writes, r.was_reset)
                  for r in spark.read.parquet(f"{scratch_dir}/sink").collect())
     assert got == [(1, t[1], 5, 0, False), (1, t[2], 4, 2, True), (2, t[2], 6, 0, False)]
+
+
+def test_stream_matches_sql_on_odd_rows(spark, odd, scratch_dir):
+    df = streams.run_stream_wait_deltas(spark, odd, out_dir=scratch_dir)
+    assert_same_rows(df, odd, streams.STREAM_WAIT_DELTAS_SQL)
