@@ -17,13 +17,19 @@ from fleetlens.operators.common import SAMPLE_SCOPE, consecutive_changes, rank_t
 COUNTERS = ["waiting_tasks_count", "wait_time_ms", "signal_wait_time_ms"]
 
 
-def clean_wait_samples(samples: DataFrame, kind: str | None = None) -> DataFrame:
+def clean_wait_samples(samples: DataFrame, kind: str | None = None, by_sample: bool = False) -> DataFrame:
     """Trim type names and keep one row per ``(server_id, snapshot_ts, wait_type)``.
 
     A ``kind`` filter is applied before de-duplication (copies are exact, so
-    this changes nothing) so that it reaches the Parquet scan.
+    this changes nothing) so that it reaches the Parquet scan.  With
+    ``by_sample`` the rows are first hash-partitioned by
+    ``(server_id, snapshot_ts)``: de-duplication and any later per-sample
+    window then share that one exchange instead of shuffling twice.  A
+    sample holds at most one row per known type, so no partition key is hot.
     """
     rows = samples if kind is None else samples.filter(F.col("kind") == kind)
+    if by_sample:
+        rows = rows.repartition(*SAMPLE_SCOPE)
     return (rows.withColumn("wait_type", rstrip_ws("wait_type"))
             .dropDuplicates(["server_id", "snapshot_ts", "wait_type"]))
 
@@ -47,7 +53,7 @@ def top_waits(samples: DataFrame, kinds: DataFrame, threshold: int = 95) -> Data
     crosses it stays.  The test is done on integers
     (``before * 100 < threshold * total``) so no rounding can move the cut.
     """
-    waits = drop_idle(clean_wait_samples(samples.filter(F.col("waiting_tasks_count") > 0), "WAIT"), kinds)
+    waits = drop_idle(clean_wait_samples(samples.filter(F.col("waiting_tasks_count") > 0), "WAIT", by_sample=True), kinds)
     group = Window.partitionBy(*SAMPLE_SCOPE)
     ordered = group.orderBy(F.col("wait_time_ms").desc(), F.col("wait_type"))
     ranked = (waits
@@ -104,7 +110,7 @@ def latch_deltas(samples: DataFrame) -> DataFrame:
 
 def latch_share(samples: DataFrame, k: int = 5) -> DataFrame:
     """Per server sample, the ``k`` latch classes other than BUFFER with the largest share of latch wait."""
-    latches = clean_wait_samples(samples, "LATCH").filter(F.col("wait_type") != "BUFFER")
+    latches = clean_wait_samples(samples, "LATCH", by_sample=True).filter(F.col("wait_type") != "BUFFER")
     with_total = latches.withColumn("_total", F.sum("wait_time_ms").over(Window.partitionBy(*SAMPLE_SCOPE)))
     ranked = rank_top(with_total.filter(F.col("wait_time_ms") > 0), SAMPLE_SCOPE,
                       [F.col("wait_time_ms").desc(), F.col("wait_type")], k)
