@@ -94,11 +94,16 @@ def make_delta_function(keys: Sequence[str], counters: Sequence[str], reset_on:
 
 def counter_delta_stream(samples: DataFrame, keys: Sequence[str], counters: Sequence[str],
                          reset_on: Sequence[str] | None = None, ts: str = "snapshot_ts",
-                         arrival: str = "received_ts") -> DataFrame:
+                         arrival: str = "received_ts", watermark: str | None = None) -> DataFrame:
     """Streaming changes of cumulative ``counters`` per ``keys`` since each key's previous kept sample.
 
     When any counter in ``reset_on`` (all counters by default) fell, the
     source restarted: the changes are the new values and ``was_reset`` is set.
+    With ``watermark`` (a delay such as ``"2 hours"``), a sample behind the
+    stream's watermark (the newest sample time seen, less that delay, as Spark
+    advances it between micro-batches) is dropped before it reaches the
+    state: the stream's bound on late data.
+    Without it, lateness is judged per key against the stored sample only.
     Output: keys, ``ts``, ``prev_<ts>``, ``delta_<counter>`` per counter, ``was_reset``.
     """
     types = dict(samples.dtypes)
@@ -106,19 +111,31 @@ def counter_delta_stream(samples: DataFrame, keys: Sequence[str], counters: Sequ
                             *[f"delta_{c} long" for c in counters], "was_reset boolean"])
     state_schema = ", ".join([f"{ts} timestamp_ntz", *[f"{c} long" for c in counters]])
     fn = make_delta_function(keys, counters, reset_on or counters, ts, arrival)
-    return samples.groupBy(*keys).applyInPandasWithState(fn, out_schema, state_schema, "append",
-                                                         GroupStateTimeout.NoTimeout)
-
-
-def wait_delta_stream(samples: DataFrame, kinds: DataFrame) -> DataFrame:
-    """The streaming DataFrame of wait deltas, from a stream of wait samples and the static catalogue."""
+    timeout = GroupStateTimeout.NoTimeout
+    if watermark:
+        # Watermarks need a zoned timestamp: read the zone-less sample time as UTC so the session zone cannot
+        # reorder samples.  Event-time timeouts make the state operator drop rows behind the watermark; no state
+        # ever expires, since no timeout time is set.
+        c = F.col(ts)
+        event = F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+                                 F.date_part(F.lit("SECOND"), c), F.lit("UTC"))
+        samples = samples.withColumn("_event_time", event).withWatermark("_event_time", watermark)
+        timeout = GroupStateTimeout.EventTimeTimeout
+    return samples.groupBy(*keys).applyInPandasWithState(fn, out_schema, state_schema, "append", timeout)
+
+
+def wait_delta_stream(samples: DataFrame, kinds: DataFrame, watermark: str | None = None) -> DataFrame:
+    """The streaming DataFrame of wait deltas, from a stream of wait samples and the static catalogue.
+
+    ``watermark`` bounds late samples (see :func:`counter_delta_stream`).
+    """
     idle = F.broadcast(kinds.filter(F.col("is_idle")).select(rstrip_ws("wait_type").alias("wait_type"))
                        .distinct().withColumn("_idle", F.lit(True)))
     clean = samples.withColumn("wait_type", rstrip_ws("wait_type"))
     active = clean.join(idle, "wait_type", "left").filter(F.col("_idle").isNull()).drop("_idle")
     deltas = counter_delta_stream(active, ["server_id", "wait_type"],
                                   ["waiting_tasks_count", "wait_time_ms", "signal_wait_time_ms"],
-                                  reset_on=["waiting_tasks_count", "wait_time_ms"])
+                                  reset_on=["waiting_tasks_count", "wait_time_ms"], watermark=watermark)
     return deltas.select("server_id", "wait_type", "snapshot_ts", "prev_snapshot_ts",
                          F.col("delta_waiting_tasks_count").alias("delta_tasks"),
                          F.col("delta_wait_time_ms").alias("delta_wait_ms"),
@@ -126,7 +143,8 @@ def wait_delta_stream(samples: DataFrame, kinds: DataFrame) -> DataFrame:
 
 
 def start_wait_deltas(spark: SparkSession, source: str, kinds: DataFrame, sink: str, checkpoint: str,
-                      max_files_per_trigger: int | None = 64, available_now: bool = True) -> StreamingQuery:
+                      max_files_per_trigger: int | None = 64, available_now: bool = True,
+                      watermark: str | None = None) -> StreamingQuery:
     """Start the stream from a folder (or glob) of wait sample files into a Parquet sink.
 
     ``max_files_per_trigger`` bounds each micro-batch, and with it the rows
@@ -136,7 +154,7 @@ def start_wait_deltas(spark: SparkSession, source: str, kinds: DataFrame, sink:
     reader = spark.readStream.schema(schema_of("wait_samples"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    deltas = wait_delta_stream(reader.parquet(source), kinds)
+    deltas = wait_delta_stream(reader.parquet(source), kinds, watermark)
     writer = (deltas.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
               .outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

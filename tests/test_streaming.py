@@ -127,6 +127,31 @@ def test_generic_counter_stream_on_file_counters(spark, scratch_dir):
     assert got == [(1, t[1], 5, 0, False), (1, t[2], 4, 2, True), (2, t[2], 6, 0, False)]
 
 
+def test_watermark_drops_samples_behind_it(spark, scratch_dir):
+    from fleetlens.streaming.wait_deltas import counter_delta_stream
+    schema = "server_id long, file_id int, snapshot_ts timestamp_ntz, reads long"
+    t = [dt.datetime(2026, 1, 1) + dt.timedelta(minutes=5 * i) for i in range(4)]
+    # late rows are judged against the watermark as it stood one micro-batch earlier, so the late sample comes
+    # two batches after the sample that moves the watermark to t[1]
+    batches = [[(1, 1, t[0], 1), (1, 1, t[3], 7)],
+               [(1, 1, t[3] + dt.timedelta(minutes=1), 8)],
+               [(1, 2, t[0], 5)],                      # 15 minutes behind the newest sample: past a 10 minute bound
+               [(1, 2, t[3], 9)]]
+    got = {}
+    for delay in (None, "10 minutes"):
+        root = f"{scratch_dir}/{'late' if delay else 'all'}"
+        for rows in batches:
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{root}/src")
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/src")
+        out = counter_delta_stream(stream, ["server_id", "file_id"], ["reads"], arrival="snapshot_ts", watermark=delay)
+        query = (out.writeStream.format("parquet").option("path", f"{root}/sink")
+                 .option("checkpointLocation", f"{root}/ckpt").trigger(availableNow=True).start())
+        query.awaitTermination()
+        got[delay] = sorted((r.file_id, r.delta_reads) for r in spark.read.parquet(f"{root}/sink").collect())
+    assert got[None] == [(1, 1), (1, 6), (2, 4)]
+    assert got["10 minutes"] == [(1, 1), (1, 6)]
+
+
 def test_stream_matches_sql_on_odd_rows(spark, odd, scratch_dir):
     df = streams.run_stream_wait_deltas(spark, odd, out_dir=scratch_dir)
     assert_same_rows(df, odd, streams.STREAM_WAIT_DELTAS_SQL)
