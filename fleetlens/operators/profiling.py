@@ -5,9 +5,10 @@ database keeps for its optimizer.
 
 Scale notes
 -----------
-* Histograms of all requested columns come from one scan.  They start from
-  per-value counts (a partial aggregate), so a value that holds a third of
-  all rows is one row from then on.  The running count over the ordered
+* Histograms of all requested columns read the table's bytes once: each
+  column is counted in its own type from a scan of that column alone.  They
+  start from per-value counts (a partial aggregate), so a value that holds a
+  third of all rows is one row from then on.  The running count over the ordered
   values is a distributed prefix sum: values are range partitioned, each
   range sums locally, and a small table of per-range totals (one row per
   range and column, broadcast) gives every range its offset.  No task ever
@@ -21,6 +22,7 @@ Scale notes
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,22 +63,9 @@ def running_counts(values: DataFrame, group: str, value: str, count: str, ranges
             .withColumn("running", F.col("_offset") + F.col("_local")).drop("_range", "_local", "_offset"))
 
 
-def _typed_key(df: DataFrame, columns: Sequence[str]) -> tuple[list[str], dict[str, Column]]:
-    """One struct key per column with a field per distinct column type; only the column's own field is set.
-
-    Structs compare field by field, so keys of one column order exactly like
-    its native values, and columns of different types share one key column.
-    """
-    types = dict(df.dtypes)
-    fields = sorted({types[c] for c in columns})
-    keys = {c: F.struct(*[(F.col(c) if types[c] == t else F.lit(None).cast(t)).alias(f"k{i}")
-                          for i, t in enumerate(fields)]) for c in columns}
-    return fields, keys
-
-
 def build_histogram(df: DataFrame, columns: Sequence[str], steps: int = 200, ranges: int | None = None
                     ) -> DataFrame:
-    """Equi-depth histograms of several columns in one pass, one row per ``(column_name, step_id)``.
+    """Equi-depth histograms of several columns in one job, one row per ``(column_name, step_id)``.
 
     A value ``v`` falls in step ``ceil(R(v) * steps / N)``, where ``R(v)`` counts
     the column's rows with a value ``<= v`` in its own type's order and ``N``
@@ -84,16 +73,27 @@ def build_histogram(df: DataFrame, columns: Sequence[str], steps: int = 200, ran
     other rows, other distinct values and their ratio.  NULLs form step 0.
     ``total_rows`` is the table's row count.
 
-    The table is scanned once: each row becomes one ``(column, key)`` row per
-    column, counted per distinct key with partial aggregation, then running
-    counts restart per column (see :func:`running_counts`).
+    Each column is counted per distinct value in its own type, with partial
+    aggregation before the shuffle (a hot value is one row per task); a
+    Parquet scan then reads only that column, so all counts together read
+    the table's bytes once.  Only the distinct values get the shared typed
+    key, and running counts restart per column (see :func:`running_counts`).
     """
     spark = df.sparkSession
     ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fields, keys = _typed_key(df, columns)
-    long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).isNull().alias("is_null"),
-                                                  keys[c].alias("v")) for c in columns])).alias("e")).select("e.*")
-    counts = long.groupBy("column_name", "is_null", "v").agg(F.count(F.lit(1)).alias("n"))
+    types = dict(df.dtypes)
+    fields = sorted({types[c] for c in columns})
+
+    # One struct key per value with a field per column type, only the column's own field set: structs compare
+    # field by field, so a column's keys order like its native values and all columns share one key column.
+    def value_counts(c: str) -> DataFrame:
+        per_value = df.groupBy(F.col(c).alias("_v")).agg(F.count(F.lit(1)).alias("n"))
+        key = F.struct(*[(F.col("_v") if types[c] == t else F.lit(None).cast(t)).alias(f"k{i}")
+                         for i, t in enumerate(fields)])
+        return per_value.select(F.lit(c).alias("column_name"), F.col("_v").isNull().alias("is_null"), key.alias("v"),
+                                "n")
+
+    counts = reduce(DataFrame.unionByName, [value_counts(c) for c in columns])
     values = counts.filter(~F.col("is_null")).drop("is_null")
     nulls = counts.filter(F.col("is_null"))
     running = running_counts(values, "column_name", "v", "n", ranges)
