@@ -73,10 +73,13 @@ def top_waits(samples: DataFrame, kinds: DataFrame, threshold: int = 95) -> Data
         (F.col("wait_time_ms") * 100.0 / F.col("_total")).alias("pct"))
 
 
-def _changes(samples: DataFrame, kind: str | None) -> DataFrame:
+def _changes(samples: DataFrame, kind: str | None, kinds: DataFrame | None = None) -> DataFrame:
     # pairs come from every sample of a server, whatever kinds it holds
     pairs = snapshot_pairs(samples.select("server_id", "snapshot_ts"))
     rows = clean_wait_samples(samples, kind)
+    if kinds is not None:
+        # idle types leave before the pairing join: a type's changes depend only on its own rows
+        rows = drop_idle(rows, kinds)
     return consecutive_changes(rows, pairs, ["wait_type"], COUNTERS,
                                reset_on=["waiting_tasks_count", "wait_time_ms"],
                                keep=["kind", "max_wait_time_ms"])
@@ -88,7 +91,7 @@ def wait_deltas(samples: DataFrame, kinds: DataFrame, k: int = 10) -> DataFrame:
     A type missing from the earlier sample starts from 0; after a restart
     (a counter fell) the change is the new value and ``was_reset`` is set.
     """
-    ch = drop_idle(_changes(samples, "WAIT"), kinds)
+    ch = _changes(samples, "WAIT", kinds)
     ch = ch.filter(F.col("delta_waiting_tasks_count") + F.col("delta_wait_time_ms") > 0)
     ranked = rank_top(ch, SAMPLE_SCOPE, [F.col("delta_wait_time_ms").desc(), F.col("wait_type")], k)
     return ranked.select(
@@ -130,7 +133,7 @@ def wait_class_trend(samples: DataFrame, kinds: DataFrame) -> DataFrame:
     from the catalogue fall in class OTHER.  A change belongs to the day of
     its later sample.
     """
-    ch = drop_idle(_changes(samples, None), kinds)
+    ch = _changes(samples, None, kinds)
     classes = F.broadcast(kinds.select(rstrip_ws("wait_type").alias("wait_type"), "wait_class")
                           .dropDuplicates(["wait_type"]))
     ch = ch.join(classes, "wait_type", "left")
