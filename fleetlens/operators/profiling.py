@@ -5,8 +5,8 @@ database keeps for its optimizer.
 
 Scale notes
 -----------
-* Histograms of all requested columns read the table's bytes once: each
-  column is counted in its own type from a scan of that column alone.  They
+* Histograms of all requested columns read the table's bytes once, in one
+  scan per column type, counting values in their own type.  They
   start from per-value counts (a partial aggregate), so a value that holds a
   third of all rows is one row from then on.  The running count over the ordered
   values is a distributed prefix sum: values are range partitioned, each
@@ -73,11 +73,14 @@ def build_histogram(df: DataFrame, columns: Sequence[str], steps: int = 200, ran
     other rows, other distinct values and their ratio.  NULLs form step 0.
     ``total_rows`` is the table's row count.
 
-    Each column is counted per distinct value in its own type, with partial
-    aggregation before the shuffle (a hot value is one row per task); a
-    Parquet scan then reads only that column, so all counts together read
-    the table's bytes once.  Only the distinct values get the shared typed
-    key, and running counts restart per column (see :func:`running_counts`).
+    Columns are counted per distinct value in their own type, one scan per
+    type (a Parquet scan reads only that type's columns, so all counts
+    together read the table's bytes once, in as many scans as there are
+    types): each row gives one ``(column, value)`` row per column of the
+    type, counted with partial aggregation before the shuffle, so a hot
+    value is one row per task.  Only the distinct values get the shared
+    typed key, and running counts restart per column (see
+    :func:`running_counts`).
     """
     spark = df.sparkSession
     ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -86,14 +89,15 @@ def build_histogram(df: DataFrame, columns: Sequence[str], steps: int = 200, ran
 
     # One struct key per value with a field per column type, only the column's own field set: structs compare
     # field by field, so a column's keys order like its native values and all columns share one key column.
-    def value_counts(c: str) -> DataFrame:
-        per_value = df.groupBy(F.col(c).alias("_v")).agg(F.count(F.lit(1)).alias("n"))
-        key = F.struct(*[(F.col("_v") if types[c] == t else F.lit(None).cast(t)).alias(f"k{i}")
-                         for i, t in enumerate(fields)])
-        return per_value.select(F.lit(c).alias("column_name"), F.col("_v").isNull().alias("is_null"), key.alias("v"),
-                                "n")
-
-    counts = reduce(DataFrame.unionByName, [value_counts(c) for c in columns])
+    def value_counts(i: int, t: str) -> DataFrame:
+        same = [c for c in columns if types[c] == t]
+        pairs = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("_v"))
+                                              for c in same])).alias("e")).select("e.*")
+        per_value = pairs.groupBy("column_name", "_v").agg(F.count(F.lit(1)).alias("n"))
+        key = F.struct(*[(F.col("_v") if j == i else F.lit(None).cast(u)).alias(f"k{j}") for j, u in enumerate(fields)])
+        return per_value.select("column_name", F.col("_v").isNull().alias("is_null"), key.alias("v"), "n")
+
+    counts = reduce(DataFrame.unionByName, [value_counts(i, t) for i, t in enumerate(fields)])
     values = counts.filter(~F.col("is_null")).drop("is_null")
     nulls = counts.filter(F.col("is_null"))
     running = running_counts(values, "column_name", "v", "n", ranges)
