@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from fleetlens.operators import backups, counters, databases, errorlog, files, jobs, sessions, workload
+from fleetlens.operators import backups, counters, databases, errorlog, files, indexes, jobs, sessions, workload
 from fleetlens.sources.schemas import schema_of
 
 T0 = dt.datetime(2026, 1, 1, 0, 0)
@@ -207,3 +207,23 @@ def test_query_regression_against_earlier_average(spark):
     got = [(r.executions, r.avg_cpu_ms, r.baseline_cpu_ms, r.ratio) for r in
            workload.query_regressions(spark.createDataFrame(rows, schema_of("query_stats"))).collect()]
     assert got == [(20, 3.0, 1.0, 3.0)]
+
+
+def test_index_usage_deltas_nulls_new_partitions_and_restarts(spark):
+    cols = [f.split(" ")[0] for f in schema_of("index_stats").split(", ")]
+    t2, t3 = dt.datetime(2026, 1, 1, 0, 10), dt.datetime(2026, 1, 1, 0, 15)
+
+    def row(ts, index_id, seeks, scans, updates, inserts=0):
+        v = {c: None for c in cols}
+        v.update(server_id=1, snapshot_ts=ts, database_id=5, object_id=70, index_id=index_id, partition_number=1,
+                 user_seeks=seeks, user_scans=scans, user_lookups=0, user_updates=updates, leaf_insert_count=inserts)
+        return tuple(v[c] for c in cols)
+
+    rows = [row(T0, 1, None, 2, 1), row(T1, 1, 5, 2, 1),       # NULL seeks read as 0
+            row(T1, 2, 3, 0, 0),                                # index new in the later sample starts from 0
+            row(t2, 1, 5, 2, 1), row(t2, 2, 3, 0, 0),           # no use: left out
+            row(t3, 1, 1, 0, 0, 4), row(t3, 2, 4, 0, 0)]        # counters fell: restart
+    got = {(r.index_id, r.snapshot_ts): (r.seeks, r.scans, r.updates, r.leaf_inserts, r.reads, r.was_reset)
+           for r in indexes.index_usage_deltas(spark.createDataFrame(rows, schema_of("index_stats"))).collect()}
+    assert got == {(1, T1): (5, 0, 0, 0, 5, False), (2, T1): (3, 0, 0, 0, 3, False),
+                   (1, t3): (1, 0, 0, 4, 1, True), (2, t3): (1, 0, 0, 0, 1, False)}
