@@ -35,3 +35,24 @@ def stitch_error_log(log: DataFrame, errors_only: bool = False, search: str | No
     if search is not None:
         out = out.filter(F.lower(F.col("text")).contains(search.lower()))
     return out
+
+
+# An error header line: "Error: <number>, Severity: <level>, State: <state>."
+ERROR_HEADER = r"^Error: (\d+), Severity: (\d+)"
+
+
+def error_trend(log: DataFrame) -> DataFrame:
+    """Per server, day, error number and severity: how often the error was logged, first and last time seen.
+
+    Counts header lines after cleaning (exact repeats once); a header is an
+    error occurrence whether or not its message line survived.  Counting is a
+    partial aggregate, so a recurring error is one row per task before the
+    shuffle.
+    """
+    headers = clean_log(log).filter(F.col("text").rlike(ERROR_HEADER))
+    return headers.groupBy(
+        "server_id", F.to_date("log_date").alias("day"),
+        F.regexp_extract("text", ERROR_HEADER, 1).cast("int").alias("error_number"),
+        F.regexp_extract("text", ERROR_HEADER, 2).cast("int").alias("severity")).agg(
+        F.count(F.lit(1)).alias("occurrences"), F.min("log_date").alias("first_seen"),
+        F.max("log_date").alias("last_seen"))

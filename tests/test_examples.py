@@ -227,3 +227,16 @@ def test_index_usage_deltas_nulls_new_partitions_and_restarts(spark):
            for r in indexes.index_usage_deltas(spark.createDataFrame(rows, schema_of("index_stats"))).collect()}
     assert got == {(1, T1): (5, 0, 0, 0, 5, False), (2, T1): (3, 0, 0, 0, 3, False),
                    (1, t3): (1, 0, 0, 4, 1, True), (2, t3): (1, 0, 0, 0, 1, False)}
+
+
+def test_error_trend_counts_headers_once_per_line(spark):
+    # made-up log lines for the test
+    t2 = dt.datetime(2026, 1, 2, 3, 0)
+    rows = [(1, T0, "spid5", "Error: 5, Severity: 16, State: 1.  "), (1, T0, "spid5", "Error: 5, Severity: 16, State: 1."),
+            (1, T1, "spid6", "Error: 5, Severity: 16, State: 2."), (1, T1, "spid6", "disk full"),
+            (1, t2, "spid7", "Error: 5, Severity: 16, State: 1."), (1, T1, "spid9", "Error: 9 alone"),
+            (2, T1, "spid5", "Error: 5, Severity: 16, State: 1.")]
+    got = {(r.server_id, r.day, r.error_number, r.severity): (r.occurrences, r.first_seen, r.last_seen)
+           for r in errorlog.error_trend(spark.createDataFrame(rows, schema_of("error_log"))).collect()}
+    assert got == {(1, T0.date(), 5, 16): (2, T0, T1), (1, t2.date(), 5, 16): (1, t2, t2),
+                   (2, T1.date(), 5, 16): (1, T1, T1)}
