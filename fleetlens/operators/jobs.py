@@ -205,3 +205,20 @@ def mail_log(items: DataFrame, profiles: DataFrame, accounts: DataFrame, events:
                     F.coalesce("error_description", F.lit("N/A")).alias("error_description"), "subject",
                     "recipients", F.coalesce("copy_recipients", F.lit("None")).alias("copy_recipients"),
                     "profile_name", "account_name")
+
+
+def slow_job_runs(history: DataFrame, factor: float = 2.0, min_runs: int = 5) -> DataFrame:
+    """Finished runs that took at least ``factor`` times their job's mean run time.
+
+    Jobs are judged once they have ``min_runs`` finished runs with a known
+    duration and a mean above zero.  The mean covers all of the job's
+    finished runs (outcome rows).  It is a partial aggregate, so a job with a
+    very large share of all runs adds one row per task, and it is joined back
+    to the runs through a table with one row per job.
+    """
+    runs = decode_history(history.dropDuplicates(["instance_id"]).filter(F.col("step_id") == 0))
+    per_job = runs.groupBy(*JOB).agg(F.avg("duration_s").alias("job_mean_s"), F.count("duration_s").alias("job_runs"))
+    judged = per_job.filter((F.col("job_runs") >= min_runs) & (F.col("job_mean_s") > 0))
+    slow = runs.join(judged, JOB).filter(F.col("duration_s") >= F.lit(float(factor)) * F.col("job_mean_s"))
+    return slow.select(*JOB, "job_name", "instance_id", "run_start", "status_text", "duration_s", "job_mean_s",
+                       "job_runs", (F.col("duration_s") / F.col("job_mean_s")).alias("ratio"))

@@ -53,6 +53,10 @@ def merge_job_history(spark: SparkSession, history: DataFrame, path: str) -> Dat
     return upsert(spark, batch, path, ["instance_id"], ["run_month"])
 
 
+def run_slow_job_runs(spark: SparkSession, tables_dir: str, factor: float = 2.0, min_runs: int = 5) -> DataFrame:
+    return ops.slow_job_runs(_history(spark, tables_dir), factor=factor, min_runs=min_runs)
+
+
 def run_merge_job_history(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     stored = merge_job_history(spark, _history(spark, tables_dir), path or new_table_root(spark, "job_history"))
     return stored.select("instance_id", "server_id", "job_id", "step_id", "run_start", "duration_s", "status_text")
@@ -112,3 +116,13 @@ FROM t WHERE length(part) > 0
 MERGE_JOB_HISTORY_SQL = _DECODED + """
 SELECT instance_id, server_id, job_id, step_id, run_start, duration_s, status_text FROM h
 """
+
+# Runs at least twice their job's mean duration (jobs with five or more timed runs), stated independently.
+SLOW_JOB_RUNS_SQL = _DECODED + """,
+r AS (SELECT * FROM h WHERE step_id = 0),
+j AS (SELECT server_id, job_id, avg(duration_s) AS job_mean_s, count(duration_s) AS job_runs FROM r
+      GROUP BY 1, 2 HAVING count(duration_s) >= 5 AND avg(duration_s) > 0)
+SELECT r.server_id, r.job_id, r.job_name, r.instance_id, r.run_start, r.status_text, r.duration_s, j.job_mean_s,
+       j.job_runs, r.duration_s / j.job_mean_s AS ratio
+FROM r JOIN j USING (server_id, job_id) WHERE r.duration_s >= 2.0 * j.job_mean_s
+"""

@@ -240,3 +240,20 @@ def test_error_trend_counts_headers_once_per_line(spark):
            for r in errorlog.error_trend(spark.createDataFrame(rows, schema_of("error_log"))).collect()}
     assert got == {(1, T0.date(), 5, 16): (2, T0, T1), (1, t2.date(), 5, 16): (1, t2, t2),
                    (2, T1.date(), 5, 16): (1, T1, T1)}
+
+
+def test_slow_job_runs_against_the_job_mean(spark):
+    cols = [f.split(" ")[0] for f in schema_of("job_history").split(", ")]
+
+    def run(iid, job, secs, step=0):
+        v = {c: None for c in cols}
+        v.update(instance_id=iid, server_id=1, job_id=job, job_name=job, step_id=step, step_name="s", run_status=1,
+                 run_date=20260101, run_time=iid, run_duration=(secs // 60) * 100 + secs % 60)
+        return tuple(v[c] for c in cols)
+
+    # job a: five runs averaging 20 s, one of 60 s; job b: only four runs, not judged; step rows are not runs
+    rows = [run(i, "a", s) for i, s in enumerate([5, 5, 10, 20, 60], 1)] + [run(10, "a", 500, step=1)]
+    rows += [run(i, "b", s) for i, s in enumerate([1, 1, 1, 100], 20)]
+    got = [(r.job_id, r.instance_id, r.duration_s, r.job_mean_s, r.job_runs, r.ratio)
+           for r in jobs.slow_job_runs(spark.createDataFrame(rows, schema_of("job_history"))).collect()]
+    assert got == [("a", 5, 60, 20.0, 5, 3.0)]

@@ -11,7 +11,7 @@ from fleetlens.operators import jobs as ops
 from fleetlens.plans import jobs
 from tests.oracle import assert_same_rows
 
-CASES = ["assign_job_runs", "job_status", "job_step_report", "split_job_messages", "merge_job_history"]
+CASES = ["assign_job_runs", "job_status", "job_step_report", "split_job_messages", "merge_job_history", "slow_job_runs"]
 HIST = ("instance_id long, server_id long, job_id string, job_name string, step_id int, step_name string, "
         "run_status int, run_date int, run_time int, run_duration int, message string, operator_emailed string")
 
