@@ -257,3 +257,28 @@ def test_slow_job_runs_against_the_job_mean(spark):
     got = [(r.job_id, r.instance_id, r.duration_s, r.job_mean_s, r.job_runs, r.ratio)
            for r in jobs.slow_job_runs(spark.createDataFrame(rows, schema_of("job_history"))).collect()]
     assert got == [("a", 5, 60, 20.0, 5, 3.0)]
+
+
+def test_counter_rates_by_type(spark):
+    t2 = dt.datetime(2026, 1, 1, 0, 10)
+
+    def c(ts, obj, name, value, kind, inst=""):
+        return (1, ts, f"DB:{obj}".ljust(128), name.ljust(128), inst.ljust(128), value, kind)
+
+    rows = [c(T0, "Statistics", "Batch Requests/sec", 100, 272696576),
+            c(T1, "Statistics", "Batch Requests/sec", 400, 272696576),
+            c(t2, "Statistics", "Batch Requests/sec", 30, 272696576),         # fell: restart
+            c(T1, "Locks", "Lock Waits/sec", 9, 272696576),                    # absent before: no rate
+            c(T0, "General Statistics", "User Connections", 5, 65792),
+            c(T1, "General Statistics", "User Connections", 7, 65792),
+            c(T1, "Buffer Manager", "Buffer cache hit ratio", 90, 537003264),
+            c(T1, "Buffer Manager", "Buffer cache hit ratio base", 100, 1073939712),
+            c(t2, "Buffer Manager", "Buffer cache hit ratio", 90, 537003264),
+            c(t2, "Buffer Manager", "Buffer cache hit ratio base", 0, 1073939712)]
+    df = spark.createDataFrame(rows, schema_of("perf_counters"))
+    got = {(r.counter_name, r.snapshot_ts): (r.counter_kind, r.value, r.was_reset)
+           for r in counters.counter_rates(df).collect()}
+    assert got == {("Batch Requests/sec", T1): ("rate", 1.0, False), ("Batch Requests/sec", t2): ("rate", 0.1, True),
+                   ("User Connections", T1): ("value", 7.0, False),
+                   ("Buffer cache hit ratio", T1): ("ratio", 90.0, False),
+                   ("Buffer cache hit ratio", t2): ("ratio", None, False)}
