@@ -67,3 +67,21 @@ def backup_media_check(backups: DataFrame, listing: DataFrame | None = None, new
               .when(F.col("_found"), F.lit("present")).otherwise(F.lit("missing")))
     return ranked.select("server_id", "media_set_id", "file_name", "files", "last_finish", "recency",
                          status.alias("status"))
+
+
+def backup_trend(backups: DataFrame) -> DataFrame:
+    """Per server, database, backup kind (``D``, ``I``, ``L`` or ``other``) and day of start: backups, total and
+    largest effective size, total duration, and the change of total size since the previous day with backups
+    of that kind (NULL on the first).
+
+    Backups are summed per day first (a partial aggregate), so the window
+    comparing days sees one row per database, kind and day, however many
+    backups a database takes.
+    """
+    b = decode_backups(backups).withColumn(
+        "kind", F.when(F.col("type").isin("D", "I", "L"), F.col("type")).otherwise(F.lit("other")))
+    daily = b.groupBy("server_id", "database_name", "kind", F.to_date("backup_start_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("backups"), F.sum("size_bytes").alias("total_bytes"),
+        F.max("size_bytes").alias("largest_bytes"), F.sum("duration_s").alias("total_duration_s"))
+    before = Window.partitionBy("server_id", "database_name", "kind").orderBy("day")
+    return daily.withColumn("bytes_change", F.col("total_bytes") - F.lag("total_bytes").over(before))

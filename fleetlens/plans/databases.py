@@ -27,6 +27,10 @@ def run_backup_history(spark: SparkSession, tables_dir: str, kind: str | None =
     return backups.backup_history(read_table(spark, tables_dir, "backup_sets"), kind=kind, database=database)
 
 
+def run_backup_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return backups.backup_trend(read_table(spark, tables_dir, "backup_sets"))
+
+
 def run_backup_media_check(spark: SparkSession, tables_dir: str, newest: int = 1000) -> DataFrame:
     return backups.backup_media_check(read_table(spark, tables_dir, "backup_sets"), newest=newest)
 
@@ -94,3 +98,17 @@ u AS (
   UNION ALL SELECT server_id, database_id, 'last_log_backup_lsn', CAST(last_log_backup_lsn AS VARCHAR) FROM d)
 SELECT * FROM u WHERE value IS NOT NULL
 """
+
+# Daily backup volume per database and kind, stated independently of the DataFrame code.
+BACKUP_TREND_SQL = """
+WITH b AS (SELECT server_id, database_name, CASE WHEN type IN ('D', 'I', 'L') THEN type ELSE 'other' END AS kind,
+                  CAST(backup_start_date AS DATE) AS day,
+                  CASE WHEN compressed_backup_size > 0 THEN compressed_backup_size ELSE backup_size END AS size_bytes,
+                  (epoch_us(backup_finish_date) - epoch_us(backup_start_date)) // 1000000 AS duration_s
+           FROM backup_sets),
+d AS (SELECT server_id, database_name, kind, day, count(*) AS backups, sum(size_bytes) AS total_bytes,
+             max(size_bytes) AS largest_bytes, sum(duration_s) AS total_duration_s
+      FROM b GROUP BY ALL)
+SELECT *, total_bytes - lag(total_bytes) OVER (PARTITION BY server_id, database_name, kind ORDER BY day) AS bytes_change
+FROM d
+"""

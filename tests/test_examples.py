@@ -282,3 +282,17 @@ def test_counter_rates_by_type(spark):
                    ("User Connections", T1): ("value", 7.0, False),
                    ("Buffer cache hit ratio", T1): ("ratio", 90.0, False),
                    ("Buffer cache hit ratio", t2): ("ratio", None, False)}
+
+
+def test_backup_trend_days_and_changes(spark):
+    d2 = dt.datetime(2026, 1, 2, 1, 0)
+
+    def b(i, kind, start, size, compressed=None, secs=60):
+        return (i, 1, i, "sales", kind, "FULL", False, start, start + dt.timedelta(seconds=secs), size, compressed,
+                f"/bak/{i}.bak")
+
+    rows = [b(1, "D", T0, 100), b(2, "D", T1, 300, 50), b(3, "D", d2, 400), b(4, "L", T1, 7), b(5, "F", T1, 1)]
+    got = {(r.kind, r.day): (r.backups, r.total_bytes, r.largest_bytes, r.total_duration_s, r.bytes_change)
+           for r in backups.backup_trend(spark.createDataFrame(rows, schema_of("backup_sets"))).collect()}
+    assert got == {("D", T0.date()): (2, 150, 100, 120, None), ("D", d2.date()): (1, 400, 400, 60, 250),
+                   ("L", T0.date()): (1, 7, 7, 60, None), ("other", T0.date()): (1, 1, 1, 60, None)}
