@@ -296,3 +296,12 @@ def test_backup_trend_days_and_changes(spark):
            for r in backups.backup_trend(spark.createDataFrame(rows, schema_of("backup_sets"))).collect()}
     assert got == {("D", T0.date()): (2, 150, 100, 120, None), ("D", d2.date()): (1, 400, 400, 60, 250),
                    ("L", T0.date()): (1, 7, 7, 60, None), ("other", T0.date()): (1, 1, 1, 60, None)}
+
+
+def test_io_latency_trend_sums_changes_per_day(spark):
+    t2 = dt.datetime(2026, 1, 1, 0, 10)
+    rows = [_file(1, T0, 5, 1, 10, 20), _file(1, T1, 5, 1, 30, 60), _file(1, t2, 5, 1, 4, 8),   # restart at t2
+            _file(1, T0, 5, 2, 0, 0, writes=2, stall_w=2), _file(1, T1, 5, 2, 0, 0, writes=6, stall_w=14)]
+    got = {r.file_id: (r.reads, r.read_stall_ms, r.avg_read_ms, r.writes, r.avg_write_ms, r.resets)
+           for r in files.io_latency_trend(spark.createDataFrame(rows, schema_of("file_io_samples"))).collect()}
+    assert got == {1: (24, 48, 2.0, 0, None, 1), 2: (0, 0, None, 4, 3.0, 0)}
