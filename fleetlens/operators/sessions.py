@@ -207,3 +207,17 @@ def locate_locks(sessions: DataFrame) -> DataFrame:
                         part(1).alias("file_id"), part(2).alias("page_id"),
                         F.when(placed & (t == "RID"), F.split_part(d, F.lit(":"), F.lit(3))).otherwise(F.lit(""))
                         .alias("row_id"))
+
+
+def session_waits(sessions: DataFrame) -> DataFrame:
+    """Per server sample and wait type: sessions waiting on it, how many of them are blocked by another
+    session, and their total and longest current wait.
+
+    The collector's own session is left out; type names lose trailing white
+    space.  A partial aggregate per sample and type, so a type that nearly
+    every session waits on is one row per task before the shuffle.
+    """
+    s = clean_sessions(sessions).filter(F.col("wait_type").isNotNull() & ~F.coalesce("is_collector", F.lit(False)))
+    return s.groupBy(*SAMPLE_SCOPE, rstrip_ws("wait_type").alias("wait_type")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("blocking_session_id") > 0).alias("blocked"),
+        F.sum("wait_time_ms").alias("total_wait_ms"), F.max("wait_time_ms").alias("max_wait_ms"))

@@ -32,6 +32,10 @@ def run_blocking_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.blocking_incidents(_sessions(spark, tables_dir))
 
 
+def run_session_waits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.session_waits(_sessions(spark, tables_dir))
+
+
 def run_open_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.open_transactions(_sessions(spark, tables_dir))
 
@@ -191,3 +195,12 @@ SELECT server_id, snapshot_ts, session_id, blocking_session_id, regexp_replace(h
          AS elapsed_ms, coalesce(len(held_locks), 0)::INT AS lock_count
 FROM s
 """
+
+# What sessions wait on per sample, stated independently of the DataFrame code.
+SESSION_WAITS_SQL = _S + r"""
+SELECT server_id, snapshot_ts, regexp_replace(wait_type, '\s+$', '') AS wait_type, count(*) AS sessions,
+       count(*) FILTER (WHERE blocking_session_id > 0) AS blocked, sum(wait_time_ms) AS total_wait_ms,
+       max(wait_time_ms) AS max_wait_ms
+FROM s WHERE wait_type IS NOT NULL AND NOT coalesce(is_collector, false)
+GROUP BY 1, 2, 3
+"""

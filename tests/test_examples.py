@@ -305,3 +305,19 @@ def test_io_latency_trend_sums_changes_per_day(spark):
     got = {r.file_id: (r.reads, r.read_stall_ms, r.avg_read_ms, r.writes, r.avg_write_ms, r.resets)
            for r in files.io_latency_trend(spark.createDataFrame(rows, schema_of("file_io_samples"))).collect()}
     assert got == {1: (24, 48, 2.0, 0, None, 1), 2: (0, 0, None, 4, 3.0, 0)}
+
+
+def test_session_waits_per_type(spark):
+    cols = [f.split(" ")[0] for f in schema_of("session_requests").split(", ")[:11]]
+
+    def sess(sid, wait, ms, blocker=0, collector=False):
+        v = dict(server_id=1, snapshot_ts=T0, session_id=sid, blocking_session_id=blocker, is_user_process=True,
+                 is_collector=collector, database_id=5, status="suspended", command="SELECT", wait_type=wait,
+                 wait_time_ms=ms)
+        return tuple(v[c] for c in cols) + (None,) * 14
+
+    rows = [sess(51, "LCK_M_X ", 300, blocker=52), sess(52, "LCK_M_X", 100), sess(53, "LCK_M_X", 50, collector=True),
+            sess(54, None, None), sess(55, "PAGEIOLATCH_SH", 7), sess(55, "PAGEIOLATCH_SH", 7)]
+    got = {r.wait_type: (r.sessions, r.blocked, r.total_wait_ms, r.max_wait_ms)
+           for r in sessions.session_waits(spark.createDataFrame(rows, schema_of("session_requests"))).collect()}
+    assert got == {"LCK_M_X": (2, 1, 400, 300), "PAGEIOLATCH_SH": (1, 0, 7, 7)}

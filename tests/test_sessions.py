@@ -11,7 +11,8 @@ from fleetlens.plans import sessions as jobs
 from tests.oracle import assert_same_rows
 
 CASES = ["active_requests", "blocking_sessions", "blocking_chains", "blocking_incidents", "open_transactions",
-         "session_inventory", "lock_summary", "filter_locks", "locate_locks", "load_session_snapshots"]
+         "session_inventory", "lock_summary", "filter_locks", "locate_locks", "load_session_snapshots",
+         "session_waits"]
 
 SCHEMA = "server_id long, snapshot_ts timestamp_ntz, session_id int, blocking_session_id int"
 
