@@ -43,3 +43,11 @@ def test_filters_reach_the_scan(spark, sf01):
     plan = ingest.run_read_snapshots(spark, sf01, start="2026-03-03", end="2026-03-04")._jdf.queryExecution(
     ).executedPlan().toString()
     assert re.search(r"PushedFilters: \[[^\]]*snapshot_ts", plan)
+
+
+def test_per_sample_waits_shuffle_samples_once(spark, sf01):
+    for fn in (waits.run_top_waits, waits.run_latch_share):
+        plan = fn(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+        keyed = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+        by_server = [k for k in keyed if "server_id" in k]
+        assert len(by_server) == 1 and "wait_type" not in by_server[0], keyed
