@@ -13,6 +13,7 @@ import functools
 import heapq
 import os
 from collections.abc import Iterator
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
@@ -20,12 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.codepoints import LETTER, NUMBER, OTHER, SPACE, chunks, class_table, codepoints
+from fleetlens.llm.codepoints import SPACE, chunks, class_table, codepoints
 from fleetlens.llm.common import read
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-CACHED_PIECES = 1 << 20
+CACHED_PIECES = 1 << 19
 BLOCK = 256
+DECODED_ROWS = 500
 
 # What a code point can be to the automaton.  APO1 and APO2 are apostrophes before 's 't 'm 'd and 're 've 'll.
 # LAST_BLANK and LAST_SPACE end a run of white space that text follows; the first is U+0020, which joins that text.
@@ -145,6 +147,17 @@ def encode_texts(texts: list[str], merger: Merger) -> tuple[np.ndarray, np.ndarr
     return ids, offsets, ends
 
 
+_mergers: dict[int, Merger] = {}
+
+
+def _merger_for(ranks: dict[bytes, int]) -> Merger:
+    """The process's merger for these ranks, so that later tasks find the pieces of earlier ones."""
+    if id(ranks) not in _mergers:
+        _mergers.clear()
+        _mergers[id(ranks)] = Merger(ranks)
+    return _mergers[id(ranks)]
+
+
 def load_ranks(path: str | None = None) -> dict[bytes, int]:
     """Token bytes and ids of a rank file; by default the multilingual one in the folder ``TOKENIZER_DIR``."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE), "rb") as lines:
@@ -162,7 +175,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "do
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # one fixed vocabulary
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merger = Merger(shared.value)
+        merger = _merger_for(shared.value)
         for batch in batches:
             rows = zip(batch.column(0).to_pylist(), (t or "" for t in batch.column(1).to_pylist()))
             for part in chunks(rows, length=lambda r: len(r[1])):
@@ -184,7 +197,10 @@ def decode_documents(tokens: DataFrame, ranks: dict[bytes, int], id_col: str = "
     ``start`` and ``stop`` restrict decoding to the pieces that start at these
     code points of the text, by the stored offsets.
     """
-    shared = tokens.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
+    vocabulary = [b""] * (max(ranks.values(), default=-1) + 1)
+    for token, rank in ranks.items():
+        vocabulary[rank] = token
+    shared = tokens.sparkSession.sparkContext.broadcast(vocabulary)
     inside = F.expr(f"transform(token_offsets, o -> o >= {int(start)}" + (f" and o < {int(stop)})" if stop is not None else ")"))
     if start or stop is not None:
         kept = F.transform(F.filter(F.arrays_zip("token_ids", inside.alias("keep")), lambda x: x["keep"]),
@@ -192,23 +208,35 @@ def decode_documents(tokens: DataFrame, ranks: dict[bytes, int], id_col: str = "
         tokens = tokens.withColumn("token_ids", kept)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = shared.value
+        vocabulary = pa.array(shared.value, pa.large_binary())
         for batch in batches:
-            texts = [b"".join(map(vocabulary.__getitem__, ids or ())) for ids in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
-                                             names=[id_col, "token_ids", "decoded"])
+            for at in range(0, len(batch), DECODED_ROWS):
+                part = batch.slice(at, DECODED_ROWS)
+                lists = part.column(1).fill_null([]) if part.column(1).null_count else part.column(1)
+                pieces = vocabulary.take(lists.flatten())  # their bytes lie end to end in one buffer
+                ends = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+                bounds = np.frombuffer(pieces.buffers()[1], np.int64)[ends]
+                texts = pa.Array.from_buffers(pa.binary(), len(part), [
+                    None, pa.py_buffer(bounds.astype(np.int32)), pieces.buffers()[2]])
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], names=[id_col, "token_ids", "decoded"])
 
     kind = tokens.schema[id_col].dataType.simpleString()
     return tokens.select(id_col, "token_ids").mapInArrow(
         decode, f"`{id_col}` {kind}, token_ids array<int>, decoded binary")
 
 
+def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids, texts = batch.column(1), batch.column(2)
+        yield pa.RecordBatch.from_arrays([
+            batch.column(0), ids.value_lengths().cast(pa.int64()),
+            pa.array([sha256(i.values.to_numpy().astype("<u4").tobytes()).hexdigest() for i in ids]),
+            pa.array([sha256(t.as_buffer()).hexdigest() for t in texts])],
+            names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+
 def run_token_digests(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Encode and decode every document; return the token count and digests of ids and decoded bytes."""
     ranks = load_ranks(ranks_path)
     tokens = decode_documents(encode_documents(read(spark, tables_dir, "documents"), ranks), ranks)
-    # an id as a little-endian unsigned 32-bit integer: its eight hexadecimal digits with the byte order turned
-    word = F.transform("token_ids", lambda i: F.regexp_replace(F.lpad(F.hex(i), 8, "0"), "(..)(..)(..)(..)", "$4$3$2$1"))
-    return tokens.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-                         F.sha2(F.unhex(F.array_join(word, "")), 256).alias("ids_sha256"),
-                         F.sha2("decoded", 256).alias("decoded_sha256"))
+    return tokens.mapInArrow(_digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
