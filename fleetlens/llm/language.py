@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlens.llm.codepoints import LETTER, chunks, class_table, codepoints
 from fleetlens.llm.common import read
@@ -119,34 +120,38 @@ def infer(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, np.ndarra
     return shares, chosen
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
-                       text_col: str = "text") -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text",
+                       keep: Column | None = None) -> DataFrame:
     """For every row ``id_col``, ``lang_pred``, ``score`` and ``languages`` (the selected set, largest share first).
 
     ``lang_pred`` has the largest share, which is the score; of equal shares
     the first name wins.  A null text or one without a letter gets ``und``, 0
     and an empty set.  Texts are read whole; repeated rows are judged alike; an
-    empty table gives no rows; other columns are ignored.
+    empty table gives no rows; other columns are ignored.  ``keep`` is passed
+    through as column ``kept``, so that no join has to fetch it later.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # BUCKETS numbers a language
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            rows = zip(batch.column(0).to_pylist(), (t or "" for t in batch.column(1).to_pylist()))
-            for part in chunks(rows, length=lambda r: len(r[1])):
-                shares, chosen = infer([t for _, t in part], model)
+            at = 0
+            for part in chunks(t or "" for t in batch.column(1).to_pylist()):
+                shares, chosen = infer(part, model)
                 best = [int(s.argmax()) if s.any() else -1 for s in shares]
                 names = [[model.languages[i] for i in np.argsort(-s, kind="stable") if c[i]] for s, c in zip(shares, chosen)]
+                same, at = batch.slice(at, len(part)), at + len(part)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([k for k, _ in part], batch.schema.types[0]),
+                    same.column(0),
                     pa.array([model.languages[b] if b >= 0 else UNKNOWN for b in best], pa.string()),
                     pa.array([float(s[b]) if b >= 0 else 0.0 for s, b in zip(shares, best)], pa.float64()),
-                    pa.array(names, pa.list_(pa.string()))], names=[id_col, "lang_pred", "score", "languages"])
+                    pa.array(names, pa.list_(pa.string())), *same.columns[2:]],
+                    names=[id_col, "lang_pred", "score", "languages", *same.schema.names[2:]])
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(
-        judge, f"`{id_col}` {kind}, lang_pred string, score double, languages array<string>")
+    rows = docs.select(id_col, text_col, *([] if keep is None else [keep.alias("kept")]))
+    found = T.StructType([rows.schema[0], *T.StructType.fromDDL(
+        "lang_pred string, score double, languages array<string>").fields, *rows.schema.fields[2:]])
+    return rows.mapInArrow(judge, found)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -14,8 +14,9 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlens.llm.codepoints import chunks
 from fleetlens.llm.common import read, store
@@ -138,33 +139,37 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
-        for doc_id, text, spans in zip(*(c.to_pylist() for c in batch.columns)):
-            words = [w for w in text.translate(BLANKS).split(" ") if w]
-            kept, n = words, len(words)
-            if spans:
-                keep = np.ones(n, bool)
-                for span in spans:
+        for at in range(0, len(batch), 1000):
+            part, rows = batch.slice(at, 1000), []
+            for text, spans in zip(part.column(1).to_pylist(), part.column(2).to_pylist()):
+                words = [w for w in text.translate(BLANKS).split(" ") if w]
+                keep = np.ones(len(words), bool)
+                for span in spans or ():
                     keep[span["first"]:span["last"]] = False
-                kept = [words[i] for i in np.flatnonzero(keep)]
-            rows.append((doc_id, n, n - len(kept), " ".join(kept)))
-        for at in range(0, len(rows), 1000):
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[at:at + 1000]), (
-                pa.int64(), pa.int64(), pa.int64(), pa.string()))], names=["doc_id", "n_words", "n_removed", "kept"])
+                left = " ".join([words[i] for i in np.flatnonzero(keep)]) if spans else text
+                rows.append((len(words), len(words) - int(keep.sum()), left))
+            yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(c, t) for c, t in zip(zip(*rows), (
+                pa.int64(), pa.int64(), pa.string()))), *part.columns[3:]],
+                names=["doc_id", "n_words", "n_removed", "left", *part.schema.names[3:]])
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """For every row ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the other words joined by one space.
+def remove_repeats(docs: DataFrame, keep: Column | None = None) -> DataFrame:
+    """For every row ``doc_id``, ``n_words``, ``n_removed`` and ``left``, what is left of the text.
 
-    All copies of a repeated passage go, the first one too.  Null and empty
-    texts keep nothing of nothing; an empty table gives no rows; other columns
-    are ignored.
+    A text that loses words keeps the others, joined by one space.  All copies of a repeated passage go, the first one too.  Null and empty
+    texts have no words; an empty table gives no rows; other columns are
+    ignored.  ``keep`` is passed through as column ``kept``.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.join(repeated_spans(docs), "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
-        _kept, "doc_id long, n_words long, n_removed long, kept string")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
+                        *([] if keep is None else [keep.alias("kept")]))
+    rows = texts.join(repeated_spans(docs), "doc_id", "left").select("doc_id", "text", "spans", *texts.columns[2:])
+    found = T.StructType([rows.schema[0], *T.StructType.fromDDL("n_words long, n_removed long, left string").fields,
+                          *rows.schema.fields[3:]])
+    return rows.mapInArrow(_kept, found)
 
 
 def run_repeat_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the number of words, of those removed, and a digest of the others joined by one space."""
+    joined = F.trim(F.regexp_replace("left", r"[ \t\n\x0B\f\r]+", " "))
     return remove_repeats(read(spark, tables_dir, "documents")).select(
-        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", "n_words", "n_removed", F.sha2(joined, 256).alias("kept_sha256"))
