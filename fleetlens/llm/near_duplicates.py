@@ -145,7 +145,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     sizes = loose.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     spread = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     members = store(loose.join(sizes, "component").select("component", F.col("node").alias("doc_id"), "blocks", spread.alias("block"))
-                    .join(texts, "doc_id"), "compared_texts")
+                    .join(texts.hint("merge"), "doc_id"), "compared_texts")  # whole texts: alike at every size
     edge = "a long, b long"
     ranked = members.filter("blocks > 1").groupBy("component", "blocks").agg(
         F.slice(F.sort_array(F.collect_set(F.when(F.pmod(F.xxhash64("doc_id", F.lit(1)), "blocks") == 0, F.col("doc_id")))), 1, PIVOTS)
