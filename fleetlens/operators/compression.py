@@ -25,23 +25,15 @@ def stored_size(df: DataFrame) -> DataFrame:
     return per_file.agg(F.sum("n").cast("long").alias("rows"), F.sum("s").cast("long").alias("stored_bytes"))
 
 
-def sample_fraction(stored_bytes: int, fraction: float, target_bytes: int) -> float:
-    """The share of a table to sample: ``fraction``, lowered so the sample holds about ``target_bytes``."""
-    if not stored_bytes:
-        return fraction
-    return max(min(fraction, target_bytes / stored_bytes), 1e-9)
-
-
 def estimate_compression(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str,
                          codecs: Sequence[str] = DEFAULT_CODECS, fraction: float = 0.1, top: int = 25,
-                         seed: int = 7, target_bytes: int = 1 << 30) -> DataFrame:
+                         seed: int = 7) -> DataFrame:
     """For the ``top`` largest tables, the estimated stored size under each codec.
 
     Each table's seeded sample is checkpointed once and written under every
     codec; the estimate is the sample's stored bytes scaled by total rows over
-    sample rows.  The sample is ``fraction`` of the rows, lowered for large
-    tables so that it holds about ``target_bytes`` of stored data: the cost of
-    an estimate stays flat as tables grow.  One row per table and codec:
+    sample rows.  The sample is ``fraction`` of the rows of every table.
+    One row per table and codec:
     ``table_name, partition_number, codec, rows, sample_rows, sample_bytes,
     current_bytes, estimated_bytes, sample_fraction``.
     """
@@ -50,14 +42,13 @@ def estimate_compression(spark: SparkSession, tables: Mapping[str, DataFrame], o
     largest = sorted(sizes, key=lambda n: (-(sizes[n]["stored_bytes"] or 0), n))[:top]
     rows = []
     for name in largest:
-        share = sample_fraction(sizes[name]["stored_bytes"], fraction, target_bytes)
-        sample = tables[name].sample(fraction=share, seed=seed).checkpoint(eager=True)
+        sample = tables[name].sample(fraction=fraction, seed=seed).checkpoint(eager=True)
         for codec in codecs:
             path = f"{out_dir}/{name}/{codec}"
             sample.write.mode("errorifexists").option("compression", codec).parquet(path)
             measured = stored_size(spark.read.parquet(path)).select(
                 F.lit(name).alias("table_name"), F.lit(codec).alias("codec"), F.col("rows").alias("sample_rows"),
-                F.col("stored_bytes").alias("sample_bytes"), F.lit(share).alias("sample_fraction"))
+                F.col("stored_bytes").alias("sample_bytes"), F.lit(fraction).alias("sample_fraction"))
             rows.append(measured)
     out = rows[0]
     for r in rows[1:]:

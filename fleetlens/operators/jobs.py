@@ -100,7 +100,7 @@ def split_job_messages(history: DataFrame) -> DataFrame:
     marked = F.replace(marked, F.lit("Command:"), F.lit(sep + "Command:"))
     parts = F.transform(F.split(marked, sep), lambda p: F.regexp_replace(p, r"^\s+|\s+$", ""))
     kept = F.filter(parts, lambda p: F.length(p) > 0)
-    rows = history.dropDuplicates(["instance_id"]).filter(F.col("message").isNotNull())
+    rows = history.filter(F.col("message").isNotNull())  # instance_id is unique
     exploded = rows.select("instance_id", F.posexplode(kept).alias("_i", "part"))
     return exploded.select("instance_id", (F.col("_i") + 1).cast("int").alias("part_no"), "part")
 
@@ -178,9 +178,9 @@ def schedule_report(jobs: DataFrame, schedules: DataFrame, scope: tuple = ("serv
 def alert_report(alerts: DataFrame, messages: DataFrame, jobs: DataFrame, language_id: int = 1033,
                  scope: tuple = ("server_id",)) -> DataFrame:
     """Alerts with occurrence count, last occurrence (NULL for date 0), message text and response job."""
-    text = messages.filter(F.col("language_id") == language_id).select("message_id", F.col("text").alias("message"))
+    text = messages.filter(F.col("language_id") == language_id).select(*scope, "message_id", F.col("text").alias("message"))
     named = jobs.select(*scope, "job_id", F.col("name").alias("job_name"))
-    a = alerts.join(text, "message_id", "left").join(named, [*scope, "job_id"], "left")
+    a = alerts.join(text, [*scope, "message_id"], "left").join(named, [*scope, "job_id"], "left")
     return a.select(*scope, F.col("name").alias("alert_name"), "enabled", "occurrence_count",
                     F.when(F.col("last_occurrence_date") != 0,
                            packed_run_start("last_occurrence_date", "last_occurrence_time")).alias("last_occurrence"),

@@ -87,15 +87,14 @@ def plan_parallelism(stats: DataFrame) -> DataFrame:
     directly; no XML is parsed.  A missing, empty or over-long reason reads
     ``other``; a missing or non-numeric degree reads 0.
     """
-    plans = (stats.filter(F.col("query_plan").isNotNull())
-             .dropDuplicates([*SAMPLE_SCOPE, "plan_handle"]))
+    plans = stats.filter(F.col("query_plan").isNotNull())
     reason = F.regexp_extract("query_plan", r'NonParallelPlanReason="([^"]*)"', 1)
     dop = F.regexp_extract("query_plan", r'DegreeOfParallelism="([^"]*)"', 1)
     probed = plans.select(
-        *SAMPLE_SCOPE, "size_in_bytes",
+        *SAMPLE_SCOPE, "plan_handle", "size_in_bytes",
         F.col("query_plan").contains('Parallel="1"').alias("is_parallel"),
         F.when((F.length(reason) == 0) | (F.length(reason) > 100), F.lit("other")).otherwise(reason).alias("reason"),
-        F.coalesce(dop.try_cast("int"), F.lit(0)).alias("dop"))
+        F.coalesce(dop.try_cast("int"), F.lit(0)).alias("dop")).dropDuplicates([*SAMPLE_SCOPE, "plan_handle"])
     return probed.groupBy(*SAMPLE_SCOPE, "is_parallel", "reason", "dop").agg(
         F.count(F.lit(1)).alias("plans"), (F.sum("size_in_bytes") / MB).alias("mb"))
 
@@ -280,7 +279,7 @@ def statement_deltas(stats: DataFrame) -> DataFrame:
         (d["total_elapsed_time"] / 1e3 / d["execution_count"]).alias("avg_elapsed_ms"), "was_reset")
 
 
-def query_regressions(stats: DataFrame, factor: float = 2.0, min_executions: int = 10) -> DataFrame:
+def query_regressions(stats: DataFrame, factor: float = 2.0, min_executions: int = 1) -> DataFrame:
     """Intervals in which a statement's CPU per execution reached ``factor`` times its own earlier average.
 
     Built on :func:`statement_deltas`: the baseline is the statement's CPU per

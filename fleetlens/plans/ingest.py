@@ -127,11 +127,11 @@ def run_load_error_log(spark: SparkSession, tables_dir: str, out_dir: str | None
 def merge_backup_sets(spark: SparkSession, backups: DataFrame, path: str) -> DataFrame:
     """Upsert decoded backup history on ``backup_set_id``; a later batch replaces a stored set.
 
-    Partitioned by the month the backup started, which never changes for a set.
+    Partitioned by ranges of the key, so a set whose dates were corrected meets its stored row.
     """
     batch = decode_backups(backups.dropDuplicates(["backup_set_id"])).withColumn(
-        "start_month", F.date_format("backup_start_date", "yyyyMM").cast("int"))
-    return upsert(spark, batch, path, ["backup_set_id"], ["start_month"])
+        "id_range", F.shiftright("backup_set_id", 20))
+    return upsert(spark, batch, path, ["backup_set_id"], ["id_range"])
 
 
 def run_merge_backup_sets(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
@@ -147,7 +147,7 @@ def capture_snapshot(spark: SparkSession, samples: DataFrame, as_of, path: str,
 
     One row per scope and item of that sample, with ``baseline_ts`` (the
     sample time) and ``captured_for`` (``as_of``).  The table is partitioned
-    by the baseline's date and keyed by scope, item and ``captured_for``, so
+    by the date of ``as_of`` and keyed by scope, item and ``captured_for``, so
     capturing the same ``as_of`` twice adds nothing.  Returns this capture's rows.
     """
     when = F.lit(as_of).cast("timestamp_ntz")
@@ -155,8 +155,8 @@ def capture_snapshot(spark: SparkSession, samples: DataFrame, as_of, path: str,
     latest = upto.groupBy(*scope).agg(F.max(ts).alias(ts))
     rows = upto.join(latest, [*scope, ts], "left_semi").select(
         *scope, *items, F.col(ts).alias("baseline_ts"), when.alias("captured_for"), *values,
-        F.to_date(ts).alias("baseline_date"))
-    stored = upsert(spark, rows, path, [*scope, *items, "captured_for"], ["baseline_date"])
+        F.to_date(when).alias("captured_date"))
+    stored = upsert(spark, rows, path, [*scope, *items, "captured_for"], ["captured_date"])
     return stored.filter(F.col("captured_for") == when)
 
 

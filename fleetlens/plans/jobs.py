@@ -44,13 +44,12 @@ def run_split_job_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_job_history(spark: SparkSession, history: DataFrame, path: str) -> DataFrame:
     """Upsert decoded job history into the stored table at ``path`` on ``instance_id``.
 
-    The table is partitioned by run month (from the packed run date, which
-    never changes for an instance), so a batch rewrites only the months it
-    touches; a re-sent instance replaces its stored row.
+    The table is partitioned by ranges of the key, so a batch reads only the
+    ranges it touches; a re-sent instance replaces its stored row in every read.
     """
     batch = ops.decode_history(history.dropDuplicates(["instance_id"])).withColumn(
-        "run_month", (F.col("run_date") / 100).cast("int"))
-    return upsert(spark, batch, path, ["instance_id"], ["run_month"])
+        "id_range", F.shiftright("instance_id", 20))
+    return upsert(spark, batch, path, ["instance_id"], ["id_range"])
 
 
 def run_slow_job_runs(spark: SparkSession, tables_dir: str, factor: float = 2.0, min_runs: int = 5) -> DataFrame:

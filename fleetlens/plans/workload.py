@@ -65,7 +65,7 @@ def run_statement_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_query_regressions(spark: SparkSession, tables_dir: str, factor: float = 2.0,
-                          min_executions: int = 10) -> DataFrame:
+                          min_executions: int = 1) -> DataFrame:
     return workload.query_regressions(_stats(spark, tables_dir), factor=factor, min_executions=min_executions)
 
 
@@ -81,7 +81,8 @@ def merge_query_stats(spark: SparkSession, samples: DataFrame, path: str) -> Dat
 
     Per statement the newest sample wins and ``first_seen_ts`` is the earliest
     sample ever merged, so merging samples in any order, or twice, gives the
-    same table.  The table is partitioned by server.
+    same table.  A batch is reduced to one row per statement before it is
+    stored.  The table is partitioned by server.
     """
     batch = samples.withColumn("first_seen_ts", F.col("snapshot_ts"))
     cols = batch.columns
@@ -91,7 +92,7 @@ def merge_query_stats(spark: SparkSession, samples: DataFrame, path: str) -> Dat
         folded = rows.groupBy(*STATEMENT_STATE_KEY).agg(latest, F.min("first_seen_ts").alias("first_seen_ts"))
         return folded.select("_l.*", "first_seen_ts")
 
-    return upsert(spark, batch, path, STATEMENT_STATE_KEY, ["server_id"], combine=fold)
+    return upsert(spark, fold(batch).select(*cols), path, STATEMENT_STATE_KEY, ["server_id"], combine=fold)
 
 
 def run_merge_query_stats(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
@@ -301,5 +302,5 @@ b AS (SELECT *, sum(cpu_s) OVER w AS cpu_before, sum(executions) OVER w AS execs
 r AS (SELECT *, cpu_before * 1e3 / nullif(execs_before, 0) AS baseline_cpu_ms FROM b)
 SELECT server_id, snapshot_ts, prev_snapshot_ts, plan_handle, statement_start_offset, statement_end_offset, query_hash,
        executions, avg_cpu_ms, baseline_cpu_ms, avg_cpu_ms / nullif(baseline_cpu_ms, 0) AS ratio, was_reset
-FROM r WHERE executions >= 10 AND avg_cpu_ms / nullif(baseline_cpu_ms, 0) >= 2.0
+FROM r WHERE executions >= 1 AND avg_cpu_ms / nullif(baseline_cpu_ms, 0) >= 2.0
 """

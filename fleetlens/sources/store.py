@@ -40,9 +40,13 @@ def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame | None
 
 
 def resolve(stored: DataFrame, keys: Sequence[str], newest: Sequence[Column] = (),
-            combine: Callable[[DataFrame], DataFrame] | None = None, prefer_stored: bool = False) -> DataFrame:
+            combine: Callable[[DataFrame], DataFrame] | None = None, prefer_stored: bool = False,
+            partition_by: Sequence[str] = ()) -> DataFrame:
     """The current row per key of an append-only table.
 
+    ``partition_by`` columns must follow from the key; as part of the window's
+    keys they let a filter on them reach the scan and skip partitions.
+
     By default the row that sorts first by ``newest`` wins and, on a tie, the
     latest version (or the earliest, with ``prefer_stored``).  ``combine`` may
     instead fold all versions of a key into one row.
@@ -50,7 +54,7 @@ def resolve(stored: DataFrame, keys: Sequence[str], newest: Sequence[Column] = (
     if combine is not None:
         return combine(stored.drop(VERSION))
     order = F.col(VERSION).asc() if prefer_stored else F.col(VERSION).desc()
-    w = Window.partitionBy(*keys).orderBy(*newest, order)
+    w = Window.partitionBy(*dict.fromkeys([*keys, *partition_by])).orderBy(*newest, order)
     return stored.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn", VERSION)
 
 
@@ -80,11 +84,11 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str]
             # every stored version takes part in the fold, so a row stored before adds nothing
             fresh = _not_current(batch, old, cols)
         else:
-            fresh = _not_current(batch, resolve(old, keys, newest), cols)
+            fresh = _not_current(batch, resolve(old, keys, newest, partition_by=partition_by), cols)
     appended = fresh.select(*cols).withColumn(VERSION, F.lit(version).cast("long")).checkpoint(eager=True)
     appended.write.mode("append").partitionBy(*partition_by).parquet(path)
     stored = spark.read.schema(schema).parquet(path)
-    return resolve(stored, keys, newest, combine, prefer_stored).select(*cols)
+    return resolve(stored, keys, newest, combine, prefer_stored, partition_by).select(*cols)
 
 
 def _not_current(batch: DataFrame, current: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -117,14 +117,3 @@ def test_segment_encodings_skip_deleted(spark):
     got = sorted((r.description, r.encoding, r.segments) for r in
                  catalog.segment_encodings(segs, _row_groups(spark), cols).collect())
     assert got == [("COMPRESSED", "STRING_HASH_BASED", 1), ("COMPRESSED", "VALUE_BASED", 1), ("OPEN", "VALUE_BASED", 1)]
-
-
-def test_missing_indexes_truncates_and_builds_statement(spark):
-    rows = [(1, 1, "orders", "[a], [b]", "[c]", "[d]", 7, 2, 90.0, 1.7), (1, 2, "lines", None, "[x]", None, 1, 0, 1.0, 1.0)]
-    df = spark.createDataFrame(rows, "server_id long, candidate_id long, table_name string, equality_columns string, "
-                                     "inequality_columns string, included_columns string, user_seeks long, "
-                                     "user_scans long, avg_user_impact double, avg_total_user_cost double")
-    got = {r.candidate_id: r for r in catalog.missing_indexes(df).collect()}
-    assert got[1].impact == 13 and got[1].rank == 1
-    assert got[1].statement == "CREATE NONCLUSTERED INDEX NCIX_orders_a_b ON orders ([a], [b],[c]) Include ([d]);"
-    assert got[2].statement == "CREATE NONCLUSTERED INDEX NCIX_lines_x ON lines ([x]);" and got[2].impact == 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens.plans import ingest
 from fleetlens.sources.readers import read_snapshots, read_table
@@ -111,3 +112,14 @@ def test_merge_replaces_and_reruns_append_nothing(spark, scratch_dir):
     assert len(glob.glob(f"{path}/**/*.parquet", recursive=True)) == files
     assert load([(1, d, "b")]) == [(1, d, "b"), (2, d, None)]
     assert load([(1, d, "a")]) == [(1, d, "a"), (2, d, None)]
+
+
+def test_an_older_version_of_a_backup_set_can_return(spark, sf01, scratch_dir):
+    path = f"{scratch_dir}/sets"
+    first = spark.read.parquet(f"{sf01}/backup_sets.parquet").orderBy("backup_set_id").limit(1)
+    moved = first.withColumn("backup_start_date", F.expr("backup_start_date - interval 40 days"))
+    for batch in (first, moved, first):
+        stored = ingest.merge_backup_sets(spark, batch, path)
+    assert [r.backup_start_date for r in stored.collect()] == [first.first().backup_start_date]
+    plan = stored.filter("id_range = 0")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(id_range" in plan

@@ -136,8 +136,9 @@ def test_alert_and_mail_reports(spark):
                                    "server_id long, name string, enabled boolean, occurrence_count int, "
                                    "last_occurrence_date int, last_occurrence_time int, severity int, message_id int, "
                                    "job_id long")
-    msgs = spark.createDataFrame([(50000, 1033, "disk full"), (50000, 1036, "disque plein")],
-                                 "message_id int, language_id int, text string")
+    msgs = spark.createDataFrame([(1, 50000, 1033, "disk full"), (1, 50000, 1036, "disque plein"),
+                                  (2, 50000, 1033, "another server's text")],
+                                 "server_id long, message_id int, language_id int, text string")
     js = spark.createDataFrame([(1, 1, "notify", True)], "server_id long, job_id long, name string, enabled boolean")
     got = {r.alert_name: r for r in jobs.alert_report(alerts, msgs, js).collect()}
     assert got["sev17"].last_occurrence == dt.datetime(2026, 1, 2, 3, 4, 5) and got["sev17"].message == "disk full"

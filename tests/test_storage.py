@@ -29,7 +29,7 @@ def test_recommendation_rules(spark):
     assert got["t3"].winner == "UNDETERMINED" and got["t3"].gain_zstd == 0.0
 
 
-def test_sample_shrinks_for_large_tables():
-    assert compression.sample_fraction(10 << 30, 0.1, 1 << 30) == 0.1
-    assert compression.sample_fraction(100 << 40, 0.1, 1 << 30) == (1 << 30) / (100 << 40)
-    assert compression.sample_fraction(0, 0.1, 1 << 30) == 0.1
+def test_every_table_is_sampled_by_the_given_share(spark, sf01, scratch_dir):
+    table = spark.read.parquet(f"{sf01}/supplier.parquet")
+    out = compression.estimate_compression(spark, {"supplier": table}, scratch_dir + "/out", codecs=("none",), fraction=0.5)
+    assert [r.sample_fraction for r in out.collect()] == [0.5]
