@@ -51,7 +51,7 @@ def backup_media_check(backups: DataFrame, listing: DataFrame | None = None, new
     The ``newest`` media sets of each server (by latest backup finish) are
     marked ``present`` when their greatest file name appears in ``listing``
     (a table of ``server_id, file_name``) and ``missing`` otherwise; older
-    sets are ``unchecked``.  Without a listing every checked set is missing.
+    sets are ``unchecked``, and so is every set without a listing.
     """
     sets = backups.groupBy("server_id", "media_set_id").agg(
         F.max("physical_device_name").alias("file_name"), F.count(F.lit(1)).alias("files"),
@@ -63,7 +63,7 @@ def backup_media_check(backups: DataFrame, listing: DataFrame | None = None, new
         ranked = ranked.join(found, ["server_id", "file_name"], "left")
     else:
         ranked = ranked.withColumn("_found", F.lit(None).cast("boolean"))
-    status = (F.when(F.col("recency") > newest, F.lit("unchecked"))
+    status = (F.when((F.col("recency") > newest) | F.lit(listing is None), F.lit("unchecked"))
               .when(F.col("_found"), F.lit("present")).otherwise(F.lit("missing")))
     return ranked.select("server_id", "media_set_id", "file_name", "files", "last_finish", "recency",
                          status.alias("status"))
@@ -85,3 +85,34 @@ def backup_trend(backups: DataFrame) -> DataFrame:
         F.max("size_bytes").alias("largest_bytes"), F.sum("duration_s").alias("total_duration_s"))
     before = Window.partitionBy("server_id", "database_name", "kind").orderBy("day")
     return daily.withColumn("bytes_change", F.col("total_bytes") - F.lag("total_bytes").over(before))
+
+
+def restore_plan(databases: DataFrame, backups: DataFrame) -> DataFrame:
+    """Per database, the backups to restore, in order, to reach its latest recoverable state.
+
+    Step 1 is the full backup that finished last, then comes the differential
+    backup that finished last among those started since, then every log backup
+    started after that.  Copy-only backups and other types are ignored.  A
+    database without a full backup gives one row with step 0; the temporary
+    database (id 2) gives none.
+    """
+    name = ["server_id", "database_name"]
+    sets = decode_backups(backups.dropDuplicates(["backup_set_id"]).filter(
+        F.col("type").isin("D", "I", "L") & ~F.coalesce("is_copy_only", F.lit(False))))
+    done = F.struct(F.col("backup_finish_date").alias("ts"), F.col("backup_set_id").alias("id"))
+    finished = sets.filter(F.col("backup_finish_date").isNotNull())
+    base = finished.filter(F.col("type") == "D").groupBy(*name).agg(F.max(done).alias("base"))
+    diff = (finished.filter(F.col("type") == "I").join(base, name).filter(F.col("backup_start_date") >= F.col("base.ts"))
+            .groupBy(*name).agg(F.max(done).alias("diff")))
+    start = base.join(diff, name, "left").withColumn("since", F.coalesce("diff.ts", "base.ts"))
+    chosen = sets.join(start, name).filter(
+        (F.col("backup_set_id") == F.col("base.id")) | (F.col("backup_set_id") == F.col("diff.id"))
+        | ((F.col("type") == "L") & (F.col("backup_start_date") >= F.col("since"))))
+    columns = ["backup_set_id", "type", "backup_start_date", "backup_finish_date", "size_bytes", "physical_device_name"]
+    targets = databases.dropDuplicates(["server_id", "database_id"]).filter(F.col("database_id") != 2).select(
+        "server_id", "database_id", "name")
+    plan = targets.join(chosen.select("server_id", F.col("database_name").alias("name"), *columns), ["server_id", "name"], "left")
+    # types sort in the order of restoring: D, I, L
+    order = Window.partitionBy("server_id", "database_id").orderBy("type", "backup_start_date", "backup_set_id")
+    step = F.when(F.col("backup_set_id").isNull(), 0).otherwise(F.row_number().over(order))
+    return plan.select("server_id", "database_id", "name", step.cast("int").alias("step"), *columns)

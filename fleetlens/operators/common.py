@@ -7,9 +7,9 @@ Scale notes
   back.  AQE turns such joins into broadcasts once their real size is known,
   so no size guess is hard-coded.
 * Pairing consecutive samples goes through the small table of distinct
-  ``(server, snapshot)`` values; the sample rows are then joined on
-  ``(server, snapshot, item)``, a key that spreads evenly even when one item
-  or one server holds a large share of all rows.
+  ``(server, snapshot)`` values; the sample rows are then shuffled once, by
+  server and item, and each looks back at the row before it.  A group holds
+  one item of one server, so no key is hot.
 * Top-k per group is a rank filter, which Spark plans as a WindowGroupLimit
   that trims each group before the shuffle.
 """
@@ -56,22 +56,25 @@ def consecutive_changes(samples: DataFrame, pairs: DataFrame, item: Sequence[str
     ``delta_<counter>`` for each counter, ``was_reset``.
     """
     reset_on = list(reset_on or counters)
-    cur = samples.join(pairs, [*scope, ts], "inner")
-    before = samples.select(*scope, F.col(ts).alias(prev), *item, F.lit(True).alias("_seen"),
-                            *[F.col(c).alias(f"_p_{c}") for c in counters],
-                            *[F.col(c).alias(f"_i_{c}") for c in identity])
-    how = "left" if missing_prev == "zero" else "inner"
-    joined = cur.join(before, [*scope, prev, *item], how)
+    rows = samples.join(pairs, [*scope, ts], "left")  # a first snapshot has no pair, but is looked back at
+    history = Window.partitionBy(*scope, *item).orderBy(ts)
+    before = F.lag(F.struct(ts, *counters, *identity)).over(history)
+    # the item's earlier row counts only if it is from the snapshot just before
+    joined = (rows.withColumn("_before", before).filter(F.col(prev).isNotNull())
+              .withColumn("_before", F.when(F.col(f"_before.{ts}") == F.col(prev), F.col("_before"))))
+    seen = F.col("_before").isNotNull()
+    if missing_prev == "drop":
+        joined = joined.filter(seen)
 
     def prev_val(c: str) -> Column:
         # an item absent from the earlier snapshot had no activity yet
-        return F.when(F.col("_seen").isNotNull(), F.col(f"_p_{c}")).otherwise(F.lit(0).cast("long"))
+        return F.when(seen, F.col(f"_before.{c}")).otherwise(F.lit(0).cast("long"))
 
     reset = F.lit(False)
     for c in reset_on:
         reset = reset | F.coalesce(F.col(c) < prev_val(c), F.lit(False))
     for c in identity:
-        reset = reset | F.coalesce(F.col("_seen").isNotNull() & ~F.col(c).eqNullSafe(F.col(f"_i_{c}")), F.lit(False))
+        reset = reset | (seen & ~F.col(c).eqNullSafe(F.col(f"_before.{c}")))
     deltas = [F.when(F.col("was_reset"), F.col(c)).otherwise(F.col(c) - prev_val(c)).alias(f"delta_{c}")
               for c in counters]
     return (joined.withColumn("was_reset", reset)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import JOB_STATUS_TEXT, code_text, packed_duration_seconds, packed_run_start
 from fleetlens.operators.common import next_marker
+from fleetlens.operators.databases import property_sheet
 
 JOB = ["server_id", "job_id"]
 
@@ -36,19 +37,31 @@ def assign_job_runs(history: DataFrame, bucket_width: int = 1 << 20) -> DataFram
                       F.col("_run.notified").alias("notified"))
 
 
-def job_status(history: DataFrame) -> DataFrame:
-    """Per job: step count, finished runs and the latest run's start, outcome and message."""
+def _job_facts(history: DataFrame) -> DataFrame:
     h = decode_history(history.dropDuplicates(["instance_id"]))
     outcome = F.col("step_id") == 0
     last_run = F.struct("run_start", "status_text", "message")
     agg = h.groupBy(*JOB).agg(
         F.max_by("job_name", "instance_id").alias("job_name"),
         F.count_distinct(F.when(F.col("step_id") > 0, F.col("step_id"))).alias("steps"),
+        F.max_by("operator_emailed", F.when(F.col("operator_emailed").isNotNull(), F.col("instance_id"))).alias("email_operator"),
         F.count_if(outcome).alias("runs"),
         F.max_by(F.when(outcome, last_run), F.when(outcome, F.col("instance_id"))).alias("_last"))
     return agg.select(*JOB, "job_name", F.col("steps").cast("long"), F.col("runs").cast("long"),
                       F.col("_last.run_start").alias("last_run_start"), F.col("_last.status_text").alias("last_status"),
-                      F.col("_last.message").alias("last_message"))
+                      F.col("_last.message").alias("last_message"), "email_operator")
+
+
+def job_status(history: DataFrame) -> DataFrame:
+    """Per job: step count, finished runs and the latest run's start, outcome and message."""
+    return _job_facts(history).drop("email_operator")
+
+
+def job_property_sheet(history: DataFrame, keep_nulls: bool = False) -> DataFrame:
+    """What the history knows about each job, as ``(property, value)`` text rows."""
+    facts = _job_facts(history).withColumnRenamed("steps", "job_steps").withColumn(
+        "last_run_start", F.date_format("last_run_start", "yyyy-MM-dd HH:mm:ss"))
+    return property_sheet(facts, JOB, [c for c in facts.columns if c not in JOB], keep_nulls)
 
 
 def job_step_report(history: DataFrame) -> DataFrame:

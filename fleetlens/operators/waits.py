@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import rstrip_ws
-from fleetlens.operators.common import SAMPLE_SCOPE, consecutive_changes, rank_top, snapshot_pairs
+from fleetlens.operators.common import SAMPLE_SCOPE, consecutive_changes, latest_per, rank_top, snapshot_pairs
 
 COUNTERS = ["waiting_tasks_count", "wait_time_ms", "signal_wait_time_ms"]
 
@@ -142,3 +142,33 @@ def wait_class_trend(samples: DataFrame, kinds: DataFrame) -> DataFrame:
             .agg(F.sum("delta_wait_time_ms").cast("long").alias("delta_wait_ms"),
                  F.sum("delta_waiting_tasks_count").cast("long").alias("delta_tasks"),
                  F.count_if("was_reset").cast("long").alias("resets")))
+
+
+def changes_since_baseline(samples: DataFrame, kinds: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Growth of every non-idle wait and latch class (BUFFER aside) from a stored baseline to the latest sample.
+
+    ``baseline`` holds one earlier sample per server, as ``capture_wait_baseline``
+    stores it.  A type missing there starts from 0.  When tasks or wait time of
+    any type fell, the server restarted: all its changes are the new values.
+    Servers without an earlier baseline give no rows.
+    """
+    now = clean_wait_samples(latest_per(samples))
+    since = baseline.groupBy("server_id").agg(F.max("baseline_ts").alias("baseline_ts"))
+    old = baseline.select("server_id", "wait_type", F.struct(*COUNTERS).alias("_old"))
+    rows = (now.join(since, "server_id").filter(F.col("baseline_ts") < F.col("snapshot_ts"))
+            .join(old, ["server_id", "wait_type"], "left"))
+    fell = F.coalesce((F.col("waiting_tasks_count") < F.col("_old.waiting_tasks_count"))
+                      | (F.col("wait_time_ms") < F.col("_old.wait_time_ms")), F.lit(False))
+    # one sample of a server holds at most one row per known type
+    rows = rows.withColumn("was_reset", F.max(fell).over(Window.partitionBy("server_id")))
+    fresh = F.col("was_reset") | F.col("_old").isNull()
+    tasks, wait, signal = [F.when(fresh, F.col(c)).otherwise(F.col(c) - F.col(f"_old.{c}")) for c in COUNTERS]
+    found = drop_idle(rows, kinds).filter(~((F.col("kind") == "LATCH") & (F.col("wait_type") == "BUFFER")))
+    return found.select("server_id", "wait_type", "kind", "baseline_ts", "snapshot_ts", tasks.alias("delta_tasks"),
+                        wait.alias("delta_wait_ms"), signal.alias("delta_signal_ms"), "was_reset").filter(
+        F.col("delta_tasks") + F.col("delta_wait_ms") > 0)
+
+
+def restarts(samples: DataFrame) -> DataFrame:
+    """``(server_id, snapshot_ts)`` of every sample in which tasks or wait time of any type fell."""
+    return _changes(samples, None).filter("was_reset").select("server_id", "snapshot_ts").distinct()

@@ -31,8 +31,13 @@ def run_backup_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backups.backup_trend(read_table(spark, tables_dir, "backup_sets"))
 
 
-def run_backup_media_check(spark: SparkSession, tables_dir: str, newest: int = 1000) -> DataFrame:
-    return backups.backup_media_check(read_table(spark, tables_dir, "backup_sets"), newest=newest)
+def run_backup_media_check(spark: SparkSession, tables_dir: str, newest: int = 1000,
+                           listing: DataFrame | None = None) -> DataFrame:
+    return backups.backup_media_check(read_table(spark, tables_dir, "backup_sets"), listing, newest=newest)
+
+
+def run_restore_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return backups.restore_plan(read_table(spark, tables_dir, "databases"), read_table(spark, tables_dir, "backup_sets"))
 
 
 FILTER_DATABASES_SQL = """
@@ -112,3 +117,24 @@ d AS (SELECT server_id, database_name, kind, day, count(*) AS backups, sum(size_
 SELECT *, total_bytes - lag(total_bytes) OVER (PARTITION BY server_id, database_name, kind ORDER BY day) AS bytes_change
 FROM d
 """
+
+RESTORE_PLAN_SQL = """
+WITH d AS (SELECT DISTINCT ON (server_id, database_id) server_id, database_id, name FROM databases WHERE database_id <> 2),
+s AS (SELECT DISTINCT ON (backup_set_id) * FROM backup_sets WHERE type IN ('D', 'I', 'L') AND is_copy_only IS NOT TRUE),
+x AS (SELECT d.database_id, d.name, s.* FROM d JOIN s ON s.server_id = d.server_id AND s.database_name = d.name),
+b AS (SELECT DISTINCT ON (server_id, database_id) * FROM x WHERE type = 'D' AND backup_finish_date IS NOT NULL
+      ORDER BY server_id, database_id, backup_finish_date DESC, backup_set_id DESC),
+i AS (SELECT DISTINCT ON (x.server_id, x.database_id) x.* FROM x JOIN b USING (server_id, database_id)
+      WHERE x.type = 'I' AND x.backup_start_date >= b.backup_finish_date AND x.backup_finish_date IS NOT NULL
+      ORDER BY x.server_id, x.database_id, x.backup_finish_date DESC, x.backup_set_id DESC),
+l AS (SELECT x.* FROM x JOIN b USING (server_id, database_id) LEFT JOIN i USING (server_id, database_id)
+      WHERE x.type = 'L' AND x.backup_start_date >= coalesce(i.backup_finish_date, b.backup_finish_date)),
+u AS (SELECT 1 AS part, * FROM b UNION ALL SELECT 2, * FROM i UNION ALL SELECT 3, * FROM l)
+SELECT server_id, database_id, d.name,
+       CASE WHEN backup_set_id IS NULL THEN 0 ELSE row_number() OVER (
+         PARTITION BY server_id, database_id ORDER BY part, backup_start_date, backup_set_id) END::INT AS step,
+       backup_set_id, type, backup_start_date, backup_finish_date,
+       CASE WHEN compressed_backup_size > 0 THEN compressed_backup_size ELSE backup_size END AS size_bytes,
+       physical_device_name
+FROM d LEFT JOIN u USING (server_id, database_id)
+"""

@@ -18,10 +18,10 @@ from fleetlens.operators.backups import decode_backups
 from fleetlens.operators.counters import COUNTER_KEY, normalize_counters
 from fleetlens.operators.errorlog import LINE_KEY
 from fleetlens.operators.files import FILE_KEY
-from fleetlens.operators.waits import clean_wait_samples
+from fleetlens.operators.waits import changes_since_baseline, clean_wait_samples
 from fleetlens.session import new_table_root
 from fleetlens.sources.readers import read_snapshots, read_table, table_path
-from fleetlens.sources.store import upsert
+from fleetlens.sources.store import read_current, upsert
 
 WAIT_KEY = ["server_id", "snapshot_ts", "wait_type"]
 
@@ -180,6 +180,24 @@ def run_capture_wait_baseline(spark: SparkSession, tables_dir: str, as_of=None,
                          "wait_time_ms", "signal_wait_time_ms")
 
 
+def read_wait_baseline(spark: SparkSession, path: str, as_of) -> DataFrame:
+    """The baseline captured for ``as_of``, from the table at ``path``."""
+    when = F.lit(as_of).cast("timestamp_ntz")
+    return read_current(spark, path, ["server_id", "wait_type", "captured_for"], ["captured_date"]).filter(
+        (F.col("captured_date") == F.to_date(when)) & (F.col("captured_for") == when))
+
+
+def run_changes_since_baseline(spark: SparkSession, tables_dir: str, as_of=None, path: str | None = None) -> DataFrame:
+    """Store a baseline, by default that of a day before the latest sample, and subtract it from the latest samples."""
+    samples = read_table(spark, tables_dir, "wait_samples")
+    if as_of is None:
+        latest = latest_snapshot_time(samples)
+        as_of = latest - dt.timedelta(days=1) if latest else dt.datetime(1970, 1, 1)
+    path = path or new_table_root(spark, "wait_baseline")
+    capture_wait_baseline(spark, samples, as_of, path)
+    return changes_since_baseline(samples, read_table(spark, tables_dir, "wait_kinds"), read_wait_baseline(spark, path, as_of))
+
+
 def run_read_snapshots(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """Rows of ``wait_samples`` in ``[start, end)``; by default the first seven days of samples."""
     if start is None:
@@ -252,3 +270,23 @@ READ_SNAPSHOTS_SQL = """
 WITH s AS (SELECT date_trunc('day', min(snapshot_ts)) AS lo FROM wait_samples)
 SELECT wait_samples.* FROM wait_samples, s WHERE snapshot_ts >= lo AND snapshot_ts < lo + INTERVAL 7 DAY
 """
+
+CHANGES_SINCE_BASELINE_SQL = r"""
+WITH w AS (SELECT DISTINCT ON (server_id, snapshot_ts, wait_type) *
+           FROM (SELECT * REPLACE (regexp_replace(wait_type, '\s+$', '') AS wait_type) FROM wait_samples)),
+t AS (SELECT server_id, max(snapshot_ts) AS snapshot_ts, max(snapshot_ts) FILTER (
+        WHERE snapshot_ts <= (SELECT max(snapshot_ts) - INTERVAL 1 DAY FROM wait_samples)) AS baseline_ts FROM w GROUP BY 1),
+j AS (SELECT n.*, t.baseline_ts, o.wait_type IS NULL AS is_new, o.waiting_tasks_count AS o_tasks, o.wait_time_ms AS o_wait,
+             o.signal_wait_time_ms AS o_signal
+      FROM w n JOIN t USING (server_id, snapshot_ts)
+      LEFT JOIN w o ON o.server_id = n.server_id AND o.snapshot_ts = t.baseline_ts AND o.wait_type = n.wait_type
+      WHERE t.baseline_ts < n.snapshot_ts),
+r AS (SELECT *, coalesce(bool_or(waiting_tasks_count < o_tasks OR wait_time_ms < o_wait) OVER (PARTITION BY server_id), false)
+             AS was_reset FROM j),
+d AS (SELECT server_id, wait_type, kind, baseline_ts, snapshot_ts,
+             waiting_tasks_count - CASE WHEN was_reset OR is_new THEN 0 ELSE o_tasks END AS delta_tasks,
+             wait_time_ms - CASE WHEN was_reset OR is_new THEN 0 ELSE o_wait END AS delta_wait_ms,
+             signal_wait_time_ms - CASE WHEN was_reset OR is_new THEN 0 ELSE o_signal END AS delta_signal_ms, was_reset FROM r)
+SELECT * FROM d WHERE delta_tasks + delta_wait_ms > 0 AND NOT (kind = 'LATCH' AND wait_type = 'BUFFER')
+  AND wait_type NOT IN (SELECT regexp_replace(wait_type, '\s+$', '') FROM wait_kinds WHERE is_idle)
+"""

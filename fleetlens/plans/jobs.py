@@ -23,6 +23,10 @@ def run_job_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.job_status(_history(spark, tables_dir))
 
 
+def run_job_property_sheet(spark: SparkSession, tables_dir: str, keep_nulls: bool = False) -> DataFrame:
+    return ops.job_property_sheet(_history(spark, tables_dir), keep_nulls)
+
+
 def run_job_step_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.job_step_report(_history(spark, tables_dir))
 

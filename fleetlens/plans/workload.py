@@ -9,7 +9,7 @@ from fleetlens.operators import workload
 from fleetlens.operators.common import latest_per
 from fleetlens.session import new_table_root
 from fleetlens.sources.readers import read_table
-from fleetlens.sources.store import upsert
+from fleetlens.sources.store import read_current, upsert
 
 
 def _stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,14 +85,39 @@ def merge_query_stats(spark: SparkSession, samples: DataFrame, path: str) -> Dat
     stored.  The table is partitioned by server.
     """
     batch = samples.withColumn("first_seen_ts", F.col("snapshot_ts"))
-    cols = batch.columns
+    return upsert(spark, _fold_statements(batch).select(*batch.columns), path, STATEMENT_STATE_KEY, ["server_id"],
+                  combine=_fold_statements)
 
-    def fold(rows: DataFrame) -> DataFrame:
-        latest = F.max_by(F.struct(*[c for c in cols if c != "first_seen_ts"]), "snapshot_ts").alias("_l")
-        folded = rows.groupBy(*STATEMENT_STATE_KEY).agg(latest, F.min("first_seen_ts").alias("first_seen_ts"))
-        return folded.select("_l.*", "first_seen_ts")
 
-    return upsert(spark, fold(batch).select(*cols), path, STATEMENT_STATE_KEY, ["server_id"], combine=fold)
+def _fold_statements(rows: DataFrame) -> DataFrame:
+    """One row per statement: its newest sample and when it was first seen."""
+    latest = F.max_by(F.struct(*[c for c in rows.columns if c != "first_seen_ts"]), "snapshot_ts").alias("_l")
+    folded = rows.groupBy(*STATEMENT_STATE_KEY).agg(latest, F.min("first_seen_ts").alias("first_seen_ts"))
+    return folded.select("_l.*", "first_seen_ts")
+
+
+def read_stored_statements(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
+    """Statements of the table at ``path`` whose newest sample lies in ``[start, end)``.
+
+    By default all that were no longer sampled on the latest sample's day.
+    """
+    current = read_current(spark, path, STATEMENT_STATE_KEY, combine=_fold_statements)
+    if end is None:
+        end = spark.read.parquet(path).agg(F.date_trunc("day", F.max("snapshot_ts"))).first()[0]
+    ts = F.col("snapshot_ts")
+    current = current.filter(ts < F.lit(end).cast("timestamp_ntz"))
+    return current if start is None else current.filter(ts >= F.lit(start).cast("timestamp_ntz"))
+
+
+def run_read_stored_statements(spark: SparkSession, tables_dir: str, start=None, end=None, path: str | None = None) -> DataFrame:
+    """Merge one sample day after the other into a stored table, then read it back by time range."""
+    path, stats = path or new_table_root(spark, "query_stats_state"), _stats(spark, tables_dir)
+    day = F.to_date("snapshot_ts")
+    for (date,) in stats.select(day.alias("day")).distinct().orderBy("day").collect():  # one row a day
+        merge_query_stats(spark, stats.filter(day == F.lit(date)), path)
+    return read_stored_statements(spark, path, start, end).select(
+        *STATEMENT_STATE_KEY, "snapshot_ts", "query_hash", "execution_count", "total_worker_time", "total_elapsed_time",
+        "total_logical_reads")
 
 
 def run_merge_query_stats(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
@@ -304,3 +329,12 @@ SELECT server_id, snapshot_ts, prev_snapshot_ts, plan_handle, statement_start_of
        executions, avg_cpu_ms, baseline_cpu_ms, avg_cpu_ms / nullif(baseline_cpu_ms, 0) AS ratio, was_reset
 FROM r WHERE executions >= 1 AND avg_cpu_ms / nullif(baseline_cpu_ms, 0) >= 2.0
 """
+
+READ_STORED_STATEMENTS_SQL = """
+WITH s AS (SELECT server_id, plan_handle, statement_start_offset, statement_end_offset, max(snapshot_ts) AS snapshot_ts
+           FROM query_stats GROUP BY 1, 2, 3, 4)
+SELECT DISTINCT server_id, plan_handle, statement_start_offset, statement_end_offset, snapshot_ts, query_hash, execution_count,
+       total_worker_time, total_elapsed_time, total_logical_reads
+FROM query_stats JOIN s USING (server_id, plan_handle, statement_start_offset, statement_end_offset, snapshot_ts)
+WHERE snapshot_ts < (SELECT date_trunc('day', max(snapshot_ts)) FROM query_stats)
+"""

@@ -58,6 +58,11 @@ def resolve(stored: DataFrame, keys: Sequence[str], newest: Sequence[Column] = (
     return stored.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn", VERSION)
 
 
+def read_current(spark: SparkSession, path: str, keys: Sequence[str], partition_by: Sequence[str] = (), **choice) -> DataFrame:
+    """The current rows of the table that :func:`upsert` keeps at ``path``; ``choice`` as in :func:`resolve`."""
+    return resolve(spark.read.parquet(path), keys, partition_by=partition_by, **choice)
+
+
 def upsert(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
            partition_by: Sequence[str], newest: Sequence[Column] = (),
            combine: Callable[[DataFrame], DataFrame] | None = None, prefer_stored: bool = False) -> DataFrame:
