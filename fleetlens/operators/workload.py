@@ -122,35 +122,18 @@ def _io() -> Column:
     return F.col("total_logical_reads") + F.col("total_logical_writes")
 
 
-def kth_largest(df: DataFrame, metric: Column, k: int, name: str,
-                partition: tuple[str, ...] = SAMPLE_SCOPE) -> DataFrame:
-    """Per partition, the ``k``-th largest non-NULL value of ``metric`` (the smallest when fewer rows).
-
-    A row ranks ``<= k`` with ties exactly when its value is at least this
-    threshold.  The top-k is a row-number limit, which Spark trims per task
-    before the shuffle, so only ``k`` rows per partition and task move.
-    """
-    values = df.select(*partition, metric.alias("_m")).filter(F.col("_m").isNotNull())
-    top = rank_top(values, partition, [F.col("_m").desc()], k, name="_rn")
-    return top.groupBy(*partition).agg(F.min("_m").alias(name))
-
-
 def union_of_leaders(stats: DataFrame, k: int = 5) -> DataFrame:
     """Per server sample, statements in the top ``k`` with ties by CPU, by logical I/O or by executions.
 
-    Each list's threshold (its k-th largest value) comes from a limited
-    top-k per sample; statements are then flagged by comparing with the
-    thresholds, so no sample's statements are fully sorted.
+    Rows are shuffled once, by server sample; removing copies and all three
+    rankings work within that.  A sample holds at most what one server's plan
+    cache does.
     """
-    base = clean_stats(stats)
-    metrics = {"by_cpu": F.col("total_worker_time"), "by_io": _io(), "by_exec": F.col("execution_count")}
-    s = base
-    for flag, metric in metrics.items():
-        s = s.join(kth_largest(base, metric, k, f"_t_{flag}"), list(SAMPLE_SCOPE), "left")
-    flags = s.select("*", *[F.coalesce(metric >= F.col(f"_t_{flag}"), F.lit(False)).alias(flag)
-                           for flag, metric in metrics.items()])
-    return flags.filter(F.col("by_cpu") | F.col("by_io") | F.col("by_exec")).drop(
-        *[f"_t_{flag}" for flag in metrics])
+    flags = {"by_cpu": F.col("total_worker_time"), "by_io": _io(), "by_exec": F.col("execution_count")}
+    sample = Window.partitionBy(*SAMPLE_SCOPE)
+    ranked = clean_stats(stats.repartition(*SAMPLE_SCOPE)).select("*", *[
+        (metric.isNotNull() & (F.rank().over(sample.orderBy(metric.desc())) <= k)).alias(flag) for flag, metric in flags.items()])
+    return ranked.filter(F.col("by_cpu") | F.col("by_io") | F.col("by_exec"))
 
 
 def heavy_queries(stats: DataFrame, k: int = 5) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators import counters, databases, files, workload
+from fleetlens.operators import counters, databases, files, platform, workload
 from fleetlens.operators.common import latest_per
 from fleetlens.sources.readers import read_table
 
@@ -25,12 +25,14 @@ def _order(order_by: str) -> list:
 
 
 def database_overview(dbs: DataFrame, file_samples: DataFrame, stats: DataFrame, perf: DataFrame,
-                      backups: DataFrame, order_by: str = "name") -> DataFrame:
+                      backups: DataFrame, order_by: str = "name", replicas: DataFrame | None = None) -> DataFrame:
     """One row per database file of each server's latest sample, with its database's context.
 
     Joins file space and wait (latest file sample), the database's share of
     worker time in the latest workload sample, its backup state, and log and
-    transaction counters of the latest counter sample.  ``order_by`` is
+    transaction counters of the latest counter sample.  ``replica_health`` is
+    the worst over the database's ``replicas`` (a table of replica states), and
+    NULL for databases without any.  ``order_by`` is
     ``name``, ``created``, or (descending) ``size``, ``usage`` or ``wait``.
     """
     d = dbs.dropDuplicates(databases.DB_KEY).select(
@@ -39,24 +41,30 @@ def database_overview(dbs: DataFrame, file_samples: DataFrame, stats: DataFrame,
     space = files.file_space(file_samples).select(
         "server_id", "database_id", "file_id", "logical_name", "type_desc", "size_mb", "used_mb", "free_pct",
         "read_wait_ms", "write_wait_ms")
-    cpu = latest_per(workload.cpu_share(stats, min_pct=-1.0)).select("server_id", "database_id",
+    cpu = workload.cpu_share(latest_per(stats), min_pct=-1.0).select("server_id", "database_id",
                                                                    F.col("pct").alias("cpu_pct"))
     backup = databases.backup_status(dbs, backups).select("server_id", "database_id", "last_full_ts",
                                                           "full_status", "chain")
-    logs = latest_per(counters.pivot_counters(perf)).select(
+    logs = counters.pivot_counters(latest_per(perf)).select(
         "server_id", "database_name", "log_used_pct", "active_transactions", "data_kb", "log_kb")
     out = (space.join(d, ["server_id", "database_id"], "left")
            .join(cpu, ["server_id", "database_id"], "left")
            .join(backup, ["server_id", "database_id"], "left")
            .join(logs, ["server_id", "database_name"], "left"))
+    if replicas is None:
+        out = out.withColumn("replica_health", F.lit(None).cast("string"))
+    else:
+        health = platform.worst_replica_health(replicas).select("server_id", "database_id", F.col("health_desc").alias("replica_health"))
+        out = out.join(health, ["server_id", "database_id"], "left")
     return out.orderBy(*_order(order_by))
 
 
-def run_database_overview(spark: SparkSession, tables_dir: str, order_by: str = "name") -> DataFrame:
+def run_database_overview(spark: SparkSession, tables_dir: str, order_by: str = "name",
+                          replicas: DataFrame | None = None) -> DataFrame:
     t = {n: read_table(spark, tables_dir, n) for n in
          ("databases", "file_io_samples", "query_stats", "perf_counters", "backup_sets")}
     return database_overview(t["databases"], t["file_io_samples"], t["query_stats"], t["perf_counters"],
-                             t["backup_sets"], order_by)
+                             t["backup_sets"], order_by, replicas)
 
 
 def run_memory_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

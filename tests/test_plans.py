@@ -16,7 +16,7 @@ import pytest
 from fleetlens.plans import counters, databases, files, indexes, jobs, logs, overview, profiling, sessions, waits, workload
 
 # jobs that store tables or run actions while planning are checked by their own tests
-WRITING = {"run_merge_query_stats", "run_workload_report", "run_load_session_snapshots", "run_merge_job_history",
+WRITING = {"run_merge_query_stats", "run_read_stored_statements", "run_workload_report", "run_load_session_snapshots", "run_merge_job_history",
            "run_statistics_report", "run_blocking_chains", "run_blocking_incidents", "run_job_timeline",
            "run_build_histogram", "run_histogram_summary"}
 MODULES = [counters, databases, files, indexes, jobs, logs, overview, profiling, sessions, waits, workload]
@@ -31,6 +31,11 @@ def test_plan_is_keyed_and_jvm_only(spark, sf01, module, name, fn):
     assert not re.search(r"BatchEvalPython|ArrowEvalPython|FlatMapGroupsInPandas|MapInPandas", plan), plan
 
 
+def test_leaders_shuffle_the_statements_once(spark, sf01):
+    plan = workload.run_union_of_leaders(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("FileScan") == 1
+
+
 def test_scan_prunes_columns(spark, sf01):
     plan = waits.run_latch_share(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     read = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)
