@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import profiling as ops
+from fleetlens.operators.join_keys import find_join_keys
 from fleetlens.session import new_table_root
 from fleetlens.sources.readers import read_table
 
@@ -16,6 +17,13 @@ DENSITY_COLUMNS = ["l_returnflag", "l_linestatus", "l_shipdate"]
 # Yearly boundaries of ship dates, the default range partitioning of order lines.
 SHIPDATE_BOUNDS = [dt.datetime(y, 1, 1) for y in range(1993, 1999)]
 
+# The order tables, between which undeclared keys are looked for.
+ORDER_TABLES = ["region", "nation", "customer", "supplier", "part", "orders", "lineitem"]
+
+
+def run_find_join_keys(spark: SparkSession, tables_dir: str, tables: list[str] | None = None) -> DataFrame:
+    return find_join_keys({t: read_table(spark, tables_dir, t) for t in tables or ORDER_TABLES})
+
 
 def run_build_histogram(spark: SparkSession, tables_dir: str, table: str = "lineitem",
                         columns: list[str] | None = None, steps: int = 200) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.session import new_table_root
 from fleetlens.sources.readers import read_table, table_path
+from fleetlens.streaming.io_deltas import IO_DELTA_SCHEMA, start_io_deltas
 from fleetlens.streaming.wait_deltas import OUTPUT_SCHEMA, start_wait_deltas
 
 
@@ -25,6 +26,17 @@ def run_stream_wait_deltas(spark: SparkSession, tables_dir: str, out_dir: str |
     return spark.read.schema(OUTPUT_SCHEMA).parquet(f"{root}/sink")
 
 
+def run_stream_io_deltas(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the exported file I/O samples through the I/O change job and return the sink table.
+
+    ``out_dir`` as in :func:`run_stream_wait_deltas`.
+    """
+    root = out_dir or new_table_root(spark, "stream_io_deltas")
+    start_io_deltas(spark, table_path(tables_dir, "file_io_samples") + "*", f"{root}/sink",
+                    f"{root}/checkpoint").awaitTermination()
+    return spark.read.schema(IO_DELTA_SCHEMA).parquet(f"{root}/sink")
+
+
 # The stream's final result stated as a batch query: per key in arrival order, a sample is kept when it is
 # later than every sample that arrived before it, and each kept sample is compared with the kept one before it.
 STREAM_WAIT_DELTAS_SQL = r"""
@@ -46,3 +58,23 @@ SELECT server_id, wait_type, snapshot_ts, prev_ts AS prev_snapshot_ts,
        was_reset
 FROM r
 """
+
+# The final result of the I/O stream as a batch query: one row per file and time, each against the one before it.
+STREAM_IO_DELTAS_SQL = """
+WITH s AS (SELECT DISTINCT ON (server_id, database_id, file_id, snapshot_ts) * FROM file_io_samples),
+p AS (SELECT *, lag(snapshot_ts) OVER w AS prev_ts, lag(num_of_reads) OVER w AS p1, lag(num_of_bytes_read) OVER w AS p2,
+             lag(io_stall_read_ms) OVER w AS p3, lag(num_of_writes) OVER w AS p4,
+             lag(num_of_bytes_written) OVER w AS p5, lag(io_stall_write_ms) OVER w AS p6
+      FROM s WINDOW w AS (PARTITION BY server_id, database_id, file_id ORDER BY snapshot_ts)),
+r AS (SELECT *, num_of_reads < p1 OR num_of_bytes_read < p2 OR io_stall_read_ms < p3 OR num_of_writes < p4
+                OR num_of_bytes_written < p5 OR io_stall_write_ms < p6 AS was_reset
+      FROM p WHERE prev_ts IS NOT NULL)
+SELECT server_id, database_id, file_id, snapshot_ts, prev_ts AS prev_snapshot_ts,
+       num_of_reads - CASE WHEN was_reset THEN 0 ELSE p1 END AS delta_reads,
+       num_of_bytes_read - CASE WHEN was_reset THEN 0 ELSE p2 END AS delta_read_bytes,
+       io_stall_read_ms - CASE WHEN was_reset THEN 0 ELSE p3 END AS delta_read_stall_ms,
+       num_of_writes - CASE WHEN was_reset THEN 0 ELSE p4 END AS delta_writes,
+       num_of_bytes_written - CASE WHEN was_reset THEN 0 ELSE p5 END AS delta_write_bytes,
+       io_stall_write_ms - CASE WHEN was_reset THEN 0 ELSE p6 END AS delta_write_stall_ms, was_reset
+FROM r
+"""

@@ -142,6 +142,22 @@ def wait_delta_stream(samples: DataFrame, kinds: DataFrame, watermark: str | Non
                          F.col("delta_signal_wait_time_ms").alias("delta_signal_ms"), "was_reset")
 
 
+def stream_files(spark: SparkSession, table: str, source: str, max_files_per_trigger: int | None = 64) -> DataFrame:
+    """A stream of the sample files in a folder (or glob), in the declared schema of ``table``."""
+    reader = spark.readStream.schema(schema_of(table))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
+
+
+def append_stream(rows: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start appending a stream to a Parquet table: over the files present, or once a minute until stopped."""
+    writer = (rows.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+              .outputMode("append"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def start_wait_deltas(spark: SparkSession, source: str, kinds: DataFrame, sink: str, checkpoint: str,
                       max_files_per_trigger: int | None = 64, available_now: bool = True,
                       watermark: str | None = None) -> StreamingQuery:
@@ -151,11 +167,5 @@ def start_wait_deltas(spark: SparkSession, source: str, kinds: DataFrame, sink:
     one key's group holds in a Python worker, even when a backlog of files is
     processed at once.
     """
-    reader = spark.readStream.schema(schema_of("wait_samples"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    deltas = wait_delta_stream(reader.parquet(source), kinds, watermark)
-    writer = (deltas.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-              .outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    samples = stream_files(spark, "wait_samples", source, max_files_per_trigger)
+    return append_stream(wait_delta_stream(samples, kinds, watermark), sink, checkpoint, available_now)

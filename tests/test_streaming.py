@@ -11,6 +11,7 @@ import pandas as pd
 
 from fleetlens.plans import streams
 from fleetlens.sources.readers import read_table
+from fleetlens.streaming.io_deltas import IO_DELTA_SCHEMA, start_io_deltas
 from fleetlens.streaming.wait_deltas import OUTPUT_SCHEMA, start_wait_deltas
 from tests.oracle import assert_same_rows
 
@@ -155,3 +156,20 @@ def test_watermark_drops_samples_behind_it(spark, scratch_dir):
 def test_stream_matches_sql_on_odd_rows(spark, odd, scratch_dir):
     df = streams.run_stream_wait_deltas(spark, odd, out_dir=scratch_dir)
     assert_same_rows(df, odd, streams.STREAM_WAIT_DELTAS_SQL)
+
+
+def test_file_stream_matches_sql(spark, sf01, odd, scratch_dir):
+    for i, tables in enumerate([sf01, odd]):
+        got = streams.run_stream_io_deltas(spark, tables, out_dir=f"{scratch_dir}/{i}")
+        assert assert_same_rows(got, tables, streams.STREAM_IO_DELTAS_SQL) > 0
+
+
+def test_file_stream_resumes_after_a_restart(spark, sf01, scratch_dir):
+    samples = read_table(spark, sf01, "file_io_samples")
+    middle = samples.selectExpr("percentile_approx(snapshot_ts, 0.5)").first()[0]
+    source, sink, state = (f"{scratch_dir}/{name}" for name in ("source", "sink", "state"))
+    for part in (samples.filter(samples.snapshot_ts <= middle), samples.filter(samples.snapshot_ts > middle)):
+        part.coalesce(1).write.mode("append").parquet(source)
+        start_io_deltas(spark, source, sink, state).awaitTermination()
+    start_io_deltas(spark, source, sink, state).awaitTermination()  # nothing new: adds nothing
+    assert_same_rows(spark.read.schema(IO_DELTA_SCHEMA).parquet(sink), sf01, streams.STREAM_IO_DELTAS_SQL)
