@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.session import new_table_root
 
@@ -22,3 +23,15 @@ def store(df: DataFrame, name: str) -> DataFrame:
     path = new_table_root(spark, name)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def join_grouped(rows: DataFrame, grouped: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a table that was grouped by ``key``, so that a key with very many rows can be split.
+
+    Spark would join inside the tasks that did the grouping, and adaptive
+    execution splits a task only if both sides come straight from a shuffle.
+    Joining on a hash of the key as well gives the small, grouped side a
+    shuffle of its own.
+    """
+    mark = F.xxhash64(key)
+    return rows.withColumn("_mark", mark).join(grouped.withColumn("_mark", mark), [key, "_mark"], how).drop("_mark")

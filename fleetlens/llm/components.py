@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import store
+from fleetlens.llm.common import join_grouped, store
 
 
 def _least_neighbour(pairs: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def _least_neighbour(pairs: DataFrame) -> DataFrame:
     node with very many neighbours, so no node has to fit one task.
     """
     least = pairs.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return pairs.join(least, "u")
+    return join_grouped(pairs, least, "u")
 
 
 def connected_components(edges: DataFrame, src: str, dst: str, name: str = "components") -> DataFrame:

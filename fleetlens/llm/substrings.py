@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.llm.codepoints import chunks
-from fleetlens.llm.common import read, store
+from fleetlens.llm.common import join_grouped, read, store
 from fleetlens.llm.fm_index import FMIndex
 from fleetlens.llm.words import BASE, mix, word_spans
 
@@ -117,18 +117,19 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     found = texts.mapInArrow(_segments, "anchor long, content long, doc_id long, start int, windows int")
     repeated = found.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
-    places = store(found.join(repeated, "anchor"), "repeated_anchors")
+    places = store(join_grouped(found, repeated.hint("merge"), "anchor"), "repeated_anchors")
     distinct = places.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct(
         "doc_id", "start", "windows")).alias("at"))
     mixed = distinct.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
-    chosen = store(distinct.join(mixed, "anchor", "left_semi").select("anchor", "content", "copies", "at.*"), "segments")
+    chosen = store(join_grouped(distinct, mixed.hint("merge"), "anchor", "left_semi").select(
+        "anchor", "content", "copies", "at.*"), "segments")
     total = chosen.agg(F.sum(F.col("windows") + WINDOW)).first()[0] or 0
     by_doc = chosen.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "content", "copies", "start", "windows")).alias("chosen"))
     words = texts.join(by_doc, "doc_id").select("text", "chosen").mapInArrow(
         _contents, "anchor long, content long, copies long, words binary")
     shard = F.pmod(F.xxhash64("anchor"), F.lit(total // SHARD_WORDS + 1))
     matched = words.groupBy(shard.alias("shard")).applyInPandas(_match, "anchor long, content long, first int, windows int")
-    same = distinct.filter("copies > 1").join(mixed, "anchor", "left_anti").select(
+    same = join_grouped(distinct.filter("copies > 1"), mixed.hint("merge"), "anchor", "left_anti").select(
         "anchor", "content", F.lit(0).alias("first"), F.col("at.windows").alias("windows"))
     runs = matched.unionByName(same).withColumnRenamed("windows", "length")
     spans = places.join(runs, ["anchor", "content"]).select(
