@@ -26,12 +26,12 @@ def store(df: DataFrame, name: str) -> DataFrame:
 
 
 def join_grouped(rows: DataFrame, grouped: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a table that was grouped by a long ``key``, so that a key with very many rows can be split.
+    """Join ``rows`` to a table that was grouped by ``key``, so that a key with very many rows can be split.
 
     Spark would join inside the tasks that did the grouping, and adaptive
     execution splits a task only if both sides come straight from a shuffle.
-    Joining on the key's last bit as well changes no match, but gives the small,
-    grouped side a shuffle of its own.
+    Joining on one bit of the key's hash as well changes no match, but gives the
+    small, grouped side a shuffle of its own.
     """
-    mark = F.col(key).bitwiseAND(1)
+    mark = F.xxhash64(key).bitwiseAND(1)
     return rows.withColumn("_mark", mark).join(grouped.withColumn("_mark", mark), [key, "_mark"], how).drop("_mark")
