@@ -25,16 +25,26 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return judged.filter(F.col("lang_pred") != UNKNOWN).select("kept.*")
 
 
+def row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_key``, which rows share only if both doc_id and text are equal."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
+
+
 def one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least doc_id of every class of near-duplicates."""
-    others = near_duplicate_classes(docs).filter("doc_id != class_id").select("doc_id")
-    return docs.join(others.hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    """One row of every class of near-duplicates, of the least doc_id; repeated rows count as near-duplicates too."""
+    keyed = row_key(docs)
+    classes = near_duplicate_classes(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    ids = keyed.select("row_key", F.col("doc_id").alias("id")).distinct()
+    first = (classes.distinct().join(ids, F.col("doc_id") == F.col("row_key")).groupBy("class_id")
+             .agg(F.min(F.struct("id", "row_key")).alias("first")).select("first.row_key"))
+    return keyed.join(first.hint("merge"), "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that occur more than once; texts that hold none stay as they are."""
     others = [c for c in docs.columns if c != "text"]
-    rows = remove_repeats(docs, keep=F.struct(*others))
+    keyed = row_key(docs).select(F.col("row_key").alias("doc_id"), "text", F.struct(*others).alias("others"))
+    rows = remove_repeats(keyed, keep=F.col("others"))
     values = {c: F.col(f"kept.`{c}`").alias(c) for c in others} | {"text": F.col("left").alias("text")}
     if "n_chars" in others:
         values["n_chars"] = F.when(F.col("n_removed") > 0, F.char_length("left")).otherwise(values["n_chars"]).alias("n_chars")
