@@ -5,6 +5,8 @@ Every window of ``WINDOW`` words is filed under its anchor, the run of
 so only text around repeated anchors is looked at again.  Neighbouring windows
 with one anchor form a segment.  Distinct segments are dealt to shards by
 anchor; each shard indexes its segments and matches them against the index.
+Where the segments around one anchor would overfill a shard, their windows are
+counted one by one instead, which no number of differing surroundings hinders.
 """
 
 from __future__ import annotations
@@ -74,15 +76,19 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The word hashes of chosen segments."""
+    """The word hashes of chosen segments, or a hash of each window where the anchor is ``crowded``."""
     for batch in batches:
         for part in chunks(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()), length=lambda r: len(r[0])):
             hashes, _, _, bounds = word_spans([t for t, _ in part])
-            rows = [(s["anchor"], s["content"], s["copies"],
-                     hashes[first + s["start"]:first + s["start"] + s["windows"] + WINDOW - 1].tobytes())
-                    for first, (_, chosen) in zip(bounds, part) for s in chosen]
+            rows = []
+            for first, (_, chosen) in zip(bounds, part):
+                for s in chosen:
+                    words = hashes[first + s["start"]:first + s["start"] + s["windows"] + WINDOW - 1]
+                    rows.append((s["anchor"], s["content"], s["copies"], *(
+                        (None, _roll(words, WINDOW).view(np.int64)) if s["crowded"] else (words.tobytes(), None))))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
-                pa.int64(), pa.int64(), pa.int64(), pa.binary()))], names=["anchor", "content", "copies", "words"])
+                pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())))],
+                names=["anchor", "content", "copies", "words", "hashes"])
 
 
 def _match(shard: pd.DataFrame) -> pd.DataFrame:
@@ -106,6 +112,18 @@ def _match(shard: pd.DataFrame) -> pd.DataFrame:
                          "first": nth[first], "windows": np.diff(np.append(np.flatnonzero(new), len(at)))})
 
 
+def _count_windows(crowded: DataFrame) -> DataFrame:
+    """What ``_match`` finds, for segments given as ``hashes`` of their windows; no anchor or window has to fit one task."""
+    each = crowded.select("anchor", "content", "copies", F.posexplode("hashes").alias("nth", "window"))
+    repeated = each.groupBy("window").agg(F.sum("copies").alias("n")).filter("n > 1").select("window")
+    found = join_grouped(each, repeated.hint("merge"), "window", "left_semi").groupBy("anchor", "content").agg(
+        F.sort_array(F.collect_set("nth")).alias("nth"))
+    first = F.array_except("nth", F.transform("nth", lambda i: i + 1))
+    last = F.array_except("nth", F.transform("nth", lambda i: i - 1))
+    runs = found.select("anchor", "content", F.explode(F.arrays_zip(first.alias("first"), last.alias("last"))).alias("run"))
+    return runs.select("anchor", "content", "run.first", (F.col("run.last") - F.col("run.first") + 1).alias("windows"))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``(doc_id, spans)`` for documents with words in a window that occurs elsewhere, the same document included.
 
@@ -123,15 +141,21 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     mixed = distinct.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
     chosen = store(join_grouped(distinct, mixed.hint("merge"), "anchor", "left_semi").select(
         "anchor", "content", "copies", "at.*"), "segments")
-    total = chosen.agg(F.sum(F.col("windows") + WINDOW)).first()[0] or 0
-    by_doc = chosen.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "content", "copies", "start", "windows")).alias("chosen"))
-    words = texts.join(by_doc, "doc_id").select("text", "chosen").mapInArrow(
-        _contents, "anchor long, content long, copies long, words binary")
+    crowded = chosen.groupBy("anchor").agg(F.sum(F.col("windows") + WINDOW).alias("n")).filter(F.col("n") > SHARD_WORDS).select(
+        "anchor", F.lit(True).alias("crowded"))
+    chosen = chosen.join(F.broadcast(crowded), "anchor", "left")  # at most one anchor for every SHARD_WORDS words
+    total = chosen.filter("crowded is null").agg(F.sum(F.col("windows") + WINDOW)).first()[0] or 0
+    by_doc = chosen.groupBy("doc_id").agg(F.collect_list(F.struct(
+        "anchor", "content", "copies", "start", "windows", "crowded")).alias("chosen"))
+    words = store(texts.join(by_doc, "doc_id").select("text", "chosen").mapInArrow(
+        _contents, "anchor long, content long, copies long, words binary, hashes array<long>"), "segment_words")
     shard = F.pmod(F.xxhash64("anchor"), F.lit(total // SHARD_WORDS + 1))
-    matched = words.groupBy(shard.alias("shard")).applyInPandas(_match, "anchor long, content long, first int, windows int")
+    matched = words.filter("words is not null").select("anchor", "content", "copies", "words").groupBy(
+        shard.alias("shard")).applyInPandas(_match, "anchor long, content long, first int, windows int")
+    counted = _count_windows(words.filter("hashes is not null"))
     same = join_grouped(distinct.filter("copies > 1"), mixed.hint("merge"), "anchor", "left_anti").select(
         "anchor", "content", F.lit(0).alias("first"), F.col("at.windows").alias("windows"))
-    runs = matched.unionByName(same).withColumnRenamed("windows", "length")
+    runs = matched.unionByName(counted).unionByName(same).withColumnRenamed("windows", "length")
     spans = places.join(runs, ["anchor", "content"]).select(
         "doc_id", F.struct((F.col("start") + F.col("first")).alias("first"),
                            (F.col("start") + F.col("first") + F.col("length") + WINDOW - 1).alias("last")).alias("span"))

@@ -97,6 +97,23 @@ def test_repeated_passages_match_brute_force(spark):
     assert {r.doc_id: (r.n_removed, r.left) for r in substrings.remove_repeats(docs).collect()} == want
 
 
+def test_a_sentence_in_many_surroundings_does_not_fill_one_shard(spark, monkeypatch):
+    rng, match = random.Random(12), substrings._match
+    sentence, passage = words(rng, 9), words(rng, 45)
+    texts = [words(rng, 40) + sentence + words(rng, 40) for _ in range(200)]
+    texts += [words(rng, 30) + passage + words(rng, 30) for _ in range(200)] + [texts[0][20:70]]
+
+    def bounded(shard):
+        assert sum(map(len, shard["words"])) // 8 <= 8000
+        return match(shard)
+
+    monkeypatch.setattr(substrings, "SHARD_WORDS", 2000)
+    monkeypatch.setattr(substrings, "_match", bounded)
+    docs = spark.createDataFrame([(d, " ".join(t), "x") for d, t in enumerate(texts)], DOCS)
+    got = {r.doc_id: r.n_removed for r in substrings.remove_repeats(docs).collect()}
+    assert got == {d: 45 if 200 <= d < 400 else 50 if d in (0, 400) else 0 for d in range(401)}
+
+
 def test_license_notices_are_told_from_ordinary_lines(spark):
     lines = ["Released under the MIT License.", "the bridge was released under the sun", "Licensed under CC BY-NC 4.0.", "", None]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(lines)], DOCS)
