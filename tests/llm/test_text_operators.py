@@ -53,6 +53,19 @@ def test_fingerprints_add_up_in_any_order(spark):
     assert got[0] == got[1] == got[2] != got[3] and got[4] == 1.0 and got[5] == got[6]
 
 
+def test_one_more_word_leaves_a_long_line_alike(spark):
+    rng = random.Random(4)
+    line = words(rng, 900)
+    row = spark.createDataFrame([(" ".join(line), " ".join(line[:3] + ["new"] + line[3:]), " ".join(words(rng, 900)), " \n")],
+                                "a string, b string, c string, d string")
+    fp = {c: fingerprints.fingerprint(F.col(c)) for c in row.columns}
+    got = row.select(fingerprints.likeness(fp["a"], fp["b"]), fingerprints.likeness(fp["a"], fp["c"]), fp["a"]["runs"], fp["d"]["runs"],
+                     fp["a"]["counters"], F.transform(F.sequence(F.lit(0), F.lit(896)), lambda i: F.xxhash64(
+                         *[F.get(F.split("a", " "), i + k) for k in range(4)]))).first()
+    assert got[0] > 0.95 and got[1] < 0.5 and got[2] == 897 and got[3] == 0
+    assert got[4] == [sum(h >> b & 1 for h in got[5]) + (sum(h >> b + 32 & 1 for h in got[5]) << 32) for b in range(32)]
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(5)
     make = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(30))
