@@ -23,7 +23,6 @@ from fleetlens.llm.common import read
 BUCKETS = 1 << 16
 UNKNOWN = "und"
 ROUNDS = 12  # of expectation-maximisation
-MOST_LANGUAGES = 3  # in one document's reported set
 PRIOR = 0.5  # words that each language has before any is seen
 
 
@@ -110,7 +109,9 @@ def infer(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, np.ndarra
     share, _ = _mixture(likelihood, text_of, first, np.full((len(rows), k), 1 / k), ROUNDS, PRIOR)
     rank = np.argsort(np.argsort(-share, 1, kind="stable"), 1)
     best, picked = np.full(len(rows), -np.inf), np.zeros((len(rows), k), bool)
-    for size in range(1, min(k, MOST_LANGUAGES) + 1):
+    for size in range(1, k + 1):
+        if ((size - 1) * (np.log(words) + 1) > -best).all():
+            break  # a fit is 0 at most, so the penalty alone rules out sets of this size
         some = np.where(rank < size, share, 0)
         _, fit = _mixture(likelihood, text_of, first, some / some.sum(1, keepdims=True), 2 * (size > 1), 0.0)
         value = fit - (size - 1) * (np.log(words) + 1)

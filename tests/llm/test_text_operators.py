@@ -78,6 +78,18 @@ def test_languages_of_held_out_texts(spark):
     assert set(found[92].languages) == {"a", "b"} and found[1].languages == ["b"]
 
 
+def test_a_text_in_five_languages_lists_them_all():
+    rng = random.Random(6)
+    make = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(60))
+    alphabets = ["abcde", "fghij", "klmno", "pqrst", "uvwxy"]
+    table = np.full((language.BUCKETS, 5), 0.1)
+    for i, letters in enumerate(alphabets):
+        table[:, i] += np.bincount(language.letter_trigrams([make(letters) for _ in range(50)])[0], minlength=language.BUCKETS)
+    model = language.LanguageModel(list("abcde"), np.log(table / table.sum(0)).astype(np.float32))
+    _, chosen = language.infer([" ".join(map(make, alphabets)), make("abcde"), " ".join(map(make, alphabets[:2]))], model)
+    assert chosen.sum(1).tolist() == [5, 1, 2]
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng = random.Random(7)
     base, texts = words(rng, 120), []
