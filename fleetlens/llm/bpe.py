@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlens.llm.codepoints import SPACE, chunks, class_table, codepoints
 from fleetlens.llm.common import read
@@ -190,6 +191,23 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "do
         encode, f"`{id_col}` {kind}, token_ids array<int>, token_offsets array<int>")
 
 
+def count_tokens(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> DataFrame:
+    """``docs`` with the number of ``tokens`` of each text in place of the text; null counts as the empty text."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merger = _merger_for(shared.value)
+        for batch in batches:
+            counts = [np.zeros(0, np.int64)]
+            for part in chunks(t or "" for t in batch.column(0).to_pylist()):
+                counts.append(np.diff(encode_texts(part, merger)[2], prepend=0))
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(np.concatenate(counts), pa.int64())],
+                                             names=[*batch.schema.names[1:], "tokens"])
+
+    rows = docs.select(text_col, *[c for c in docs.columns if c != text_col])
+    return rows.mapInArrow(count, T.StructType([*rows.schema.fields[1:], T.StructField("tokens", T.LongType())]))
+
+
 def decode_documents(tokens: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", start: int = 0,
                      stop: int | None = None) -> DataFrame:
     """``id_col``, ``token_ids`` and ``decoded`` (UTF-8 bytes) of encoded rows.

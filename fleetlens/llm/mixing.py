@@ -1,6 +1,6 @@
 """Mixing sources: how often each document is used, so that small sources gain weight.
 
-A source's weight is its share of all words raised to an exponent between 0
+A source's weight is its share of all tokens raised to an exponent between 0
 (all sources alike) and 1 (as they are).  The exponent is the least, hence the
 most even, that keeps within a limit of repetitions and no more even than a
 target entropy asks.  The largest source is used once and no document is lost.
@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlens.llm.bpe import count_tokens, load_ranks
 from fleetlens.llm.common import read, store
 
 CUTS = 16  # parts that the exponent's interval is cut into at each step
@@ -57,40 +58,40 @@ def _search_exponent(shares: DataFrame, repetition_limit: float, target_entropy:
 
 
 def plan_mixture(docs: DataFrame, repetition_limit: float = 2.0, target_entropy: float | None = None,
-                 block_words: int = 1 << 20, seed: int = 0) -> Mixture:
+                 block_tokens: int = 1 << 20, seed: int = 0) -> Mixture:
     """Weights and repetitions of every ``source`` of ``docs`` (``doc_id``, ``source``, ``text``).
 
     A source with ``repeats`` 1.4 is used once in full and then up to 0.4 of its
-    words, in the order of a permutation: whole blocks of about ``block_words``,
+    tokens, in the order of a permutation: whole blocks of about ``block_tokens``,
     then single documents of the next block.  ``cut`` is the place where that
-    stops.  A null source is a source of its own; one without words is used once.
+    stops.  A null source is a source of its own; one without tokens is used once.
     """
-    words = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long")
-    rows = store(docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), words.alias("words")), "word_counts")
-    totals = store(rows.groupBy("source").agg(F.sum("words").alias("words")), "source_words")
-    whole = totals.agg(F.sum("words")).first()[0] or 0
-    shares = totals.select("source", "words", (F.col("words") / float(max(whole, 1))).alias("share"))
-    used = shares.filter("words > 0")
+    rows = store(count_tokens(docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), "text"), load_ranks()),
+                 "token_counts")
+    totals = store(rows.groupBy("source").agg(F.sum("tokens").alias("tokens")), "source_tokens")
+    whole = totals.agg(F.sum("tokens")).first()[0] or 0
+    shares = totals.select("source", "tokens", (F.col("tokens") / float(max(whole, 1))).alias("share"))
+    used = shares.filter("tokens > 0")
     if not whole:
-        return Mixture(1.0, 0.0, totals.select("source", "words", F.lit(0.0).alias("weight"), F.lit(1.0).alias("repeats"),
+        return Mixture(1.0, 0.0, totals.select("source", "tokens", F.lit(0.0).alias("weight"), F.lit(1.0).alias("repeats"),
                                                F.lit(0.0).alias("cut")))
     exponent, entropy = _search_exponent(used, repetition_limit, target_entropy)
     top, norm = used.agg(F.max("share"), F.sum(F.pow("share", F.lit(exponent)))).first()
-    repeats = F.when(F.col("words") > 0, F.pow(F.lit(top) / F.col("share"), F.lit(1 - exponent))).otherwise(1.0)
-    plan = shares.select("source", "words", (F.pow("share", F.lit(exponent)) / norm).alias("weight"), repeats.alias("repeats"))
-    plan = plan.withColumn("budget", ((F.col("repeats") - F.floor("repeats")) * F.col("words")).cast("long"))
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("words") / block_words))
+    repeats = F.when(F.col("tokens") > 0, F.pow(F.lit(top) / F.col("share"), F.lit(1 - exponent))).otherwise(1.0)
+    plan = shares.select("source", "tokens", (F.pow("share", F.lit(exponent)) / norm).alias("weight"), repeats.alias("repeats"))
+    plan = plan.withColumn("budget", ((F.col("repeats") - F.floor("repeats")) * F.col("tokens")).cast("long"))
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("tokens") / block_tokens))
     sized = plan.select("source", "budget", F.floor("repeats").cast("int").alias("epoch"), blocks.alias("blocks"))
     placed = (rows.join(sized, "source").withColumn("place", _place(F.col("epoch"), seed))
               .withColumn("block", F.floor(F.col("place") * F.col("blocks"))))
     before = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    filled = (placed.groupBy("source", "block", "budget").agg(F.sum("words").alias("n"))
+    filled = (placed.groupBy("source", "block", "budget").agg(F.sum("tokens").alias("n"))
               .withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
               .filter("before <= budget and before + n > budget").select("source", "block", "before"))
     inside = Window.partitionBy("source", "block").orderBy("place", "doc_id")
-    first_out = (placed.join(filled, ["source", "block"]).withColumn("upto", F.col("before") + F.sum("words").over(inside))
+    first_out = (placed.join(filled, ["source", "block"]).withColumn("upto", F.col("before") + F.sum("tokens").over(inside))
                  .filter("upto > budget").groupBy("source").agg(F.min("place").alias("cut")))
-    plan = plan.join(first_out, "source", "left").select("source", "words", "weight", "repeats",
+    plan = plan.join(first_out, "source", "left").select("source", "tokens", "weight", "repeats",
                                                          F.coalesce("cut", F.lit(0.0)).alias("cut"))
     return Mixture(exponent, entropy, store(plan, "mixture"))
 

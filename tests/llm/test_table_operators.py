@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from fleetlens.llm import mixing, neighbours, url_rules
+from fleetlens.llm import bpe, mixing, neighbours, url_rules
 from fleetlens.llm.components import connected_components
 
 
@@ -37,6 +37,14 @@ def test_aliases_share_decisions_and_allow_wins(spark):
     assert {r.url: r.verdict for r in got} == dict(zip(urls, ["allow", "allow", "block", "block", "allow", "allow"]))
 
 
+def test_sources_without_blanks_weigh_as_many_tokens_as_they_have(spark):
+    texts = {"spaced": "one two three four " * 20, "unbroken": "\u4e2d\u6587\u7f51\u9875" * 40}
+    docs = spark.createDataFrame([(i, s, texts[s]) for i, s in enumerate(list(texts) * 20)], "doc_id long, source string, text string")
+    got = {r.source: r.tokens for r in mixing.plan_mixture(docs).sources.collect()}
+    merger = bpe.Merger(bpe.load_ranks())
+    assert got == {s: 20 * len(bpe.encode_texts([t], merger)[0]) for s, t in texts.items()} and got["unbroken"] > 20 * 40
+
+
 def test_mixture_repeats_small_sources_within_the_limit(spark):
     rows = [(i, "big" if i < 900 else "small", "a b c") for i in range(1000)] + [(2000, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
