@@ -24,7 +24,7 @@ from fleetlens.llm.components import connected_components
 from fleetlens.llm.words import mix, shingles, word_spans
 
 SHINGLE, SIMILAR = 5, 0.8
-COORDINATES, BANDS, ROWS = 128, 32, 8
+COORDINATES, BANDS, ROWS = 256, 64, 8
 FIRST_STRIP = -6  # log2 of the first strip's height
 BLOCK = 256  # documents compared in one step
 PIVOTS = 32  # documents that every block of a loose group shares

@@ -108,6 +108,14 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r.doc_id: r.class_id for r in rows} == dict(enumerate(label.tolist()))
 
 
+def test_bands_miss_hardly_any_pair_at_the_threshold():
+    rng, shape = np.random.default_rng(8), (20000, near_duplicates.COORDINATES)
+    one = rng.integers(1 << 62, size=shape).astype(np.uint64)
+    other = np.where(rng.random(shape) < near_duplicates.SIMILAR, one, one + np.uint64(1))
+    met = (near_duplicates.band_keys(one) == near_duplicates.band_keys(other)).any(1)
+    assert met.mean() > 0.999
+
+
 def test_repeated_passages_match_brute_force(spark):
     rng = random.Random(11)
     passage = words(rng, 60)
