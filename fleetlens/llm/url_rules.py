@@ -60,17 +60,38 @@ def canonical_form(url: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(plain, r"[/?&]+$", ""), r"^http://", "https://")
 
 
+def resolve(base: Column, target: Column) -> Column:
+    """The address that a link to ``target`` on page ``base`` leads to; null for an empty link or one outside the web."""
+    page = F.regexp_extract(base, r"(?s)^[^?#]*", 0)
+    root = F.regexp_extract(base, r"^[^:/?#]+://[^/?#]*", 0)
+    folder = F.when(page == root, F.concat(root, F.lit("/"))).otherwise(F.regexp_replace(page, r"[^/]*$", ""))
+    whole = (F.when(target.rlike(r"(?i)^https?://"), target)
+             .when((target == "") | target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None))
+             .when(target.startswith("//"), F.concat(F.regexp_extract(base, r"^[^:/?#]+:", 0), target))
+             .when(target.startswith("/"), F.concat(root, target))
+             .when(target.startswith("?"), F.concat(page, target))
+             .when(target.startswith("#"), F.concat(F.regexp_extract(base, r"(?s)^[^#]*", 0), target))
+             .otherwise(F.concat(folder, target)))
+    parts = F.split(F.regexp_extract(whole, r"(?s)^[^:/?#]+://[^/?#]*/([^?#]*)", 1), "/", -1)
+    steps = F.when(F.element_at(parts, -1).isin(".", ".."), F.concat(parts, F.array(F.lit("")))).otherwise(parts)
+    path = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: F.when(
+        step == "..", F.slice(done, 1, F.greatest(F.lit(0), F.size(done) - 1))).when(step == ".", done).otherwise(
+        F.concat(done, F.array(step))))
+    plain = F.concat(F.regexp_extract(whole, r"^[^:/?#]+://[^/?#]*/", 0), F.array_join(path, "/"),
+                     F.regexp_extract(whole, r"(?s)[?#].*$", 0))
+    return F.when(whole.rlike(r"^[^?#]*/\.\.?(?:[/?#]|$)"), plain).otherwise(whole)
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """``(src, dst)`` from each page's URL to its canonical form, canonical link and redirect target."""
+    """``(src, dst)`` from each page's URL to its canonical form, and to canonical link and redirect target in both forms."""
     def target(tag: str, attribute: str) -> Column:
-        found = F.regexp_extract(F.regexp_extract("html", tag, 0), attribute, 1)
-        root = F.regexp_extract("url", r"^[^:/?#]+://[^/?#]*", 0)
-        return F.when(found.contains("://"), found).when(found.startswith("/"), F.concat(root, found))
+        return resolve(F.col("url"), F.regexp_extract(F.regexp_extract("html", tag, 0), attribute, 1))
 
     declared = target(r"(?i)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>", r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)")
     redirect = target(r"(?i)<meta\b[^>]*http-equiv\s*=\s*[\"']?refresh\b[^>]*>", r"(?i)\burl\s*=\s*[\"']?([^\"'\s>;]+)")
-    targets = F.array(canonical_form(F.col("url")), declared, redirect)
-    return pages.select(F.col("url").alias("src"), F.explode(targets).alias("dst")).filter("src != dst")
+    links = pages.select("url", F.array_compact(F.array(declared, redirect)).alias("targets"))
+    ends = F.concat(F.array(canonical_form(F.col("url"))), F.col("targets"), F.transform("targets", canonical_form))
+    return links.select(F.col("url").alias("src"), F.explode(ends).alias("dst")).filter("src != dst")
 
 
 def judge_urls(urls: DataFrame, rules: DataFrame, links: DataFrame, default: str = ALLOW) -> DataFrame:

@@ -37,6 +37,20 @@ def test_aliases_share_decisions_and_allow_wins(spark):
     assert {r.url: r.verdict for r in got} == dict(zip(urls, ["allow", "allow", "block", "block", "allow", "allow"]))
 
 
+def test_declared_targets_meet_their_aliases(spark):
+    base = "http://a.com/x/y?q=1"
+    want = {"z": "http://a.com/x/z", "../z/": "http://a.com/z/", "./": "http://a.com/x/", "/z": "http://a.com/z", "?p": "http://a.com/x/y?p",
+            "//b.com/z": "http://b.com/z", "https://b.com/": "https://b.com/", "mailto:me": None, "": None, "..": "http://a.com/"}
+    rows = spark.createDataFrame([(base, t) for t in want], "base string, target string")
+    assert {r.target: r.to for r in rows.select("target", url_rules.resolve(F.col("base"), F.col("target")).alias("to")).collect()} == want
+    canonical = '<link rel="canonical" href="{}">'.format
+    pages = spark.createDataFrame([("http://a.com/1", canonical("http://b.com/de/?ref=x")), ("https://b.com/de", ""),
+                                   ("http://c.com/d/2", canonical("3")), ("https://c.com/d/3/", "")], "url string, html string")
+    rules = spark.createDataFrame([("b.com", "/de", "block"), ("c.com", "/d/3/", "block")], "host string, path string, verdict string")
+    got = url_rules.judge_urls(pages.select("url"), rules, url_rules.page_links(pages)).collect()
+    assert all(r.verdict == "block" for r in got) and len(got) == 4
+
+
 def test_sources_without_blanks_weigh_as_many_tokens_as_they_have(spark):
     texts = {"spaced": "one two three four " * 20, "unbroken": "\u4e2d\u6587\u7f51\u9875" * 40}
     docs = spark.createDataFrame([(i, s, texts[s]) for i, s in enumerate(list(texts) * 20)], "doc_id long, source string, text string")
