@@ -7,17 +7,17 @@ n-grams meet the few that have weights, and their weights add up.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import read
+from fleetlens.llm.common import read, store
 
 OTHER, UNKNOWN = "other", "unknown"
+CONFIRMED = 0.5  # share of a template, or of a shorter line, that confirms a notice
 
 # Opening words of public licence notices, by family.
 TEMPLATES = {
@@ -87,11 +87,16 @@ def paragraphs(docs: DataFrame) -> DataFrame:
 
 
 def fit_licenses(background: DataFrame, sample: int = 200) -> LicenseModel:
+    """A model trained on a sample of ``background``, with the threshold that all of its lines ask for."""
+    model = fit_weights(background, sample)
+    return replace(model, threshold=notice_threshold(background, store(score_lines(background, model), "license_scores")))
+
+
+def fit_weights(background: DataFrame, sample: int = 200) -> LicenseModel:
     """Train on templates, parts of them, ordinary sentences and lines of ``sample`` documents of ``background``.
 
     Background lines that share a word triple's length or more with a template
-    are left out.  ``threshold`` is set so that at most one of 1,000 of the
-    other lines is taken for a notice, and is never under one half.
+    are left out, as they may be notices.  The threshold stays at one half.
     """
     spark = background.sparkSession
     rows = [(family, i, text) for family, texts in TEMPLATES.items() for i, text in enumerate(texts)]
@@ -115,28 +120,33 @@ def fit_licenses(background: DataFrame, sample: int = 200) -> LicenseModel:
     balance = F.when(F.col("family") == OTHER, 0.1).otherwise(1.0)
     model = LogisticRegression(family="multinomial", regParam=0.002, elasticNetParam=0.1, maxIter=100,
                                weightCol="weight").fit(counts.transform(labelled).withColumn("weight", balance))
-    scored = model.transform(counts.transform(labelled.filter(F.col("family") == OTHER)))
-    best = F.array_max(F.slice(vector_to_array("probability"), 1, len(TEMPLATES)))
-    threshold = scored.agg(F.percentile(best, F.lit(0.999))).first()[0] or 0.0
     labelled.unpersist()
     matrix = model.coefficientMatrix.toArray()
     weights = spark.createDataFrame([(int(g), matrix[:, i].tolist()) for i, g in enumerate(counts.vocabulary)],
                                     "gram long, weights array<double>")
     owners = templates.select(F.explode("grams").alias("gram"), F.struct("family", "template", F.size("grams").alias("size"))
                               .alias("t")).groupBy("gram").agg(F.collect_list("t").alias("templates"))
-    return LicenseModel(families, model.interceptVector.toArray().tolist(), max(0.5, threshold),
+    return LicenseModel(families, model.interceptVector.toArray().tolist(), 0.5,
                         weights.join(owners, "gram"))
 
 
-def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
-    """One row for every paragraph of ``docs`` (``doc_id``, ``text``) that reads like a licence notice.
+def notice_threshold(docs: DataFrame, scored: DataFrame) -> float:
+    """The probability that at most one of 1,000 lines exceeds of all that no template confirms; never under one half.
 
-    ``family`` is the predicted one when its ``probability`` reaches the model's
-    threshold and at least half of the shorter of paragraph and template is in
-    the other (``template_share``); else it is ``unknown``.  ``paragraph``
-    counts lines from 0.  Null and empty texts give no rows, nor does an empty
-    table; repeated documents with one id count as one.
+    Lines missing from ``scored`` are under one half, so they only count.
     """
+    lines = docs.agg(F.sum(F.size(F.split(F.coalesce("text", F.lit("")), "\n", -1)))).first()[0] or 0
+    confirmed = F.col("template_share") >= CONFIRMED
+    sure, doubtful = scored.agg(F.count_if(confirmed), F.count_if(~confirmed)).first()
+    allowed = (lines - sure) / 1000
+    if doubtful <= allowed:
+        return 0.5
+    found = scored.filter(~confirmed).agg(F.percentile_approx("probability", 1 - allowed / doubtful, 100000)).first()[0]
+    return max(0.5, found)
+
+
+def score_lines(docs: DataFrame, model: LicenseModel) -> DataFrame:
+    """The lines that read like a notice: likeliest family (``guess``), its ``probability`` and the ``template_share``."""
     grams = paragraphs(docs).withColumn("size", F.size("grams")).select(
         "doc_id", "paragraph", "size", F.explode("grams").alias("gram"))
     hits = grams.join(F.broadcast(model.weights), "gram")  # as many rows as the templates have n-grams
@@ -154,11 +164,28 @@ def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     share = F.array_max(F.transform(F.array_distinct(own), lambda t: F.size(F.filter(own, lambda o: o == t)) / F.least(
         t["size"], F.col("size"))))
     found = found.withColumn("template_share", F.coalesce(share, F.lit(0.0)))
-    sure = (F.col("probability") >= model.threshold) & (F.col("template_share") >= 0.5)
-    return found.select("doc_id", "paragraph", F.when(sure, F.col("guess")).otherwise(UNKNOWN).alias("family"),
+    return found.select("doc_id", "paragraph", "guess", "probability", "template_share")
+
+
+def judge_lines(scored: DataFrame, threshold: float) -> DataFrame:
+    sure = (F.col("probability") > threshold) & (F.col("template_share") >= CONFIRMED)
+    return scored.select("doc_id", "paragraph", F.when(sure, F.col("guess")).otherwise(UNKNOWN).alias("family"),
                         "probability", "template_share")
 
 
+def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
+    """One row for every paragraph of ``docs`` (``doc_id``, ``text``) that reads like a licence notice.
+
+    ``family`` is the predicted one when its ``probability`` exceeds the model's
+    threshold and at least half of the shorter of paragraph and template is in
+    the other (``template_share``); else it is ``unknown``.  ``paragraph``
+    counts lines from 0.  Null and empty texts give no rows, nor does an empty
+    table; repeated documents with one id count as one.
+    """
+    return judge_lines(score_lines(docs, model), model.threshold)
+
+
 def run_license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents")
-    return find_licenses(docs, fit_licenses(docs))
+    scored = store(score_lines(docs, fit_weights(docs)), "license_scores")  # once for the threshold and the result
+    return judge_lines(scored, notice_threshold(docs, scored))

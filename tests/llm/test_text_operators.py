@@ -152,3 +152,11 @@ def test_license_notices_are_told_from_ordinary_lines(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(lines)], DOCS)
     found = licenses.find_licenses(docs, licenses.fit_licenses(docs)).collect()
     assert {r.doc_id: r.family for r in found if r.family != "unknown"} == {0: "MIT", 2: "CC-BY-NC"}
+
+
+def test_lines_close_to_notices_raise_the_threshold(spark):
+    hard = "Licensed under the Apache bridge in the archive room where seven clerks keep old maps under dusty glass all year"
+    docs = spark.createDataFrame([(i, f"a line about tea {i}\n{hard if i % 9 == 0 else 'rain'}", "x") for i in range(300)], DOCS)
+    model = licenses.fit_licenses(docs)
+    found = licenses.find_licenses(docs, model).filter("template_share < 0.5").collect()
+    assert len(found) == 34 and sum(r.probability > model.threshold + 1e-9 for r in found) == 0 and model.threshold > 0.5
