@@ -9,10 +9,11 @@ words, so texts are taken apart there and every different word is worked out onc
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 from collections.abc import Iterator
-from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +27,11 @@ from fleetlens.llm.common import join_grouped, read, store
 FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 # A blank between two code points that no tokenizer takes for white space.
 BLANK = re.compile("(?<=[!-~\xa1-\u167f]) (?=[!-~\xa1-\u167f])")
-CACHED_WORDS = 1 << 18
+CACHED_WORDS = 1 << 19
 FREQUENT = 1 << 20  # pairs whose counts every task holds; rarer ones are joined
 B_BITS = 16  # a pair of ids as one number: a << B_BITS | b
 
+SEPARATORS = ",|;"  # after an id: one of its side follows, the other side, or the next group
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -58,11 +60,34 @@ class Tokenizers:
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
 
+        self.a_sizes, self.b_sizes = (np.array([len(t) for t in side], np.int64) for side in (self.a_bytes, self.b_bytes))
+
     def encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Ids of both for texts that a blank precedes; the second tokenizer adds that blank by itself."""
         a = [e.ids for e in self.a.encode_batch_fast([f" {w}" for w in words], add_special_tokens=False)]
         return a, self.b.encode(words, num_threads=1)
 
+    def exact(self, words: list[str], a: list[list[int]], b: list[list[int]]) -> np.ndarray:
+        """Which words are, byte for byte, what the tokens of either side say."""
+        texts = [f" {w}".encode("utf-8", "surrogatepass") for w in words]
+
+        def same(i: int, j: int) -> bool:
+            data = b"".join(texts[i:j])
+            return all(b"".join([known[t] for ids in side[i:j] for t in ids]) == data
+                       for known, side in ((self.a_bytes, a), (self.b_bytes, b)))
+
+        found = np.ones(len(words), bool)
+        for i in range(0, len(words), 64):  # words are looked at one by one only where 64 together differ
+            if not same(i, i + 64):
+                found[i:i + 64] = [same(j, j + 1) for j in range(i, min(i + 64, len(words)))]
+        return found
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted different values."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
+
 
 def spread(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``(range, place)``: all places of the ranges that begin at ``starts``, end to end."""
@@ -92,6 +117,25 @@ def link(group_a: np.ndarray, a: np.ndarray, group_b: np.ndarray, b: np.ndarray)
     return left[at] >> B_BITS, (left[at] & ids) << B_BITS | right[to] & ids, n_left[at] * n_right[to]
 
 
+@functools.cache
+def _id_texts() -> pa.Array:
+    """Every id followed by each separator, in the order of ``SEPARATORS``."""
+    return pa.array([f"{i}{s}" for i in range(1 << B_BITS) for s in SEPARATORS])
+
+
+def group_texts(group_a: np.ndarray, a: np.ndarray, group_b: np.ndarray, b: np.ndarray, ends: np.ndarray) -> list[str]:
+    """Groups as text (``a1,a2|b1;a3|b2,b3``), cut where ``ends`` says, in tokens of both sides."""
+    place = np.concatenate([group_a * 2, group_b * 2 + 1])  # a group's first side, then its second
+    order = np.argsort(place, kind="stable")
+    place, ids = place[order], np.concatenate([a, b])[order]
+    step = np.append(place[1:], place[-1:] + 1) - place
+    ids = ids * len(SEPARATORS) + np.where(step == 0, 0, 1 + (place & 1))
+    texts = _id_texts().take(pa.array(ids))
+    joined = texts.buffers()[2].to_pybytes().decode() if len(ids) else ""
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[np.append(0, ends)].tolist() if len(ids) else [0] * (len(ends) + 1)
+    return [joined[i:j - 1] if j > i else "" for i, j in zip(offsets, offsets[1:])]
+
+
 class Words(dict):
     """Numbers of words, and under each number what the word's alignment gives."""
 
@@ -117,30 +161,17 @@ class Words(dict):
         words, self.new = self.new, []
         if not words:
             return
-        a_of, b_of = self.tokenizers.encode(words)
-        a_bytes, b_bytes = self.tokenizers.a_bytes, self.tokenizers.b_bytes
-        exact = np.zeros(len(words), bool)
-        for i, (word, a, b) in enumerate(zip(words, a_of, b_of)):
-            data = f" {word}".encode("utf-8", "surrogatepass")
-            exact[i] = b"".join([a_bytes[t] for t in a]) == data == b"".join([b_bytes[t] for t in b])
-            if not exact[i]:
-                a_of[i], b_of[i] = [], []
-        a, b = (np.array([t for ids in side for t in ids], np.int64) for side in (a_of, b_of))
-        n_a, n_b = (np.array([len(ids) for ids in side], np.int64) for side in (a_of, b_of))
-        a_ends = np.cumsum(np.array([len(a_bytes[t]) for t in a.tolist()], np.int64))
-        b_ends = np.cumsum(np.array([len(b_bytes[t]) for t in b.tolist()], np.int64))
-        group_a, group_b = coalesce(a_ends, b_ends)
-        groups = int(group_a[-1]) + 1 if len(group_a) else 0
-        word_of = np.zeros(groups, np.int64)
+        both = self.tokenizers.encode(words)
+        exact = self.tokenizers.exact(words, *both)
+        for i in np.flatnonzero(~exact).tolist():
+            both[0][i] = both[1][i] = []
+        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(words)) for ids in both)
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64, n.sum()) for ids, n in zip(both, (n_a, n_b)))
+        group_a, group_b = coalesce(np.cumsum(self.tokenizers.a_sizes[a]), np.cumsum(self.tokenizers.b_sizes[b]))
+        word_of = np.zeros(int(group_a[-1]) + 1 if len(group_a) else 0, np.int64)
         word_of[group_a] = np.repeat(np.arange(len(words)), n_a)
-        sides = [[] for _ in range(groups)], [[] for _ in range(groups)]
-        for side, group, ids in ((sides[0], group_a, a), (sides[1], group_b, b)):
-            for g, t in zip(group.tolist(), ids.tolist()):
-                side[g].append(str(t))
-        texts = [f"{','.join(left)}|{','.join(right)}" for left, right in zip(*sides)]
         n_groups = np.bincount(word_of, minlength=len(words))
-        stops = np.cumsum(n_groups)
-        self.groups += [";".join(texts[i:j]) for i, j in zip((stops - n_groups).tolist(), stops.tolist())]
+        self.groups += group_texts(group_a, a, group_b, b, np.cumsum(n_a + n_b))
         group, pair, links = link(group_a, a, group_b, b)
         owner = word_of[group]
         order = np.lexsort((pair, owner))
@@ -173,9 +204,9 @@ def _count_documents(words: Words, texts: list[str]) -> tuple[np.ndarray, np.nda
     """``(pair, documents)``: how many of the texts link each id pair."""
     found, bounds = words.number(texts)
     text_of = np.repeat(np.arange(len(texts)), np.diff(bounds))
-    seen = np.unique(text_of << 32 | found)
+    seen = distinct(text_of << 32 | found)
     index, entry = words.pairs_of(seen & 0xFFFFFFFF)
-    every = np.unique((seen >> 32)[index] << 32 | words.pairs[entry])
+    every = distinct((seen >> 32)[index] << 32 | words.pairs[entry])
     return np.unique(every & 0xFFFFFFFF, return_counts=True)
 
 
