@@ -18,6 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +27,7 @@ from fleetlens.llm.codepoints import SPACE, chunks, class_table, codepoints
 from fleetlens.llm.common import read
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""  # the pieces, as a pattern
 CACHED_PIECES = 1 << 19
 BLOCK = 256
 DECODED_ROWS = 500
@@ -191,18 +193,26 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "do
         encode, f"`{id_col}` {kind}, token_ids array<int>, token_offsets array<int>")
 
 
+_encodings: dict[int, tiktoken.Encoding] = {}
+
+
+def library_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
+    """The public tokenizer for these ranks, one for each process; it gives ids without offsets."""
+    if id(ranks) not in _encodings:
+        _encodings.clear()
+        _encodings[id(ranks)] = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return _encodings[id(ranks)]
+
+
 def count_tokens(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> DataFrame:
     """``docs`` with the number of ``tokens`` of each text in place of the text; null counts as the empty text."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merger = _merger_for(shared.value)
+        encoding = library_encoding(shared.value)
         for batch in batches:
-            counts = [np.zeros(0, np.int64)]
-            for part in chunks(t or "" for t in batch.column(0).to_pylist()):
-                counts.append(np.diff(encode_texts(part, merger)[2], prepend=0))
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(np.concatenate(counts), pa.int64())],
-                                             names=[*batch.schema.names[1:], "tokens"])
+            counts = [len(encoding.encode_ordinary(t.as_py() or "")) for t in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(counts, pa.int64())], names=[*batch.schema.names[1:], "tokens"])
 
     rows = docs.select(text_col, *[c for c in docs.columns if c != text_col])
     return rows.mapInArrow(count, T.StructType([*rows.schema.fields[1:], T.StructField("tokens", T.LongType())]))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.codepoints import chunks
-from fleetlens.llm.common import read, store
+from fleetlens.llm.common import join_grouped, read, store
 from fleetlens.llm.components import connected_components
 from fleetlens.llm.words import mix, shingles, word_spans
 
@@ -27,6 +27,7 @@ SHINGLE, SIMILAR = 5, 0.8
 COORDINATES, BANDS, ROWS = 256, 64, 8
 FIRST_STRIP = -6  # log2 of the first strip's height
 BLOCK = 256  # documents compared in one step
+LEAST_COST = 1024  # even a short text takes as many darts as this many code points
 PIVOTS = 32  # documents that every block of a loose group shares
 _CHOSEN = np.stack([np.random.default_rng(band).permutation(COORDINATES)[:ROWS] for band in range(BANDS)])
 
@@ -76,7 +77,7 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).to_pylist())
-        for part in chunks(rows, length=lambda r: len(r[2])):
+        for part in chunks(rows, length=lambda r: len(r[2]) + LEAST_COST):
             elements, text_of = weighted_shingles([t for _, _, t in part])
             keys = band_keys(signatures(elements, text_of, len(part)))
             full = np.bincount(text_of, minlength=len(part)) > 0
@@ -107,8 +108,8 @@ def similar_pairs(texts: list[str]) -> np.ndarray:
 
 def _compare(group: pd.DataFrame) -> pd.DataFrame:
     """Edges that connect what is similar in a block: one for each text and the first of its class."""
-    group = group.drop_duplicates("doc_id").sort_values("doc_id")
-    near, ids = similar_pairs(group["text"].tolist()), group["doc_id"].to_numpy()
+    group = group.drop_duplicates("node").sort_values("node")
+    near, ids = similar_pairs(group["text"].tolist()), group["node"].to_numpy()
     label = np.arange(len(ids))
     while True:  # least label among neighbours, until nothing changes
         least = np.minimum(label, np.where(near, label, len(ids)).min(1, initial=len(ids)))
@@ -120,55 +121,71 @@ def _compare(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": ids[found], "b": ids[label[found]]})
 
 
+def _loose_groups(firsts: DataFrame) -> DataFrame:
+    """``(node, component)`` of texts that any band connects.
+
+    A text is linked to the least of its bands' least members, and those others
+    to it as well: about one link for each text, not one for each band.
+    """
+    banded = firsts.select("node", F.explode("bands").alias("band"))
+    buckets = (banded.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most"))
+               .filter("least < most").select("band", "least"))
+    met = join_grouped(banded, buckets, "band").groupBy("node").agg(F.min("least").alias("to"), F.collect_set("least").alias("others"))
+    links = met.select("to", F.explode(F.array_append("others", F.col("node"))).alias("node"))
+    return connected_components(links, "node", "to", "loose_groups")
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``(doc_id, class_id)`` for every row of ``docs`` (``doc_id``, ``text``); a class is named by its least doc_id.
 
     Two texts are linked when the weighted Jaccard similarity of their
     five-word shingles, in lower case, is 0.8 or more; a class is what links
     connect.  Equal texts are always of one class, null counts as empty, and
-    documents without any likeness form a class of their own.  An empty table
-    gives no rows; other columns are ignored.
+    documents without any likeness form a class of their own.  Rows that share a
+    doc_id are judged by their own texts, but classes with the same least
+    doc_id share its name.  An empty table gives no rows; other columns are
+    ignored.
 
     Large loose groups are compared in blocks that share ``PIVOTS`` documents.
     What those leave outside the group's largest class is then compared with
     every block, so no link is lost and no pair of a group is written out.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    signed = store(texts.select("doc_id", F.sha2("text", 256).alias("copy_of"), "text").mapInArrow(
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumn(
+        "copy_of", F.sha2("text", 256))
+    signed = store(texts.select("doc_id", "copy_of", "text").mapInArrow(
         _sign, "doc_id long, copy_of string, bands array<long>"), "signatures")
-    firsts = store(signed.groupBy("copy_of").agg(F.min("doc_id").alias("first"), F.min_by("bands", "doc_id").alias("bands")),
-                   "distinct_texts")
-    banded = firsts.select("first", F.explode("bands").alias("band"))
-    buckets = (banded.groupBy("band").agg(F.min("first").alias("least"), F.max("first").alias("most"))
-               .filter("least < most").select("band", "least"))
-    loose = connected_components(banded.join(buckets, "band").select("first", "least"), "first", "least", "loose_groups")
+    firsts = store(signed.groupBy("copy_of").agg(F.min("doc_id").alias("doc_id"), F.min_by("bands", "doc_id").alias("bands"))
+                   .withColumn("node", F.monotonically_increasing_id()), "distinct_texts")
+    loose = _loose_groups(firsts)
     sizes = loose.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     spread = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    members = store(loose.join(sizes, "component").select("component", F.col("node").alias("doc_id"), "blocks", spread.alias("block"))
-                    .join(texts.hint("merge"), "doc_id"), "compared_texts")  # whole texts: alike at every size
+    placed = join_grouped(loose, sizes, "component").withColumn("block", spread).join(firsts.select("node", "doc_id", "copy_of"), "node")
+    members = store(placed.join(texts.hint("merge"), ["doc_id", "copy_of"])  # whole texts: alike at every size
+                    .select("component", "node", "blocks", "block", "text"), "compared_texts")
     edge = "a long, b long"
     ranked = members.filter("blocks > 1").groupBy("component", "blocks").agg(
-        F.slice(F.sort_array(F.collect_set(F.when(F.pmod(F.xxhash64("doc_id", F.lit(1)), "blocks") == 0, F.col("doc_id")))), 1, PIVOTS)
+        F.slice(F.sort_array(F.collect_set(F.when(F.pmod(F.xxhash64("node", F.lit(1)), "blocks") == 0, F.col("node")))), 1, PIVOTS)
         .alias("pivots"))
-    pivots = ranked.select(F.explode("pivots").alias("doc_id")).join(members, "doc_id").select(
-        "component", "doc_id", "text", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    blocks = members.select("component", "doc_id", "text", "block").unionByName(pivots)
+    pivots = ranked.select(F.explode("pivots").alias("node")).join(members, "node").select(
+        "component", "node", "text", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    blocks = members.select("component", "node", "text", "block").unionByName(pivots)
     links = store(blocks.groupBy("component", "block").applyInPandas(_compare, edge), "near_links")
-    classes = connected_components(links, "a", "b", "near_classes")
-    large = members.filter("blocks > 1").join(classes, F.col("doc_id") == F.col("node"), "left").select(
-        members["component"].alias("group"), "doc_id", "text", "blocks", "block",
-        F.coalesce(classes["component"], F.col("doc_id")).alias("class"))
+    classes = connected_components(links, "a", "b", "near_classes").select("node", F.col("component").alias("class"))
+    large = members.filter("blocks > 1").withColumnRenamed("component", "group").join(classes, "node", "left").withColumn(
+        "class", F.coalesce("class", "node"))
     main = large.groupBy("group", "class").count().groupBy("group").agg(F.max_by("class", F.struct("count", "class")).alias("main"))
-    outside = large.join(main, "group").filter(F.col("class") != F.col("main")).select(
-        "group", "doc_id", "text", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-        F.pmod(F.xxhash64("doc_id", F.lit(2)), F.col("blocks")).alias("part"))
+    outside = join_grouped(large, main, "group").filter(F.col("class") != F.col("main")).select(
+        "group", "node", "text", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+        F.pmod(F.xxhash64("node", F.lit(2)), F.col("blocks")).alias("part"))
     parts = outside.select("group", "block", "part").distinct()
-    again = large.select("group", "doc_id", "text", "block").join(parts, ["group", "block"]).unionByName(outside)
+    again = large.select("group", "node", "text", "block").join(parts, ["group", "block"]).unionByName(outside)
     more = again.groupBy("group", "block", "part").applyInPandas(_compare, edge)
     classes = connected_components(links.unionByName(more), "a", "b", "near_classes")
-    named = firsts.join(classes, F.col("first") == F.col("node"), "left").select(
-        "copy_of", F.coalesce("component", "first").alias("class_id"))
-    return signed.select("doc_id", "copy_of").join(named, "copy_of").select("doc_id", "class_id")
+    named = store(firsts.select("node", "copy_of", "doc_id").join(classes, "node", "left").select(
+        "copy_of", "doc_id", F.coalesce("component", "node").alias("class")), "named_texts")
+    least = named.groupBy("class").agg(F.min("doc_id").alias("class_id"))
+    return signed.select("doc_id", "copy_of").join(join_grouped(named.drop("doc_id"), least, "class").select("copy_of", "class_id"), "copy_of").select(
+        "doc_id", "class_id")
 
 
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ random too, but are public by design; they are set aside before the test.
 
 from __future__ import annotations
 
-import base64
 import os
 import re
 from collections.abc import Iterator
@@ -19,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetlens.llm.bpe import library_encoding, load_ranks
 from fleetlens.llm.common import read
 
 # Known shapes by kind, the group whose length counts, and its least length.
@@ -41,14 +41,11 @@ LONGEST_NAME_PART = 10
 CHARS_PER_TOKEN = 1.9  # random strings stay below
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def load_encoding(path: str | None = None) -> tiktoken.Encoding:
     """The vocabulary of a rank file; by default the English one in the folder ``TOKENIZER_DIR``."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("secret_scan", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return library_encoding(load_ranks(path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)))
 
 
 def looks_random(text: str, encoding: tiktoken.Encoding, chars_per_token: float = CHARS_PER_TOKEN) -> bool:

@@ -108,6 +108,14 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r.doc_id: r.class_id for r in rows} == dict(enumerate(label.tolist()))
 
 
+def test_rows_of_one_id_are_judged_by_their_own_texts(spark):
+    rng = random.Random(12)
+    one, two = (" ".join(words(rng, 80)) for _ in range(2))
+    rows = [(5, one, "x"), (5, two, "x"), (6, two + " end", "x"), (3, one + " end", "x"), (8, " ".join(words(rng, 80)), "x")]
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted(map(tuple, got)) == [(3, 3), (5, 3), (5, 5), (6, 5), (8, 8)]
+
+
 def test_bands_miss_hardly_any_pair_at_the_threshold():
     rng, shape = np.random.default_rng(8), (20000, near_duplicates.COORDINATES)
     one = rng.integers(1 << 62, size=shape).astype(np.uint64)
