@@ -21,7 +21,7 @@ from fleetlens.llm.codepoints import LETTER, chunks, class_table, codepoints
 from fleetlens.llm.common import read
 
 BUCKETS = 1 << 16
-JUDGED_AT_ONCE = 1 << 19  # code points whose word likelihoods are held together
+JUDGED_AT_ONCE = 1 << 18  # code points whose word likelihoods are held together
 UNKNOWN = "und"
 ROUNDS = 12  # of expectation-maximisation
 PRIOR = 0.5  # words that each language has before any is seen
@@ -138,7 +138,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
         model = shared.value
         for batch in batches:
             at = 0
-            for part in chunks((t or "" for t in batch.column(1).to_pylist()), JUDGED_AT_ONCE):
+            for part in chunks((t.as_py() or "" for t in batch.column(1)), JUDGED_AT_ONCE):
                 shares, chosen = infer(part, model)
                 best = [int(s.argmax()) if s.any() else -1 for s in shares]
                 names = [[model.languages[i] for i in np.argsort(-s, kind="stable") if c[i]] for s, c in zip(shares, chosen)]

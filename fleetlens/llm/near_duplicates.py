@@ -27,6 +27,7 @@ SHINGLE, SIMILAR = 5, 0.8
 COORDINATES, BANDS, ROWS = 256, 64, 8
 FIRST_STRIP = -6  # log2 of the first strip's height
 BLOCK = 256  # documents compared in one step
+READ_AT_ONCE = 1 << 18  # code points whose words are held together
 LEAST_COST = 1024  # even a short text takes as many darts as this many code points
 PIVOTS = 32  # documents that every block of a loose group shares
 _CHOSEN = np.stack([np.random.default_rng(band).permutation(COORDINATES)[:ROWS] for band in range(BANDS)])
@@ -34,6 +35,15 @@ _CHOSEN = np.stack([np.random.default_rng(band).permutation(COORDINATES)[:ROWS]
 
 def weighted_shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """``(elements, text_of)``: a shingle that occurs n times in a text gives n different elements."""
+    found, before = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], 0
+    for part in chunks(texts, READ_AT_ONCE):
+        elements, text_of = _shingles_of(part)
+        found.append((elements, text_of + before))
+        before += len(part)
+    return tuple(np.concatenate(side) for side in zip(*found))
+
+
+def _shingles_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     hashes, _, _, bounds = word_spans([t.lower() for t in texts])
     values, text_of = shingles(hashes, bounds, SHINGLE)
     order = np.lexsort((values, text_of))
@@ -76,8 +86,8 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).to_pylist())
-        for part in chunks(rows, length=lambda r: len(r[2]) + LEAST_COST):
+        rows = zip(*((value.as_py() for value in column) for column in batch.columns))
+        for part in chunks(rows, READ_AT_ONCE, lambda r: len(r[2]) + LEAST_COST):
             elements, text_of = weighted_shingles([t for _, _, t in part])
             keys = band_keys(signatures(elements, text_of, len(part)))
             full = np.bincount(text_of, minlength=len(part)) > 0
