@@ -146,7 +146,12 @@ def _clock(t: Column) -> Column:
     return F.format_string("%02d:%02d:%02d", (t / 10000).cast("int"), ((t / 100).cast("int") % 100), t % 100)
 
 
-def schedule_report(jobs: DataFrame, schedules: DataFrame, scope: tuple = ("server_id",)) -> DataFrame:
+def job_names(history: DataFrame) -> DataFrame:
+    """The latest name of every job that ever ran."""
+    return history.groupBy(*JOB).agg(F.max_by("job_name", "instance_id").alias("job_name"))
+
+
+def schedule_report(history: DataFrame, schedules: DataFrame) -> DataFrame:
     """Describe each job's stored schedules; jobs without a schedule keep one row with NULLs.
 
     Gives the frequency, the days it covers (weekday names for weekly
@@ -154,10 +159,6 @@ def schedule_report(jobs: DataFrame, schedules: DataFrame, scope: tuple = ("serv
     sub-day interval, the recurrence, the next run and the active range.  It
     describes schedules only; nothing is scheduled.
     """
-    s = schedules
-    for c in ("active_start_time", "active_end_time"):
-        if c not in s.columns:
-            s = s.withColumn(c, F.lit(0))
     ft, fi = F.col("freq_type"), F.col("freq_interval")
     weekdays = F.array_join(F.transform(
         F.filter(F.array(*[F.struct(F.lit(bit).alias("b"), F.lit(name).alias("n")) for bit, name in WEEKDAY_BITS]),
@@ -177,47 +178,35 @@ def schedule_report(jobs: DataFrame, schedules: DataFrame, scope: tuple = ("serv
         F.concat(F.lit("every "), rf.cast("string"), F.lit(" weeks"))))
         .when(ft.isin(16, 32), F.when(rf == 1, F.lit("every month")).otherwise(
             F.concat(F.lit("every "), rf.cast("string"), F.lit(" months")))))
-    described = s.select(
-        *scope, "job_id", F.col("name").alias("schedule_name"), "freq_type",
-        code_text(ft, FREQUENCY_TEXT).alias("frequency"), days.alias("days"), subday.alias("subday"),
-        recurrence.alias("recurrence"),
+    described = schedules.select(
+        *JOB, "schedule_id", "schedule_name", "enabled", code_text(ft, FREQUENCY_TEXT).alias("frequency"), days.alias("days"),
+        subday.alias("subday"), recurrence.alias("recurrence"),
         F.when(F.col("next_run_date") != 0, packed_run_start("next_run_date", "next_run_time")).alias("next_run"),
         packed_run_start("active_start_date", "active_start_time").alias("active_from"),
         packed_run_start("active_end_date", "active_end_time").alias("active_to"))
-    return jobs.select(*scope, "job_id", F.col("name").alias("job_name"), "enabled").join(
-        described, [*scope, "job_id"], "left")
+    return job_names(history).join(described, JOB, "full")
 
 
-def alert_report(alerts: DataFrame, messages: DataFrame, jobs: DataFrame, language_id: int = 1033,
-                 scope: tuple = ("server_id",)) -> DataFrame:
+def alert_report(alerts: DataFrame, messages: DataFrame, history: DataFrame, language_id: int = 1033) -> DataFrame:
     """Alerts with occurrence count, last occurrence (NULL for date 0), message text and response job."""
-    text = messages.filter(F.col("language_id") == language_id).select(*scope, "message_id", F.col("text").alias("message"))
-    named = jobs.select(*scope, "job_id", F.col("name").alias("job_name"))
-    a = alerts.join(text, [*scope, "message_id"], "left").join(named, [*scope, "job_id"], "left")
-    return a.select(*scope, F.col("name").alias("alert_name"), "enabled", "occurrence_count",
-                    F.when(F.col("last_occurrence_date") != 0,
-                           packed_run_start("last_occurrence_date", "last_occurrence_time")).alias("last_occurrence"),
-                    "severity", "message_id", "message", "job_name")
+    text = messages.filter(F.col("language_id") == language_id).select("server_id", "message_id", F.col("text").alias("message"))
+    last = F.when(F.col("last_occurrence_date") != 0, packed_run_start("last_occurrence_date", "last_occurrence_time"))
+    return alerts.join(text, ["server_id", "message_id"], "left").join(job_names(history), JOB, "left").select(
+        "server_id", "alert_id", F.col("name").alias("alert_name"), "enabled", "severity", "message_id", "message", "occurrence_count",
+        last.alias("last_occurrence"), "job_name")
 
 
-def mail_log(items: DataFrame, profiles: DataFrame, accounts: DataFrame, events: DataFrame,
-             scope: tuple = ("server_id",)) -> DataFrame:
+def mail_log(items: DataFrame, events: DataFrame) -> DataFrame:
     """Every mail item with its profile, account, decoded send status and non-informational events.
 
-    Events are matched inside the join condition, so items without such an
-    event stay (with ``N/A``); an item with several events gives one row each.
+    An item with several such events gives one row each; one without any has ``N/A``.
     """
-    prof = profiles.select(*scope, F.col("id").alias("profile_id"), F.col("name").alias("profile_name"))
-    acct = accounts.select(*scope, F.col("id").alias("sent_account_id"), F.col("name").alias("account_name"))
-    ev = events.filter(F.col("event_type").isNull() | (F.col("event_type") != "information")).select(
-        *scope, "mailitem_id", F.col("description").alias("error_description"))
-    m = (items.join(prof, [*scope, "profile_id"], "left").join(acct, [*scope, "sent_account_id"], "left")
-         .join(ev, [*scope, "mailitem_id"], "left"))
+    told = events.filter(F.col("event_type").isNull() | (F.col("event_type") != "information")).select(
+        "server_id", "mailitem_id", "event_id", F.col("description").alias("error_description"))
     status = F.coalesce(_lookup(F.col("sent_status"), MAIL_STATUS_TEXT), F.lit("Failed"))
-    return m.select(*scope, "mailitem_id", "send_request_date", status.alias("sent_status"),
-                    F.coalesce("error_description", F.lit("N/A")).alias("error_description"), "subject",
-                    "recipients", F.coalesce("copy_recipients", F.lit("None")).alias("copy_recipients"),
-                    "profile_name", "account_name")
+    return items.join(told, ["server_id", "mailitem_id"], "left").select(
+        "server_id", "mailitem_id", "event_id", "send_request_date", "sent_date", status.alias("sent_status"),
+        F.coalesce("error_description", F.lit("N/A")).alias("error_description"), "subject", "recipients", "profile_name", "account_name")
 
 
 def slow_job_runs(history: DataFrame, factor: float = 2.0, min_runs: int = 5) -> DataFrame:

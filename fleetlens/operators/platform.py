@@ -1,9 +1,8 @@
-"""Server platform reports: replicas, principals, schedulers, buffer cache and CPU history.
+"""Server platform reports: replicas, scheduler workers, buffer cache and CPU history.
 
-Current-state inputs (replica states, workers, buffer pages, ring buffers)
-are scoped by ``(server_id, snapshot_ts)``; catalog-like inputs (replicas,
-principals) by ``server_id``.  Scopes are arguments, so the same operators
-run on one server's extract or on a fleet's history.
+Replica states, workers and health records are sampled; their reports carry
+``(server_id, snapshot_ts)`` or take each server's latest sample.  Replicas,
+listeners and buffer pages hold the state at export time.
 """
 
 from __future__ import annotations
@@ -14,176 +13,102 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import code_text
+from fleetlens.operators.common import latest_per
+from fleetlens.operators.sessions import clean_sessions
 
 SAMPLE = ("server_id", "snapshot_ts")
-SERVER = ("server_id",)
+GROUP = ["server_id", "group_name"]
+REPLICA = [*GROUP, "replica_server_name"]
+MEMBER = [*REPLICA, "database_id"]
 
 # Synchronization states of a database replica, by code.
 SYNC_STATE_TEXT = {0: "NOT SYNCHRONIZING", 1: "SYNCHRONIZING", 2: "SYNCHRONIZED", 3: "REVERTING", 4: "INITIALIZING"}
-# Severity of each synchronization state, worst first: reverting, initializing, not synchronizing,
-# synchronizing, synchronized.
-SYNC_SEVERITY = {3: 0, 4: 1, 0: 2, 1: 3, 2: 4}
-# Synchronization health of a replica, by code.
+# The same codes from worst to best.
+SYNC_WORST_FIRST = (3, 4, 0, 1, 2)
+# Synchronization health of a replica or group, by code.
 HEALTH_TEXT = {0: "NOT HEALTHY", 1: "PARTIALLY HEALTHY", 2: "HEALTHY"}
 
 GB_PAGES = 131072  # 8 KiB pages per GiB
 RESOURCE_DATABASE_ID = 32767
 
 
-def replica_status(replicas: DataFrame, states: DataFrame, listeners: DataFrame, group: str | None = None,
-                   scope: Sequence[str] = SERVER) -> DataFrame:
+def replica_status(replicas: DataFrame, states: DataFrame, listeners: DataFrame, group: str | None = None) -> DataFrame:
     """One row per replica and database with queues, rates, log positions, role and listener addresses.
 
-    A replica with no reported role is PRIMARY when it is the group's primary
-    replica, else SECONDARY.  A group's listener addresses form one ordered
-    list (``address;DHCP`` for dynamic ones).
+    States are those of each server's latest sample; a replica without any
+    there keeps one row.  A replica with no reported role is PRIMARY when it is
+    the group's primary, else SECONDARY.  A group's addresses form one list,
+    online ones first.
     """
     r = replicas if group is None else replicas.filter(F.col("group_name") == group)
-    addresses = listeners.groupBy(*scope, "group_name").agg(
-        F.first("dns_name", ignorenulls=True).alias("listener_dns_name"),
-        F.first("port", ignorenulls=True).alias("listener_port"),
+    address = F.concat("state_desc", F.lit(": "), "ip_address", F.when(F.col("is_dhcp"), ";DHCP").otherwise(""))
+    addresses = listeners.groupBy(*GROUP).agg(
+        F.min("dns_name").alias("listener_dns_name"), F.min("port").alias("listener_port"),
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(
-            (-F.col("state")).alias("s"), F.col("ip_address").alias("ip"), F.col("is_dhcp").alias("d")))),
-            lambda a: F.concat(a["ip"], F.when(a["d"], F.lit(";DHCP")).otherwise(F.lit("")))), ", ")
-        .alias("listener_addresses"))
-    role = F.coalesce(F.col("role"), F.when(F.col("replica_server_name") == F.col("primary_replica"),
-                                            F.lit("PRIMARY")).otherwise(F.lit("SECONDARY")))
-    joined = (r.join(states, [*scope, "replica_id"], "left")
-              .join(addresses, [*scope, "group_name"], "left"))
-    return joined.select(
-        *scope, "group_name", "replica_id", "replica_server_name", "database_id", role.alias("role"), "is_local",
-        "synchronization_state", code_text("synchronization_state", SYNC_STATE_TEXT).alias("synchronization_state_desc"),
-        "synchronization_health", "group_health", "log_send_queue_size", "redo_queue_size", "redo_rate",
-        "last_commit_lsn", "listener_dns_name", "listener_port", "listener_addresses")
-
-
-def _severity(col: str) -> Column:
-    expr = F.lit(None).cast("int")
-    for code, sev in SYNC_SEVERITY.items():
-        expr = F.when(F.col(col) == code, F.lit(sev)).otherwise(expr)
-    return expr
-
-
-def worst_replica_health(status: DataFrame, scope: Sequence[str] = SERVER) -> DataFrame:
-    """Per database, the worst synchronization state and lowest health over its replicas, on the local row."""
-    worst = status.groupBy(*scope, "database_id").agg(
-        F.min_by("synchronization_state", _severity("synchronization_state")).alias("worst_state"),
-        F.min("synchronization_health").alias("lowest_health"))
-    local = status.filter(F.col("is_local")).select(*scope, "database_id", "group_name", "replica_server_name",
-                                                    "role")
-    return local.join(worst, [*scope, "database_id"], "inner").select(
-        *scope, "database_id", "group_name", "replica_server_name", "role", "worst_state",
-        code_text("worst_state", SYNC_STATE_TEXT).alias("worst_state_desc"), "lowest_health",
-        code_text("lowest_health", HEALTH_TEXT).alias("health_desc"))
-
-
-def replica_group_summary(status: DataFrame, scope: Sequence[str] = SERVER) -> DataFrame:
+            (F.col("state_desc") != "ONLINE").alias("down"), F.col("ip_address").alias("ip"), address.alias("text")))),
+            lambda a: a["text"]), ", ").alias("listener_addresses"))
+    primary = F.col("replica_server_name") == F.col("primary_replica")
+    latest = latest_per(states.dropDuplicates(["snapshot_ts", *MEMBER]))
+    return r.join(latest, REPLICA, "left").join(addresses, GROUP, "left").select(
+        *MEMBER, F.coalesce("role_desc", F.when(primary, "PRIMARY").otherwise("SECONDARY")).alias("role"), "is_local",
+        "availability_mode_desc", "failover_mode_desc", "snapshot_ts", "synchronization_state",
+        code_text("synchronization_state", SYNC_STATE_TEXT).alias("synchronization_state_desc"), "synchronization_health",
+        code_text("group_health", HEALTH_TEXT).alias("group_health"), "is_suspended", "log_send_queue_kb", "log_send_rate",
+        "redo_queue_kb", "redo_rate", "last_hardened_lsn", "last_commit_ts", "listener_dns_name", "listener_port", "listener_addresses")
+
+
+def worst_replica_health(status: DataFrame) -> DataFrame:
+    """Per database, the worst synchronization state and lowest health over its replicas, shown on the local one.
+
+    Unknown codes count for nothing; a database with no known code has NULL.
+    """
+    severity = F.array_position(F.array(*map(F.lit, SYNC_WORST_FIRST)), F.col("synchronization_state"))
+    health = F.when(F.col("synchronization_health").isin(*HEALTH_TEXT), F.col("synchronization_health"))
+    worst = status.groupBy("server_id", "database_id").agg(
+        F.min_by("synchronization_state", F.when(severity > 0, severity)).alias("_state"), F.min(health).alias("_health"))
+    local = status.filter(F.col("is_local") & F.col("database_id").isNotNull()).select(*MEMBER, "role")
+    return local.join(worst, ["server_id", "database_id"]).select(
+        "server_id", "database_id", "group_name", "replica_server_name", "role",
+        code_text("_state", SYNC_STATE_TEXT).alias("synchronization_state"), code_text("_health", HEALTH_TEXT).alias("synchronization_health"))
+
+
+def replica_group_summary(status: DataFrame) -> DataFrame:
     """Per availability group: distinct replicas and databases, group health and listener."""
-    return status.groupBy(*scope, "group_name", "group_health", "listener_dns_name", "listener_port",
-                          "listener_addresses").agg(
-        F.count_distinct("replica_server_name").alias("replicas"),
-        F.count_distinct("database_id").alias("databases"))
+    return status.groupBy(*GROUP, "group_health", "listener_dns_name", "listener_port", "listener_addresses").agg(
+        F.count_distinct("replica_server_name").alias("replicas"), F.count_distinct("database_id").alias("databases"))
 
 
-def _ordered_list(items: Column, order: Column) -> Column:
-    return F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(order.alias("o"), items.alias("v")))),
-                                    lambda x: x["v"]), ", ")
+def _since(started: str) -> Column:
+    """Milliseconds that a worker has been in a state; 0 when it is not in it."""
+    return F.when(F.col(started) == 0, F.lit(0)).otherwise(F.col("ms_ticks") - F.col(started))
 
 
-def principal_roles(principals: DataFrame, logins: DataFrame, members: DataFrame, permissions: DataFrame,
-                    scope: Sequence[str] = SERVER) -> DataFrame:
-    """Role and permission lists per login, and role lists per database user.
+def worker_waits(sessions: DataFrame, workers: DataFrame) -> DataFrame:
+    """Per worker of a running request: the request's wait, the CPU, and milliseconds suspended or runnable.
 
-    Logins are server principals (no ``database_id``) of type ``S``, ``U`` or
-    ``G``: ordered role list (``NO ROLE ASSIGNED`` when empty) and
-    ``permission(grantor)`` list (``N/A`` when empty), with their policy flags
-    (``N/A`` without a login row).  Database users are principals of a
-    database with id above 4 that are not fixed roles: their role list, or
-    ``N/A``.
+    A parallel request has several workers; idle workers and requests without
+    one give no row.  Longest runnable first within a sample.
     """
-    server = principals.filter(F.col("database_id").isNull())
-    names = server.select(*scope, F.col("principal_id").alias("grantor_principal_id"),
-                          F.col("name").alias("grantor"))
-    member_key = F.coalesce(F.col("database_id"), F.lit(-1))
-    roles = (members.withColumn("_db", member_key).groupBy(*scope, "_db", "member_principal_id")
-             .agg(_ordered_list(F.col("role_name"), F.col("role_name")).alias("roles")))
-    perms = (permissions.join(names, [*scope, "grantor_principal_id"], "left")
-             .groupBy(*scope, "grantee_principal_id").agg(_ordered_list(
-                 F.concat(F.col("permission_name"), F.lit("("), F.coalesce("grantor", F.lit("")), F.lit(")")),
-                 F.concat_ws("|", "permission_name", "grantor")).alias("permissions")))
-    login_rows = (server.filter(F.col("type").isin("S", "U", "G"))
-                  .join(logins, [*scope, "principal_id"], "left")
-                  .join(roles.filter(F.col("_db") == -1).withColumnRenamed("member_principal_id", "principal_id"),
-                        [*scope, "principal_id"], "left")
-                  .join(perms.withColumnRenamed("grantee_principal_id", "principal_id"), [*scope, "principal_id"],
-                        "left"))
-
-    def flag(c: str) -> Column:
-        return F.coalesce(F.col(c).cast("int").cast("string"), F.lit("N/A"))
-
-    logins_out = login_rows.select(
-        *scope, F.lit("login").alias("kind"), F.lit(None).cast("int").alias("database_id"), "principal_id", "name",
-        "type", F.coalesce("roles", F.lit("NO ROLE ASSIGNED")).alias("roles"),
-        F.coalesce("permissions", F.lit("N/A")).alias("permissions"), flag("is_disabled").alias("is_disabled"),
-        flag("is_policy_checked").alias("is_policy_checked"),
-        flag("is_expiration_checked").alias("is_expiration_checked"))
-    users = principals.filter(F.col("database_id").isNotNull() & (F.col("principal_id") > 4)
-                              & ~F.coalesce(F.col("is_fixed_role"), F.lit(False)))
-    user_rows = users.withColumn("_db", F.col("database_id")).join(
-        roles.withColumnRenamed("member_principal_id", "principal_id"), [*scope, "_db", "principal_id"], "left")
-    users_out = user_rows.select(
-        *scope, F.lit("user").alias("kind"), "database_id", "principal_id", "name", "type",
-        F.coalesce("roles", F.lit("N/A")).alias("roles"), F.lit("N/A").alias("permissions"),
-        flag("is_disabled").alias("is_disabled"), F.lit("N/A").alias("is_policy_checked"),
-        F.lit("N/A").alias("is_expiration_checked"))
-    return logins_out.unionByName(users_out)
-
-
-def _suspended(ticks: str = "ms_ticks") -> Column:
-    return F.when(F.col("wait_started_ms_ticks") == 0, F.lit(0)).otherwise(F.col(ticks) - F.col("wait_started_ms_ticks"))
-
-
-def _runnable(ticks: str = "ms_ticks") -> Column:
-    return F.when(F.col("wait_resumed_ms_ticks") == 0, F.lit(0)).otherwise(F.col(ticks) - F.col("wait_resumed_ms_ticks"))
-
-
-def worker_waits(requests: DataFrame, waiting: DataFrame, workers: DataFrame,
-                 scope: Sequence[str] = SAMPLE) -> DataFrame:
-    """Per scheduled request: its wait, CPU and milliseconds suspended or runnable.
-
-    Requests, waiting tasks and workers are joined outer (a request may not
-    wait, a worker may be idle); only rows with a scheduled request and a
-    worker remain.  Suspended time is ``now - wait start`` and runnable time
-    ``now - wait resume`` in scheduler ticks, 0 when the tick is 0.
-    """
-    r = requests.filter(F.col("scheduler_id").isNotNull()).select(
-        *scope, "session_id", "status", "command", "task_address", "scheduler_id")
-    w = waiting.select(*scope, "session_id", "wait_type", "wait_duration_ms")
-    k = workers.select(*scope, "task_address", "cpu_id", F.col("state").alias("worker_state"),
-                       "wait_started_ms_ticks", "wait_resumed_ms_ticks", "ms_ticks")
-    joined = r.join(w, [*scope, "session_id"], "left").join(k, [*scope, "task_address"], "inner")
-    return joined.select(*scope, "session_id", "status", "command", "worker_state",
-                         _suspended().alias("suspended_ms"), _runnable().alias("runnable_ms"), "wait_type",
-                         "wait_duration_ms", "cpu_id")
-
-
-def cpu_pressure(workers: DataFrame, min_ms: int = 10, scope: Sequence[str] = SAMPLE) -> DataFrame:
-    """Per CPU: total milliseconds its workers spent suspended and runnable, kept above ``min_ms``."""
-    per_cpu = workers.groupBy(*scope, "cpu_id").agg(F.sum(_suspended()).cast("long").alias("suspended_ms"),
-                                                  F.sum(_runnable()).cast("long").alias("runnable_ms"))
+    requests = clean_sessions(sessions).filter(F.col("command").isNotNull()).select(
+        *SAMPLE, "session_id", "status", "command", "wait_type", "wait_time_ms")
+    joined = requests.join(workers, [*SAMPLE, "session_id"])
+    return joined.select(*SAMPLE, "session_id", "worker_id", "status", "command", F.col("state").alias("worker_state"),
+                         _since("wait_started_ms_ticks").alias("suspended_ms"), _since("wait_resumed_ms_ticks").alias("runnable_ms"),
+                         "wait_type", "wait_time_ms", "cpu_id", "context_switch_count").orderBy(*SAMPLE, F.desc("runnable_ms"), "worker_id")
+
+
+def cpu_pressure(workers: DataFrame, min_ms: int = 10) -> DataFrame:
+    """Per sample and CPU: total milliseconds its workers spent suspended and runnable, kept above ``min_ms``."""
+    per_cpu = workers.groupBy(*SAMPLE, "cpu_id").agg(F.sum(_since("wait_started_ms_ticks")).alias("suspended_ms"),
+                                                     F.sum(_since("wait_resumed_ms_ticks")).alias("runnable_ms"))
     return per_cpu.filter(F.col("suspended_ms") + F.col("runnable_ms") > min_ms)
 
 
-def buffer_usage(buffer_pages: DataFrame, scope: Sequence[str] = SAMPLE) -> DataFrame:
-    """Cached GB per database from buffer page rows, largest first, without the internal resource database.
-
-    A ``pages`` column, when present, gives pre-counted pages per row.
-    """
-    pages = F.col("pages") if "pages" in buffer_pages.columns else F.lit(1)
-    per_db = (buffer_pages.filter(F.col("database_id") != RESOURCE_DATABASE_ID)
-              .groupBy(*scope, "database_id").agg(F.sum(pages).cast("long").alias("pages")))
-    return per_db.withColumn("cached_gb", F.col("pages") / float(GB_PAGES)).orderBy(
-        *scope, F.col("pages").desc(), "database_id")
+def buffer_usage(buffer_pages: DataFrame) -> DataFrame:
+    """Cached pages and GB per database, largest first, without the internal resource database."""
+    per_db = buffer_pages.filter(F.col("database_id") != RESOURCE_DATABASE_ID).groupBy("server_id", "database_id").agg(
+        F.count("*").alias("pages"), F.count_if("is_modified").alias("modified_pages"))
+    return per_db.withColumn("cached_gb", F.col("pages") / float(GB_PAGES)).orderBy("server_id", F.desc("pages"), "database_id")
 
 
 # Fields read from a scheduler-monitor health record.

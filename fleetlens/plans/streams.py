@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.session import new_table_root
 from fleetlens.sources.readers import read_table, table_path
 from fleetlens.streaming.io_deltas import IO_DELTA_SCHEMA, start_io_deltas
+from fleetlens.streaming.replica_changes import CHANGE_SCHEMA, start_replica_changes
 from fleetlens.streaming.wait_deltas import OUTPUT_SCHEMA, start_wait_deltas
 
 
@@ -37,6 +38,16 @@ def run_stream_io_deltas(spark: SparkSession, tables_dir: str, out_dir: str | No
     return spark.read.schema(IO_DELTA_SCHEMA).parquet(f"{root}/sink")
 
 
+def run_stream_replica_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the exported replica states through the state-change job and return the sink table.
+
+    ``out_dir`` as in :func:`run_stream_wait_deltas`.
+    """
+    root = out_dir or new_table_root(spark, "stream_replica_changes")
+    start_replica_changes(spark, table_path(tables_dir, "replica_databases") + "*", f"{root}/sink", f"{root}/checkpoint").awaitTermination()
+    return spark.read.schema(CHANGE_SCHEMA).parquet(f"{root}/sink")
+
+
 # The stream's final result stated as a batch query: per key in arrival order, a sample is kept when it is
 # later than every sample that arrived before it, and each kept sample is compared with the kept one before it.
 STREAM_WAIT_DELTAS_SQL = r"""
@@ -78,3 +89,19 @@ SELECT server_id, database_id, file_id, snapshot_ts, prev_ts AS prev_snapshot_ts
        io_stall_write_ms - CASE WHEN was_reset THEN 0 ELSE p6 END AS delta_write_stall_ms, was_reset
 FROM r
 """
+
+# The final result of the replica stream as a batch query: every member in every sample from its first on, but the server's last.
+STREAM_REPLICA_CHANGES_SQL = """
+WITH d AS (SELECT server_id, group_name, replica_server_name, database_id, snapshot_ts, min(coalesce(
+             ['NOT SYNCHRONIZING', 'SYNCHRONIZING', 'SYNCHRONIZED', 'REVERTING', 'INITIALIZING'][synchronization_state + 1], 'UNKNOWN')) AS state
+           FROM replica_databases GROUP BY ALL),
+m AS (SELECT server_id, group_name, replica_server_name, database_id, min(snapshot_ts) AS first_ts FROM d GROUP BY ALL),
+s AS (SELECT DISTINCT server_id, snapshot_ts FROM d),
+a AS (SELECT m.*, s.snapshot_ts, coalesce(state, 'SILENT') AS new_state
+      FROM m JOIN s ON s.server_id = m.server_id AND s.snapshot_ts >= first_ts
+      LEFT JOIN d ON d.server_id = m.server_id AND d.snapshot_ts = s.snapshot_ts AND d.group_name IS NOT DISTINCT FROM m.group_name
+        AND d.replica_server_name IS NOT DISTINCT FROM m.replica_server_name AND d.database_id IS NOT DISTINCT FROM m.database_id),
+c AS (SELECT *, lag(new_state) OVER (PARTITION BY server_id, group_name, replica_server_name, database_id ORDER BY snapshot_ts) AS old_state,
+             snapshot_ts = max(snapshot_ts) OVER (PARTITION BY server_id) AS is_last FROM a)
+SELECT * FROM c WHERE old_state <> new_state AND NOT is_last
+"""

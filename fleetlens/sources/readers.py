@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.sources.schemas import SCHEMAS, schema_of
+from fleetlens.sources.schemas import RECORD_SCOPES, RECORDS, SCHEMAS, schema_of
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -30,6 +30,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parq
     return reader.format(fmt).load(path)
 
 
+def read_records(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
+    """The records of one kind from the export that holds them, with the ids they belong to.
+
+    Only this kind's struct is read; the structs of other kinds are not part of
+    the scan's schema.
+    """
+    table = next(t for t, kinds in RECORDS.items() if kind in kinds)
+    schema = f"{RECORD_SCOPES[table]}, {kind} struct<{RECORDS[table][kind]}>"
+    rows = spark.read.schema(schema).parquet(table_path(tables_dir, table)).filter(F.col(kind).isNotNull())
+    scope = [c for c in rows.columns[:-1] if c != "session_id" or kind == "workers"]
+    return rows.select(*scope, f"{kind}.*")
+
+
 def read_snapshots(spark: SparkSession, path: str, view: str, start: dt.datetime | str,
                    end: dt.datetime | str, fmt: str = "parquet") -> DataFrame:
     """Rows of a snapshot export with ``start <= snapshot_ts < end``, in the declared schema.

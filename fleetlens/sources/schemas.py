@@ -75,6 +75,87 @@ SCHEMAS: dict[str, str] = {
         "o_orderkey long, o_custkey long, o_orderstatus string, o_totalprice double, "
         "o_orderdate timestamp_ntz, o_orderpriority string"
     ),
+    "replica_databases": (
+        "server_id long, snapshot_ts timestamp_ntz, group_name string, replica_server_name string, database_id int, "
+        "synchronization_state int, synchronization_health int, is_suspended boolean, log_send_queue_kb long, "
+        "log_send_rate long, redo_queue_kb long, redo_rate long, last_hardened_lsn decimal(25,0), "
+        "last_commit_ts timestamp_ntz"
+    ),
+    "principals": (
+        "server_id long, database_id int, principal_id int, name string, type string, sid string, "
+        "default_database_name string, is_fixed_role boolean, is_disabled boolean, role_principal_ids array<int>, "
+        "permissions array<struct<permission_name: string, grantor_principal_id: int>>"
+    ),
+}
+
+# Exports that hold records of several kinds: the columns beside the records, and each kind's fields.
+RECORD_SCOPES: dict[str, str] = {"server_export": "server_id long, session_id int", "database_export": "server_id long, database_id int"}
+RECORDS: dict[str, dict[str, str]] = {
+    "server_export": {
+        "replicas": (
+            "group_name string, replica_server_name string, is_local boolean, primary_replica string, role_desc string, "
+            "availability_mode_desc string, failover_mode_desc string, group_health int"
+        ),
+        "replica_listeners": "group_name string, dns_name string, port int, ip_address string, state_desc string, is_dhcp boolean",
+        "workers": (
+            "snapshot_ts timestamp_ntz, worker_id int, cpu_id int, state string, ms_ticks long, wait_started_ms_ticks long, "
+            "wait_resumed_ms_ticks long, context_switch_count long"
+        ),
+        "job_schedules": (
+            "schedule_id long, job_id string, schedule_name string, enabled boolean, freq_type int, freq_interval int, "
+            "freq_subday_type int, freq_subday_interval int, freq_relative_interval int, freq_recurrence_factor int, "
+            "next_run_date int, next_run_time int, active_start_date int, active_start_time int, active_end_date int, "
+            "active_end_time int"
+        ),
+        "alerts": (
+            "alert_id int, name string, enabled boolean, message_id int, severity int, occurrence_count int, "
+            "last_occurrence_date int, last_occurrence_time int, job_id string"
+        ),
+        "alert_messages": "message_id int, language_id int, text string",
+        "mail_items": (
+            "mailitem_id long, send_request_date timestamp_ntz, sent_date timestamp_ntz, sent_status int, recipients string, "
+            "subject string, profile_name string, account_name string"
+        ),
+        "mail_events": "event_id long, mailitem_id long, event_type string, log_date timestamp_ntz, description string",
+        "ring_buffer": "snapshot_ts timestamp_ntz, ms_ticks long, record_ticks long, record string",
+    },
+    "database_export": {
+        "catalog": (
+            "object_id long, schema_name string, name string, type string, parent_object_id long, is_startup boolean, "
+            "trigger_events array<string>, temporal_type int, history_table_id long, create_date timestamp_ntz, "
+            "modify_date timestamp_ntz"
+        ),
+        "catalog_columns": (
+            "object_id long, column_id int, name string, type_name string, max_length int, is_nullable boolean, "
+            "generated_always_type int"
+        ),
+        "catalog_statistics": (
+            "object_id long, stats_id int, name string, column_ids array<int>, last_updated timestamp_ntz, rows long, "
+            "rows_sampled long, modification_counter long"
+        ),
+        "catalog_partitions": (
+            "object_id long, index_id int, partition_number int, partition_id long, hobt_id long, function_id int, rows long"
+        ),
+        "catalog_units": "unit_id long, type int, container_id long, total_pages long, used_pages long, data_pages long",
+        "catalog_bounds": "function_id int, boundary_id int, value string",
+        "catalog_candidates": (
+            "candidate_id long, object_id long, equality_columns string, inequality_columns string, included_columns string, "
+            "user_seeks long, user_scans long, avg_user_impact double, avg_total_user_cost double"
+        ),
+        "catalog_keys": (
+            "object_id long, parent_object_id long, referenced_object_id long, "
+            "columns array<struct<column_id: int, referenced_column_id: int>>, is_disabled boolean, is_not_trusted boolean"
+        ),
+        "catalog_properties": "object_id long, column_id int, name string, value string",
+        "row_groups": (
+            "object_id long, partition_number int, row_group_id int, state int, state_description string, total_rows long, "
+            "deleted_rows long, size_in_bytes long"
+        ),
+        "column_segments": (
+            "object_id long, partition_number int, row_group_id int, column_id int, encoding_type int, on_disk_size long"
+        ),
+        "buffer_pages": "file_id int, page_id long, is_modified boolean",
+    },
 }
 
 

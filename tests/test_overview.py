@@ -31,13 +31,13 @@ def test_database_overview_one_row_per_file(spark, sf01):
 
 
 def test_overview_shows_the_worst_replica(spark, sf01):
-    first, other = overview.run_database_overview(spark, sf01).select("server_id", "database_id").distinct().orderBy(
-        "server_id", "database_id").limit(2).collect()
+    tables = [read_table(spark, sf01, t) for t in ("databases", "file_io_samples", "query_stats", "perf_counters", "backup_sets")]
+    first, other = tables[1].select("server_id", "database_id").distinct().orderBy("server_id", "database_id").limit(2).collect()
     states = [(*first, True, 2, 2), (*first, False, 0, 0), (*other, True, 2, 2)]
     replicas = spark.createDataFrame([(*s, "g", "r", "PRIMARY") for s in states],
                                      "server_id long, database_id int, is_local boolean, synchronization_state int, "
                                      "synchronization_health int, group_name string, replica_server_name string, role string")
-    rows = overview.run_database_overview(spark, sf01, replicas=replicas).filter("replica_health IS NOT NULL").collect()
+    rows = overview.database_overview(*tables, replicas=replicas).filter("replica_health IS NOT NULL").collect()
     assert {(r.server_id, r.database_id): r.replica_health for r in rows} == {tuple(first): "NOT HEALTHY", tuple(other): "HEALTHY"}
 
 

@@ -11,7 +11,9 @@ import pandas as pd
 
 from fleetlens.plans import streams
 from fleetlens.sources.readers import read_table
+from fleetlens.sources.schemas import schema_of
 from fleetlens.streaming.io_deltas import IO_DELTA_SCHEMA, start_io_deltas
+from fleetlens.streaming.replica_changes import CHANGE_SCHEMA, start_replica_changes
 from fleetlens.streaming.wait_deltas import OUTPUT_SCHEMA, start_wait_deltas
 from tests.oracle import assert_same_rows
 
@@ -173,3 +175,23 @@ def test_file_stream_resumes_after_a_restart(spark, sf01, scratch_dir):
         start_io_deltas(spark, source, sink, state).awaitTermination()
     start_io_deltas(spark, source, sink, state).awaitTermination()  # nothing new: adds nothing
     assert_same_rows(spark.read.schema(IO_DELTA_SCHEMA).parquet(sink), sf01, streams.STREAM_IO_DELTAS_SQL)
+
+
+def test_replica_changes_match_sql(spark, sf01, odd, scratch_dir):
+    for name, tables in (("sf01", sf01), ("odd", odd)):
+        found = streams.run_stream_replica_changes(spark, tables, f"{scratch_dir}/{name}")
+        assert assert_same_rows(found, tables, streams.STREAM_REPLICA_CHANGES_SQL) > 0
+
+
+def test_replica_changes_resume_in_the_middle_of_a_sample(spark, sf01, scratch_dir):
+    rows = read_table(spark, sf01, "replica_databases").toPandas().sort_values("snapshot_ts", kind="stable")
+    os.makedirs(f"{scratch_dir}/in")
+    cuts = [0, len(rows) // 3 + 1, len(rows) // 2 + 1, len(rows)]  # samples lie across files, each read by a run of its own
+    for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        spark.createDataFrame(rows[a:b].astype(object).where(rows[a:b].notna(), None), schema_of("replica_databases")).coalesce(1).write.parquet(
+            f"{scratch_dir}/part{i}")
+        for file in glob.glob(f"{scratch_dir}/part{i}/*.parquet"):
+            shutil.copy(file, f"{scratch_dir}/in/{i}.parquet")
+        start_replica_changes(spark, f"{scratch_dir}/in", f"{scratch_dir}/sink", f"{scratch_dir}/checkpoint").awaitTermination()
+    found = spark.read.schema(CHANGE_SCHEMA).parquet(f"{scratch_dir}/sink")
+    assert assert_same_rows(found, sf01, streams.STREAM_REPLICA_CHANGES_SQL) > 0
