@@ -42,7 +42,8 @@ def consecutive_changes(samples: DataFrame, pairs: DataFrame, item: Sequence[str
                         counters: Sequence[str], reset_on: Sequence[str] | None = None,
                         missing_prev: str = "zero", keep: Sequence[str] = (),
                         scope: Sequence[str] = ("server_id",), ts: str = "snapshot_ts",
-                        prev: str = "prev_snapshot_ts", identity: Sequence[str] = ()) -> DataFrame:
+                        prev: str = "prev_snapshot_ts", identity: Sequence[str] = (), restarted: str | None = None,
+                        each: bool = False) -> DataFrame:
     """Changes of cumulative counters between consecutive snapshots, per item.
 
     ``samples`` holds one row per ``(scope, ts, item)``.  Every row of a paired
@@ -51,8 +52,10 @@ def consecutive_changes(samples: DataFrame, pairs: DataFrame, item: Sequence[str
     (``"drop"``).  When any counter in ``reset_on`` fell, the server restarted:
     every change is the new value and ``was_reset`` is true.  The same holds
     when a column in ``identity`` differs between the two samples (the item
-    was re-created, for example a plan compiled again).  A change is NULL
-    when either side is NULL.  Output: scope, ts, prev, item, ``keep`` columns,
+    was re-created, for example a plan compiled again).  With ``each``, a counter
+    that fell restarts alone, and the others keep their difference.
+    ``restarted`` names a boolean column of ``pairs`` that decides instead, for
+    all items of a snapshot.  A change is NULL when either side is NULL.  Output: scope, ts, prev, item, ``keep`` columns,
     ``delta_<counter>`` for each counter, ``was_reset``.
     """
     reset_on = list(reset_on or counters)
@@ -70,12 +73,15 @@ def consecutive_changes(samples: DataFrame, pairs: DataFrame, item: Sequence[str
         # an item absent from the earlier snapshot had no activity yet
         return F.when(seen, F.col(f"_before.{c}")).otherwise(F.lit(0).cast("long"))
 
-    reset = F.lit(False)
-    for c in reset_on:
-        reset = reset | F.coalesce(F.col(c) < prev_val(c), F.lit(False))
+    def fell(c: str) -> Column:
+        return F.coalesce(F.col(c) < prev_val(c), F.lit(False))
+
+    reset = F.lit(False) if restarted is None else F.col(restarted)
+    for c in reset_on if restarted is None else ():
+        reset = reset | fell(c)
     for c in identity:
         reset = reset | (seen & ~F.col(c).eqNullSafe(F.col(f"_before.{c}")))
-    deltas = [F.when(F.col("was_reset"), F.col(c)).otherwise(F.col(c) - prev_val(c)).alias(f"delta_{c}")
+    deltas = [F.when(fell(c) if each else F.col("was_reset"), F.col(c)).otherwise(F.col(c) - prev_val(c)).alias(f"delta_{c}")
               for c in counters]
     return (joined.withColumn("was_reset", reset)
             .select(*scope, ts, prev, *item, *keep, *deltas, "was_reset"))

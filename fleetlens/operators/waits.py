@@ -73,25 +73,31 @@ def top_waits(samples: DataFrame, kinds: DataFrame, threshold: int = 95) -> Data
         (F.col("wait_time_ms") * 100.0 / F.col("_total")).alias("pct"))
 
 
-def _changes(samples: DataFrame, kind: str | None, kinds: DataFrame | None = None) -> DataFrame:
+def _changes(samples: DataFrame, kind: str | None, kinds: DataFrame | None = None, by_server: bool = False,
+             each: bool = False) -> DataFrame:
+    """Changes per type; after a restart those of the row, of ``each`` counter alone, or of the whole server start anew."""
     # pairs come from every sample of a server, whatever kinds it holds
     pairs = snapshot_pairs(samples.select("server_id", "snapshot_ts"))
+    if by_server:
+        pairs = pairs.join(restarts(samples).withColumn("restarted", F.lit(True)), list(SAMPLE_SCOPE), "left").withColumn(
+            "restarted", F.coalesce("restarted", F.lit(False)))
     rows = clean_wait_samples(samples, kind)
     if kinds is not None:
         # idle types leave before the pairing join: a type's changes depend only on its own rows
         rows = drop_idle(rows, kinds)
     return consecutive_changes(rows, pairs, ["wait_type"], COUNTERS,
                                reset_on=["waiting_tasks_count", "wait_time_ms"],
-                               keep=["kind", "max_wait_time_ms"])
+                               keep=["kind", "max_wait_time_ms"], restarted="restarted" if by_server else None, each=each)
 
 
 def wait_deltas(samples: DataFrame, kinds: DataFrame, k: int = 10) -> DataFrame:
     """Per pair of consecutive samples of a server, the ``k`` non-idle waits whose wait time grew most.
 
-    A type missing from the earlier sample starts from 0; after a restart
-    (a counter fell) the change is the new value and ``was_reset`` is set.
+    A type missing from the earlier sample starts from 0.  When tasks or wait
+    time of any type fell, idle types and latches included, the server
+    restarted: all its changes are the new values and ``was_reset`` is set.
     """
-    ch = _changes(samples, "WAIT", kinds)
+    ch = _changes(samples, "WAIT", kinds, by_server=True)
     ch = ch.filter(F.col("delta_waiting_tasks_count") + F.col("delta_wait_time_ms") > 0)
     ranked = rank_top(ch, SAMPLE_SCOPE, [F.col("delta_wait_time_ms").desc(), F.col("wait_type")], k)
     return ranked.select(
@@ -103,8 +109,11 @@ def wait_deltas(samples: DataFrame, kinds: DataFrame, k: int = 10) -> DataFrame:
 
 
 def latch_deltas(samples: DataFrame) -> DataFrame:
-    """Per pair of consecutive samples, every latch class except BUFFER whose wait or requests grew."""
-    ch = _changes(samples, "LATCH").filter(F.col("wait_type") != "BUFFER")
+    """Per pair of consecutive samples, every latch class except BUFFER whose wait or requests grew.
+
+    A counter that fell restarted: its change is its new value, and ``was_reset`` is set.
+    """
+    ch = _changes(samples, "LATCH", each=True).filter(F.col("wait_type") != "BUFFER")
     ch = ch.filter((F.col("delta_wait_time_ms") > 0) | (F.col("delta_waiting_tasks_count") > 0))
     return ch.select("server_id", "snapshot_ts", "prev_snapshot_ts", F.col("wait_type").alias("latch_class"),
                      F.col("delta_wait_time_ms").alias("delta_wait_ms"),
@@ -131,9 +140,9 @@ def wait_class_trend(samples: DataFrame, kinds: DataFrame) -> DataFrame:
 
     Latches count under their class; idle types are left out; types missing
     from the catalogue fall in class OTHER.  A change belongs to the day of
-    its later sample.
+    its later sample.  A counter that fell restarted: its change is its new value.
     """
-    ch = _changes(samples, None, kinds)
+    ch = _changes(samples, None, kinds, each=True)
     classes = F.broadcast(kinds.select(rstrip_ws("wait_type").alias("wait_type"), "wait_class")
                           .dropDuplicates(["wait_type"]))
     ch = ch.join(classes, "wait_type", "left")

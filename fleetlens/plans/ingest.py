@@ -9,19 +9,21 @@ with a reason instead of being dropped silently.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions import rstrip_ws
 from fleetlens.operators.backups import decode_backups
+from fleetlens.operators.common import latest_per
 from fleetlens.operators.counters import COUNTER_KEY, normalize_counters
 from fleetlens.operators.errorlog import LINE_KEY
 from fleetlens.operators.files import FILE_KEY
 from fleetlens.operators.waits import changes_since_baseline, clean_wait_samples
 from fleetlens.session import new_table_root
 from fleetlens.sources.readers import read_snapshots, read_table, table_path
-from fleetlens.sources.store import read_current, upsert
+from fleetlens.sources.store import merge_ranges, read_current, upsert
 
 WAIT_KEY = ["server_id", "snapshot_ts", "wait_type"]
 
@@ -131,7 +133,7 @@ def merge_backup_sets(spark: SparkSession, backups: DataFrame, path: str) -> Dat
     """
     batch = decode_backups(backups.dropDuplicates(["backup_set_id"])).withColumn(
         "id_range", F.shiftright("backup_set_id", 20))
-    return upsert(spark, batch, path, ["backup_set_id"], ["id_range"])
+    return merge_ranges(spark, batch, path, ["backup_set_id"], ["id_range"])
 
 
 def run_merge_backup_sets(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
@@ -147,17 +149,23 @@ def capture_snapshot(spark: SparkSession, samples: DataFrame, as_of, path: str,
 
     One row per scope and item of that sample, with ``baseline_ts`` (the
     sample time) and ``captured_for`` (``as_of``).  The table is partitioned
-    by the date of ``as_of`` and keyed by scope, item and ``captured_for``, so
-    capturing the same ``as_of`` twice adds nothing.  Returns this capture's rows.
+    by the date of ``baseline_ts`` and keyed by scope, item and ``captured_for``,
+    so capturing the same ``as_of`` twice adds nothing.  Returns this capture's rows.
     """
     when = F.lit(as_of).cast("timestamp_ntz")
     upto = samples.filter(F.col(ts) <= when)
     latest = upto.groupBy(*scope).agg(F.max(ts).alias(ts))
     rows = upto.join(latest, [*scope, ts], "left_semi").select(
         *scope, *items, F.col(ts).alias("baseline_ts"), when.alias("captured_for"), *values,
-        F.to_date(when).alias("captured_date"))
-    stored = upsert(spark, rows, path, [*scope, *items, "captured_for"], ["captured_date"])
-    return stored.filter(F.col("captured_for") == when)
+        F.to_date(ts).alias("baseline_date"))
+    stored = upsert(spark, rows, path, [*scope, *items, "captured_for"], ["baseline_date"])
+    return _captured(stored, when, scope)
+
+
+def _captured(stored: DataFrame, when: Column, scope: Sequence[str]) -> DataFrame:
+    """Rows captured for one time; if late samples were captured later for it, the newest baseline of each scope."""
+    found = stored.filter((F.col("captured_for") == when) & (F.col("baseline_date") <= F.to_date(when)))
+    return latest_per(found, scope, "baseline_ts")
 
 
 def capture_wait_baseline(spark: SparkSession, samples: DataFrame, as_of, path: str) -> DataFrame:
@@ -183,8 +191,7 @@ def run_capture_wait_baseline(spark: SparkSession, tables_dir: str, as_of=None,
 def read_wait_baseline(spark: SparkSession, path: str, as_of) -> DataFrame:
     """The baseline captured for ``as_of``, from the table at ``path``."""
     when = F.lit(as_of).cast("timestamp_ntz")
-    return read_current(spark, path, ["server_id", "wait_type", "captured_for"], ["captured_date"]).filter(
-        (F.col("captured_date") == F.to_date(when)) & (F.col("captured_for") == when))
+    return _captured(read_current(spark, path, ["server_id", "wait_type", "captured_for"], ["baseline_date"]), when, ["server_id"])
 
 
 def run_changes_since_baseline(spark: SparkSession, tables_dir: str, as_of=None, path: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators import jobs as ops
 from fleetlens.session import new_table_root
 from fleetlens.sources.readers import read_table
-from fleetlens.sources.store import upsert
+from fleetlens.sources.store import merge_ranges
 
 
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,12 +48,12 @@ def run_split_job_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_job_history(spark: SparkSession, history: DataFrame, path: str) -> DataFrame:
     """Upsert decoded job history into the stored table at ``path`` on ``instance_id``.
 
-    The table is partitioned by ranges of the key, so a batch reads only the
-    ranges it touches; a re-sent instance replaces its stored row in every read.
+    The table is parted by ranges of the key, and a batch reads and writes only
+    the ranges it touches.  A re-sent instance replaces its stored row.
     """
     batch = ops.decode_history(history.dropDuplicates(["instance_id"])).withColumn(
         "id_range", F.shiftright("instance_id", 20))
-    return upsert(spark, batch, path, ["instance_id"], ["id_range"])
+    return merge_ranges(spark, batch, path, ["instance_id"], ["id_range"])
 
 
 def run_slow_job_runs(spark: SparkSession, tables_dir: str, factor: float = 2.0, min_runs: int = 5) -> DataFrame:

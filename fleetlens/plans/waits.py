@@ -62,7 +62,7 @@ SELECT server_id, snapshot_ts, wait_type, rank::INT AS rank,
 FROM r WHERE before * 100 < 95 * total
 """
 
-# Consecutive-sample changes of every type, before any kind or idle filter.
+# Consecutive-sample changes of every type, before any kind or idle filter: with each counter's own restart (d), and the server's (e).
 _WAIT_CHANGES = _CLEAN_WAITS + """,
 snaps AS (SELECT DISTINCT server_id, snapshot_ts FROM s),
 pairs AS (SELECT server_id, snapshot_ts,
@@ -75,15 +75,19 @@ j AS (SELECT c.*, p.prev_snapshot_ts, b.wait_type IS NOT NULL AS seen,
       WHERE p.prev_snapshot_ts IS NOT NULL),
 ch AS (SELECT *, (waiting_tasks_count < p_tasks OR wait_time_ms < p_wait) AS was_reset FROM j),
 d AS (SELECT server_id, snapshot_ts, prev_snapshot_ts, wait_type, kind, max_wait_time_ms, was_reset,
-        CASE WHEN was_reset THEN waiting_tasks_count ELSE waiting_tasks_count - p_tasks END AS delta_tasks,
-        CASE WHEN was_reset THEN wait_time_ms ELSE wait_time_ms - p_wait END AS delta_wait_ms,
-        CASE WHEN was_reset THEN signal_wait_time_ms ELSE signal_wait_time_ms - p_signal END AS delta_signal_ms
-      FROM ch)
+        waiting_tasks_count - CASE WHEN waiting_tasks_count < p_tasks THEN 0 ELSE p_tasks END AS delta_tasks,
+        wait_time_ms - CASE WHEN wait_time_ms < p_wait THEN 0 ELSE p_wait END AS delta_wait_ms
+      FROM ch),
+e AS (SELECT server_id, snapshot_ts, prev_snapshot_ts, wait_type, kind, max_wait_time_ms, restarted AS was_reset,
+        CASE WHEN restarted THEN waiting_tasks_count ELSE waiting_tasks_count - p_tasks END AS delta_tasks,
+        CASE WHEN restarted THEN wait_time_ms ELSE wait_time_ms - p_wait END AS delta_wait_ms,
+        CASE WHEN restarted THEN signal_wait_time_ms ELSE signal_wait_time_ms - p_signal END AS delta_signal_ms
+      FROM (SELECT *, bool_or(was_reset) OVER (PARTITION BY server_id, snapshot_ts) AS restarted FROM ch))
 """
 
 WAIT_DELTAS_SQL = _WAIT_CHANGES + """,
 r AS (SELECT *, row_number() OVER (PARTITION BY server_id, snapshot_ts ORDER BY delta_wait_ms DESC, wait_type) AS rank
-      FROM d WHERE kind = 'WAIT' AND wait_type NOT IN (SELECT wait_type FROM idle) AND delta_tasks + delta_wait_ms > 0)
+      FROM e WHERE kind = 'WAIT' AND wait_type NOT IN (SELECT wait_type FROM idle) AND delta_tasks + delta_wait_ms > 0)
 SELECT server_id, snapshot_ts, prev_snapshot_ts, wait_type, rank::INT AS rank, delta_tasks, delta_wait_ms,
        delta_signal_ms, max_wait_time_ms, was_reset
 FROM r WHERE rank <= 10

@@ -9,7 +9,7 @@ from fleetlens.operators import workload
 from fleetlens.operators.common import latest_per
 from fleetlens.session import new_table_root
 from fleetlens.sources.readers import read_table
-from fleetlens.sources.store import read_current, upsert
+from fleetlens.sources.store import merge_ranges, read_ranges
 
 
 def _stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,8 +85,8 @@ def merge_query_stats(spark: SparkSession, samples: DataFrame, path: str) -> Dat
     stored.  The table is partitioned by server.
     """
     batch = samples.withColumn("first_seen_ts", F.col("snapshot_ts"))
-    return upsert(spark, _fold_statements(batch).select(*batch.columns), path, STATEMENT_STATE_KEY, ["server_id"],
-                  combine=_fold_statements)
+    return merge_ranges(spark, _fold_statements(batch).select(*batch.columns), path, STATEMENT_STATE_KEY, ["server_id"],
+                        combine=_fold_statements)
 
 
 def _fold_statements(rows: DataFrame) -> DataFrame:
@@ -101,9 +101,9 @@ def read_stored_statements(spark: SparkSession, path: str, start=None, end=None)
 
     By default all that were no longer sampled on the latest sample's day.
     """
-    current = read_current(spark, path, STATEMENT_STATE_KEY, combine=_fold_statements)
+    current = read_ranges(spark, path)
     if end is None:
-        end = spark.read.parquet(path).agg(F.date_trunc("day", F.max("snapshot_ts"))).first()[0]
+        end = current.agg(F.date_trunc("day", F.max("snapshot_ts"))).first()[0]
     ts = F.col("snapshot_ts")
     current = current.filter(ts < F.lit(end).cast("timestamp_ntz"))
     return current if start is None else current.filter(ts >= F.lit(start).cast("timestamp_ntz"))
@@ -113,9 +113,10 @@ def run_read_stored_statements(spark: SparkSession, tables_dir: str, start=None,
     """Merge one sample day after the other into a stored table, then read it back by time range."""
     path, stats = path or new_table_root(spark, "query_stats_state"), _stats(spark, tables_dir)
     day = F.to_date("snapshot_ts")
-    for (date,) in stats.select(day.alias("day")).distinct().orderBy("day").collect():  # one row a day
+    days = [d for d, in stats.select(day.alias("day")).distinct().orderBy("day").collect()]  # one row a day
+    for date in days:
         merge_query_stats(spark, stats.filter(day == F.lit(date)), path)
-    return read_stored_statements(spark, path, start, end).select(
+    return (read_stored_statements(spark, path, start, end) if days else stats).select(
         *STATEMENT_STATE_KEY, "snapshot_ts", "query_hash", "execution_count", "total_worker_time", "total_elapsed_time",
         "total_logical_reads")
 

@@ -1,6 +1,11 @@
 """Idempotent, append-only stores for cleaned tables (Parquet folders partitioned by a date).
 
-A load or merge never deletes: it appends, as a new version, only the batch
+There are two kinds.  Loads (:func:`upsert`) suit tables that mostly gain rows.
+Merges (:func:`merge_ranges`) suit tables whose rows are replaced: each range of
+keys that a batch changes is written anew, and the table is the newest version
+of every range, in which a key stands once.  Neither ever deletes.
+
+A load appends, as a new version, only the batch
 rows that differ from the key's current stored row, and readers resolve the
 current row per key (the newest version, or a fold of all versions).  So
 running the same batch twice, or an overlapping batch, appends nothing and
@@ -63,6 +68,53 @@ def read_current(spark: SparkSession, path: str, keys: Sequence[str], partition_
     return resolve(spark.read.parquet(path), keys, partition_by=partition_by, **choice)
 
 
+LOG = "_log"  # which ranges each merge wrote; data without an entry (of a merge that failed) is never read
+
+
+def read_ranges(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table that :func:`merge_ranges` keeps at ``path``, or None when nothing was merged yet.
+
+    Only the newest version of every range is read.
+    """
+    log = read_stored(spark, f"{path}/{LOG}")
+    if log is None:
+        return None
+    ranges = [c for c in log.columns if c != VERSION]
+    newest = log.groupBy(*ranges).agg(F.max(VERSION).alias(VERSION))
+    return spark.read.parquet(path).join(newest, [*ranges, VERSION], "left_semi").drop(VERSION)
+
+
+def merge_ranges(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str], ranges: Sequence[str],
+                 combine: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Merge ``batch`` (one row per key) into the table at ``path`` and return the table.
+
+    ``ranges`` are columns that follow from the key and part the table.  A
+    batch row replaces the stored row of its key, or ``combine`` folds both
+    into one.  Ranges in which nothing changes are not written, so merging a
+    batch again adds nothing.
+    """
+    checkpoint_dir(spark)
+    cols = batch.columns
+    stored = read_ranges(spark, path)
+    if stored is None:
+        merged, changed = batch, batch
+    else:
+        stored = stored.select(*cols)
+        old = stored.join(batch.select(*ranges).distinct(), list(ranges), "left_semi")
+        kept = old if combine else old.join(batch.select(*keys), list(keys), "left_anti")
+        merged = kept.unionByName(batch)
+        merged = combine(merged).select(*cols) if combine else merged
+        changed = _not_current(merged, old, cols)
+    written = changed.select(*ranges).distinct().checkpoint()
+    if not written.isEmpty():
+        version = time.time_ns() // 1000
+        rows = merged.join(written, list(ranges), "left_semi").hint("rebalance", *ranges)
+        rows.write.partitionBy(*ranges).parquet(f"{path}/{VERSION}={version}")
+        written.withColumn(VERSION, F.lit(version)).coalesce(1).write.mode("append").parquet(f"{path}/{LOG}")
+    table = read_ranges(spark, path)
+    return batch.limit(0) if table is None else table.select(*cols)
+
+
 def upsert(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
            partition_by: Sequence[str], newest: Sequence[Column] = (),
            combine: Callable[[DataFrame], DataFrame] | None = None, prefer_stored: bool = False) -> DataFrame:

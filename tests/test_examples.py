@@ -202,11 +202,16 @@ def test_query_regression_against_earlier_average(spark):
                  query_plan=None, execution_count=execs, total_worker_time=cpu)
         return tuple(v[c] for c in cols)
 
-    # per interval: 10 runs at 1 ms, 10 at 1 ms, 20 at 3 ms, 5 at 10 ms (too few runs to report)
+    # per interval: 10 runs at 1 ms, 10 at 1 ms, 20 at 3 ms, 5 at 10 ms
     rows = [row(0, 0, 0), row(5, 10, 10000), row(10, 20, 20000), row(15, 40, 80000), row(20, 45, 130000)]
-    got = [(r.executions, r.avg_cpu_ms, r.baseline_cpu_ms, r.ratio) for r in
-           workload.query_regressions(spark.createDataFrame(rows, schema_of("query_stats"))).collect()]
-    assert got == [(20, 3.0, 1.0, 3.0)]
+    stats = spark.createDataFrame(rows, schema_of("query_stats"))
+
+    def found(**options):
+        return [(r.executions, r.avg_cpu_ms, r.baseline_cpu_ms, r.ratio)
+                for r in workload.query_regressions(stats, **options).orderBy("snapshot_ts").collect()]
+
+    assert found() == [(20, 3.0, 1.0, 3.0), (5, 10.0, 2.0, 5.0)]
+    assert found(min_executions=10) == [(20, 3.0, 1.0, 3.0)]
 
 
 def test_index_usage_deltas_nulls_new_partitions_and_restarts(spark):

@@ -7,9 +7,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.plans import ingest
+from fleetlens.plans import ingest, jobs
 from fleetlens.sources.readers import read_snapshots, read_table
 from fleetlens.sources.schemas import schema_of
+from fleetlens.sources.store import merge_ranges
 from tests.oracle import assert_same_rows
 
 CASES = ["load_wait_samples", "load_file_io_samples", "load_perf_counters", "load_error_log",
@@ -123,3 +124,41 @@ def test_an_older_version_of_a_backup_set_can_return(spark, sf01, scratch_dir):
     assert [r.backup_start_date for r in stored.collect()] == [first.first().backup_start_date]
     plan = stored.filter("id_range = 0")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(id_range" in plan
+
+
+def test_merged_ranges_hold_each_key_once(spark, scratch_dir):
+    schema, path = "k long, part long, v string", f"{scratch_dir}/merged"
+
+    def merge(*rows):
+        return sorted(map(tuple, merge_ranges(spark, spark.createDataFrame(rows, schema), path, ["k"], ["part"]).collect()))
+
+    def versions():
+        return {(r.part, r._version) for r in spark.read.parquet(f"{path}/_log").collect()}
+
+    assert merge((1, 0, "a"), (2, 0, None), (9, 1, "x")) == [(1, 0, "a"), (2, 0, None), (9, 1, "x")]
+    first = versions()
+    assert merge((2, 0, None), (9, 1, "x")) == [(1, 0, "a"), (2, 0, None), (9, 1, "x")] and versions() == first
+    assert merge((2, 0, "b"), (3, 0, "c"), (9, 1, "x")) == [(1, 0, "a"), (2, 0, "b"), (3, 0, "c"), (9, 1, "x")]
+    (part, version), = versions() - first
+    newest = spark.read.parquet(f"{path}/_version={version}")
+    assert part == 0 and sorted(r.k for r in newest.collect()) == [1, 2, 3]  # the changed range anew, the other one untouched
+    spark.createDataFrame([(1, 0, "lost")], schema).write.partitionBy("part").parquet(f"{path}/_version={version + 1}")  # a merge that failed
+    assert merge((9, 1, "x")) == [(1, 0, "a"), (2, 0, "b"), (3, 0, "c"), (9, 1, "x")]
+
+
+def test_a_stored_run_is_replaced(spark, sf01, scratch_dir):
+    history = read_table(spark, sf01, "job_history").orderBy("instance_id").limit(3)
+    jobs.merge_job_history(spark, history, f"{scratch_dir}/jobs")
+    stored = jobs.merge_job_history(spark, history.limit(1).withColumn("run_status", F.lit(7)), f"{scratch_dir}/jobs")
+    got = [r.status_text for r in stored.orderBy("instance_id").collect()]
+    assert len(got) == 3 and got[0] == "7"
+
+
+def test_baselines_lie_under_the_day_of_their_sample(spark, scratch_dir):
+    t = dt.datetime(2026, 1, 1, 23)
+    rows = [(s, at, "A", "WAIT", 1, 10, 10, None, at) for s, at in ((1, t), (2, t + dt.timedelta(days=1)))]
+    samples = spark.createDataFrame(rows, schema_of("wait_samples"))
+    for batch in (samples.limit(0).unionByName(samples.filter("server_id = 1")), samples, samples):
+        ingest.capture_wait_baseline(spark, batch, dt.datetime(2026, 1, 5), f"{scratch_dir}/b")
+    stored = spark.read.parquet(f"{scratch_dir}/b")
+    assert {(r.server_id, str(r.baseline_date)) for r in stored.collect()} == {(1, "2026-01-01"), (2, "2026-01-02")} and stored.count() == 2

@@ -82,13 +82,18 @@ def test_growth_since_a_baseline_restarts_by_server(spark, scratch_dir):
     assert got == {(1, "A"): (7, 80, True), (1, "C"): (1, 1, True), (2, "A"): (2, 30, False), (2, "C"): (1, 2, False)}
 
 
-def test_when_one_counter_falls_the_whole_row_restarts(spark):
-    samples = spark.createDataFrame([(1, hour(0), "A", "WAIT", 9, 50, 0, 1), (1, hour(1), "A", "WAIT", 3, 60, 0, 2),
-                                     (1, hour(2), "B", "WAIT", 1, 1, 0, 0), (1, hour(3), "A", "WAIT", 4, 70, 0, 2)], SAMPLE)
-    kinds = spark.createDataFrame([], "wait_type string, is_idle boolean")
-    got = {(r.snapshot_ts, r.wait_type): (r.delta_tasks, r.delta_wait_ms, r.was_reset) for r in waits.wait_deltas(samples, kinds).collect()}
-    # absent from the sample just before, A starts from 0 in the last one
-    assert got == {(hour(1), "A"): (3, 60, True), (hour(2), "B"): (1, 1, False), (hour(3), "A"): (4, 70, False)}
+def test_when_one_counter_falls_the_whole_server_restarts(spark):
+    rows = [(1, 0, "A", "WAIT", 9, 50), (1, 0, "L", "LATCH", 5, 5), (1, 1, "A", "WAIT", 10, 60), (1, 1, "L", "LATCH", 4, 9), (1, 2, "B", "WAIT", 1, 1),
+            (1, 3, "A", "WAIT", 4, 70), (2, 0, "A", "WAIT", 9, 50), (2, 1, "A", "WAIT", 10, 60)]
+    samples = spark.createDataFrame([(s, hour(h), w, k, n, ms, 0, n) for s, h, w, k, n, ms in rows], SAMPLE)
+    kinds = spark.createDataFrame([("A", "WAIT", "c", False), ("L", "LATCH", "c", False)], "wait_type string, kind string, wait_class string, is_idle boolean")
+    got = {(r.server_id, r.snapshot_ts, r.wait_type): (r.delta_tasks, r.delta_wait_ms, r.was_reset) for r in waits.wait_deltas(samples, kinds).collect()}
+    # absent from the sample just before, A starts from 0 in the last one; the other server goes on
+    assert got == {(1, hour(1), "A"): (10, 60, True), (1, hour(2), "B"): (1, 1, False), (1, hour(3), "A"): (4, 70, False), (2, hour(1), "A"): (1, 10, False)}
+    # reports by latch and by class restart only the counter that fell
+    assert [(r.delta_requests, r.delta_wait_ms, r.was_reset) for r in waits.latch_deltas(samples).collect()] == [(4, 4, True)]
+    trend = {(r.server_id, r.wait_class): (r.delta_tasks, r.delta_wait_ms, r.resets) for r in waits.wait_class_trend(samples, kinds).collect()}
+    assert trend == {(1, "c"): (1 + 4 + 4, 10 + 4 + 70, 1), (1, "OTHER"): (1, 1, 0), (2, "c"): (1, 10, 0)}
 
 
 def test_job_sheet_takes_the_last_known_recipient(spark):
