@@ -26,7 +26,8 @@ from fleetlens.llm.fm_index import FMIndex
 from fleetlens.llm.words import BASE, mix, word_spans
 
 WINDOW, ANCHOR = 35, 8
-SHARD_WORDS = 1 << 19
+SHARD_WORDS = 1 << 18
+READ_AT_ONCE = 1 << 18  # code points whose words are held together
 BLANKS = str.maketrans("\t\n\v\f\r", "     ")
 
 
@@ -67,7 +68,7 @@ def segments(texts: list[str]) -> tuple[np.ndarray, ...]:
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in chunks(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()), length=lambda r: len(r[1])):
+        for part in chunks(zip(*((v.as_py() for v in c) for c in batch.columns)), READ_AT_ONCE, lambda r: len(r[1])):
             text, start, windows, anchor, content = segments([t for _, t in part])
             ids = np.array([d for d, _ in part], np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
@@ -78,7 +79,7 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The word hashes of chosen segments, or a hash of each window where the anchor is ``crowded``."""
     for batch in batches:
-        for part in chunks(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()), length=lambda r: len(r[0])):
+        for part in chunks(zip(*((v.as_py() for v in c) for c in batch.columns)), READ_AT_ONCE, lambda r: len(r[0])):
             hashes, _, _, bounds = word_spans([t for t, _ in part])
             rows = []
             for first, (_, chosen) in zip(bounds, part):
@@ -143,7 +144,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         "anchor", "content", "copies", "at.*"), "segments")
     crowded = chosen.groupBy("anchor").agg(F.sum(F.col("windows") + WINDOW).alias("n")).filter(F.col("n") > SHARD_WORDS).select(
         "anchor", F.lit(True).alias("crowded"))
-    chosen = chosen.join(F.broadcast(crowded), "anchor", "left")  # at most one anchor for every SHARD_WORDS words
+    chosen = join_grouped(chosen, crowded, "anchor", "left")
     total = chosen.filter("crowded is null").agg(F.sum(F.col("windows") + WINDOW)).first()[0] or 0
     by_doc = chosen.groupBy("doc_id").agg(F.collect_list(F.struct(
         "anchor", "content", "copies", "start", "windows", "crowded")).alias("chosen"))
