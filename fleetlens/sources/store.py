@@ -71,7 +71,7 @@ def read_current(spark: SparkSession, path: str, keys: Sequence[str], partition_
 LOG = "_log"  # which ranges each merge wrote; data without an entry (of a merge that failed) is never read
 
 
-def read_ranges(spark: SparkSession, path: str) -> DataFrame | None:
+def read_ranges(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """The table that :func:`merge_ranges` keeps at ``path``, or None when nothing was merged yet.
 
     Only the newest version of every range is read.
@@ -81,7 +81,8 @@ def read_ranges(spark: SparkSession, path: str) -> DataFrame | None:
         return None
     ranges = [c for c in log.columns if c != VERSION]
     newest = log.groupBy(*ranges).agg(F.max(VERSION).alias(VERSION))
-    return spark.read.parquet(path).join(newest, [*ranges, VERSION], "left_semi").drop(VERSION)
+    reader = spark.read if schema is None else spark.read.schema(schema.add(VERSION, T.LongType()))
+    return reader.parquet(path).join(newest, [*ranges, VERSION], "left_semi").drop(VERSION)
 
 
 def merge_ranges(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str], ranges: Sequence[str],
@@ -94,25 +95,30 @@ def merge_ranges(spark: SparkSession, batch: DataFrame, path: str, keys: Sequenc
     batch again adds nothing.
     """
     checkpoint_dir(spark)
-    cols = batch.columns
-    stored = read_ranges(spark, path)
+    cols, version = batch.columns, time.time_ns() // 1000
+
+    def current() -> DataFrame | None:
+        table = read_ranges(spark, path, T.StructType(list(batch.schema.fields)))
+        return None if table is None else table.select(*cols)
+
+    stored = current()
     if stored is None:
-        merged, changed = batch, batch
+        merged = batch.withColumn("_changed", F.lit(True))
     else:
-        stored = stored.select(*cols)
         old = stored.join(batch.select(*ranges).distinct(), list(ranges), "left_semi")
-        kept = old if combine else old.join(batch.select(*keys), list(keys), "left_anti")
-        merged = kept.unionByName(batch)
-        merged = combine(merged).select(*cols) if combine else merged
-        changed = _not_current(merged, old, cols)
-    written = changed.select(*ranges).distinct().checkpoint()
-    if not written.isEmpty():
-        version = time.time_ns() // 1000
-        rows = merged.join(written, list(ranges), "left_semi").hint("rebalance", *ranges)
-        rows.write.partitionBy(*ranges).parquet(f"{path}/{VERSION}={version}")
-        written.withColumn(VERSION, F.lit(version)).coalesce(1).write.mode("append").parquet(f"{path}/{LOG}")
-    table = read_ranges(spark, path)
-    return batch.limit(0) if table is None else table.select(*cols)
+        both = old.withColumn("_old", F.lit(True)).unionByName(batch.withColumn("_old", F.lit(False)))
+        before = both.groupBy(*keys).agg(F.max(F.when(F.col("_old"), F.struct(*cols))).alias("_before"),
+                                         F.bool_and("_old").alias("_kept"))
+        rows = combine(both.drop("_old")).select(*cols) if combine else both.join(before.filter("NOT _kept"), list(keys), "left_anti").drop(
+            "_old").unionByName(batch)
+        merged = rows.join(before.drop("_kept"), list(keys)).withColumn(
+            "_changed", ~F.struct(*cols).eqNullSafe(F.col("_before"))).drop("_before")
+    merged = merged.checkpoint()
+    written = merged.filter("_changed").select(*ranges).distinct().withColumn(VERSION, F.lit(version))
+    rows = merged.drop("_changed").join(written.select(*ranges), list(ranges), "left_semi")
+    rows.hint("rebalance", *ranges).write.partitionBy(*ranges).parquet(f"{path}/{VERSION}={version}")
+    written.coalesce(1).write.mode("append").parquet(f"{path}/{LOG}")
+    return current()
 
 
 def upsert(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
