@@ -29,6 +29,8 @@ FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 BLANK = re.compile("(?<=[!-~\xa1-\u167f]) (?=[!-~\xa1-\u167f])")
 CACHED_WORDS = 1 << 19
 FREQUENT = 1 << 20  # pairs whose counts every task holds; rarer ones are joined
+ROWS_AT_ONCE = 1000  # documents whose links are held together
+LOW = (1 << 32) - 1
 B_BITS = 16  # a pair of ids as one number: a << B_BITS | b
 
 SEPARATORS = ",|;"  # after an id: one of its side follows, the other side, or the next group
@@ -200,16 +202,6 @@ class Words(dict):
         return spread(self.ends[words], self.ends[words + 1] - self.ends[words])
 
 
-def _count_documents(words: Words, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """``(pair, documents)``: how many of the texts link each id pair."""
-    found, bounds = words.number(texts)
-    text_of = np.repeat(np.arange(len(texts)), np.diff(bounds))
-    seen = distinct(text_of << 32 | found)
-    index, entry = words.pairs_of(seen & 0xFFFFFFFF)
-    every = distinct((seen >> 32)[index] << 32 | words.pairs[entry])
-    return np.unique(every & 0xFFFFFFFF, return_counts=True)
-
-
 def default_paths() -> tuple[str, str]:
     """Files of both tokenizers in the folder ``TOKENIZER_DIR``."""
     return tuple(os.path.join(os.environ["TOKENIZER_DIR"], name) for name in FILES)
@@ -227,60 +219,28 @@ def _words_for(paths: tuple[str, str] | None) -> Words:
     return _words[paths]
 
 
-def count_pairs(docs: DataFrame, text_col: str = "text", paths: tuple[str, str] | None = None) -> DataFrame:
-    """``pair``, ``documents`` that link it, and whether that is the ``best`` count of its first id."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _words_for(paths)
-        for batch in batches:
-            for part in chunks(t.as_py() or "" for t in batch.column(0)):
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in _count_documents(words, part)], ["pair", "documents"])
-
-    counts = store(docs.select(text_col).mapInArrow(count, "pair long, documents long").groupBy("pair").agg(
-        F.sum("documents").alias("documents")), "pair_counts")
-    a = F.shiftright("pair", B_BITS)
-    highest = counts.groupBy(a.alias("a")).agg(F.max("documents").alias("highest"))  # a row for each id of the vocabulary
-    return store(counts.join(highest, a == F.col("a")).select(
-        "pair", "documents", (F.col("documents") == F.col("highest")).alias("best")), "pair_support")
+def _packed_links(words: Words, found: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """For each text the links of its words: 64-bit numbers of an id pair (low half) and how often it is linked."""
+    text_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    place = np.sort(text_of << 32 | found)  # a word that a text repeats is listed once
+    first = np.flatnonzero(np.append(True, place[1:] != place[:-1])[:len(place)])
+    times, place = np.diff(np.append(first, len(place))), place[first]
+    index, entry = words.pairs_of(place & LOW)
+    packed = words.links[entry] * times[index] << 32 | words.pairs[entry]
+    ends = np.searchsorted((place >> 32)[index], np.arange(len(bounds))).tolist()
+    return [packed[i:j].tobytes() for i, j in zip(ends, ends[1:])]
 
 
-def _support(words: Words, found: np.ndarray, common: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(sums, place, entry)``: of each word in ``found``, its links that are best and the documents behind all its links.
+def align_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", paths: tuple[str, str] | None = None) -> DataFrame:
+    """For every row its aligned ``groups`` (``a1,a2|b1;a3|b2,b3``) and the numbers of tokens, groups and links.
 
-    Links of pairs that ``common`` lacks are left out of the sums; ``entry``
-    lists them, with the ``place`` of the word in ``found``.
+    ``links`` packs the linked id pairs for :func:`count_pairs` and
+    :func:`add_support`, and ``row`` tells rows apart.  Null and empty texts,
+    and those whose bytes a tokenizer changes, have no tokens.  Repeated rows
+    are aligned again, an empty table gives no rows, and other columns are
+    ignored whatever their names.
     """
-    pairs, documents, best = common
-    different, number = np.unique(found, return_inverse=True)
-    index, entry = words.pairs_of(different)
-    at = np.searchsorted(pairs, words.pairs[entry])
-    known = np.append(pairs, -1)[at] == words.pairs[entry]
-    sums = np.zeros((len(different), 2), np.int64)
-    for column, value in enumerate((best, documents)):
-        np.add.at(sums[:, column], index[known], words.links[entry[known]] * value[at[known]])
-    rare, size = entry[~known], np.bincount(index[~known], minlength=len(different))
-    place, at = spread((np.cumsum(size) - size)[number], size[number])
-    return sums[number], place, rare[at]
-
-
-def align_documents(docs: DataFrame, counts: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    paths: tuple[str, str] | None = None, frequent: int = FREQUENT) -> DataFrame:
-    """For every row its aligned ``groups`` (``a1,a2|b1;a3|b2,b3``), numbers of tokens, groups and links, and their support.
-
-    ``counts`` comes from :func:`count_pairs`.  ``n_best`` counts links whose
-    pair is the most frequent of its first id; ``count_sum`` adds up the
-    documents that hold each link's pair.  Both cover the ``frequent`` most
-    common pairs, which every task holds; the few other links are listed in
-    ``rare``, and :func:`add_rare_links` adds them from the full table.
-
-    Null and empty texts, and those whose bytes a tokenizer changes, have no
-    tokens.  Repeated rows are documents of their own (``row`` tells them
-    apart), an empty table gives no rows, and other columns are ignored
-    whatever their names.
-    """
-    common = counts.orderBy(F.desc("documents"), "pair").limit(frequent).toPandas().sort_values("pair")
-    shared = docs.sparkSession.sparkContext.broadcast([common[c].to_numpy(np.int64) for c in ("pair", "documents", "best")])
-    names = ["row", id_col, *COUNTS, "n_best", "count_sum", "groups", "rare"]
+    names = ["row", id_col, *COUNTS, "groups", "links"]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _words_for(paths)
@@ -288,35 +248,83 @@ def align_documents(docs: DataFrame, counts: DataFrame, id_col: str = "doc_id",
             at = 0
             for part in chunks(t.as_py() or "" for t in batch.column(2)):
                 found, bounds = words.number(part)
-                sums, place, entry = _support(words, found, shared.value)
-                values = np.concatenate([words.counts[found], sums], 1)
-                totals = np.diff(np.concatenate([np.zeros((1, values.shape[1]), np.int64), np.cumsum(values, 0)])[bounds], axis=0)
+                sums = np.concatenate([np.zeros((1, len(COUNTS)), np.int64), np.cumsum(words.counts[found], 0)])
                 groups = [";".join([words.groups[w] for w in found[i:j].tolist()]) for i, j in zip(bounds, bounds[1:])]
-                rare = pa.StructArray.from_arrays([pa.array(words.pairs[entry]), pa.array(words.links[entry])], ["pair", "links"])
                 yield pa.RecordBatch.from_arrays(
-                    [*(c.slice(at, len(part)) for c in batch.columns[:2]), *map(pa.array, totals.T), pa.array(groups, pa.string()),
-                     pa.ListArray.from_arrays(pa.array(np.searchsorted(place, bounds), pa.int32()), rare)], names=names)
+                    [*(c.slice(at, len(part)) for c in batch.columns[:2]), *map(pa.array, np.diff(sums[bounds], axis=0).T),
+                     pa.array(groups, pa.string()), pa.array(_packed_links(words, found, bounds), pa.binary())], names=names)
                 at += len(part)
 
     kind = docs.schema[id_col].dataType.simpleString()
-    numbers = ", ".join(f"{c} long" for c in names[2:-2])
     return docs.select(F.monotonically_increasing_id().alias("row"), id_col, text_col).mapInArrow(
-        align, f"row long, `{id_col}` {kind}, {numbers}, groups string, rare array<struct<pair: long, links: long>>")
+        align, f"row long, `{id_col}` {kind}, {', '.join(f'{c} long' for c in COUNTS)}, groups string, links binary")
+
+
+def _unpacked(links: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(text, pair, times)`` of the packed links of several texts."""
+    packed = [np.frombuffer(value.as_buffer(), np.int64) for value in links]
+    every = np.concatenate([np.zeros(0, np.int64), *packed])
+    return np.repeat(np.arange(len(packed)), [len(p) for p in packed]), every & LOW, every >> 32
 
 
-def add_rare_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """Stored rows of :func:`align_documents` with ``n_best`` and ``count_sum`` over all links."""
-    rare = aligned.select("row", F.inline("rare"))
-    more = join_grouped(rare, counts, "pair").groupBy("row").agg(
-        F.sum(F.col("links") * F.col("best").cast("long")).alias("more_best"), F.sum(F.col("links") * F.col("documents")).alias("more_sum"))
-    added = {c: F.col(c) + F.coalesce(more, F.lit(0)) for c, more in (("n_best", "more_best"), ("count_sum", "more_sum"))}
-    return aligned.join(more, "row", "left").withColumns(added).drop("row", "rare", "more_best", "more_sum")
+def count_pairs(aligned: DataFrame) -> DataFrame:
+    """``pair``, the ``documents`` that link it, and whether that is the ``best`` count of its first id."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                text, pair, _ = _unpacked(batch.column(0).slice(at, ROWS_AT_ONCE))
+                found = np.unique(distinct(text << 32 | pair) & LOW, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["pair", "documents"])
+
+    counts = store(aligned.select("links").mapInArrow(count, "pair long, documents long").groupBy("pair").agg(
+        F.sum("documents").alias("documents")), "pair_counts")
+    a = F.shiftright("pair", B_BITS)
+    highest = counts.groupBy(a.alias("a")).agg(F.max("documents").alias("highest"))  # a row for each id of the vocabulary
+    return store(counts.join(highest, a == F.col("a")).select(
+        "pair", "documents", (F.col("documents") == F.col("highest")).alias("best")), "pair_support")
+
+
+def add_support(aligned: DataFrame, frequent: int = FREQUENT) -> DataFrame:
+    """Stored rows of :func:`align_documents` with how well all of them together support each row's links.
+
+    ``n_best`` counts links whose pair is the most frequent of its first id;
+    ``count_sum`` adds up the documents that hold each link's pair.  Every task
+    holds the counts of the ``frequent`` most common pairs; links of others are
+    few, and are joined to the full table of counts.
+    """
+    counts = count_pairs(aligned)
+    common = counts.orderBy(F.desc("documents"), "pair").limit(frequent).toPandas().sort_values("pair")
+    shared = aligned.sparkSession.sparkContext.broadcast([common[c].to_numpy(np.int64) for c in ("pair", "documents", "best")])
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, documents, best = shared.value
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                text, pair, times = _unpacked(part.column(1))
+                at = np.searchsorted(pairs, pair)
+                known = np.append(pairs, -1)[at] == pair
+                ends = np.searchsorted(text, np.arange(len(part) + 1))
+                sums = [np.diff(np.append(0, np.cumsum(times * np.where(known, np.append(value, 0)[at], 0)))[ends]) for value in (best, documents)]
+                rare = pa.StructArray.from_arrays([pa.array(pair[~known]), pa.array(times[~known])], ["pair", "times"])
+                rare_ends = np.searchsorted(text[~known], np.arange(len(part) + 1))
+                yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, sums), pa.ListArray.from_arrays(pa.array(rare_ends, pa.int32()), rare),
+                                                  *part.columns[2:]], names=["row", "n_best", "count_sum", "rare", *part.schema.names[2:]])
+
+    others = aligned.select("row", "links", F.struct(*[c for c in aligned.columns if c not in ("row", "links")]).alias("others"))
+    schema = T.StructType([*T.StructType.fromDDL("row long, n_best long, count_sum long, rare array<struct<pair: long, times: long>>").fields,
+                           others.schema["others"]])
+    weighed = store(others.mapInArrow(weigh, schema), "weighed")
+    more = join_grouped(weighed.select("row", F.inline("rare")), counts, "pair").groupBy("row").agg(
+        F.sum(F.col("times") * F.col("best").cast("long")).alias("more_best"), F.sum(F.col("times") * F.col("documents")).alias("more_sum"))
+    return weighed.join(more, "row", "left").select(
+        "others.*", (F.col("n_best") + F.coalesce("more_best", F.lit(0))).alias("n_best"),
+        (F.col("count_sum") + F.coalesce("more_sum", F.lit(0))).alias("count_sum"))
 
 
 def run_alignment(spark: SparkSession, tables_dir: str, paths: tuple[str, str] | None = None, frequent: int = FREQUENT) -> DataFrame:
     """How well the tokens of two vocabularies line up in every document, with a digest of the aligned groups."""
-    docs = read(spark, tables_dir, "documents")
-    counts = count_pairs(docs, paths=paths)
-    aligned = align_documents(docs, counts, paths=paths, frequent=frequent)
+    aligned = align_documents(read(spark, tables_dir, "documents"), paths=paths)
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
-    return add_rare_links(store(aligned.select(*[c for c in aligned.columns if c != "groups"], digest), "aligned"), counts)
+    return add_support(store(aligned.select(*[c for c in aligned.columns if c != "groups"], digest), "aligned"), frequent)

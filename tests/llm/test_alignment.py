@@ -57,16 +57,13 @@ def expected():
 def test_alignment_matches_whole_texts(spark, expected, frequent):
     rows = [(i % 5, t, "x", i) for i, t in enumerate(TEXTS)]  # ids repeat, and two columns have names that the result uses
     docs = spark.createDataFrame(rows, "doc_id long, text string, groups string, n_a long").repartition(3)
-    counts = alignment.count_pairs(docs)
-    aligned = alignment.align_documents(docs, counts, frequent=frequent)
-    got = alignment.add_rare_links(aligned.checkpoint(), counts).collect()
+    got = alignment.add_support(alignment.align_documents(docs).checkpoint(), frequent).collect()
     assert sorted((r.doc_id, *[r[c] for c in COUNTS]) for r in got) == sorted((i % 5, *e) for i, e in enumerate(expected))
 
 
 def test_an_empty_table_has_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    counts = alignment.count_pairs(docs)
-    assert alignment.add_rare_links(alignment.align_documents(docs, counts).checkpoint(), counts).count() == 0
+    assert alignment.add_support(alignment.align_documents(docs).checkpoint()).count() == 0
 
 
 def test_no_token_reaches_over_a_blank_between_words():
