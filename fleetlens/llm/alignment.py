@@ -29,6 +29,7 @@ FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 BLANK = re.compile("(?<=[!-~\xa1-\u167f]) (?=[!-~\xa1-\u167f])")
 CACHED_WORDS = 1 << 19
 FREQUENT = 1 << 20  # pairs whose counts every task holds; rarer ones are joined
+READ_AT_ONCE = 1 << 18  # code points whose words are held together
 ROWS_AT_ONCE = 1000  # documents whose links are held together
 LOW = (1 << 32) - 1
 B_BITS = 16  # a pair of ids as one number: a << B_BITS | b
@@ -246,7 +247,7 @@ def align_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         words = _words_for(paths)
         for batch in batches:
             at = 0
-            for part in chunks(t.as_py() or "" for t in batch.column(2)):
+            for part in chunks((t.as_py() or "" for t in batch.column(2)), READ_AT_ONCE):
                 found, bounds = words.number(part)
                 sums = np.concatenate([np.zeros((1, len(COUNTS)), np.int64), np.cumsum(words.counts[found], 0)])
                 groups = [";".join([words.groups[w] for w in found[i:j].tolist()]) for i, j in zip(bounds, bounds[1:])]
