@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.operators import backups, databases
 from fleetlens.sources.readers import read_table
@@ -31,9 +34,22 @@ def run_backup_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backups.backup_trend(read_table(spark, tables_dir, "backup_sets"))
 
 
-def run_backup_media_check(spark: SparkSession, tables_dir: str, newest: int = 1000,
-                           listing: DataFrame | None = None) -> DataFrame:
-    return backups.backup_media_check(read_table(spark, tables_dir, "backup_sets"), listing, newest=newest)
+def list_files(spark: SparkSession, folder: str, server_id: int) -> DataFrame:
+    """``(server_id, file_name)`` of all files below a server's backup folder; only their names are read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return files.select(F.lit(server_id).cast("long").alias("server_id"), F.element_at(F.split("path", "/"), -1).alias("file_name"))
+
+
+def run_backup_media_check(spark: SparkSession, tables_dir: str, folders: dict[int, str] | None = None, newest: int = 1000) -> DataFrame:
+    """``folders`` gives the backup folder of each server; sets of other servers stay unchecked."""
+    backups_ = read_table(spark, tables_dir, "backup_sets")
+    if not folders:
+        return backups.backup_media_check(backups_, newest=newest)
+    listings = [list_files(spark, folder, server) for server, folder in folders.items()]
+    listing = functools.reduce(DataFrame.unionByName, listings)
+    base = F.element_at(F.split("physical_device_name", r"[/\\]"), -1)  # device names are paths on the server
+    listed = backups.backup_media_check(backups_.filter(F.col("server_id").isin(*folders)).withColumn("physical_device_name", base), listing, newest)
+    return listed.unionByName(backups.backup_media_check(backups_.filter(~F.col("server_id").isin(*folders)), newest=newest))
 
 
 def run_restore_plan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens.operators import backups, indexes, jobs, waits
 from fleetlens.plans import databases, files, incidents, ingest, workload
@@ -54,6 +56,18 @@ def test_media_are_unchecked_without_a_listing(spark):
     assert status(backups.backup_media_check(sets, listing)) == {(1, 1): "missing", (1, 2): "present", (2, 1): "present", (2, 2): "missing"}
 
 
+def test_media_are_looked_up_in_backup_folders(spark, sf01, scratch_dir):
+    sets = spark.read.parquet(f"{sf01}/backup_sets.parquet")
+    server, device = sets.groupBy("server_id", "media_set_id").agg(F.max("physical_device_name").alias("d")).select("server_id", "d").first()
+    sets.unionByName(sets.withColumn("server_id", F.lit(-1).cast("long"))).write.parquet(f"{scratch_dir}/tables/backup_sets.parquet")
+    os.makedirs(f"{scratch_dir}/backups/old")
+    with open(f"{scratch_dir}/backups/old/{device.replace(chr(92), '/').split('/')[-1]}", "w") as file:
+        file.write("made up for the test")
+    found = databases.run_backup_media_check(spark, f"{scratch_dir}/tables", {server: f"{scratch_dir}/backups"})
+    status = {(r.server_id == server, r.status) for r in found.select("server_id", "status").distinct().collect()}
+    assert status == {(True, "present"), (True, "missing"), (False, "unchecked")}
+
+
 def test_an_index_with_the_same_first_keys_covers(spark):
     rows = [(1, "Id", None, True), (2, "a", None, False), (3, " A ,b", "c", False), (4, "a,b", "C", False), (5, "b", None, True), (6, "b", "d", False)]
     stats = spark.createDataFrame([(1, hour(0), 1, 1, i, 1, f"i{i}", k, n, u, 128) for i, k, n, u in rows],
