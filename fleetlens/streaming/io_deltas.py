@@ -1,7 +1,7 @@
 """Streaming changes of the I/O counters of every database file.
 
 Built on the counter stream: a file's state is its last kept sample, and its
-samples are taken in the order of their time.  A sample that is not later than
+samples are taken in the order of their time, whatever the order of the files present.  A sample that is not later than
 the last kept one (a copy, or one that was sent again) is dropped.  When any of
 the six counters fell, the server restarted: all changes are the new values.
 """
@@ -38,8 +38,8 @@ def io_delta_stream(samples: DataFrame, watermark: str | None = None) -> DataFra
 
 
 def start_io_deltas(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                    max_files_per_trigger: int | None = 64, available_now: bool = True,
+                    max_files_per_trigger: int | None = None, available_now: bool = True,
                     watermark: str | None = None) -> StreamingQuery:
-    """Start the stream from a folder (or glob) of file I/O samples into a Parquet sink."""
+    """Start the stream from a folder (or glob) of file I/O samples into a Parquet sink; bound as in :func:`stream_files`."""
     samples = stream_files(spark, "file_io_samples", source, max_files_per_trigger)
     return append_stream(io_delta_stream(samples, watermark), sink, checkpoint, available_now)

@@ -4,8 +4,9 @@
 into per-key changes for any key and counter columns; :func:`wait_delta_stream`
 applies it to wait samples per server and wait type.
 
-Samples arrive as files (in ``received_ts`` order across files).  State per
-``(server_id, wait_type)`` holds the last kept sample.  A sample whose
+Samples arrive as files.  All files present form one micro-batch, in which a
+key's samples are put in ``received_ts`` order, so a backlog may be in any
+order.  State per ``(server_id, wait_type)`` holds the last kept sample.  A sample whose
 ``snapshot_ts`` is not later than the newest kept sample of its key that
 arrived before it is dropped (late or repeated); every other sample is kept
 and, except for a key's first, emits its change against the previous kept
@@ -142,8 +143,13 @@ def wait_delta_stream(samples: DataFrame, kinds: DataFrame, watermark: str | Non
                          F.col("delta_signal_wait_time_ms").alias("delta_signal_ms"), "was_reset")
 
 
-def stream_files(spark: SparkSession, table: str, source: str, max_files_per_trigger: int | None = 64) -> DataFrame:
-    """A stream of the sample files in a folder (or glob), in the declared schema of ``table``."""
+def stream_files(spark: SparkSession, table: str, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the sample files in a folder (or glob), in the declared schema of ``table``.
+
+    By default all files present form one micro-batch.  A bound takes the oldest
+    files first, so it suits only folders whose files were written in the order
+    of their samples: a sample that a later micro-batch brings is late.
+    """
     reader = spark.readStream.schema(schema_of(table))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -159,13 +165,13 @@ def append_stream(rows: DataFrame, sink: str, checkpoint: str, available_now: bo
 
 
 def start_wait_deltas(spark: SparkSession, source: str, kinds: DataFrame, sink: str, checkpoint: str,
-                      max_files_per_trigger: int | None = 64, available_now: bool = True,
+                      max_files_per_trigger: int | None = None, available_now: bool = True,
                       watermark: str | None = None) -> StreamingQuery:
     """Start the stream from a folder (or glob) of wait sample files into a Parquet sink.
 
-    ``max_files_per_trigger`` bounds each micro-batch, and with it the rows
-    one key's group holds in a Python worker, even when a backlog of files is
-    processed at once.
+    A key's group holds one server's samples of one wait type in a Python worker,
+    about 100,000 small rows for a year's backlog.  ``max_files_per_trigger`` as
+    in :func:`stream_files`.
     """
     samples = stream_files(spark, "wait_samples", source, max_files_per_trigger)
     return append_stream(wait_delta_stream(samples, kinds, watermark), sink, checkpoint, available_now)

@@ -88,6 +88,26 @@ def test_restart_and_batches_give_same_result(spark, sf01, scratch_dir):
     assert spark.read.schema(OUTPUT_SCHEMA).parquet(f"{scratch_dir}/sink").count() == len(expected)
 
 
+def test_a_backlog_of_many_files_may_be_in_any_order(spark, scratch_dir):
+    # more files than one, the newest samples in the oldest files
+    t0 = dt.datetime(2026, 1, 1)
+    columns = [c.split(" ")[0] for c in schema_of("wait_samples").split(", ")]
+    source = f"{scratch_dir}/source"
+    for i in reversed(range(70)):
+        at = t0 + dt.timedelta(minutes=5 * i)
+        row = dict.fromkeys(columns, 0) | {"server_id": 1, "snapshot_ts": at, "received_ts": at, "wait_type": "LOCK", "kind": "WAIT",
+                                           "waiting_tasks_count": i, "wait_time_ms": 10 * i}
+        folder = f"{scratch_dir}/staged{i}"
+        spark.createDataFrame([tuple(row[c] for c in columns)], schema_of("wait_samples")).coalesce(1).write.parquet(folder)
+        os.makedirs(source, exist_ok=True)
+        target = shutil.copy(glob.glob(f"{folder}/*.parquet")[0], f"{source}/{i}.parquet")
+        os.utime(target, (1_700_000_000 - 60 * i,) * 2)
+    kinds = spark.createDataFrame([("SLEEP", "WAIT", "Idle", True)], schema_of("wait_kinds"))
+    start_wait_deltas(spark, source, kinds, f"{scratch_dir}/sink", f"{scratch_dir}/ckpt").awaitTermination()
+    got = spark.read.schema(OUTPUT_SCHEMA).parquet(f"{scratch_dir}/sink").collect()
+    assert len(got) == 69 and {(r.delta_tasks, r.delta_wait_ms, r.was_reset) for r in got} == {(1, 10, False)}
+
+
 def test_changes_sum_to_last_minus_first_without_resets(spark, sf01, scratch_dir):
     out = streams.run_stream_wait_deltas(spark, sf01, out_dir=scratch_dir).toPandas()
     raw = read_table(spark, sf01, "wait_samples").toPandas()
