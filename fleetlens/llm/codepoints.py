@@ -6,7 +6,7 @@ import functools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import regex
+import tiktoken
 
 LETTER, NUMBER, OTHER, SPACE = range(4)
 CHUNK = 1 << 20  # code points handled at once
@@ -14,13 +14,13 @@ CHUNK = 1 << 20  # code points handled at once
 
 @functools.cache
 def class_table() -> np.ndarray:
-    """The class of every code point, from the Unicode properties L, N and White_Space."""
+    """The class of every code point, from the Unicode properties L, N and White_Space as the public tokenizer knows them."""
     table = np.full(0x110000, OTHER, np.uint8)
     every = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))
-    for kind, name in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
-        for run in regex.finditer(name, every):
-            at = np.frombuffer(run[0].encode("utf-32-le"), "<u4")
-            table[at] = kind
+    single = {bytes([b]): b for b in range(256)}
+    for kind, name in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (SPACE, r"\s")):
+        matches = tiktoken.Encoding(name, pat_str=name, mergeable_ranks=single, special_tokens={}).encode_ordinary(every)
+        table[np.frombuffer(bytes(matches).decode().encode("utf-32-le"), "<u4")] = kind
     return table
 
 
