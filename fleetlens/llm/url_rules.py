@@ -97,6 +97,8 @@ def page_links(pages: DataFrame) -> DataFrame:
 def judge_urls(urls: DataFrame, rules: DataFrame, links: DataFrame, default: str = ALLOW) -> DataFrame:
     """``urls`` (columns of its own plus ``url``) with ``host``, ``path``, ``rule`` and ``verdict``.
 
+    Columns of ``urls`` with one of these four names give way to them.
+
     A URL's own rule decides.  Without one its group does: allowed if a rule
     allows any member, else blocked if a rule blocks any, else ``default``.
     Null URLs get empty host and path and ``default``; repeated URLs are judged
@@ -107,10 +109,11 @@ def judge_urls(urls: DataFrame, rules: DataFrame, links: DataFrame, default: str
     decided = (members.groupBy("component").agg(F.min("rule_verdict").alias("group_verdict"))  # "allow" < "block"
                .filter("group_verdict is not null"))
     inherited = members.filter("rule is null").join(decided, "component").select(F.col("node").alias("_url"), "group_verdict")
-    own = match_rules(urls.select(*urls.columns, url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path")), rules)
+    others = F.struct(*[F.col(f"`{c}`") for c in urls.columns if c.lower() not in ("host", "path", "rule", "verdict")])
+    own = match_rules(urls.select(others.alias("row"), url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path")), rules)
     verdict = F.coalesce("rule_verdict", "group_verdict", F.lit(default))
-    return (own.join(inherited, own["url"] == inherited["_url"], "left")
-            .select(*urls.columns, "host", "path", "rule", verdict.alias("verdict")))
+    return (own.join(inherited, F.col("row.url") == F.col("_url"), "left")
+            .select("row.*", "host", "path", "rule", verdict.alias("verdict")))
 
 
 def run_url_verdicts(spark: SparkSession, tables_dir: str, rules: list[tuple[str, str, str]] | None = None) -> DataFrame:
