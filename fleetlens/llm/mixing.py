@@ -100,14 +100,16 @@ def realise_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFra
     """``docs`` with one row for each use: ``epoch`` from 0, and ``position``, the place in the training order.
 
     Sorted by ``position`` (0 to 1), every stretch holds the sources by weight.
+    Columns of ``docs`` with one of these two names give way to them.  Repeated
+    rows are used alike; an empty table gives no rows.
     """
-    plan = mixture.sources.select(F.col("source").alias("_source"), F.col("repeats").alias("_repeats"), F.col("cut").alias("_cut"))
-    rounds = F.floor("_repeats").cast("int")
-    rows = docs.join(plan, F.coalesce(docs["source"], F.lit("")) == F.col("_source"))
-    rows = rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), rounds))).withColumn("_place", _place(F.col("epoch"), seed))
-    rows = rows.filter((F.col("epoch") < rounds) | (F.col("_place") < F.col("_cut")))
-    return rows.withColumn("position", F.least(F.lit(1.0), (F.col("epoch") + F.col("_place")) / F.col("_repeats"))).drop(
-        "_source", "_repeats", "_cut", "_place")
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("epoch", "position")])
+    rows = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), others.alias("row")).join(
+        mixture.sources.select("source", "repeats", "cut"), "source")
+    rounds = F.floor("repeats").cast("int")
+    rows = rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), rounds))).withColumn("place", _place(F.col("epoch"), seed))
+    rows = rows.filter((F.col("epoch") < rounds) | (F.col("place") < F.col("cut")))
+    return rows.select("row.*", "epoch", F.least(F.lit(1.0), (F.col("epoch") + F.col("place")) / F.col("repeats")).alias("position"))
 
 
 def run_source_mixture(spark: SparkSession, tables_dir: str, repetition_limit: float = 2.0) -> DataFrame:
