@@ -184,11 +184,14 @@ def remove_repeats(docs: DataFrame, keep: Column | None = None) -> DataFrame:
 
     A text that loses words keeps the others, joined by one space.  All copies of a repeated passage go, the first one too.  Null and empty
     texts have no words; an empty table gives no rows; other columns are
-    ignored.  ``keep`` is passed through as column ``kept``.
+    ignored.  Different texts may share a doc_id; a repeated row repeats all its
+    passages.  ``keep`` is passed through as column ``kept``.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
                         *([] if keep is None else [keep.alias("kept")]))
-    rows = texts.join(repeated_spans(docs), "doc_id", "left").select("doc_id", "text", "spans", *texts.columns[2:])
+    key = F.xxhash64("doc_id", "text")
+    spans = repeated_spans(texts.select(key.alias("doc_id"), "text")).withColumnRenamed("doc_id", "row_key")
+    rows = texts.withColumn("row_key", key).join(spans, "row_key", "left").select("doc_id", "text", "spans", *texts.columns[2:])
     found = T.StructType([rows.schema[0], *T.StructType.fromDDL("n_words long, n_removed long, left string").fields,
                           *rows.schema.fields[3:]])
     return rows.mapInArrow(_kept, found)
