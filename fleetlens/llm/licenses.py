@@ -47,6 +47,14 @@ TEMPLATES = {
                  "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "CC-BY-NC": ["Licensed under CC BY-NC 4.0.",
                  "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "AGPL": ["under the terms of the GNU Affero General Public License as published by the Free Software Foundation"],
+    "EPL-2.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+            " granted, provided that the above copyright notice and this permission notice appear in all copies."],
+    "Zlib": ["Permission is granted to anyone to use this software for any purpose, including commercial applications, and to"
+             " alter it and redistribute it freely"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
     "CC0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights"],
 }
 # Ordinary sentences that share words with notices.
@@ -81,9 +89,10 @@ class LicenseModel:
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """``(doc_id, paragraph, grams)``: one row per line of every text."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("paragraph", "line"))
-    return lines.select("doc_id", "paragraph", ngrams(F.col("line")).alias("grams"))
+    """``(doc_id, row, paragraph, grams)``: one row per line of every text; ``row`` tells rows of one doc_id apart."""
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("content"), F.monotonically_increasing_id().alias("number"))
+    lines = rows.select("doc_id", F.struct("content", "number").alias("row"), F.posexplode(F.split("text", "\n", -1)).alias("paragraph", "line"))
+    return lines.select("doc_id", "row", "paragraph", ngrams(F.col("line")).alias("grams"))
 
 
 def fit_licenses(background: DataFrame, sample: int = 200) -> LicenseModel:
@@ -95,8 +104,9 @@ def fit_licenses(background: DataFrame, sample: int = 200) -> LicenseModel:
 def fit_weights(background: DataFrame, sample: int = 200) -> LicenseModel:
     """Train on templates, parts of them, ordinary sentences and lines of ``sample`` documents of ``background``.
 
-    Background lines that share a word triple's length or more with a template
-    are left out, as they may be notices.  The threshold stays at one half.
+    Background lines that a template confirms are left out, as they are notices;
+    lines that merely resemble one are what the model must learn to tell apart.
+    The threshold stays at one half.
     """
     spark = background.sparkSession
     rows = [(family, i, text) for family, texts in TEMPLATES.items() for i, text in enumerate(texts)]
@@ -108,14 +118,17 @@ def fit_weights(background: DataFrame, sample: int = 200) -> LicenseModel:
                     F.array_join(F.slice(words, F.greatest(F.lit(1), n / 3).cast("int"), n), " "))
     notices = known.select("family", F.explode(parts).alias("text")).select("family", ngrams(F.col("text")).alias("grams"))
     templates = known.filter(F.col("family") != OTHER).select("family", "template", ngrams(F.col("text")).alias("grams"))
-    vocabulary = [r[0] for r in templates.select(F.explode("grams").alias("g")).distinct().collect()]  # of the constants above
+    known_grams = [r.grams for r in templates.select("grams").collect()]  # of the constants above
+    vocabulary = sorted(set().union(*known_grams))
+    shares = [F.size(F.array_intersect("grams", F.lit(t).cast("array<bigint>"))) / F.greatest(F.lit(1), F.least(F.lit(len(t)), F.size("grams")))
+              for t in known_grams]
     held = F.array_intersect("grams", F.lit(vocabulary).cast("array<bigint>"))
     some = background.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    others = paragraphs(some).filter(F.size(held) < 3).select(F.lit(OTHER).alias("family"), "grams")
+    others = paragraphs(some).filter(F.greatest(*shares) < CONFIRMED).select(F.lit(OTHER).alias("family"), "grams")
     families = [*TEMPLATES, OTHER]
     labelled = notices.unionByName(others).select(
         (F.array_position(F.lit(families), F.col("family")) - 1).cast("double").alias("label"), "family",
-        F.transform(held, lambda g: g.cast("string")).alias("tokens")).cache()
+        F.transform(held, lambda g: g.cast("string")).alias("tokens")).coalesce(1).cache()  # a few thousand short rows
     counts = CountVectorizer(inputCol="tokens", outputCol="features", binary=True).fit(labelled)
     balance = F.when(F.col("family") == OTHER, 0.1).otherwise(1.0)
     model = LogisticRegression(family="multinomial", regParam=0.002, elasticNetParam=0.1, maxIter=100,
@@ -148,10 +161,10 @@ def notice_threshold(docs: DataFrame, scored: DataFrame) -> float:
 def score_lines(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """The lines that read like a notice: likeliest family (``guess``), its ``probability`` and the ``template_share``."""
     grams = paragraphs(docs).withColumn("size", F.size("grams")).select(
-        "doc_id", "paragraph", "size", F.explode("grams").alias("gram"))
+        "doc_id", "row", "paragraph", "size", F.explode("grams").alias("gram"))
     hits = grams.join(F.broadcast(model.weights), "gram")  # as many rows as the templates have n-grams
     sums = [F.sum(F.col("weights")[i]).alias(f"s{i}") for i in range(len(model.families))]
-    found = hits.groupBy("doc_id", "paragraph").agg(F.max("size").alias("size"), *sums,
+    found = hits.groupBy("doc_id", "row", "paragraph").agg(F.max("size").alias("size"), *sums,
                                                     F.flatten(F.collect_list("templates")).alias("templates"))
     raised = F.array(*[F.exp(F.col(f"s{i}") + b) for i, b in enumerate(model.bias)])
     total = F.aggregate("raised", F.lit(0.0), lambda a, x: a + x)
@@ -164,6 +177,7 @@ def score_lines(docs: DataFrame, model: LicenseModel) -> DataFrame:
     share = F.array_max(F.transform(F.array_distinct(own), lambda t: F.size(F.filter(own, lambda o: o == t)) / F.least(
         t["size"], F.col("size"))))
     found = found.withColumn("template_share", F.coalesce(share, F.lit(0.0)))
+    found = found.withColumn("content", F.col("row.content")).dropDuplicates(["doc_id", "content", "paragraph"])
     return found.select("doc_id", "paragraph", "guess", "probability", "template_share")
 
 
@@ -180,7 +194,8 @@ def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     threshold and at least half of the shorter of paragraph and template is in
     the other (``template_share``); else it is ``unknown``.  ``paragraph``
     counts lines from 0.  Null and empty texts give no rows, nor does an empty
-    table; repeated documents with one id count as one.
+    table.  Repeated rows count as one; different texts with one ``doc_id`` are
+    judged each by itself.
     """
     return judge_lines(score_lines(docs, model), model.threshold)
 

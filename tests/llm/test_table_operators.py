@@ -37,6 +37,16 @@ def test_aliases_share_decisions_and_allow_wins(spark):
     assert {r.url: r.verdict for r in got} == dict(zip(urls, ["allow", "allow", "block", "block", "allow", "allow"]))
 
 
+def test_url_columns_with_the_names_of_results_give_way(spark):
+    urls = spark.createDataFrame([(1, "http://d.com/de/", "h", "r", "u"), (2, None, "h", "r", "u")],
+                                 "page_id long, url string, Host string, rule string, _url string")
+    rules = spark.createDataFrame(url_rules.RULES, "host string, path string, verdict string")
+    links = spark.createDataFrame([], "src string, dst string")
+    got = sorted(map(tuple, url_rules.judge_urls(urls, rules, links).collect()))
+    assert got == [(1, "http://d.com/de/", "u", "d.com", "/de/", "com/de/", "block"), (2, None, "u", "", "", None, "allow")]
+    assert url_rules.judge_urls(urls.limit(0), rules, links).count() == 0
+
+
 def test_declared_targets_meet_their_aliases(spark):
     base = "http://a.com/x/y?q=1"
     want = {"z": "http://a.com/x/z", "../z/": "http://a.com/z/", "./": "http://a.com/x/", "/z": "http://a.com/z", "?p": "http://a.com/x/y?p",
@@ -66,3 +76,12 @@ def test_mixture_repeats_small_sources_within_the_limit(spark):
         F.count("*").alias("n"), F.countDistinct("doc_id").alias("docs")).collect()
     got = {r.source: (r.n, r.docs) for r in uses}
     assert got["big"] == (900, 900) and got[None] == (1, 1) and got["small"][1] == 100 and 148 <= got["small"][0] <= 150
+
+
+def test_mixture_gives_its_own_epoch_and_takes_empty_tables(spark):
+    docs = spark.createDataFrame([(i, "s", "a b", 77, 5) for i in range(3)], "doc_id long, source string, text string, epoch int, repeats int")
+    used = mixing.realise_mixture(docs, mixing.plan_mixture(docs))
+    assert sorted((r.doc_id, r.epoch, r.repeats) for r in used.collect()) == [(0, 0, 5), (1, 0, 5), (2, 0, 5)]
+    assert used.columns == ["doc_id", "source", "text", "repeats", "epoch", "position"]
+    none = docs.limit(0)
+    assert mixing.realise_mixture(none, mixing.plan_mixture(none)).count() == 0

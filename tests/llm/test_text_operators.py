@@ -10,6 +10,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from fleetlens.llm import bpe, chat, fingerprints, language, licenses, near_duplicates, substrings
+from fleetlens.llm.codepoints import LETTER, NUMBER, OTHER, class_table
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DOCS = "doc_id long, text string, score string"  # with a column whose name an operator also uses
@@ -27,6 +28,16 @@ def test_pieces_and_ids_are_those_of_the_public_tokenizer():
     assert [ids[a:b].tolist() for a, b in zip([0, *ends], ends)] == [known.encode_ordinary(t) for t in texts]
 
 
+def test_every_code_point_has_the_class_that_the_public_tokenizer_gives_it():
+    single = {bytes([b]): b for b in range(256)}
+    every = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))
+    table = class_table()[np.frombuffer(every.encode("utf-32-le"), "<u4")]
+    for pattern, kinds in ((r"[\p{L}\p{N}]", (LETTER, NUMBER)), (r"[^\s\p{N}]", (LETTER, OTHER))):
+        known = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=single, special_tokens={})
+        want = "".join(c for c, kind in zip(every, np.isin(table, kinds)) if kind)
+        assert bytes(known.encode_ordinary(every)).decode() == want
+
+
 def test_decoding_returns_the_text(spark):
     rows = [(1, "Hello big world, don't"), (2, None), (2, ""), (3, "é中\n" * 300)]
     docs, ranks = spark.createDataFrame([(*r, "x") for r in rows], DOCS), bpe.load_ranks()
@@ -138,6 +149,14 @@ def test_repeated_passages_match_brute_force(spark):
     assert {r.doc_id: (r.n_removed, r.left) for r in substrings.remove_repeats(docs).collect()} == want
 
 
+def test_texts_that_share_an_id_do_not_count_as_repeats(spark):
+    rng = random.Random(13)
+    one, two = (" ".join(words(rng, 50)) for _ in range(2))
+    docs = spark.createDataFrame([(1, one, "x"), (1, two, "x"), (2, one[:-1] + "!", "x")], DOCS)
+    got = sorted((r.doc_id, r.n_removed) for r in substrings.remove_repeats(docs).collect())
+    assert got == [(1, 0), (1, 49), (2, 49)] and substrings.remove_repeats(docs.limit(0)).count() == 0
+
+
 def test_a_sentence_in_many_surroundings_does_not_fill_one_shard(spark, monkeypatch):
     rng, match = random.Random(12), substrings._match
     sentence, passage = words(rng, 9), words(rng, 45)
@@ -162,9 +181,22 @@ def test_license_notices_are_told_from_ordinary_lines(spark):
     assert {r.doc_id: r.family for r in found if r.family != "unknown"} == {0: "MIT", 2: "CC-BY-NC"}
 
 
+def test_repeated_rows_and_shared_ids_do_not_add_up_to_surer_notices(spark):
+    notice, other = "Released under the MIT License.", "Distributed under the Boost Software License, Version 1.0."
+    docs = spark.createDataFrame([(1, notice, "x"), (2, notice, "x"), (2, notice, "x"), (3, notice, "x"), (3, other, "x")], DOCS)
+    found = licenses.find_licenses(docs, licenses.fit_licenses(docs)).collect()
+    assert sorted((r.doc_id, r.family) for r in found) == [(1, "MIT"), (2, "MIT"), (3, "BSL-1.0"), (3, "MIT")]
+    assert len({(round(r.probability, 9), r.template_share) for r in found if r.family == "MIT"}) == 1
+    assert all(r.template_share <= 1 for r in found)
+
+
 def test_lines_close_to_notices_raise_the_threshold(spark):
     hard = "Licensed under the Apache bridge in the archive room where seven clerks keep old maps under dusty glass all year"
     docs = spark.createDataFrame([(i, f"a line about tea {i}\n{hard if i % 9 == 0 else 'rain'}", "x") for i in range(300)], DOCS)
-    model = licenses.fit_licenses(docs)
+    # trained on two documents without such a line, so that only the threshold can hold it back
+    assert docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(2).filter("doc_id % 9 = 0").count() == 0
+    model = licenses.fit_licenses(docs, sample=2)
     found = licenses.find_licenses(docs, model).filter("template_share < 0.5").collect()
     assert len(found) == 34 and sum(r.probability > model.threshold + 1e-9 for r in found) == 0 and model.threshold > 0.5
+    learned = licenses.find_licenses(docs, licenses.fit_weights(docs)).filter("template_share < 0.5")  # those lines are in the sample
+    assert learned.count() == 0
