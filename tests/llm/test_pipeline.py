@@ -24,3 +24,11 @@ def test_the_whole_job_encodes_a_repeated_row_once(spark, scratch_dir):
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{scratch_dir}/documents.parquet")
     found = corpus_pipeline.run(spark, scratch_dir).collect()
     assert sorted(r.doc_id for r in found) == [0, 1, 2] and all(r.token_ids for r in found)
+
+
+def test_columns_named_like_those_of_the_stages_pass_through(spark):
+    docs = spark.createDataFrame([(1, "one two three", "web", 7, 8, 9), (2, None, None, 7, 8, 9)],
+                                 "doc_id long, text string, source string, epoch int, position int, row_key int")
+    for stage in (corpus_pipeline.one_of_each_class, corpus_pipeline.mixed_sources):
+        assert sorted(map(tuple, stage(spark, docs, "").collect())) == sorted(map(tuple, docs.collect()))
+        assert stage(spark, docs.limit(0), "").columns == docs.columns
