@@ -26,24 +26,24 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def row_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``row_key``, which rows share only if both doc_id and text are equal."""
-    return docs.withColumn("row_key", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
+    """``docs`` with ``_row_key``, which rows share only if both doc_id and text are equal."""
+    return docs.withColumn("_row_key", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of every class of near-duplicates, of the least doc_id; repeated rows count as near-duplicates too."""
     keyed = row_key(docs)
-    classes = near_duplicate_classes(keyed.select(F.col("row_key").alias("doc_id"), "text"))
-    ids = keyed.select("row_key", F.col("doc_id").alias("id")).distinct()
-    first = (classes.distinct().join(ids, F.col("doc_id") == F.col("row_key")).groupBy("class_id")
-             .agg(F.min(F.struct("id", "row_key")).alias("first")).select("first.row_key"))
-    return keyed.join(first.hint("merge"), "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
+    classes = near_duplicate_classes(keyed.select(F.col("_row_key").alias("doc_id"), "text"))
+    ids = keyed.select("_row_key", F.col("doc_id").alias("id")).distinct()
+    first = (classes.distinct().join(ids, F.col("doc_id") == F.col("_row_key")).groupBy("class_id")
+             .agg(F.min(F.struct("id", "_row_key")).alias("first")).select("first._row_key"))
+    return keyed.join(first.hint("merge"), "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that occur more than once; texts that hold none stay as they are."""
     others = [c for c in docs.columns if c != "text"]
-    keyed = row_key(docs).select(F.col("row_key").alias("doc_id"), "text", F.struct(*others).alias("others"))
+    keyed = row_key(docs).select(F.col("_row_key").alias("doc_id"), "text", F.struct(*others).alias("others"))
     rows = remove_repeats(keyed, keep=F.col("others"))
     values = {c: F.col(f"kept.`{c}`").alias(c) for c in others} | {"text": F.col("left").alias("text")}
     if "n_chars" in others:
@@ -53,7 +53,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document at least once, those of small sources up to twice."""
-    return realise_mixture(docs, plan_mixture(docs)).select(docs.columns)
+    rows = docs.select("doc_id", "source", F.struct("*").alias("kept"))
+    return realise_mixture(rows, plan_mixture(docs)).select("kept.*")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
