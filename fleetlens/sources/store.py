@@ -74,7 +74,8 @@ LOG = "_log"  # which ranges each merge wrote; data without an entry (of a merge
 def read_ranges(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """The table that :func:`merge_ranges` keeps at ``path``, or None when nothing was merged yet.
 
-    Only the newest version of every range is read.
+    Only the newest version of every range is read, and only folders of merges
+    that wrote one are listed.
     """
     log = read_stored(spark, f"{path}/{LOG}")
     if log is None:
@@ -82,15 +83,18 @@ def read_ranges(spark: SparkSession, path: str, schema: T.StructType | None = No
     ranges = [c for c in log.columns if c != VERSION]
     newest = log.groupBy(*ranges).agg(F.max(VERSION).alias(VERSION))
     reader = spark.read if schema is None else spark.read.schema(schema.add(VERSION, T.LongType()))
-    return reader.parquet(path).join(newest, [*ranges, VERSION], "left_semi").drop(VERSION)
+    folders = [f"{path}/{VERSION}={v}" for v, in newest.select(VERSION).distinct().collect()]  # at most one a merge
+    return reader.option("basePath", path).parquet(*folders or [path]).join(
+        F.broadcast(newest), [*ranges, VERSION], "left_semi").drop(VERSION)
 
 
 def merge_ranges(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str], ranges: Sequence[str],
                  combine: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Merge ``batch`` (one row per key) into the table at ``path`` and return the table.
 
-    ``ranges`` are columns that follow from the key and part the table.  A
-    batch row replaces the stored row of its key, or ``combine`` folds both
+    ``ranges`` are columns that follow from the key and part the table.  Each of
+    their values is a folder of every merge that changes it, so they should
+    have few, however many rows there are.  A batch row replaces the stored row of its key, or ``combine`` folds both
     into one.  Ranges in which nothing changes are not written, so merging a
     batch again adds nothing.
     """
@@ -109,13 +113,14 @@ def merge_ranges(spark: SparkSession, batch: DataFrame, path: str, keys: Sequenc
         both = old.withColumn("_old", F.lit(True)).unionByName(batch.withColumn("_old", F.lit(False)))
         before = both.groupBy(*keys).agg(F.max(F.when(F.col("_old"), F.struct(*cols))).alias("_before"),
                                          F.bool_and("_old").alias("_kept"))
+        before = before.hint("merge")  # as wide as the table: never gathered to be broadcast
         rows = combine(both.drop("_old")).select(*cols) if combine else both.join(before.filter("NOT _kept"), list(keys), "left_anti").drop(
             "_old").unionByName(batch)
         merged = rows.join(before.drop("_kept"), list(keys)).withColumn(
             "_changed", ~F.struct(*cols).eqNullSafe(F.col("_before"))).drop("_before")
     merged = merged.checkpoint()
     written = merged.filter("_changed").select(*ranges).distinct().withColumn(VERSION, F.lit(version))
-    rows = merged.drop("_changed").join(written.select(*ranges), list(ranges), "left_semi")
+    rows = merged.drop("_changed").join(F.broadcast(written.select(*ranges)), list(ranges), "left_semi")
     rows.hint("rebalance", *ranges).write.partitionBy(*ranges).parquet(f"{path}/{VERSION}={version}")
     written.coalesce(1).write.mode("append").parquet(f"{path}/{LOG}")
     return current()

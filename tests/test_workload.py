@@ -43,6 +43,19 @@ def test_top_with_ties_keeps_ties(spark):
     assert got == [(8, 2), (8, 2), (9, 1)]
 
 
+def test_stored_statements_take_few_files_however_many_servers(spark, scratch_dir):
+    path, servers = f"{scratch_dir}/fleet", 100
+    for day in ("2026-01-01", "2026-01-02", "2026-01-03"):
+        samples = spark.range(servers).selectExpr("id AS server_id", "'p' AS plan_handle", "0 AS statement_start_offset", "-1 AS statement_end_offset",
+                                                  f"timestamp_ntz'{day}' AS snapshot_ts")
+        jobs.merge_query_stats(spark, samples, path)
+    stored = jobs.read_stored_statements(spark, path, end="2026-01-04")
+    assert dict(stored.dtypes)["server_id"] == "bigint" and stored.select("server_id", "snapshot_ts").distinct().count() == stored.count() == servers
+    data = [f for f in stored.inputFiles() if "/_log/" not in f]
+    # only the last merge is read, whose folders do not multiply with the servers
+    assert len({f.split("/_version=")[1].split("/")[0] for f in data}) == 1 and len({f.rsplit("/", 1)[0] for f in data}) <= 32
+
+
 def test_merge_query_stats_is_order_free_and_idempotent(spark, sf01, scratch_dir):
     stats = jobs._stats(spark, sf01)
     days = sorted({r[0] for r in stats.select("snapshot_ts").distinct().collect()})
