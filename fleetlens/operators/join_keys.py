@@ -8,6 +8,9 @@ Scale notes
 * Columns meet through an equi-join on the value.  A value has at most one row
   per column on either side, so the join's output is bounded by the number of
   columns, however often the value occurs.
+* The join is dealt into tasks by the number of counted values, not by their
+  compressed size, so a task's memory does not grow with the tables.  Columns
+  go by number until the end, which keeps the counted rows narrow.
 """
 
 from __future__ import annotations
@@ -24,39 +27,44 @@ from fleetlens.session import new_table_root
 SORTS = {"long": ("int", "bigint"), "string": ("string",)}
 
 
-def value_counts(tables: Mapping[str, DataFrame], value_type: str) -> DataFrame | None:
-    """``(table, column, value, n)`` for all columns of one sort, NULL values included; None without such columns."""
-    parts = []
-    for table, df in tables.items():
-        columns = [c for c, t in df.dtypes if t in SORTS[value_type]]
-        if columns:
-            cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").cast(value_type).alias("value"))
-                              for c in columns])
-            parts.append(df.select(F.lit(table).alias("table"), F.inline(cells)))
-    if not parts:
-        return None
-    return reduce(DataFrame.unionByName, parts).groupBy("table", "column", "value").agg(F.count("*").alias("n"))
+VALUES_PER_TASK = 1 << 18  # counted values that one task of the join sorts
 
 
-def _references(found: DataFrame) -> DataFrame:
+def sort_columns(tables: Mapping[str, DataFrame], value_type: str) -> list[tuple[str, str]]:
+    """``(table, column)`` of all columns of one sort."""
+    return [(table, c) for table, df in tables.items() for c, t in df.dtypes if t in SORTS[value_type]]
+
+
+def value_counts(tables: Mapping[str, DataFrame], value_type: str) -> DataFrame:
+    """``(column, value, n)``, NULL values included; ``column`` is the place in :func:`sort_columns`."""
+    cells = {}
+    for number, (table, column) in enumerate(sort_columns(tables, value_type)):
+        cells.setdefault(table, []).append(
+            F.struct(F.lit(number).alias("column"), F.col(f"`{column}`").cast(value_type).alias("value")))
+    parts = [tables[table].select(F.inline(F.array(*found))) for table, found in cells.items()]
+    return reduce(DataFrame.unionByName, parts).groupBy("column", "value").agg(F.count("*").alias("n"))
+
+
+def _references(found: DataFrame, names: list[tuple[str, str]]) -> DataFrame:
     path = new_table_root(found.sparkSession, "value_counts")
     found.write.parquet(path)
     counts = found.sparkSession.read.schema(found.schema).parquet(path)
     known = F.col("value").isNotNull()
-    columns = counts.groupBy("table", "column").agg(
+    columns = counts.groupBy("column").agg(
         F.sum(F.when(known, F.col("n"))).alias("rows"), F.count("value").alias("values"),
         (F.bool_and(known) & (F.max("n") == 1)).alias("is_unique")).checkpoint()
+    tasks = 1 + (columns.agg(F.sum("values")).first()[0] or 0) // VALUES_PER_TASK
+    unique = columns.filter("is_unique").select(F.col("column").alias("target"), F.col("values").alias("target_values"))
     present = counts.filter(known)
-    unique = columns.filter("is_unique").select(
-        F.col("table").alias("target_table"), F.col("column").alias("target_column"), F.col("values").alias("target_values"))
-    targets = present.filter("n = 1").select(
-        F.col("table").alias("target_table"), F.col("column").alias("target_column"), "value").join(
-        unique.drop("target_values"), ["target_table", "target_column"], "left_semi")
-    matched = (present.join(targets, "value").filter(F.col("table") != F.col("target_table"))
-               .groupBy("table", "column", "target_table", "target_column")
-               .agg(F.sum("n").alias("matched_rows"), F.count("*").alias("matched_values")))
-    return matched.join(columns, ["table", "column"]).join(unique, ["target_table", "target_column"]).select(
-        F.col("table").alias("source_table"), F.col("column").alias("source_column"), "target_table", "target_column",
+    targets = present.filter("n = 1").select(F.col("column").alias("target"), "value").join(
+        F.broadcast(unique.select("target")), "target", "left_semi")
+    table, column = (F.array(*[F.lit(name[i]) for name in names]) for i in (0, 1))
+    matched = (present.repartition(tasks, "value").join(targets.repartition(tasks, "value"), "value")
+               .filter(table[F.col("column")] != table[F.col("target")])
+               .groupBy("column", "target").agg(F.sum("n").alias("matched_rows"), F.count("*").alias("matched_values")))
+    return matched.join(columns, "column").join(unique, "target").select(
+        table[F.col("column")].alias("source_table"), column[F.col("column")].alias("source_column"),
+        table[F.col("target")].alias("target_table"), column[F.col("target")].alias("target_column"),
         F.col("rows").alias("source_rows"), (F.col("rows") - F.col("matched_rows")).alias("orphan_rows"),
         F.col("values").alias("source_values"), "matched_values", "target_values")
 
@@ -70,7 +78,7 @@ def find_join_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     Integers are compared by value, texts exactly.  NULLs are never counted:
     ``orphan_rows`` are source rows whose value the target lacks.
     """
-    found = [_references(counts) for sort in SORTS if (counts := value_counts(tables, sort)) is not None]
+    found = [_references(value_counts(tables, sort), names) for sort in SORTS if (names := sort_columns(tables, sort))]
     if not found:
         raise ValueError("no table has an integer or text column")
     return reduce(DataFrame.unionByName, found)

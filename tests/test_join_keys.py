@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+from fleetlens.operators import join_keys
 from fleetlens.operators.join_keys import SORTS, find_join_keys
 from fleetlens.plans.profiling import ORDER_TABLES
 from fleetlens.sources.readers import read_table
@@ -54,3 +55,11 @@ def test_nulls_widths_case_and_empty_tables(spark):
     }
     # "code" holds a NULL and "parent" a repeat, so neither is a target
     assert assert_found(tables) == {("children", "parent", "parents", "id", 3, 1, 2, 1, 3)}
+
+
+def test_tasks_of_the_join_grow_with_the_values(spark, monkeypatch):
+    monkeypatch.setattr(join_keys, "VALUES_PER_TASK", 100)
+    tables = {"parents": spark.range(1000), "children": spark.range(500, 2500).selectExpr("id % 1500 AS parent")}
+    assert assert_found(tables) == {("children", "parent", "parents", "id", 2000, 500, 1500, 1000, 1000)}
+    plan = find_join_keys(tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(", 26), REPARTITION_BY_NUM") == 2  # 2500 values, 100 a task
