incident_timeline: find restarts with one shuffle of the wait samples

Symptom: the timeline shuffled 316 MB for 0.07 GB of input, nearly all of it to find server restarts.
Evidence: the plan dealt every wait sample three times: to drop copies, to meet the pairs of samples, and to look back at the row before. Almost none of these rows is a restart.
Fix: samples are dealt once by server and wait type; copies are dropped and earlier rows looked up in that one sort, and only rows with a counter that fell go on to the pairs. Signal waits, which decide nothing here, are no longer carried along.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 759 -> 451 s, shuffle 3.30 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.42 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 2545 -> 1254 s, shuffle 20.64 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 2.96 -> 2.56 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 604 -> 579 MB; with hot keys, at 1 GB of input CPU 704 -> 489 s, shuffle 3.35 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.43 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 235 MB.

@@ -17,6 +17,8 @@ Scale notes
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,7 +45,7 @@ def consecutive_changes(samples: DataFrame, pairs: DataFrame, item: Sequence[str
                         missing_prev: str = "zero", keep: Sequence[str] = (),
                         scope: Sequence[str] = ("server_id",), ts: str = "snapshot_ts",
                         prev: str = "prev_snapshot_ts", identity: Sequence[str] = (), restarted: str | None = None,
-                        each: bool = False) -> DataFrame:
+                        each: bool = False, by_item: bool = False, resets_only: bool = False) -> DataFrame:
     """Changes of cumulative counters between consecutive snapshots, per item.
 
     ``samples`` holds one row per ``(scope, ts, item)``.  Every row of a paired
@@ -55,16 +57,27 @@ def consecutive_changes(samples: DataFrame, pairs: DataFrame, item: Sequence[str
     was re-created, for example a plan compiled again).  With ``each``, a counter
     that fell restarts alone, and the others keep their difference.
     ``restarted`` names a boolean column of ``pairs`` that decides instead, for
-    all items of a snapshot.  A change is NULL when either side is NULL.  Output: scope, ts, prev, item, ``keep`` columns,
-    ``delta_<counter>`` for each counter, ``was_reset``.
+    all items of a snapshot.  A change is NULL when either side is NULL.  ``by_item`` says that ``samples`` are already
+    dealt by scope and item: rows then look back where they are and meet ``pairs`` afterwards, so the changes come dealt
+    by snapshot.  ``resets_only``, not to be used with ``restarted``, gives just the rows with ``was_reset``; with
+    ``by_item``, rows that fell below no earlier value leave before they meet ``pairs``.  Output: scope, ts, prev, item,
+    ``keep`` columns, ``delta_<counter>`` for each counter, ``was_reset``.
     """
     reset_on = list(reset_on or counters)
-    rows = samples.join(pairs, [*scope, ts], "left")  # a first snapshot has no pair, but is looked back at
     history = Window.partitionBy(*scope, *item).orderBy(ts)
     before = F.lag(F.struct(ts, *counters, *identity)).over(history)
+    if by_item:
+        rows = samples.withColumn("_before", before)
+        if resets_only:
+            # greatest skips NULLs, and an item absent from the snapshot just before starts from 0
+            rows = rows.filter(reduce(or_, [F.col(c) < F.greatest(f"_before.{c}", F.lit(0)) for c in reset_on]
+                                      + [~F.col(c).eqNullSafe(F.col(f"_before.{c}")) for c in identity]))
+        joined = rows.join(pairs, [*scope, ts])
+    else:
+        rows = samples.join(pairs, [*scope, ts], "left")  # a first snapshot has no pair, but is looked back at
+        joined = rows.withColumn("_before", before).filter(F.col(prev).isNotNull())
     # the item's earlier row counts only if it is from the snapshot just before
-    joined = (rows.withColumn("_before", before).filter(F.col(prev).isNotNull())
-              .withColumn("_before", F.when(F.col(f"_before.{ts}") == F.col(prev), F.col("_before"))))
+    joined = joined.withColumn("_before", F.when(F.col(f"_before.{ts}") == F.col(prev), F.col("_before")))
     seen = F.col("_before").isNotNull()
     if missing_prev == "drop":
         joined = joined.filter(seen)
@@ -83,8 +96,8 @@ def consecutive_changes(samples: DataFrame, pairs: DataFrame, item: Sequence[str
         reset = reset | (seen & ~F.col(c).eqNullSafe(F.col(f"_before.{c}")))
     deltas = [F.when(fell(c) if each else F.col("was_reset"), F.col(c)).otherwise(F.col(c) - prev_val(c)).alias(f"delta_{c}")
               for c in counters]
-    return (joined.withColumn("was_reset", reset)
-            .select(*scope, ts, prev, *item, *keep, *deltas, "was_reset"))
+    changes = joined.withColumn("was_reset", reset).select(*scope, ts, prev, *item, *keep, *deltas, "was_reset")
+    return changes.filter("was_reset") if resets_only else changes
 
 
 def rank_top(df: DataFrame, partition: Sequence[str], order: Sequence[Column], k: int | None,

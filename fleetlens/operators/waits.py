@@ -15,9 +15,11 @@ from fleetlens.functions import rstrip_ws
 from fleetlens.operators.common import SAMPLE_SCOPE, consecutive_changes, latest_per, rank_top, snapshot_pairs
 
 COUNTERS = ["waiting_tasks_count", "wait_time_ms", "signal_wait_time_ms"]
+RESET_ON = COUNTERS[:2]
 
 
-def clean_wait_samples(samples: DataFrame, kind: str | None = None, by_sample: bool = False) -> DataFrame:
+def clean_wait_samples(samples: DataFrame, kind: str | None = None, by_sample: bool = False, by_type: bool = False,
+                       kinds: DataFrame | None = None) -> DataFrame:
     """Trim type names and keep one row per ``(server_id, snapshot_ts, wait_type)``.
 
     A ``kind`` filter is applied before de-duplication (copies are exact, so
@@ -26,12 +28,23 @@ def clean_wait_samples(samples: DataFrame, kind: str | None = None, by_sample: b
     ``(server_id, snapshot_ts)``: de-duplication and any later per-sample
     window then share that one exchange instead of shuffling twice.  A
     sample holds at most one row per known type, so no partition key is hot.
+
+    With ``by_type`` the rows of one type of a server are put in order of time,
+    where copies are neighbours; a later look back at the row before shares that
+    exchange and sort.  Rows without a time are then all kept.  ``kinds`` leaves
+    out idle types before any exchange.
     """
     rows = samples if kind is None else samples.filter(F.col("kind") == kind)
     if by_sample:
         rows = rows.repartition(*SAMPLE_SCOPE)
-    return (rows.withColumn("wait_type", rstrip_ws("wait_type"))
-            .dropDuplicates(["server_id", "snapshot_ts", "wait_type"]))
+    rows = rows.withColumn("wait_type", rstrip_ws("wait_type"))
+    if kinds is not None:
+        rows = drop_idle(rows, kinds)
+    if not by_type:
+        return rows.dropDuplicates(["server_id", "snapshot_ts", "wait_type"])
+    earlier = F.lag("snapshot_ts").over(Window.partitionBy("server_id", "wait_type").orderBy("snapshot_ts"))
+    is_copy = F.coalesce(F.col("_earlier_ts") == F.col("snapshot_ts"), F.lit(False))
+    return rows.withColumn("_earlier_ts", earlier).filter(~is_copy).drop("_earlier_ts")
 
 
 def idle_types(kinds: DataFrame) -> DataFrame:
@@ -74,19 +87,20 @@ def top_waits(samples: DataFrame, kinds: DataFrame, threshold: int = 95) -> Data
 
 
 def _changes(samples: DataFrame, kind: str | None, kinds: DataFrame | None = None, by_server: bool = False,
-             each: bool = False) -> DataFrame:
-    """Changes per type; after a restart those of the row, of ``each`` counter alone, or of the whole server start anew."""
+             each: bool = False, resets_only: bool = False) -> DataFrame:
+    """Changes per type; after a restart those of the row, of ``each`` counter alone, or of the whole server start anew.
+
+    With ``resets_only``, only rows that restarted, and no change of signal wait.
+    """
     # pairs come from every sample of a server, whatever kinds it holds
     pairs = snapshot_pairs(samples.select("server_id", "snapshot_ts"))
     if by_server:
         pairs = pairs.join(restarts(samples).withColumn("restarted", F.lit(True)), list(SAMPLE_SCOPE), "left").withColumn(
             "restarted", F.coalesce("restarted", F.lit(False)))
-    rows = clean_wait_samples(samples, kind)
-    if kinds is not None:
-        # idle types leave before the pairing join: a type's changes depend only on its own rows
-        rows = drop_idle(rows, kinds)
-    return consecutive_changes(rows, pairs, ["wait_type"], COUNTERS,
-                               reset_on=["waiting_tasks_count", "wait_time_ms"],
+    # idle types leave first: a type's changes depend only on its own rows
+    rows = clean_wait_samples(samples, kind, by_type=resets_only, kinds=kinds)
+    return consecutive_changes(rows, pairs, ["wait_type"], RESET_ON if resets_only else COUNTERS, by_item=resets_only,
+                               resets_only=resets_only, reset_on=RESET_ON,
                                keep=["kind", "max_wait_time_ms"], restarted="restarted" if by_server else None, each=each)
 
 
@@ -180,4 +194,4 @@ def changes_since_baseline(samples: DataFrame, kinds: DataFrame, baseline: DataF
 
 def restarts(samples: DataFrame) -> DataFrame:
     """``(server_id, snapshot_ts)`` of every sample in which tasks or wait time of any type fell."""
-    return _changes(samples, None).filter("was_reset").select("server_id", "snapshot_ts").distinct()
+    return _changes(samples, None, resets_only=True).select("server_id", "snapshot_ts").distinct()

@@ -56,3 +56,11 @@ def test_per_sample_waits_shuffle_samples_once(spark, sf01):
         keyed = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
         by_server = [k for k in keyed if "server_id" in k]
         assert len(by_server) == 1 and "wait_type" not in by_server[0], keyed
+
+
+def test_restarts_pair_only_samples_that_fell(spark, sf01):
+    from fleetlens.operators.waits import restarts
+    plan = restarts(waits.read_table(spark, sf01, "wait_samples"))._jdf.queryExecution().optimizedPlan().toString()
+    paired = plan[plan.index("Join Inner"):]
+    assert re.search(r"Filter [^\n]*< greatest\(_before", paired), plan
+    assert "signal_wait_time_ms" not in paired[:paired.index("Relation")], plan

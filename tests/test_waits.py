@@ -47,6 +47,15 @@ def test_wait_deltas_missing_type_and_restart(spark):
     assert "IDLE_X10" not in out
 
 
+def test_restarts_count_from_the_sample_just_before(spark):
+    rows = [_row(1, T0, "A", 9, 90), _row(1, T0, "B", 1, 1), _row(1, T1, "B", 1, 1), _row(1, T2, "A", 3, 30), _row(1, T2, "B", 1, 1),
+            _row(2, T0, "A", 9, 90), _row(2, T1, "B", -1, 5), _row(2, T2, "B", 2, 4), _row(3, T0, "A", -5, 0), _row(3, T1, "A", None, 0),
+            _row(3, T2, "A", -3, 0), _row(4, T0, "L", 5, 5, None, "LATCH"), _row(4, T1, "L ", 5, 4, None, "LATCH")]
+    got = sorted(tuple(r) for r in waits.restarts(spark.createDataFrame(rows, WS)).collect())
+    # absent from the second sample, A of server 1 did not fall in the third
+    assert got == [(2, T1), (2, T2), (4, T1)]
+
+
 def test_latch_share_zero_total(spark):
     rows = [_row(1, T0, "X", 0, 0, None, "LATCH"), _row(1, T0, "BUFFER", 5, 50, None, "LATCH"),
             _row(1, T1, "X", 4, 40, None, "LATCH"), _row(1, T1, "Y", 0, 10, None, "LATCH")]
