@@ -58,6 +58,13 @@ def test_per_sample_waits_shuffle_samples_once(spark, sf01):
         assert len(by_server) == 1 and "wait_type" not in by_server[0], keyed
 
 
+def test_wait_changes_deal_samples_by_type_once(spark, sf01):
+    plan = waits.run_wait_deltas(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    by_type = [k for k in re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan) if "server_id" in k and "wait_type" in k]
+    # one for the changes and one for the restarts, where copies are dropped too
+    assert len(by_type) == 2 and not any("snapshot_ts" in k for k in by_type), by_type
+
+
 def test_restarts_pair_only_samples_that_fell(spark, sf01):
     from fleetlens.operators.waits import restarts
     plan = restarts(waits.read_table(spark, sf01, "wait_samples"))._jdf.queryExecution().optimizedPlan().toString()

@@ -47,6 +47,21 @@ def test_wait_deltas_missing_type_and_restart(spark):
     assert "IDLE_X10" not in out
 
 
+def test_wait_changes_of_resent_and_incomplete_rows(spark):
+    rows = [_row(1, T0, "A", 10, 100, 10), _row(1, T0, "A \t", 10, 100, 10), _row(1, T1, "A", 15, 180, None), _row(1, T1, "A ", 15, 180, None),
+            _row(1, T2, "A", 16, 190, 13), _row(1, None, "A", 90, 900, 9), _row(1, None, "A", 90, 900, 9), _row(None, T0, "A", 1, 1, 1),
+            _row(None, T1, "A", 2, 2, 2), _row(1, T0, None, 1, 10, 1), _row(1, T1, None, 2, 30, 2), _row(1, T1, None, 2, 30, 2),
+            _row(2, T0, "A", None, 5, 1), _row(2, T1, "A", 7, 9, 1), _row(2, T2, "A", 8, 8, 1), _row(2, T2, "IDLE_X", 0, 0, 0)]
+    samples = spark.createDataFrame(rows, WS)
+    got = {(r.server_id, r.snapshot_ts, r.wait_type): (r.rank, r.delta_tasks, r.delta_wait_ms, r.delta_signal_ms, r.was_reset)
+           for r in waits.wait_deltas(samples, _kinds(spark)).collect()}
+    assert got == {(1, T1, "A"): (1, 5, 80, None, False), (1, T1, None): (2, 1, 20, 1, False), (1, T2, "A"): (1, 1, 10, None, False),
+                   (2, T2, "A"): (1, 8, 8, 1, True)}
+    assert waits.wait_deltas(samples, _kinds(spark)).count() == len(got)
+    assert [tuple(r) for r in waits.restarts(samples).collect()] == [(2, T2)]
+    assert waits.wait_deltas(samples.limit(0), _kinds(spark)).count() == 0
+
+
 def test_restarts_count_from_the_sample_just_before(spark):
     rows = [_row(1, T0, "A", 9, 90), _row(1, T0, "B", 1, 1), _row(1, T1, "B", 1, 1), _row(1, T2, "A", 3, 30), _row(1, T2, "B", 1, 1),
             _row(2, T0, "A", 9, 90), _row(2, T1, "B", -1, 5), _row(2, T2, "B", 2, 4), _row(3, T0, "A", -5, 0), _row(3, T1, "A", None, 0),
