op1_nearest_neighbours: score all queries of a leaf at once

Symptom: the search took 13015 CPU seconds a GB, most of it in Python.
Evidence: the stage where queries meet the vectors of their leaves took 275 of about 310 task seconds. It built one small table for each query and leaf; the step before it sent a copy of the query out of Python for each leaf.
Fix: all queries of a leaf are scored and ranked together in bounded steps, with each product still summed on its own so that every score is the same bit for bit. Each query leaves Python once, with the list of its leaves, and Spark repeats it.
Effect: at 0.6 GB of input CPU 664 -> 338 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 36 -> 10 s, peak JVM execution memory of a task 306 -> 306 MB; at 6 GB of input CPU 6074 -> 2794 s, shuffle 3.54 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 144 -> 73 s, peak JVM execution memory of a task 781 -> 781 MB; with hot keys, at 0.6 GB of input CPU 661 -> 351 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 38 -> 10 s, peak JVM execution memory of a task 306 -> 306 MB.

@@ -21,6 +21,7 @@ from fleetlens.llm.common import read, store
 
 BRANCHES, LEAF, PASSES = 8, 64, 8
 BLOCK = 4096  # vectors or queries of one leaf that meet in one step
+PRODUCTS = 1 << 18  # products of coordinates held at once, 2 MB, unless one query alone needs more
 
 
 @dataclass
@@ -47,7 +48,7 @@ class Tree:
 
     def visit(self, query: np.ndarray) -> Iterator[int]:
         """Leaves, best bin first."""
-        near = self.centres @ query
+        near = (self.centres @ query).tolist()
         queue = [(0.0, 0)]
         while queue:
             _, node = heapq.heappop(queue)
@@ -92,32 +93,43 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return rows.filter(F.size("embedding") == F.lit(size))
 
 
-def _best(ids: np.ndarray, vectors: np.ndarray, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The k greatest inner products without the query's own row, ties to the smaller id."""
-    # each product is summed on its own, so that equal vectors get equal scores wherever they lie
-    scores = np.where(ids == query_id, -np.inf, (vectors * query).sum(1))
-    rows = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(scores) > k else np.arange(len(scores))
-    rows = rows[np.isfinite(scores[rows])]
-    rows = rows[np.lexsort((ids[rows], -scores[rows]))[:k]]
-    return ids[rows], scores[rows]
+def _best(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pd.DataFrame:
+    """For each query the k greatest inner products without the query's own row, ties to the smaller id."""
+    found, step = [], max(1, PRODUCTS // vectors.size)
+    for start in range(0, len(queries), step):
+        asked = query_ids[start:start + step]
+        # each product is summed on its own, so that equal vectors get equal scores wherever they lie
+        scores = (vectors * queries[start:start + step, None]).sum(2)
+        scores[asked[:, None] == ids] = -np.inf
+        kept = np.isfinite(scores)
+        if len(ids) > k:
+            kept &= scores >= np.partition(scores, -k, axis=1)[:, -k, None]
+        query, row = np.nonzero(kept)
+        near = scores[query, row]
+        order = np.lexsort((ids[row], -near, query))
+        order = order[np.arange(len(order)) - np.searchsorted(query, query) < k]  # query ascends, so this is the place in each
+        found.append((asked[query[order]], ids[row[order]], near[order]))
+    query_id, vec_id, score = map(np.concatenate, zip(*found))
+    return pd.DataFrame({"query_id": query_id, "vec_id": vec_id, "score": score})
 
 
 def _calibrate(filed: DataFrame, queries: pd.DataFrame, tree: Tree, k: int, recall: float) -> int:
     """The fewest leaves that find ``recall`` of the exact neighbours of ``queries`` among all vectors."""
-    asked = [(int(i), np.array(e)) for i, e in zip(queries["vec_id"], queries["embedding"])]
+    if queries.empty:
+        return 1
+    asked, values = queries["vec_id"].to_numpy(), np.stack(queries["embedding"])
 
     def exact(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids, vectors, leaves = batch["vec_id"].to_numpy(), np.stack(batch["embedding"]), batch["leaf"].to_numpy()
             leaf_of = dict(zip(ids, leaves))
-            for query_id, query in asked:
-                near, scores = _best(ids, vectors, query_id, query, k)
-                yield pd.DataFrame({"query_id": query_id, "vec_id": near, "score": scores, "leaf": [leaf_of[i] for i in near]})
+            near = _best(ids, vectors, asked, values, k)
+            yield near.assign(leaf=[leaf_of[i] for i in near["vec_id"]])
 
     found = filed.mapInPandas(exact, "query_id long, vec_id long, score double, leaf long")
     truth = _ranked(found, k).select("query_id", "leaf").toPandas()  # k rows a query
     needed = []
-    order = {i: {leaf: n for n, leaf in enumerate(tree.visit(query), 1)} for i, query in asked}
+    order = {i: {leaf: n for n, leaf in enumerate(tree.visit(query), 1)} for i, query in zip(asked, values)}
     for query_id, leaf in zip(truth["query_id"], truth["leaf"]):
         needed.append(order[query_id][leaf])
     return int(np.quantile(needed, recall, method="higher")) if needed else 1
@@ -169,22 +181,20 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, recall: float
                         break
                     leaves.append(leaf)
                     seen += tree.sizes[leaf]
-                yield pd.DataFrame({"query_id": query_id, "query": [query] * len(leaves), "leaf": leaves})
+                yield pd.DataFrame({"query_id": [query_id], "query": [query], "leaves": [leaves]})
 
-    asked = queries.mapInPandas(ask, "query_id long, query array<double>, leaf long")
+    asked = queries.mapInPandas(ask, "query_id long, query array<double>, leaves array<long>").select(
+        "query_id", "query", F.explode("leaves").alias("leaf"))
     blocks = F.get(F.lit((tree.sizes // BLOCK + 1).tolist()), F.col("leaf").cast("int")).cast("int")
     every = F.explode(F.sequence(F.lit(0), blocks - 1))
     left = filed.select("*", F.pmod(spread, blocks).cast("int").alias("part")).select("*", every.alias("asked_part"))
     right = asked.select("*", F.pmod(F.xxhash64("query_id"), blocks).cast("int").alias("asked_part")).select("*", every.alias("part"))
 
     def meet(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(vectors) and len(queries):
-            ids, values = vectors["vec_id"].to_numpy(), np.stack(vectors["embedding"])
-            for query_id, query in zip(queries["query_id"], queries["query"]):
-                near, scores = _best(ids, values, query_id, np.asarray(query), k)
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": near, "score": scores}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        if vectors.empty or queries.empty:
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        return _best(vectors["vec_id"].to_numpy(), np.stack(vectors["embedding"]),
+                     queries["query_id"].to_numpy(), np.stack(queries["query"]), k)
 
     key = ["leaf", "part", "asked_part"]
     found = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInPandas(meet, "query_id long, vec_id long, score double")

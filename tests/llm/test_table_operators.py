@@ -28,6 +28,25 @@ def test_neighbours_reach_the_recall_and_order_ties_by_id(spark):
     assert len(found) == 75 and np.mean(hits) / 20 >= 0.9 and copies == list(range(300, 301 + len(copies)))[:len(copies)]
 
 
+def test_queries_scored_together_get_the_scores_of_each_alone():
+    rng = np.random.default_rng(2)
+    vectors, ids = rng.normal(size=(90, 64)), rng.permutation(200)[:90]
+    vectors[50:] = vectors[50]  # ties at the last place
+    asked, queries = np.append(ids, ids[:3]), np.concatenate([vectors, vectors[:3]])
+    got, want = neighbours._best(ids, vectors, asked, queries, 5), []
+    for query_id, query in zip(asked, queries):
+        scores = (vectors * query).sum(1)
+        want += [(query_id, ids[i], scores[i]) for i in np.lexsort((ids, -scores)) if ids[i] != query_id][:5]
+    assert list(got.itertuples(index=False, name=None)) == want
+
+
+def test_neighbours_of_repeated_ids(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [3.0, 1.0]), (2, [2.0, 0.0]), (2, [2.0, 0.0]), (3, None), (4, [1.0])]
+    got = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, k=3)
+    # a query that comes twice is answered twice, and none of its own rows is a neighbour
+    assert sorted((r.query_id, r.rank, r.vec_id, r.score) for r in got.collect()) == [(0, 1, 1, 3.0), (0, 2, 1, 3.0), (0, 3, 2, 2.0)]
+
+
 def test_aliases_share_decisions_and_allow_wins(spark):
     urls = ["http://a.x/1", "http://b.org/2", "http://c.x/3", "http://d.com/de/", "http://e.x", None]
     links = [(urls[0], urls[1]), (urls[2], urls[3]), (urls[0], "http://f.com/de/")]
