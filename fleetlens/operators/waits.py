wait_class_trend, latch_deltas: hash the pairs of samples instead of sorting the changes

Symptom: since both look back by type first, a task of wait_class_trend needed up to 89 MB of memory, against 84 MB before that change.
Evidence: the stage that pairs the changes sorted all of them to merge them with one row a sample.
Fix: each task hashes its share of the pairs, as wait_deltas already does.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 830 -> 654 s, shuffle 6.12 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.73 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 403 -> 274 MB; at 6 GB of input CPU 3867 -> 2180 s, shuffle 37.87 -> 13.15 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 4.42 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 604 -> 311 MB; with hot keys, at 1 GB of input CPU 958 -> 520 s, shuffle 6.12 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.73 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 403 -> 274 MB.

@@ -97,6 +97,7 @@ def _changes(samples: DataFrame, kind: str | None, kinds: DataFrame | None = Non
     if by_server:
         pairs = pairs.join(restarts(samples).withColumn("restarted", F.lit(True)), list(SAMPLE_SCOPE), "left").withColumn(
             "restarted", F.coalesce("restarted", F.lit(False)))
+    if not resets_only:
         # one row a sample against one a type: a task hashes its few pairs instead of sorting all its changes to merge them
         pairs = pairs.hint("shuffle_hash")
     # idle types leave first: a type's changes depend only on its own rows
